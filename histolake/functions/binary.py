@@ -1,0 +1,17 @@
+"""Fields at fixed offsets of binary values. Offsets count from 0."""
+
+
+def has_bytes(content: str, offset: int, expected: bytes) -> str:
+    """Whether the content holds exactly these bytes at the offset."""
+    return f"(substring({content}, {offset + 1}, {len(expected)}) = X'{expected.hex()}')"
+
+
+def big_endian(content: str, offset: int, size: int) -> str:
+    """The unsigned integer of up to seven bytes, most significant first."""
+    return f"bigint(conv(hex(substring({content}, {offset + 1}, {size})), 16, 10))"
+
+
+def little_endian(content: str, offset: int, size: int) -> str:
+    """The unsigned integer of up to seven bytes, least significant first."""
+    swapped = ", ".join(f"substring({content}, {offset + at}, 1)" for at in range(size, 0, -1))
+    return f"bigint(conv(hex(concat({swapped})), 16, 10))"

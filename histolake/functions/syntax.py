@@ -1,0 +1,42 @@
+"""Names and Python values as SQL text."""
+
+import math
+import numbers
+from collections.abc import Iterable
+
+
+def quote(name: str) -> str:
+    """Refer to a column, whatever characters its name holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: object) -> str:
+    """Write a text, a number or None as a constant. Floats keep every bit."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        # The dollar sign is escaped because Spark substitutes ${...} in SQL text.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+        return f"'{escaped}'"
+    if isinstance(value, numbers.Integral):
+        return f"({value})"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
+
+
+def array_of(values: Iterable[object]) -> str:
+    """A constant array."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def is_one_of(value: str, choices: Iterable[object]) -> str:
+    """Whether the value is among the constants; null for a null value."""
+    return f"({value} IN ({', '.join(map(literal, choices))}))"
+
+
+def computed_once(value: str) -> str:
+    """Evaluate a costly expression once per row; a select list may hold one such column.
+
+    Catalyst copies a projected expression into each filter and lambda that uses it, but it never
+    reaches through a generator.
+    """
+    return f"explode(array({value}))"

@@ -1,0 +1,84 @@
+"""The parts of image files that have to be walked, which SQL expressions can't do."""
+
+import struct
+import zlib
+
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+JPEG_SIGNATURE = b"\xff\xd8\xff"
+TIFF_SIGNATURES = (b"II*\x00", b"MM\x00*")
+
+# JPEG markers: those that start a frame, those without a length, and those that end the header.
+_FRAME_MARKERS = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
+_BARE_MARKERS = frozenset({0x01, *range(0xD0, 0xD9)})
+_END_MARKERS = frozenset({0xD9, 0xDA})
+_JPEG_MODES = {1: "L", 3: "RGB", 4: "CMYK"}
+
+# TIFF tags, and the struct codes of the field types BYTE, SHORT and LONG.
+_WIDTH, _HEIGHT, _BITS, _PHOTOMETRIC, _SAMPLES = _TAGS = (256, 257, 258, 262, 277)
+_FIELD_CODES = {1: "B", 3: "H", 4: "I"}
+
+Header = tuple[str, int, int, str | None]
+
+
+def walked_header(content: bytes | None) -> Header | None:
+    """The format, width, height and mode of a JPEG or TIFF file; None if they can't be read."""
+    if content is None:
+        return None
+    try:
+        return _jpeg_header(content) if content.startswith(JPEG_SIGNATURE) else _tiff_header(content)
+    except (LookupError, struct.error):
+        return None
+
+
+def png_integrity(content: bytes) -> tuple[str, int]:
+    """A PNG file's first fault, or 'intact', and the number of sound chunks before it."""
+    view, start, good_chunks = memoryview(content), len(PNG_SIGNATURE), 0
+    while True:
+        checksum_at = start + 8 + int.from_bytes(view[start : start + 4])
+        if checksum_at + 4 > len(view):
+            return "truncated", good_chunks
+        checked = view[start + 4 : checksum_at]
+        if zlib.crc32(checked) != int.from_bytes(view[checksum_at : checksum_at + 4]):
+            return "bad_checksum", good_chunks
+        good_chunks += 1
+        if checked[:4] == b"IEND":
+            return "intact", good_chunks
+        start = checksum_at + 4
+
+
+def _jpeg_header(content: bytes) -> Header | None:
+    at = 2
+    while content[at] == 0xFF and content[at + 1] not in _END_MARKERS:
+        marker = content[at + 1]
+        if marker in _FRAME_MARKERS:
+            height, width, components = struct.unpack_from(">HHB", content, at + 5)
+            return "JPEG", width, height, _JPEG_MODES.get(components)
+        if marker == 0xFF:
+            at += 1
+        elif marker in _BARE_MARKERS:
+            at += 2
+        else:
+            at += 2 + struct.unpack_from(">H", content, at + 2)[0]
+    return None
+
+
+def _tiff_header(content: bytes) -> Header:
+    order = "<" if content.startswith(b"II") else ">"
+
+    def number(code: str, at: int) -> int:
+        return struct.unpack_from(order + code, content, at)[0]
+
+    directory = number("I", 4)
+    tags = {_BITS: 1, _SAMPLES: 1}
+    for entry in range(directory + 2, directory + 2 + 12 * number("H", directory), 12):
+        tag, code = number("H", entry), _FIELD_CODES.get(number("H", entry + 2))
+        if tag in _TAGS and code:
+            is_inline = number("I", entry + 4) * struct.calcsize(order + code) <= 4
+            tags[tag] = number(code, entry + 8 if is_inline else number("I", entry + 8))
+
+    samples = tags[_SAMPLES]
+    grey = "LA" if samples > 1 else "1" if tags[_BITS] == 1 else "L"
+    colour = "RGBA" if samples > 3 else "RGB"
+    modes = {0: grey, 1: grey, 2: colour, 3: "P", 5: "CMYK", 6: colour}
+    photometric = tags.get(_PHOTOMETRIC, 2 if samples > 2 else 1)
+    return "TIFF", tags[_WIDTH], tags[_HEIGHT], modes.get(photometric)
