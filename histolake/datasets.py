@@ -63,6 +63,7 @@ FRAGMENT_COLUMNS = {
     "g007_expr": "double",
     "g008_expr": "double",
 }
+ID_COLUMNS = ("sample_id", "patient_id")
 # The columns without which a sample can't be analysed.
 CRITICAL_COLUMNS = (
     "population",
@@ -93,7 +94,7 @@ RANGE_RULES = (
 )
 DURATION_COLUMNS = tuple(rule.column for rule in RANGE_RULES)
 # Numeric columns that identify a sample or describe its outcome, and so must not feed a model.
-NON_FEATURE_COLUMNS = ("id", "sample_id", "patient_id", *DURATION_COLUMNS)
+NON_FEATURE_COLUMNS = (*ID_COLUMNS, *DURATION_COLUMNS)
 EXPRESSION_SUFFIX = "_expr"
 
 # Ultrasound images: the class folders and the accepted file extensions.

@@ -1,6 +1 @@
-"""Column expressions, written as Spark SQL text.
-
-Every function takes SQL expressions and returns one, for use in ``selectExpr``, ``where`` or
-``F.expr``. Text composes at no cost in Python, whereas each ``Column`` operation is a round trip
-to the JVM, which adds up to seconds on tables with a hundred columns.
-"""
+"""Column expressions: small, named rules that run in the JVM."""

@@ -1,24 +1,29 @@
 """Strict reading of JSON documents that may have been cut off or appended to."""
 
-_STRICT_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import ColumnOrName
 
-def parse_object(document: str, fields: str) -> str:
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(document: ColumnOrName, fields: str) -> Column:
     """A struct with the given DDL fields; null unless the text is exactly one JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. Parsing the document as
     the first of two array elements makes it read up to the end.
     """
-    pair = f"concat('[', {document}, ',{{}}]')"
-    parsed = f"from_json({pair}, 'array<struct<{fields}>>', {_STRICT_OPTIONS})"
-    return f"transform(array({parsed}), pair -> if(size(pair) = 2, pair[0], NULL))[0]"
+    text = F.concat(F.lit("["), document, F.lit(",{}]"))
+    parsed = F.from_json(text, f"array<struct<{fields}>>", _STRICT_OPTIONS)
+    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
 
 
-def text_of(variant: str) -> str:
+def text_of(variant: Column) -> Column:
     """A JSON value if it is text, else null."""
-    return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), NULL)"
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def integer_of(variant: str) -> str:
+def integer_of(variant: Column) -> Column:
     """A JSON value if it is a 64-bit integer, else null."""
-    return f"if(schema_of_variant({variant}) = 'BIGINT', cast({variant} AS bigint), NULL)"
+    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.cast("bigint"))

@@ -1,65 +1,71 @@
-"""Gaps, parsing, rounding and binning of numbers."""
+"""Gaps, parsing, rounding and binning of numbers. A gap is a null, NaN or infinite value."""
 
-from histolake.functions.syntax import literal
+import math
 
-# A decimal number as people write it. Spark's cast also takes "1d", "0x1p3" and "NaN".
-DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import ColumnOrName, as_column, constants, quote
 
-def is_finite(value: str) -> str:
-    """True for a real number, false for NaN and the infinities, null for null."""
-    return f"(abs(double({value})) < double('inf'))"
+# Numbers as people write them. Spark's cast also takes "1d", "0x1p3", "NaN" and padding with tabs.
+DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value as a double, with NaN and the infinities turned into null."""
-    return f"if({is_finite(value)}, double({value}), NULL)"
+    number = as_column(value).cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def all_finite(values: str) -> str:
-    """True only for an array of doubles without null, NaN or infinite elements."""
-    return f"NOT arrays_overlap({values}, array(double('nan'), double('inf'), double('-inf')))"
+def finite_sql(column: str) -> str:
+    """``finite`` as SQL text, for projections of many columns."""
+    number = f"double({quote(column)})"
+    return f"if(abs({number}) < double('inf'), {number}, NULL)"
 
 
-def parse_decimal(text: str) -> str:
+def all_finite(values: ColumnOrName) -> Column:
+    """Whether an array of doubles has no gap."""
+    non_finite = constants([math.nan, math.inf, -math.inf], "double")
+    return F.arrays_overlap(values, non_finite).eqNullSafe(False)
+
+
+def parse_decimal(text: Column) -> Column:
     """The number in a space-padded text; null if there is none, infinite if it overflows."""
-    return f"if(trim({text}) RLIKE {literal(DECIMAL_PATTERN)}, try_cast({text} AS double), NULL)"
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def parse_integer(text: str) -> str:
+def parse_integer(text: Column) -> Column:
     """The 64-bit integer in a space-padded text; null if there is none."""
-    return f"if(trim({text}) RLIKE {literal(INTEGER_PATTERN)}, try_cast({text} AS bigint), NULL)"
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def ratio(part: str, whole: str) -> str:
-    """A quotient in double precision; null if the divisor is 0."""
-    return f"try_divide(double({part}), double({whole}))"
+def total(value: ColumnOrName) -> Column:
+    """The aggregate sum, which is 0 rather than null without values."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A share from 0 to 100; null if the whole is 0."""
-    return ratio(f"100D * ({part})", whole)
+    return F.try_divide(as_column(part) * 100.0, whole)
 
 
-def rounded_ratio(part: str, whole: str, decimals: int) -> str:
+def rounded_ratio(part: Column, whole: Column, decimals: int) -> Column:
     """A quotient of non-negative integers, rounded half up without floating-point error."""
     scale = 10**decimals
-    numerator = f"cast({part} AS decimal(30, 0)) * {2 * scale} + ({whole})"
-    return f"(({numerator}) DIV (2 * nullif({whole}, 0))) / {scale}D"
+    numerator = part.cast("decimal(30, 0)") * (2 * scale) + whole
+    return F.call_function("div", numerator, F.when(whole > 0, 2 * whole)) / float(scale)
 
 
-def equal_width_bin(value: str, low: float, high: float, bins: int) -> str:
+def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column:
     """The bin, from 0, of a value between two extremes. The last bin includes ``high``."""
-    if low == high:
-        return f"if({value} IS NULL, NULL, 0)"
-    position = f"floor(({value} - {literal(low)}) / {literal(high - low)} * {bins})"
-    return f"if({value} IS NULL, NULL, int(least({position}, {bins - 1})))"
+    position = F.lit(0) if low == high else F.floor((value - low) / (high - low) * bins)
+    return F.when(value.isNotNull(), F.least(position, F.lit(bins - 1)).cast("int"))
 
 
-def uniform_draw(*keys: str, seed: int) -> str:
+def uniform_draw(*keys: ColumnOrName, seed: int) -> Column:
     """A number in [0, 1) that looks random but depends only on the keys and the seed.
 
     Unlike ``rand`` it is the same for any partitioning and after any task retry.
     """
-    return f"(shiftrightunsigned(xxhash64({seed}, {', '.join(keys)}), 11) / {2**53}D)"
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)

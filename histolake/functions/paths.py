@@ -1,17 +1,23 @@
 """Parts of slash-separated file paths."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def file_name(path: str) -> str:
+from histolake.functions.columns import ColumnOrName, as_column
+
+
+def file_name(path: ColumnOrName) -> Column:
     """The last segment."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def extension(path: str) -> str:
+def extension(path: ColumnOrName) -> Column:
     """The lower-cased text after the file name's last dot; empty if it has no dot."""
-    return f"if(contains({file_name(path)}, '.'), lower(substring_index({path}, '.', -1)), '')"
+    ending = F.lower(F.substring_index(path, ".", -1))
+    return F.when(file_name(path).contains("."), ending).otherwise("")
 
 
-def parent_folder(path: str) -> str:
+def parent_folder(path: ColumnOrName) -> Column:
     """The second-last segment; null for a bare file name."""
-    parent = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
-    return f"if(contains({path}, '/'), {parent}, NULL)"
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(as_column(path).contains("/"), parent)

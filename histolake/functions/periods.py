@@ -1,16 +1,27 @@
 """Calendar periods of zone-less timestamps. None of them depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def day_of(timestamp: str) -> str:
+from histolake.functions.columns import ColumnOrName, as_column
+
+
+def day_of(timestamp: ColumnOrName) -> Column:
     """The calendar day."""
-    return f"cast({timestamp} AS date)"
+    return as_column(timestamp).cast("date")
 
 
-def week_of(timestamp: str) -> str:
+def week_of(timestamp: ColumnOrName) -> Column:
     """The Monday of the week."""
-    return f"trunc({day_of(timestamp)}, 'week')"
+    return F.trunc(day_of(timestamp), "week")
 
 
-def month_of(timestamp: str) -> str:
+def month_of(timestamp: ColumnOrName) -> Column:
     """The first day of the month."""
-    return f"trunc({day_of(timestamp)}, 'month')"
+    return F.trunc(day_of(timestamp), "month")
+
+
+def in_utc(instant: ColumnOrName) -> Column:
+    """An instant as the zone-less timestamp that a clock in UTC shows."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -2,31 +2,36 @@
 
 from collections.abc import Iterable
 
-from histolake.functions.syntax import is_one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from histolake.functions.columns import ColumnOrName, as_column
 
 UNKNOWN = "UNKNOWN"
 
 
-def normalised(text: str) -> str:
+def normalised(text: ColumnOrName) -> Column:
     """Upper case without surrounding spaces. Tabs and no-break spaces stay, and so stand out."""
-    return f"upper(trim({text}))"
+    return F.upper(F.trim(text))
 
 
-def clean_label(text: str, labels: Iterable[str]) -> str:
+def clean_label(text: ColumnOrName, labels: Iterable[str]) -> Column:
     """The normalised text if it is one of the labels, else null."""
-    return f"if({is_one_of(normalised(text), labels)}, {normalised(text)}, NULL)"
+    label = normalised(text)
+    return F.when(label.isin(*labels), label)
 
 
-def clean_category(text: str) -> str:
+def clean_category(text: ColumnOrName) -> Column:
     """The normalised text, or UNKNOWN if it is null or empty."""
-    return f"coalesce(nullif({normalised(text)}, ''), '{UNKNOWN}')"
+    category = normalised(text)
+    return F.when(category != "", category).otherwise(UNKNOWN)
 
 
-def display_name(text: str) -> str:
+def display_name(text: ColumnOrName) -> Column:
     """A category as charts show it, with spaces for underscores."""
-    return f"replace({text}, '_', ' ')"
+    return F.replace(text, F.lit("_"), F.lit(" "))
 
 
-def cluster_name(cluster_id: str) -> str:
+def cluster_name(cluster_id: ColumnOrName) -> Column:
     """'Cluster A' for cluster 0, 'Cluster B' for cluster 1, and so on."""
-    return f"concat('Cluster ', char(ascii('A') + {cluster_id}))"
+    return F.concat(F.lit("Cluster "), F.char(as_column(cluster_id) + ord("A")))

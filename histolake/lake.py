@@ -9,17 +9,18 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from histolake.functions.syntax import literal
 from histolake.session import concurrently, shared_folder
 from histolake.sources import storage
 from histolake.sources.extracts import write_extract
-from histolake.sources.tables import MissingInput, is_complete, read_table, write_table
+from histolake.sources.tables import MissingInput, is_complete, read_complete_table, write_table
 
 log = logging.getLogger(__name__)
 
-LAYERS = ("raw", "cleanse", "curated", "reports", "figures", "dashboard", "exports", "logs")
+RUN_LOGS = "logs"
+LAYERS = ("raw", "cleanse", "curated", "reports", "figures", "dashboard", "exports", RUN_LOGS)
 STARTED, SUCCESS, SKIPPED, FAILED = "STARTED", "SUCCESS", "SKIPPED", "FAILED"
 
 
@@ -31,12 +32,11 @@ class RunSummary(dict):
         self.update(status=SKIPPED, reason=reason)
         return self
 
-    @property
-    def audit_columns(self) -> dict[str, str]:
-        """The SQL for the columns that tie a cleansed row to this run."""
+    def audit_columns(self) -> dict[str, Column]:
+        """The columns that tie a cleansed row to this run."""
         return {
-            "_clean_ts": f"TIMESTAMP_LTZ {literal(self['timestamp_utc'])}",
-            "_clean_job": literal(self["job"]),
+            "_clean_ts": F.lit(self["timestamp_utc"]).cast("timestamp_ltz"),
+            "_clean_job": F.lit(self["job"]),
         }
 
 
@@ -67,9 +67,7 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """Read a table. One whose writing was cut short counts as absent."""
-        if not self.has(table):
-            raise MissingInput(f"{self.path(table)} has not been written")
-        return read_table(self.spark, self.path(table))
+        return read_complete_table(self.spark, self.path(table))
 
     def write(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Write a table, replacing an earlier one."""
@@ -98,6 +96,20 @@ class Lake:
         text = json.dumps(_without_non_finite(document), indent=2, ensure_ascii=False)
         storage.write_text(self.spark, self.path(name), text)
 
+    def append_document(self, folder: str, label: str, document: dict) -> None:
+        """Add a JSON document to a folder that keeps a history, named by the time and a label."""
+        self.write_document(f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}_{label}.json", document)
+
+    def history(self, folder: str) -> DataFrame:
+        """All documents that were appended to a folder, as (id, written_at, document)."""
+        if not storage.exists(self.spark, self.path(folder)):
+            raise MissingInput(f"{self.path(folder)} does not exist")
+        name = F.col("_metadata.file_name")
+        stamp = F.substring_index(name, "_", 1)
+        time = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss.SSSSSS"))
+        texts = self.spark.read.text(self.path(folder), wholetext=True, pathGlobFilter="*.json")
+        return texts.select(F.xxhash64(name), time, "value").toDF("id", "written_at", "document")
+
     @contextmanager
     def run(self, job: str) -> Iterator[RunSummary]:
         """Run a job's body and leave its summary in 'logs', however it ends."""
@@ -113,7 +125,7 @@ class Lake:
         finally:
             summary["seconds"] = (datetime.now(UTC) - started).total_seconds()
             log.info("%s: %s after %.1f s", job, summary["status"], summary["seconds"])
-            self.write_document(f"logs/{started:%Y%m%dT%H%M%S%f}_{job}.json", summary)
+            self.append_document(RUN_LOGS, job, summary)
 
 
 def _without_non_finite(value: object) -> object:

@@ -1 +1 @@
-"""DataFrame operators that know nothing about tumours: the jobs in ``plans`` are built from them."""
+"""DataFrame operators that know nothing about tumours. The jobs in ``plans`` are built on them."""

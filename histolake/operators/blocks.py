@@ -1,4 +1,4 @@
-"""Moving between Arrow batches and numpy matrices inside tasks."""
+"""Moving from Arrow batches to numpy matrices inside tasks."""
 
 from collections.abc import Sequence
 
@@ -16,15 +16,15 @@ def matrix_of_columns(batch: pa.RecordBatch | pa.Table, columns: Sequence[str])
     return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns])
 
 
-def lists_of_matrix(matrix: np.ndarray) -> pa.Array:
-    """One list per row."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+def zero_filled(block: np.ndarray) -> np.ndarray:
+    """The block with 0 in place of NaN and the infinities."""
+    return np.where(np.isfinite(block), block, 0.0)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared Euclidean distances, with a row per point and a column per other."""
     total = np.zeros((len(points), len(others)))
-    for axis in range(points.shape[1]):
-        total += np.square(np.subtract.outer(points[:, axis], others[:, axis]))
+    for own, other in zip(points.T, np.ascontiguousarray(others.T)):
+        gaps = np.subtract.outer(own, other)
+        total += np.square(gaps, out=gaps)
     return total

@@ -5,25 +5,42 @@ the scaled table is never built.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
-from enum import Enum
+from dataclasses import dataclass, fields, replace
+from enum import Enum, auto
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from histolake.functions.syntax import array_of
-from histolake.operators.blocks import lists_of_matrix, matrix_of_lists
-from histolake.operators.moments import column_moments, zero_filled
+from histolake.functions.columns import ColumnOrName, constants
+from histolake.operators.blocks import matrix_of_lists, zero_filled
+from histolake.operators.moments import column_moments
 
 
 class Scaling(Enum):
     """The standard deviation by which centred features are divided."""
 
-    NONE = "none"
-    SAMPLE = "sample"
-    POPULATION = "population"
+    NONE = auto()
+    SAMPLE = auto()
+    POPULATION = auto()
+
+
+@dataclass(frozen=True)
+class Points:
+    """A stored table of projected rows, and what the projection already knows about them."""
+
+    table: DataFrame
+    key: str
+    """The column from which a row's random draws are made."""
+    axes: Sequence[str]
+    """The coordinate columns. Each has mean 0."""
+    variances: Sequence[float]
+    rows: int
+
+    def leading(self, count: int) -> "Points":
+        """The same rows, seen in their first axes only."""
+        return replace(self, axes=self.axes[:count], variances=self.variances[:count])
 
 
 @dataclass(frozen=True)
@@ -36,29 +53,28 @@ class Components:
     """What each centred feature is multiplied by; 0 for a constant feature."""
     loadings: np.ndarray
     """A unit row per component, its largest entry positive; zeros if too few features vary."""
+    variances: np.ndarray
     explained: np.ndarray
     """Each component's share of the total variance."""
 
     @property
-    def names(self) -> list[str]:
+    def axes(self) -> list[str]:
         """The columns that ``project`` adds: pc1, pc2 and so on."""
         return [f"pc{number + 1}" for number in range(len(self.loadings))]
 
-    @property
-    def standardised(self) -> str:
-        """The SQL for the centred and scaled ``features``."""
+    def standardised(self) -> Column:
+        """The centred and scaled ``features``."""
         return rescaled("features", self.means, self.factors)
 
-    @property
-    def length(self) -> str:
-        """The SQL for a projected row's distance from the centre."""
-        return f"sqrt({' + '.join(f'{name} * {name}' for name in self.names)})"
+    def length(self) -> Column:
+        """A projected row's distance from the centre."""
+        return F.sqrt(squared_distance(self.axes, np.zeros(len(self.axes))))
 
-    def project(self, df: DataFrame, features: str = "features") -> DataFrame:
-        """Add one column per component, from the SQL array ``features``. Gaps count as 0."""
-        means, weights = self.means, self.loadings * self.factors
+    def project(self, df: DataFrame, features: ColumnOrName = "features") -> DataFrame:
+        """Add one column per component. Gaps count as 0."""
+        means, weights, axes = self.means, self.loadings * self.factors, self.axes
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf(", ".join(f"{axis} double" for axis in axes))
         def coordinates(vectors: pa.Array) -> pa.Array:
             centred = zero_filled(matrix_of_lists(vectors, len(means))) - means
             # Summing feature by feature gives equal rows equal bits in any batch on any machine,
@@ -66,11 +82,9 @@ class Components:
             total = np.zeros((len(weights), len(centred)))
             for weight, feature in zip(weights.T, np.ascontiguousarray(centred.T)):
                 total += np.multiply.outer(weight, feature)
-            return lists_of_matrix(total.T)
+            return pa.StructArray.from_arrays(list(total), axes)
 
-        axes = (f"_point[{axis}] AS {name}" for axis, name in enumerate(self.names))
-        placed = df.withColumn("_point", coordinates(F.expr(features)))
-        return placed.selectExpr("* EXCEPT (_point)", *axes)
+        return df.withColumn("_point", coordinates(features)).select("*", "_point.*").drop("_point")
 
     def to_document(self) -> dict:
         """The fitted numbers in a form that JSON can hold."""
@@ -97,17 +111,24 @@ def fit_components(vectors: DataFrame, width: int, count: int, scaling: Scaling)
         degrees = rows - 1 if scaling is Scaling.SAMPLE else rows
         factors[varying] = np.sqrt(degrees / squares[varying])
 
-    scatter = (moments.products * np.outer(factors, factors))[np.ix_(varying, varying)]
-    variances, axes = np.linalg.eigh(scatter)
-    loadings, explained = np.zeros((count, width)), np.zeros(count)
+    covariance = (moments.products * np.outer(factors, factors))[np.ix_(varying, varying)] / rows
+    eigenvalues, eigenvectors = np.linalg.eigh(covariance)
+    loadings, variances = np.zeros((count, width)), np.zeros(count)
     for component in range(min(count, len(varying))):
-        axis = axes[:, -1 - component]
+        axis = eigenvectors[:, -1 - component]
         loadings[component, varying] = axis * np.sign(axis[np.abs(axis).argmax()])
-        explained[component] = max(variances[-1 - component], 0.0) / np.trace(scatter)
-    return Components(rows, np.diag(moments.means), factors, loadings, explained)
+        variances[component] = max(eigenvalues[-1 - component], 0.0)
+    explained = variances / (np.trace(covariance) or 1.0)
+    return Components(rows, np.diag(moments.means), factors, loadings, variances, explained)
+
+
+def rescaled(vector: ColumnOrName, origins: Sequence[float], factors: Sequence[float]) -> Column:
+    """(element - origin) * factor over an array; plain 0, never -0, where the factor is 0."""
+    origin, factor = constants(origins, "double"), constants(factors, "double")
+    return F.transform(vector, lambda element, at: (element - origin[at]) * factor[at] + 0.0)
 
 
-def rescaled(vector: str, origins: Sequence[float], factors: Sequence[float]) -> str:
-    """The SQL for (element - origin) * factor over an array."""
-    origin, factor = (f"{array_of(map(float, values))}[at]" for values in (origins, factors))
-    return f"transform({vector}, (element, at) -> (element - {origin}) * {factor} + 0D)"
+def squared_distance(axes: Sequence[str], centre: Sequence[float]) -> Column:
+    """A row's squared Euclidean distance from a fixed point."""
+    gaps = [F.col(axis) - float(at) for axis, at in zip(axes, centre)]
+    return sum(gap * gap for gap in gaps)

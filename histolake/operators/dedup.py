@@ -4,42 +4,47 @@ Each task reduces the copies that it holds to one row before the shuffle, so a k
 of all rows costs the task that receives it one row per upstream task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from histolake.functions.syntax import literal, quote
-from histolake.operators.frames import aggregate
+from histolake.functions.columns import literal, quote
 
 COPIES = "_copies"
 
 
-def first_per_key(
-    df: DataFrame, key: str, order: Sequence[str], count_copies: bool = False
-) -> DataFrame:
-    """Keep the first row of each key. A null key says nothing, so those rows all stay.
+def copies() -> Column:
+    """The aggregate ``_copies``: how many rows a kept row stands for."""
+    return F.count("*").alias(COPIES)
 
-    The ``order`` columns identify a row: rows equal in them are taken to be copies. With
-    ``count_copies``, the column ``_copies`` tells how many rows each kept row stands for.
+
+def first_per_key(df: DataFrame, key: str, order: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Keep the first row of each key, followed by any ``aggregates`` over all the key's rows.
+
+    A null key says nothing, so those rows all stay. The ``order`` columns identify a row: rows
+    that are equal in them are taken to be copies.
     """
-    position = f"struct({', '.join(map(quote, order))})"
-    group = [quote(key), f"if({quote(key)} IS NULL, {position}, NULL)"]
-    return _reduce(df, group, f"min_by(struct(*), {position})", count_copies)
+    position = F.struct(*order)
+    groups = df.groupBy(F.col(key).alias("_key"), F.when(F.isnull(key), position).alias("_own"))
+    chosen = groups.agg(F.min_by(F.struct("*"), position).alias("_row"), *aggregates)
+    return chosen.select("_row.*", "*").drop("_key", "_own", "_row")
 
 
-def distinct_rows(df: DataFrame, key: Sequence[str] = (), count_copies: bool = False) -> DataFrame:
-    """Keep one of the rows that are equal in all columns.
+def distinct_rows(df: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Keep one of the rows that are equal in all columns, with the number of its ``_copies``.
 
-    If rows equal in ``key`` are known to be copies, only the key has to be compared.
+    If rows that are equal in ``key`` are known to be copies, only the key has to be compared.
     """
-    if key:
-        return _reduce(df, [quote(name) for name in key], "first(struct(*))", count_copies)
-    counted = aggregate(df, [quote(name) for name in df.columns], f"count(*) AS {COPIES}")
-    return counted if count_copies else counted.drop(COPIES)
+    if not key:
+        return df.groupBy(*(F.expr(quote(name)) for name in df.columns)).agg(copies())
+    # One struct is far cheaper than the aggregate per column that dropDuplicates plans.
+    chosen = df.groupBy(*key).agg(F.first(F.struct("*")).alias("_row"), copies())
+    return chosen.select("_row.*", COPIES)
 
 
-def row_digest(types: dict[str, str]) -> str:
-    """The SQL for a SHA-256 digest of the given columns, by name and type.
+def row_digest(types: Mapping[str, str]) -> Column:
+    """A SHA-256 digest of the columns that are given by name and type.
 
     Null columns, the column order and the width of numbers don't enter it, so a row keeps its
     digest while the schema around it grows.
@@ -50,14 +55,10 @@ def row_digest(types: dict[str, str]) -> str:
         if types[name] == "binary":
             return f"hex({column})"
         if types[name] in ("float", "double"):
-            whole = f"try_cast({column} AS bigint)"
-            return f"if({whole} = {column}, string({whole}), string(double({column})))"
+            is_whole = f"abs({column}) < 1E18D AND rint({column}) = {column}"
+            return f"if({is_whole}, string(bigint({column})), string(double({column})))"
         return column if "<" in types[name] else f"string({column})"
 
-    fields = ", ".join(f"{literal(name)}, {as_text(name)}" for name in sorted(types))
-    return f"unhex(sha2(to_json(named_struct({fields}), map('ignoreNullFields', 'true')), 256))"
-
-
-def _reduce(df: DataFrame, group: Sequence[str], choice: str, count_copies: bool) -> DataFrame:
-    chosen = aggregate(df, group, f"{choice} AS _row", f"count(*) AS {COPIES}")
-    return chosen.selectExpr("_row.*", *([COPIES] if count_copies else []))
+    cells = ", ".join(f"{literal(name)}, {as_text(name)}" for name in sorted(types))
+    text = F.to_json(F.expr(f"named_struct({cells})"), {"ignoreNullFields": "true"})
+    return F.unhex(F.sha2(text, 256))

@@ -4,11 +4,12 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import literal, quote
 from histolake.functions.numbers import equal_width_bin, finite
-from histolake.functions.syntax import literal, quote
-from histolake.operators.frames import aggregate, attach, collect_small
+from histolake.operators.frames import attach, collect_small
 from histolake.operators.statistics import describe
 
 # The normal reference rule for the bandwidth, and the interquartile range of a standard normal.
@@ -19,6 +20,9 @@ BINS_PER_BANDWIDTH = 32
 # Beyond nine bandwidths a Gaussian kernel is below 3e-18 of its peak.
 KERNEL_REACH = 9
 
+_GRID = ("n", "origin", "step", "bandwidth")
+_GRID_COLUMNS = "n bigint, origin double, step double, bandwidth double"
+
 
 def density_curves(values: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     """Each group's Gaussian kernel density at evenly spaced points between its extremes.
@@ -26,69 +30,57 @@ def density_curves(values: DataFrame, by: Sequence[str], points: int) -> DataFra
     Takes the long form and gives (``by``..., point_no, x, bandwidth, density) for every group
     with two different values. Values are pooled in narrow bins before any kernel is evaluated.
     """
-    described = describe(values, by).where("min_value < max_value")
-    grids = []
-    for group in collect_small(described):
-        deviation = math.sqrt(group.variance)
-        scale = min(deviation, (group.p75 - group.p25) / NORMAL_IQR) or deviation
-        step = (group.max_value - group.min_value) / (points - 1)
-        bandwidth = BANDWIDTH_FACTOR * scale * group.n**-0.2
-        grids.append((*group[: len(by)], group.n, group.min_value, step, bandwidth))
-    grid = ["n", "origin", "step", "bandwidth"]
-    grid_columns = "n bigint, origin double, step double, bandwidth double"
-
-    bins = aggregate(
-        attach(values.where("value IS NOT NULL"), by, grids, grid_columns),
-        [*by, f"rint((value - origin) / bandwidth * {BINS_PER_BANDWIDTH})"],
-        *(f"first({name}) AS {name}" for name in grid),
-        "avg(value - origin) AS offset",
-        "count(*) AS weight",
-    )
-    reach = f"{KERNEL_REACH} * bandwidth"
-    first_point = f"int(greatest(floor((offset - {reach}) / step), 0))"
-    last_point = f"int(least(ceil((offset + {reach}) / step), {points - 1}))"
-    kernels = bins.selectExpr(
-        "*", f"explode(sequence({first_point}, {last_point})) AS point_no"
-    ).selectExpr(
-        *by,
-        *grid,
-        "point_no",
-        "weight * exp(-pow((point_no * step - offset) / bandwidth, 2) / 2) AS mass",
+    varying = describe(values, by).where(F.col("min_value") < F.col("max_value"))
+    grids = [(*group[: len(by)], *_grid(group, points)) for group in collect_small(varying)]
+    n, origin, step, bandwidth = map(F.col, _GRID)
+    offset, point_no = F.col("offset"), F.col("point_no")
+
+    bins = (
+        attach(values.dropna(subset="value"), by, grids, _GRID_COLUMNS)
+        .withColumn("offset", F.col("value") - origin)
+        .groupBy(*by, *_GRID, F.rint(offset / bandwidth * BINS_PER_BANDWIDTH))
+        .agg(F.avg(offset).alias("offset"), F.count("*").alias("weight"))
     )
-    every_point = attach(described.select(*by), by, grids, grid_columns).selectExpr(
-        *by, *grid, f"explode(sequence(0, {points - 1})) AS point_no", "0D AS mass"
+    first = F.greatest(F.floor((offset - KERNEL_REACH * bandwidth) / step), F.lit(0))
+    last = F.least(F.ceil((offset + KERNEL_REACH * bandwidth) / step), F.lit(points - 1))
+    distance = (point_no * step - offset) / bandwidth
+    kernels = bins.withColumn("point_no", F.explode(F.sequence(first, last))).select(
+        *by, *_GRID, point_no, (F.col("weight") * F.exp(-distance * distance / 2)).alias("mass")
     )
-    masses = aggregate(kernels.union(every_point), [*by, *grid, "point_no"], "sum(mass) AS mass")
-    return masses.selectExpr(
-        *by,
-        "point_no",
-        "origin + point_no * step AS x",
-        "bandwidth",
-        "mass / (n * bandwidth * sqrt(2 * pi())) AS density",
+    every_point = attach(varying.select(*by), by, grids, _GRID_COLUMNS).select(
+        *by, *_GRID, F.explode(F.sequence(F.lit(0), F.lit(points - 1))), F.lit(0.0)
     )
+    density = F.sum("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
+    curves = kernels.union(every_point).groupBy(*by, *_GRID, point_no).agg(density.alias("density"))
+    x = origin + point_no * step
+    return curves.select(*by, point_no.cast("int"), x.alias("x"), bandwidth, "density")
 
 
 def histogram(
-    df: DataFrame, value: str, low: float, high: float, bins: int, counts: Mapping[str, str]
+    df: DataFrame, value: str, low: float, high: float, bins: int, **conditions: Column
 ) -> DataFrame:
     """Count, in each of the equal bins from low to high, the rows that meet named conditions.
 
-    Gives (bin_no, bin_low, bin_high, ``counts``...), empty bins included.
+    Gives (bin_no, bin_low, bin_high, ``conditions``...), empty bins included.
     """
-    counted = aggregate(
-        df,
-        [f"{equal_width_bin(value, low, high, bins)} AS bin_no"],
-        *(f"count_if({condition}) AS {name}" for name, condition in counts.items()),
+    marked = df.select(
+        equal_width_bin(F.col(value), low, high, bins).alias("bin_no"),
+        *(condition.alias(name) for name, condition in conditions.items()),
+    )
+    every_bin = df.sparkSession.range(bins, numPartitions=1).selectExpr("int(id) AS bin_no")
+    counts = (
+        marked.unionByName(every_bin, allowMissingColumns=True)
+        .groupBy("bin_no")
+        .agg(*(F.count_if(name).alias(name) for name in conditions))
     )
 
-    def edge(number: str) -> str:
-        inner = f"{literal(low)} + ({number}) * {literal((high - low) / bins)}"
-        return f"if({number} = {bins}, {literal(high)}, {inner})"
+    def edge(number: Column) -> Column:
+        return F.when(number == bins, high).otherwise(low + number * ((high - low) / bins))
 
-    edges = df.sparkSession.range(bins, numPartitions=1).selectExpr(
-        "int(id) AS bin_no", f"{edge('id')} AS bin_low", f"{edge('id + 1')} AS bin_high"
+    bin_no = F.col("bin_no")
+    return counts.select(
+        bin_no, edge(bin_no).alias("bin_low"), edge(bin_no + 1).alias("bin_high"), *conditions
     )
-    return edges.join(F.broadcast(counted), "bin_no", "left").fillna(0, list(counts))
 
 
 def scatter_grid(
@@ -98,21 +90,20 @@ def scatter_grid(
 
     Gives (x_column, y_column, ``label``, x_bin, y_bin, count) for the cells that hold a row.
     """
-    binned = df.selectExpr(
-        label,
-        *(
-            f"{equal_width_bin(finite(quote(name)), *span, bins)} AS {quote(name)}"
-            for name, span in extremes.items()
-        ),
+    binned = df.withColumns(
+        {name: equal_width_bin(finite(name), *span, bins) for name, span in extremes.items()}
     )
     panels = ", ".join(
         f"struct({literal(x)} AS x_column, {literal(y)} AS y_column,"
         f" {quote(x)} AS x_bin, {quote(y)} AS y_bin)"
         for x, y in combinations(extremes, 2)
     )
-    cells = binned.selectExpr(label, f"inline(array({panels}))")
-    return aggregate(
-        cells.where("x_bin IS NOT NULL AND y_bin IS NOT NULL"),
-        ["x_column", "y_column", label, "x_bin", "y_bin"],
-        "count(*) AS count",
-    )
+    cells = binned.selectExpr(label, f"inline(array({panels}))").dropna(subset=["x_bin", "y_bin"])
+    return cells.groupBy("x_column", "y_column", label, "x_bin", "y_bin").count()
+
+
+def _grid(group: Row, points: int) -> tuple[int, float, float, float]:
+    deviation = math.sqrt(group.variance)
+    scale = min(deviation, (group.p75 - group.p25) / NORMAL_IQR) or deviation
+    step = (group.max_value - group.min_value) / (points - 1)
+    return group.n, group.min_value, step, BANDWIDTH_FACTOR * scale * group.n**-0.2

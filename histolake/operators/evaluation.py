@@ -2,44 +2,46 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from histolake.functions.numbers import ratio
-from histolake.operators.frames import aggregate
+from histolake.functions.numbers import total
 from histolake.operators.ordered import running_totals
 
 # The cells of the confusion matrix, each with its label and prediction.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
-# Each score as numerator and denominator.
-_SCORES = {
-    "accuracy": ("tp + tn", "tp + fp + fn + tn"),
-    "precision_score": ("tp", "tp + fp"),
-    "recall_score": ("tp", "tp + fn"),
-    "f1_score": ("2 * tp", "2 * tp + fp + fn"),
-}
-
 
 def classification_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: tp, fp, fn, tn, accuracy, precision, recall and F1, 0 where undefined."""
-    counts = (
-        f"count_if(label = {label} AND prediction = {prediction}) AS {name}"
-        for name, (label, prediction) in OUTCOMES.items()
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    tp, fp, fn, tn = map(F.col, OUTCOMES)
+    return _outcome_counts(predictions, by).withColumns(
+        {
+            "accuracy": share(tp + tn, tp + fp + fn + tn),
+            "precision_score": share(tp, tp + fp),
+            "recall_score": share(tp, tp + fn),
+            "f1_score": share(2 * tp, 2 * tp + fp + fn),
+        }
     )
-    scores = (f"coalesce({ratio(*terms)}, 0) AS {name}" for name, terms in _SCORES.items())
-    return aggregate(predictions, by, *counts).selectExpr("*", *scores)
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:
     """All four cells as (label, prediction, cases, share)."""
-    cells = ", ".join(
-        f"{label}, {prediction}, {name}" for name, (label, prediction) in OUTCOMES.items()
-    )
-    return (
-        classification_scores(predictions)
-        .selectExpr("tp + fp + fn + tn AS total", f"stack(4, {cells}) AS (label, prediction, cases)")
-        .selectExpr("label", "prediction", "cases", f"{ratio('cases', 'total')} AS share")
-    )
+    everything = sum(map(F.col, OUTCOMES))
+    cells = [
+        F.struct(
+            F.lit(label).alias("label"),
+            F.lit(prediction).alias("prediction"),
+            F.col(outcome).alias("cases"),
+            F.try_divide(outcome, everything).alias("share"),
+        )
+        for outcome, (label, prediction) in OUTCOMES.items()
+    ]
+    return _outcome_counts(predictions, ()).select(F.inline(F.array(*cells)))
 
 
 def roc_points(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -48,15 +50,18 @@ def roc_points(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFra
     ``positives`` and ``negatives`` count the rows with exactly that score, and ``tp_total`` and
     ``fp_total`` those of the group. Rows without a score are ignored.
     """
-    steps = aggregate(
-        scored.where(f"{score} IS NOT NULL"),
-        [*by, f"{score} AS threshold"],
-        "count_if(label = 1) AS positives",
-        "count_if(label = 0) AS negatives",
+    steps = (
+        scored.where(F.isnotnull(score))
+        .groupBy(*by, F.col(score).alias("threshold"))
+        .agg(
+            F.count_if(F.col("label") == 1).alias("positives"),
+            F.count_if(F.col("label") == 0).alias("negatives"),
+        )
+    )
+    points = running_totals(steps, by, [F.desc("threshold")], tp="positives", fp="negatives")
+    return points.withColumns(
+        {"tpr": F.try_divide("tp", "tp_total"), "fpr": F.try_divide("fp", "fp_total")}
     )
-    return running_totals(
-        steps, by, ["-threshold"], {"tp": "positives", "fp": "negatives"}
-    ).selectExpr("*", f"{ratio('tp', 'tp_total')} AS tpr", f"{ratio('fp', 'fp_total')} AS fpr")
 
 
 def area_under_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -64,11 +69,18 @@ def area_under_curve(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     The area is the share of (positive, negative) pairs in the right order, ties counting half.
     """
-    ordered_pairs = "sum(negatives * (tp - positives / 2D))"
-    return aggregate(
-        points,
-        by,
-        "sum(positives) AS positives",
-        "sum(negatives) AS negatives",
-        f"{ratio(ordered_pairs, 'double(sum(positives)) * sum(negatives)')} AS auc",
+    ordered_pairs = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
+    all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return points.groupBy(*by).agg(
+        total("positives").alias("positives"),
+        total("negatives").alias("negatives"),
+        F.try_divide(ordered_pairs, all_pairs).alias("auc"),
+    )
+
+
+def _outcome_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = (
+        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(outcome)
+        for outcome, (label, prediction) in OUTCOMES.items()
     )
+    return predictions.groupBy(*by).agg(*counts)

@@ -31,11 +31,12 @@ class Forest:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``prediction`` to rows with ``features``."""
         if self.model is None:
-            scored = df.selectExpr("*", "0D AS probability")
+            scored = df.withColumn("probability", F.lit(0.0))
         else:
             votes = self.model.transform(df.withColumn("_vector", array_to_vector("features")))
             scored = votes.withColumn("probability", vector_to_array("probability")[1])
-        return scored.selectExpr(*df.columns, "probability", "int(probability > 0.5) AS prediction")
+        prediction = (F.col("probability") > 0.5).cast("int")
+        return scored.select(*df.columns, "probability", prediction.alias("prediction"))
 
 
 def train_forest(
@@ -59,14 +60,18 @@ def train_forest(
         examples.repartition(_partitions(rows), *key)
         .sortWithinPartitions(*key)
         .select(
-            F.expr("double(label)").alias("label", metadata=_TWO_CLASSES),
+            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
             array_to_vector("features").alias("_vector"),
         )
     )
     estimator = RandomForestClassifier(
         featuresCol="_vector", numTrees=trees, maxDepth=max_depth, seed=seed
     )
-    return Forest(names, estimator.fit(arranged))
+    model = estimator.fit(arranged)
+    # The training summary refers to the session, which Spark 4.1 can't send to the scoring tasks
+    # once the session has observed metrics. Nothing here reads that summary.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    return Forest(names, model)
 
 
 def _partitions(rows: int) -> int:

@@ -1,15 +1,14 @@
-"""Small building blocks shared by all operators."""
+"""Storing intermediate tables, and moving small summaries into and out of Spark."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from histolake.functions.numbers import finite
-from histolake.functions.syntax import array_of, quote
 from histolake.session import shared_folder
 
 # The most rows that a summary may have to be held in the application's memory or broadcast.
@@ -20,42 +19,19 @@ class TableTooLarge(ValueError):
     """A table that has to be small, such as a list of column names, is not."""
 
 
-def aggregate(df: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
-    """``groupBy`` and ``agg`` with SQL expressions."""
-    return df.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
+def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """``withColumns`` for many columns that are given as SQL text."""
+    return df.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Replace or append columns, given as SQL expressions, in one projection."""
-    selected = {name: quote(name) for name in df.columns} | dict(expressions)
-    return df.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in selected.items()))
+def observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """Compute named aggregates while the rows are being written, not in a pass of their own.
 
-
-def observed(df: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
-    """Compute aggregates while the rows are being written, instead of in a pass of their own."""
-    observation = Observation()
-    return df.observe(observation, *map(F.expr, aggregates)), observation
-
-
-def to_long(
-    df: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Unpivot numeric columns into (``keep``..., ``name``, value), with null for every gap.
-
-    Statistics over this form need one aggregate, however many columns there are. Exploding an
-    array generates far less code than ``DataFrame.unpivot`` does for a wide table.
+    No shuffle may follow: only the last stage of a job counts a retried task once.
     """
-    packed = df.selectExpr(*keep, f"{as_vector(columns)} AS _values")
-    cells = packed.selectExpr(*keep, "posexplode_outer(_values) AS (_position, _value)")
-    return cells.selectExpr(
-        *keep, f"string({array_of(columns)}[_position]) AS {name}", f"{finite('_value')} AS value"
-    ).where(str(bool(columns)))
-
-
-def as_vector(columns: Sequence[str]) -> str:
-    """The SQL for an ``array<double>`` of the columns."""
-    elements = ", ".join(f"double({quote(column)})" for column in columns)
-    return f"cast(array({elements}) AS array<double>)"
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return df.observe(observation, *named), observation
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -64,12 +40,25 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialise``, and the number of rows, which are counted as they are stored."""
+    counted, counts = observed(df, rows=F.count("*"))
+    return materialise(counted), counts.get["rows"]
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors while a few jobs read it. Lost blocks are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan before CPU-heavy work. Large scans stay in place."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def collect_small(df: DataFrame, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
@@ -80,12 +69,6 @@ def collect_small(df: DataFrame, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]
     return rows
 
 
-def most_frequent(df: DataFrame, column: str, top: int = 100) -> dict[object, int]:
-    """The most frequent values of a column with their counts, for a run summary."""
-    counts = aggregate(df, [column], "count(*) AS frequency")
-    return dict(counts.sort(F.desc("frequency"), column).take(top))
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A local table from tuples and a DDL schema. It needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
@@ -97,17 +80,11 @@ def attach(df: DataFrame, on: Sequence[str], rows: Iterable[Sequence], columns:
     """Inner-join parameters that the application already holds, without a shuffle.
 
     Each of ``rows`` has the values of the key columns ``on``, in which null matches null, and
-    then those of ``columns``, a DDL list.
+    then those of ``columns``, a DDL list. ``collect_small`` has checked the number of such rows.
     """
     types = dict(df.dtypes)
-    keys = [f"_key_{index}" for index in range(len(on))]
-    schema = ", ".join([*(f"{key} {types[name]}" for key, name in zip(keys, on)), columns])
+    keys = {name: f"_key_{index}" for index, name in enumerate(on)}
+    schema = ", ".join([*(f"{key} {types[name]}" for name, key in keys.items()), columns])
     parameters = F.broadcast(small_frame(df.sparkSession, rows, schema))
-    matches = " AND ".join(f"{name} <=> {key}" for key, name in zip(keys, on))
-    return df.join(parameters, F.expr(matches)).drop(*keys)
-
-
-def one_row_per(df: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Complete a summary with a row of nulls for each of the names that it lacks."""
-    expected = small_frame(df.sparkSession, zip(names), f"{column} string")
-    return expected.join(df, column, "left")
+    matches = [F.equal_null(name, key) for name, key in keys.items()]
+    return df.join(parameters, matches).drop(*keys.values())

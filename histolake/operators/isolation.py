@@ -14,15 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histolake.functions.columns import vector
 from histolake.functions.numbers import uniform_draw
-from histolake.functions.syntax import literal
 from histolake.operators.blocks import matrix_of_columns, matrix_of_lists
-from histolake.operators.frames import as_vector, materialise
+from histolake.operators.components import Points
+from histolake.operators.frames import materialise
 from histolake.operators.quantiles import percentile_value
 
 TREES = 100
 ROWS_PER_TREE = 256
 
+_TREE_PARTS = {"split_axes": "bigint", "cuts": "double", "path_lengths": "double"}
+
 
 @dataclass(frozen=True)
 class IsolationForest:
@@ -31,99 +34,98 @@ class IsolationForest:
     A node that ends early sends all points to the left, so every point takes equally many steps.
     """
 
-    coordinates: Sequence[str]
+    axes: Sequence[str]
     rows_per_tree: int
-    axes: np.ndarray
+    split_axes: np.ndarray
     cuts: np.ndarray
     path_lengths: np.ndarray
 
-    def score(self, points: DataFrame) -> DataFrame:
+    def score(self, df: DataFrame) -> DataFrame:
         """Add ``isolation_score``, from 0 to 1 and the higher the sooner a point is isolated."""
-        trees = list(zip(self.axes, self.cuts, self.path_lengths))
-        width, height = len(self.coordinates), _height(self.rows_per_tree)
-        usual_length = _average_path_length(self.rows_per_tree)
+        trees = list(zip(self.split_axes, self.cuts, self.path_lengths))
+        width, height = len(self.axes), _height(self.rows_per_tree)
+        usual_length = average_path_length(self.rows_per_tree)
+        if not usual_length:
+            return df.withColumn("isolation_score", F.lit(0.5))
 
         @F.arrow_udf("double")
         def isolation_score(vectors: pa.Array) -> pa.Array:
-            if not usual_length:
-                return pa.array(np.full(len(vectors), 0.5))
             values = matrix_of_lists(vectors, width).ravel()
             starts = np.arange(len(vectors)) * width
             total = np.zeros(len(vectors))
-            for axes, cuts, path_lengths in trees:
+            for split_axes, cuts, path_lengths in trees:
                 nodes = np.ones(len(vectors), dtype=np.intp)
                 for _ in range(height):
-                    nodes = 2 * nodes + (values[starts + axes[nodes]] > cuts[nodes])
+                    nodes = 2 * nodes + (values[starts + split_axes[nodes]] > cuts[nodes])
                 total += path_lengths[nodes - 2**height]
             return pa.array(np.exp2(-total / len(trees) / usual_length))
 
-        vectors = F.expr(as_vector(self.coordinates))
-        return points.withColumn("isolation_score", isolation_score(vectors))
+        return df.withColumn("isolation_score", isolation_score(vector(self.axes)))
 
 
-def fit_isolation_forest(
-    points: DataFrame, coordinates: Sequence[str], key: str, seed: int, trees: int = TREES
-) -> IsolationForest:
+def fit_isolation_forest(points: Points, seed: int, trees: int = TREES) -> IsolationForest:
     """Grow each tree on its own random ``ROWS_PER_TREE`` points, or on all if there are fewer."""
-    rows = max(points.count(), 1)
+    axes, rows = points.axes, max(points.rows, 1)
     size = min(ROWS_PER_TREE, rows)
     # One draw per row thins a large table to a pool, from which each tree is offered twice as
     # many rows as it takes.
     pool_rows = min(trees * size, rows)
     offers = (
-        points.where(f"{uniform_draw(key, seed=seed)} < {literal(pool_rows / rows)}")
-        .selectExpr(key, *coordinates, f"explode(sequence(1, {trees})) AS tree")
-        .selectExpr("tree", f"{uniform_draw(key, 'tree', seed=seed)} AS draw", *coordinates)
-        .where(f"draw < {literal(2 * size / pool_rows)}")
+        points.table.where(uniform_draw(points.key, seed=seed) < pool_rows / rows)
+        .select(points.key, *axes, F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
+        .select("tree", uniform_draw(points.key, "tree", seed=seed).alias("draw"), *axes)
+        .where(F.col("draw") < 2 * size / pool_rows)
     )
 
     def grow(offered: pa.Table) -> pa.Table:
         tree = offered["tree"][0].as_py()
-        sample = matrix_of_columns(offered.sort_by("draw"), coordinates)[:size]
+        sample = matrix_of_columns(offered.sort_by("draw"), axes)[:size]
         parts = _grow_tree(sample, _height(size), np.random.default_rng([seed, tree]))
-        return pa.table([[tree], *([part] for part in parts)], ["tree", "axes", "cuts", "lengths"])
+        return pa.table([[tree], *([part] for part in parts)], ["tree", *_TREE_PARTS])
+
+    parts = ", ".join(f"{name} array<{kind}>" for name, kind in _TREE_PARTS.items())
+    tasks = min(trees, offers.sparkSession.sparkContext.defaultParallelism)
+    groups = offers.repartition(tasks, "tree").groupBy("tree")
+    grown = sorted(groups.applyInArrow(grow, f"tree bigint, {parts}").collect())
+    arrays = {name: np.array([tree[name] for tree in grown]) for name in _TREE_PARTS}
+    return IsolationForest(axes, size, **arrays)
+
 
-    schema = "tree bigint, axes array<bigint>, cuts array<double>, lengths array<double>"
-    tasks = min(trees, points.sparkSession.sparkContext.defaultParallelism)
-    grown = offers.repartition(tasks, "tree").groupBy("tree").applyInArrow(grow, schema)
-    forest = sorted(grown.collect())
-    parts = (np.array([tree[part] for tree in forest]) for part in ("axes", "cuts", "lengths"))
-    return IsolationForest(coordinates, size, *parts)
+def isolation_scores(points: Points, seed: int) -> DataFrame:
+    """Fit a forest to the points, and store them with their ``isolation_score``."""
+    return materialise(fit_isolation_forest(points, seed).score(points.table))
 
 
-def flag_isolated(
-    points: DataFrame, coordinates: Sequence[str], key: str, percentile: int, seed: int
-) -> DataFrame:
-    """Add isolation_score, decision_score and anomaly_label.
+def flag_isolated(points: Points, percentile: int, seed: int) -> DataFrame:
+    """The points with isolation_score, decision_score and anomaly_label.
 
     The decision score is the scores' exact percentile minus the row's score. Rows for which it
     is negative are labelled -1, and all others 1.
     """
-    scored = materialise(fit_isolation_forest(points, coordinates, key, seed).score(points))
-    threshold = literal(percentile_value(scored, "isolation_score", percentile))
-    return scored.selectExpr(
-        "*",
-        f"{threshold} - isolation_score AS decision_score",
-        f"if(isolation_score > {threshold}, -1, 1) AS anomaly_label",
+    scored = isolation_scores(points, seed)
+    threshold = F.lit(percentile_value(scored, "isolation_score", percentile))
+    decision = threshold - F.col("isolation_score")
+    return scored.withColumns(
+        {"decision_score": decision, "anomaly_label": F.when(decision < 0, -1).otherwise(1)}
     )
 
 
-def _height(rows: int) -> int:
-    return math.ceil(math.log2(max(rows, 2)))
-
-
-def _average_path_length(rows: int) -> float:
+def average_path_length(rows: int) -> float:
     """The mean depth of an unsuccessful search in a binary search tree of that many rows."""
     if rows <= 2:
         return float(rows == 2)
     return 2 * (math.log(rows - 1) + np.euler_gamma) - 2 * (rows - 1) / rows
 
 
+def _height(rows: int) -> int:
+    return math.ceil(math.log2(max(rows, 2)))
+
+
 def _grow_tree(
     sample: np.ndarray, height: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     leaves = 2**height
-    axes, cuts = np.zeros(leaves, dtype=np.int64), np.full(leaves, np.inf)
+    split_axes, cuts = np.zeros(leaves, dtype=np.int64), np.full(leaves, np.inf)
     path_lengths = np.zeros(leaves)
     pending = [(1, 0, sample)]
     while pending:
@@ -132,11 +134,11 @@ def _grow_tree(
         varying = np.flatnonzero((members != members[0]).any(axis=0)) if divisible else ()
         if not len(varying):
             leftmost_leaf = (node << (height - depth)) - leaves
-            path_lengths[leftmost_leaf] = depth + _average_path_length(len(members))
+            path_lengths[leftmost_leaf] = depth + average_path_length(len(members))
             continue
-        axes[node] = varying[random.integers(len(varying))]
-        values = members[:, axes[node]]
+        split_axes[node] = varying[random.integers(len(varying))]
+        values = members[:, split_axes[node]]
         cuts[node] = random.uniform(values.min(), values.max())
         pending.append((2 * node, depth + 1, members[values <= cuts[node]]))
         pending.append((2 * node + 1, depth + 1, members[values > cuts[node]]))
-    return axes, cuts, path_lengths
+    return split_axes, cuts, path_lengths

@@ -1,17 +1,19 @@
 """Joins of two large tables in which a few keys may hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from histolake.functions.syntax import is_one_of
-from histolake.operators.frames import aggregate
+from histolake.operators.frames import small_frame
 
-# Keys with fewer rows than this fit any task and are never split.
-HOT_KEY_ROWS = 20_000
-# The most keys to split. Each key beyond them holds less than a thousandth of the rows.
-MOST_HOT_KEYS = 1_000
-SALTS = 1_024
+# A key with more rows than this is split into shares of about this size, up to a number of shares
+# that occupies a large cluster.
+ROWS_PER_SHARE = 20_000
+MOST_SHARES = 10_000
+# The most keys to split. Any further key holds under 0.01% of the rows and is joined in one piece.
+MOST_HOT_KEYS = 10_000
 
 
 def lookup_join(
@@ -19,23 +21,30 @@ def lookup_join(
     lookup: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    key_counts: DataFrame | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
+    key_counts: DataFrame,
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """Inner-join ``rows`` to a table with one row per key, splitting the most frequent keys.
 
     The rows of a hot key are dealt out by a hash of ``spread_by``, and its lookup row is copied
     to each share. Adaptive execution can't do this when a join follows an aggregation on the
-    same key. ``key_counts`` (key, count) saves the counting pass; it may be approximate, because
+    same key. ``key_counts`` has the columns (key, number of rows); it may be approximate, because
     the choice of hot keys never changes the result.
     """
-    counts = aggregate(rows, [key], "count(*)") if key_counts is None else key_counts
-    frequent = counts.toDF(key, "_rows").where(f"{key} IS NOT NULL AND _rows >= {hot_key_rows}")
-    hot_keys = [row[0] for row in frequent.sort("_rows", ascending=False).take(MOST_HOT_KEYS)]
-    if not hot_keys:
-        return rows.join(lookup, key)
-
-    salts = f"if({is_one_of(key, hot_keys)}, {SALTS}, 1)"
-    dealt = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    counts = key_counts.toDF(key, "rows").where(F.isnotnull(key) & (F.col("rows") > rows_per_share))
+    hot = counts.sort(F.desc("rows")).take(MOST_HOT_KEYS)
+    # The lookup table grows with the data, so it is never broadcast on a mere estimate of its size.
+    if not hot:
+        return rows.join(lookup.hint("merge"), key)
+
+    shares = [(value, min(math.ceil(count / rows_per_share), MOST_SHARES)) for value, count in hot]
+    schema = f"{key} {dict(rows.dtypes)[key]}, _shares int"
+    hot_keys = F.broadcast(small_frame(rows.sparkSession, shares, schema))
+    share_count = F.coalesce("_shares", F.lit(1))
+    dealt = rows.join(hot_keys, key, "left").withColumn(
+        "_share", F.pmod(F.hash(*spread_by), share_count)
+    )
+    copied = lookup.join(hot_keys, key, "left").withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), share_count - 1))
+    )
+    return dealt.join(copied.hint("merge"), [key, "_share"]).drop("_share", "_shares")

@@ -2,30 +2,34 @@
 
 Starts are tried on a small weighted summary of the points, the lightweight coreset of Bachem,
 Lucic and Krause (2018). The best ones are then refined by Lloyd's algorithm on all points, and
-each pass over the data advances every candidate for every k at once.
+each pass over the data advances every candidate for every k at once. MLlib would need a run of
+its own, with a pass per iteration, for each start and each k.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import constants
 from histolake.functions.numbers import uniform_draw
-from histolake.functions.syntax import literal
 from histolake.operators.blocks import matrix_of_columns, squared_distances
-from histolake.operators.frames import aggregate, collect_small
+from histolake.operators.components import Points, squared_distance
 
 # Expected number of points in the summary on which starts are tried.
-CORESET_SIZE = 4_096
+CORESET_SIZE = 6_000
 STARTS = 16
 # How many different starts per k go on to the full data, and how much worse than the best one
 # they may look on the summary.
 FINALISTS = 3
 FINALIST_MARGIN = 1.05
-# A candidate has converged when moving its centres would gain less than this share of its inertia.
-TOLERANCE = 1e-4
+# A candidate has converged when moving its centres would gain less than this share of its
+# inertia. Values of k that are only compared by their inertia need less precision.
+TOLERANCE = 2e-5
+COMPARISON_TOLERANCE = 1e-3
 MAX_PASSES = 100
 
 
@@ -33,18 +37,24 @@ MAX_PASSES = 100
 class Clustering:
     """Centres, with the exact cluster sizes and inertia that they have on all points."""
 
-    coordinates: Sequence[str]
+    axes: Sequence[str]
     centres: np.ndarray
     sizes: np.ndarray
     inertia: float
 
-    @property
-    def cluster_id(self) -> str:
-        """The SQL for the number of a row's nearest centre, the lower one in a tie."""
+    def cluster_id(self) -> Column:
+        """The number of a row's nearest centre, the lower one in a tie."""
         if not len(self.centres):
-            return "int(NULL)"
-        distances = ", ".join(_squared_distance(self.coordinates, at) for at in self.centres)
-        return f"int(array_position(array({distances}), array_min(array({distances}))) - 1)"
+            return F.lit(None).cast("int")
+        distances = F.array(*(squared_distance(self.axes, centre) for centre in self.centres))
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    def centre_of(self, cluster_id: str) -> list[Column]:
+        """The coordinates of a cluster's centre, each named 'centre_' and its axis."""
+        return [
+            F.get(constants(coordinates, "double"), cluster_id).alias(f"centre_{axis}")
+            for axis, coordinates in zip(self.axes, self.centres.T)
+        ]
 
     def clusters(self) -> list[tuple]:
         """A tuple (cluster_id, centre coordinates..., size) per cluster."""
@@ -53,71 +63,78 @@ class Clustering:
 
 
 def fit_kmeans(
-    points: DataFrame, coordinates: Sequence[str], key: str, ks: Sequence[int], seed: int
+    points: Points, k: int, seed: int, compared_with: Iterable[int] = ()
 ) -> dict[int, Clustering]:
-    """The best clustering found for each k. Without points, clusterings have no centres.
+    """The best clustering found for ``k`` and for each other k that it is to be compared with.
 
-    ``points`` is read several times and should be materialised; ``key`` tells its rows apart.
+    Without points, the clusterings have no centres.
     """
-    sample, weights = _coreset(points, coordinates, key, seed)
-    if not len(sample):
-        return dict.fromkeys(ks, Clustering(coordinates, sample, np.zeros(0, dtype=int), 0.0))
+    tolerances = dict.fromkeys(compared_with, COMPARISON_TOLERANCE) | {k: TOLERANCE}
+    if not points.rows:
+        nothing = Clustering(points.axes, np.zeros((0, len(points.axes))), np.zeros(0, int), 0.0)
+        return dict.fromkeys(sorted(tolerances), nothing)
 
-    moving = [start for k in ks for start in _best_starts(sample, weights, k, seed)]
-    settled = []
+    moving, settled = _starts(points, list(tolerances), seed), []
     for passes_left in reversed(range(MAX_PASSES)):
-        outcomes = _lloyd_pass(points, coordinates, moving)
-        moving = []
+        outcomes, moving = _lloyd_pass(points, moving), []
         for clustering, means in outcomes:
             gain = _gain(clustering.sizes, clustering.centres, means)
-            if passes_left and TOLERANCE * clustering.inertia < gain:
+            if passes_left and gain > tolerances[len(means)] * clustering.inertia:
                 moving.append(means)
             else:
                 settled.append(clustering)
         if not moving:
             break
     return {
-        k: min((one for one in settled if len(one.centres) == k), key=lambda one: one.inertia)
-        for k in ks
+        size: min((one for one in settled if len(one.centres) == size), key=lambda one: one.inertia)
+        for size in sorted(tolerances)
     }
 
 
-def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> str:
-    gaps = [f"({name} - {literal(at)})" for name, at in zip(coordinates, centre)]
-    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+def _coreset(points: Points, seed: int) -> DataFrame:
+    """Sample half uniformly and half by distance from the mean, so that outliers are seen."""
+    distance = squared_distance(points.axes, np.zeros(len(points.axes)))
+    remoteness = distance / (float(sum(points.variances)) or 1.0)
+    chance = F.least(F.lit(1.0), (1 + remoteness) * (CORESET_SIZE / 2 / points.rows))
+    draw = uniform_draw(points.key, seed=seed)
+    drawn = points.table.where(draw < chance)
+    return drawn.select(*points.axes, draw.alias("draw"), (1 / chance).alias("weight"))
 
 
-def _coreset(
-    points: DataFrame, coordinates: Sequence[str], key: str, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Sample half uniformly and half by distance from the mean, so that outliers are seen."""
-    rows, variance, *mean = points.selectExpr(
-        "count(*)",
-        " + ".join(f"var_pop({name})" for name in coordinates),
-        *(f"avg({name})" for name in coordinates),
-    ).first()
-    remoteness = f"{_squared_distance(coordinates, mean)} / {literal(variance)}" if variance else "1"
-    chance = f"least(1D, {literal(CORESET_SIZE / 2 / max(rows, 1))} * (1 + {remoteness}))"
-    drawn = points.where(f"{uniform_draw(key, seed=seed)} < {chance}")
-    chosen = sorted(collect_small(drawn.selectExpr(key, *coordinates, f"1 / {chance}")))
-    table = np.array([row[1:] for row in chosen]).reshape(-1, len(coordinates) + 1)
-    return table[:, :-1], table[:, -1]
+def _starts(points: Points, ks: Sequence[int], seed: int) -> list[np.ndarray]:
+    """The most promising centres for each k, found by one task per k on the coreset."""
+    axes = points.axes
+
+    def search(coreset: pa.Table) -> pa.Table:
+        k, ordered = coreset["k"][0].as_py(), coreset.sort_by("draw")
+        sample, weights = matrix_of_columns(ordered, axes), ordered["weight"].to_numpy()
+        found = _best_starts(sample, weights, k, seed)
+        return pa.table({"centres": [centres.ravel() for centres in found]})
+
+    per_k = _coreset(points, seed).withColumn("k", F.explode(constants(ks, "int")))
+    groups = per_k.repartition(len(ks), "k").groupBy("k")
+    found = sorted(groups.applyInArrow(search, "centres array<double>").collect())
+    return [np.reshape(row.centres, (-1, len(axes))) for row in found]
 
 
 def _best_starts(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
     random = np.random.default_rng([seed, k])
     tried = [_settle(sample, weights, _seed(sample, weights, k, random)) for _ in range(STARTS)]
     tried.sort(key=lambda outcome: outcome[0])
-    finalists = tried[:1]
-    for inertia, centres in tried[1:]:
-        is_different = inertia > finalists[-1][0] * (1 + 10 * TOLERANCE)
-        if is_different and inertia <= finalists[0][0] * FINALIST_MARGIN:
-            finalists.append((inertia, centres))
+    least, finalists = tried[0][0], []
+    # Two outcomes are the same if their centres agree to a tenth of a point's typical distance.
+    same = least / weights.sum() / 100
+    for inertia, centres in tried:
+        shifts = (squared_distances(centres, other).min(axis=1).max() for other in finalists)
+        if inertia <= least * FINALIST_MARGIN and all(shift > same for shift in shifts):
+            finalists.append(centres)
     # Numbering clusters along the first axis keeps their names stable from run to run.
-    return [centres[np.lexsort(centres.T[::-1])] for _, centres in finalists[:FINALISTS]]
+    return [centres[np.lexsort(centres.T[::-1])] for centres in finalists[:FINALISTS]]
 
 
-def _seed(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _seed(
+    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """k-means++: each further centre is drawn by squared distance from the earlier ones."""
     centres, nearest, odds = [], np.full(len(sample), np.inf), weights
     for _ in range(k):
@@ -127,11 +144,13 @@ def _seed(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Gen
     return np.array(centres)
 
 
-def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+def _settle(
+    sample: np.ndarray, weights: np.ndarray, centres: np.ndarray
+) -> tuple[float, np.ndarray]:
     for _ in range(MAX_PASSES):
         totals = _cluster_totals(sample, weights, centres)
         inertia, means = totals[:, 1].sum(), _means(centres, totals)
-        if _gain(totals[:, 0], centres, means) <= TOLERANCE / 10 * inertia:
+        if _gain(totals[:, 0], centres, means) <= TOLERANCE * inertia:
             break
         centres = means
     return inertia, means
@@ -155,26 +174,26 @@ def _gain(sizes: np.ndarray, centres: np.ndarray, means: np.ndarray) -> float:
 
 
 def _lloyd_pass(
-    points: DataFrame, coordinates: Sequence[str], candidates: Sequence[np.ndarray]
+    points: Points, candidates: Sequence[np.ndarray]
 ) -> list[tuple[Clustering, np.ndarray]]:
     """Evaluate every candidate on all points, and find the means of its clusters."""
-    names = ["size", "inertia", *coordinates]
+    axes = points.axes
+    names = ["size", "inertia", *axes]
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((sum(map(len, candidates)), len(names)))
         for batch in batches:
-            block, weights = matrix_of_columns(batch, coordinates), np.ones(len(batch))
+            block, weights = matrix_of_columns(batch, axes), np.ones(len(batch))
             totals += np.vstack([_cluster_totals(block, weights, one) for one in candidates])
         yield pa.record_batch([np.arange(len(totals)), *totals.T], ["centre", *names])
 
     schema = ", ".join(["centre bigint", *(f"{name} double" for name in names)])
-    parts = points.selectExpr(*coordinates).mapInArrow(task_totals, schema)
-    sums = aggregate(parts, ["centre"], *(f"sum({name})" for name in names))
-    totals = np.array(sorted(sums.collect()))[:, 1:]
+    parts = points.table.select(*axes).mapInArrow(task_totals, schema)
+    totals = np.array(sorted(parts.groupBy("centre").sum(*names).collect()))[:, 1:]
     per_candidate = np.split(totals, np.cumsum([len(one) for one in candidates[:-1]], dtype=int))
     return [
         (
-            Clustering(coordinates, centres, own[:, 0].astype(int), float(own[:, 1].sum())),
+            Clustering(axes, centres, own[:, 0].astype(int), float(own[:, 1].sum())),
             _means(centres, own),
         )
         for centres, own in zip(candidates, per_candidate)

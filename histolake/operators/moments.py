@@ -12,9 +12,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from histolake.operators.blocks import matrix_of_lists
-from histolake.operators.frames import small_frame
+from histolake.operators.blocks import matrix_of_lists, zero_filled
 
 # The tasks' results are merged into at most this many before they are collected.
 MERGE_SLOTS = 64
@@ -47,7 +47,9 @@ def column_moments(vectors: DataFrame, width: int, zero_fill: bool = False) -> M
         return reduce(_merge, parts, Moments(*np.zeros((4, width, width))))
 
     def packed(parts: Iterable[Moments]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"state": [np.stack(total(parts)).tobytes()]})
+        merged = total(parts)
+        if merged.rows.any():
+            yield pa.record_batch({"state": [np.stack(merged).tobytes()]})
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (matrix_of_lists(batch["features"], width) for batch in batches if len(batch))
@@ -56,16 +58,15 @@ def column_moments(vectors: DataFrame, width: int, zero_fill: bool = False) -> M
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return packed(unpack(state.as_py()) for batch in batches for state in batch["state"])
 
-    merged = (
-        vectors.selectExpr("features")
+    states = (
+        vectors.select("features")
         .mapInArrow(summarise, "state binary")
-        .selectExpr("state", "spark_partition_id() AS task")
-        .selectExpr("*", f"pmod(task, {MERGE_SLOTS}) AS slot")
-        .repartition("slot")
+        .withColumn("task", F.spark_partition_id())
+        .repartition(F.col("task") % MERGE_SLOTS)
         .sortWithinPartitions("task")
         .mapInArrow(combine, "state binary")
     )
-    return total(unpack(row.state) for row in merged.collect())
+    return total(unpack(row.state) for row in states.collect())
 
 
 def correlations(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -76,27 +77,20 @@ def correlations(vectors: DataFrame, names: Sequence[str]) -> DataFrame:
     correlated pair's two rows, the one with the later column first is marked as redundant.
     """
     moments = column_moments(vectors, len(names))
-    deviations = np.sqrt(moments.squares)
-    scales = deviations * deviations.T
-
-    def pair(a: int, b: int) -> tuple:
-        correlation = None
-        if scales[a, b] > 0:
-            estimate = moments.products[min(a, b), max(a, b)] / scales[a, b]
-            correlation = 1.0 if a == b else float(min(max(estimate, -1), 1))
-        is_redundant = a > b and abs(correlation or 0) > REDUNDANT_CORRELATION
-        return names[a], names[b], int(moments.rows[a, b]), correlation, is_redundant
-
-    return small_frame(
-        vectors.sparkSession,
-        [pair(a, b) for a, b in np.ndindex(scales.shape)],
-        "column_a string, column_b string, n bigint, correlation double, is_redundant boolean",
-    )
-
-
-def zero_filled(block: np.ndarray) -> np.ndarray:
-    """The block with 0 in place of NaN and the infinities."""
-    return np.where(np.isfinite(block), block, 0.0)
+    a, b = np.indices(moments.rows.shape).reshape(2, -1)
+    scales = np.sqrt(moments.squares[a, b]) * np.sqrt(moments.squares[b, a])
+    is_defined = scales > 0
+    products = moments.products[np.minimum(a, b), np.maximum(a, b)]
+    pearson = np.where(a == b, 1.0, products / np.where(is_defined, scales, np.inf)).clip(-1, 1)
+    columns = pa.array(names, pa.string())
+    pairs = {
+        "column_a": columns.take(a),
+        "column_b": columns.take(b),
+        "n": moments.rows[a, b].astype(np.int64),
+        "correlation": pa.array(pearson, mask=~is_defined),
+        "is_redundant": (a > b) & (np.abs(pearson) > REDUNDANT_CORRELATION),
+    }
+    return vectors.sparkSession.createDataFrame(pa.table(pairs))
 
 
 def _block_moments(block: np.ndarray) -> Moments:

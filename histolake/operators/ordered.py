@@ -1,79 +1,99 @@
-"""Window functions over groups that are too large for one task.
+"""Window functions over groups that may be too large for one task.
 
-The rows are cut into slices of similar size along their order. The window runs within each
-slice, and a summary of one row per slice carries its state across the cuts.
+The rows are counted and cut into slices of similar size along their order. The window runs within
+each slice, and a summary of one row per group and slice carries its state across the cuts.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from histolake.operators.frames import aggregate, attach, collect_small, materialise
+from histolake.functions.columns import ColumnOrName
+from histolake.functions.numbers import total
+from histolake.operators.frames import attach, collect_small, materialise, materialise_counted
+
+ROWS_PER_SLICE = 150_000
+MOST_SLICES = 50_000
 
 
 def running_totals(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: ColumnOrName
 ) -> DataFrame:
     """Add, for each named integer amount, its running sum and, as ``<name>_total``, its sum.
 
-    ``order`` holds ascending SQL expressions that leave no ties within a group. Groups may be of
-    any size, but there must be few of them.
+    ``order`` must leave no ties within a group. Groups may be of any size, but must be few.
     """
-    slices = _slices(df, by, order)
-    cut = [*by, "_slice"]
-    sums = aggregate(slices, cut, *(f"coalesce(sum({sql}), 0)" for sql in amounts.values()))
-
-    totals: dict[tuple, list[int]] = {}
-    carried = {}
-    for row in sorted(collect_small(sums), key=lambda row: row["_slice"]):
-        group = row[: len(by)]
-        before = carried[row[: len(cut)]] = totals.get(group, [0] * len(amounts))
-        totals[group] = [earlier + own for earlier, own in zip(before, row[len(cut) :])]
-
-    names = [*(f"_before_{name}" for name in amounts), *(f"{name}_total" for name in amounts)]
-    offsets = [(*key, *before, *totals[key[:-1]]) for key, before in carried.items()]
-    window = f"PARTITION BY {', '.join(cut)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-    return attach(slices, cut, offsets, ", ".join(f"{name} bigint" for name in names)).selectExpr(
-        *df.columns,
-        *(f"_before_{name} + sum({sql}) OVER ({window}) AS {name}" for name, sql in amounts.items()),
-        *(f"{name}_total" for name in amounts),
-    )
-
-
-def with_previous(df: DataFrame, by: str, order: Sequence[str], value: str) -> DataFrame:
-    """Add the column ``previous``: the non-null SQL ``value`` of the group's preceding row.
+    slices, is_cut = _slices(df, [*by, *order], ROWS_PER_SLICE)
+    whole_slice = Window.partitionBy(*by, "_slice")
+    so_far = whole_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {}
+    for name, amount in amounts.items():
+        before, overall = F.lit(0), F.sum(amount).over(whole_slice)
+        if is_cut:
+            before, overall = F.col(f"_before_{name}"), F.col(f"_all_{name}")
+        added |= {name: before + F.sum(amount).over(so_far), f"{name}_total": overall}
+    rows = _with_offsets(slices, by, amounts) if is_cut else slices
+    return rows.withColumns(added).select(*df.columns, *added)
+
+
+def with_previous(
+    df: DataFrame, by: str, order: Sequence[str], value: Column, rows_per_slice: int
+) -> DataFrame:
+    """Add the column ``previous``: the ``value`` of the group's preceding row, if there is one.
 
-    There may be any number of groups, of any size; ``by`` must not be null.
+    There may be any number of groups, of any size.
     """
-    slices = _slices(df, [by], order)
-    position = ", ".join(order)
-    last_rows = aggregate(slices, [by, "_slice"], f"max_by({value}, struct({position})) AS _last")
-    handed_over = last_rows.selectExpr(
-        by, "_slice", f"lag(_last) OVER (PARTITION BY {by} ORDER BY _slice) AS _handed_over"
-    )
-    within = slices.selectExpr(
-        "*", f"lag({value}) OVER (PARTITION BY {by}, _slice ORDER BY {position}) AS _within"
-    )
-    return within.join(handed_over, [by, "_slice"]).selectExpr(
-        *df.columns, "coalesce(_within, _handed_over) AS previous"
-    )
+    slices, is_cut = _slices(df, [by, *order], rows_per_slice)
+    rows = slices.withColumns({"_value": value, "_is_own": F.lit(True)})
+    if is_cut:
+        # A group's last row in a slice is repeated at the head of the group's next slice.
+        position = F.struct(*order)
+        last_rows = rows.groupBy(by, "_slice").agg(
+            F.max(position).alias("_position"), F.max_by("_value", position).alias("_value")
+        )
+        next_slice = F.lead("_slice").over(Window.partitionBy(by).orderBy("_slice"))
+        handed_over = last_rows.select(by, "_position.*", "_value", next_slice.alias("_slice"))
+        rows = rows.unionByName(handed_over.dropna(subset="_slice"), allowMissingColumns=True)
+    previous = F.lag("_value").over(Window.partitionBy(by, "_slice").orderBy(*order))
+    return rows.withColumn("previous", previous).where("_is_own").select(*df.columns, "previous")
 
 
 def rank_summary(summary: DataFrame, score: str, name: str, rank: str) -> DataFrame:
     """Number a summary with one row per table column: highest score first, nulls last.
 
-    Ties go by ``name``. The rows meet in one task, which is safe because a schema bounds them.
+    Ties go by ``name``. The rows meet in one array, which is safe because a schema bounds them.
     """
-    ordered = f"sort_array(collect_list(struct({score} IS NULL, -{score}, {name}, struct(*) AS row)))"
+    entry = F.struct(F.isnull(score), -F.col(score), name, F.struct("*").alias("row"))
     return (
-        summary.selectExpr(f"{ordered} AS entries")
-        .selectExpr("posexplode(entries) AS (place, entry)")
-        .selectExpr("entry.row.*", f"place + 1 AS {rank}")
+        summary.select(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("place", "entry"))
+        .select("entry.row.*", (F.col("place") + 1).alias(rank))
     )
 
 
-def _slices(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _slices(df: DataFrame, order: Sequence[ColumnOrName], rows: int) -> tuple[DataFrame, bool]:
+    """The stored rows with their ``_slice``, and whether there is more than one slice."""
+    stored, count = materialise_counted(df.withColumn("_slice", F.lit(0)))
+    if count <= rows:
+        return stored, False
+    ranged = stored.repartitionByRange(min(math.ceil(count / rows), MOST_SLICES), *order)
     # Range bounds come from a sample, so the slices are stored to give every reader the same cuts.
-    ranged = df.repartitionByRange(*map(F.expr, [*by, *order]))
-    return materialise(ranged.selectExpr("*", "spark_partition_id() AS _slice"))
+    return materialise(ranged.withColumn("_slice", F.spark_partition_id())), True
+
+
+def _with_offsets(
+    slices: DataFrame, by: Sequence[str], amounts: dict[str, ColumnOrName]
+) -> DataFrame:
+    """Add each amount's sum over the group's earlier slices, and over all of them."""
+    cut = [*by, "_slice"]
+    sums = collect_small(slices.groupBy(*cut).agg(*map(total, amounts.values())))
+    totals, earlier = {}, {}
+    for row in sorted(sums, key=lambda row: row["_slice"]):
+        group, own = row[: len(by)], row[len(cut) :]
+        before = earlier[row[: len(cut)]] = totals.get(group, [0] * len(amounts))
+        totals[group] = [sum(pair) for pair in zip(before, own)]
+    offsets = [(*key, *before, *totals[key[:-1]]) for key, before in earlier.items()]
+    columns = ", ".join(f"_{part}_{name} bigint" for part in ("before", "all") for name in amounts)
+    return attach(slices, cut, offsets, columns)

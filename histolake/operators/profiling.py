@@ -1,68 +1,77 @@
 """Gap and range profiles. Each costs one pass, whatever the number of columns."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from histolake.datasets import RangeRule
-from histolake.functions.numbers import finite
-from histolake.functions.syntax import array_of, literal, quote
-from histolake.operators.frames import aggregate, one_row_per
+from histolake.functions.columns import literal, quote
+from histolake.functions.numbers import finite, finite_sql
+from histolake.operators.frames import collect_small, small_frame
+from histolake.operators.schema import floating_columns
 
-_FLOATING_TYPES = ("float", "double")
 
+def is_out_of_range(rule: RangeRule) -> Column:
+    """Whether a value breaks the rule. A missing value never does."""
+    return finite(rule.column).between(rule.low, rule.high).eqNullSafe(False)
 
-def is_missing(df: DataFrame, column: str) -> str:
-    """The SQL for whether a cell is null or, in a floating-point column, NaN or infinite."""
-    floating = df.schema[column].dataType.simpleString() in _FLOATING_TYPES
-    return f"({finite(quote(column)) if floating else quote(column)} IS NULL)"
 
+def breaks_any(rules: Sequence[RangeRule]) -> Column:
+    """Whether a row breaks at least one of the rules."""
+    return reduce(operator.or_, map(is_out_of_range, rules))
 
-def is_out_of_range(rule: RangeRule) -> str:
-    """The SQL for whether a value breaks the rule. A missing value never does."""
-    limits = f"{literal(rule.low)} AND {literal(rule.high)}"
-    return f"(({finite(quote(rule.column))} NOT BETWEEN {limits}) IS TRUE)"
 
+def missing_cells(df: DataFrame, columns: Iterable[str]) -> Column:
+    """How many of a row's cells in these columns are null, NaN or infinite."""
+    return F.expr(" + ".join(f"int({gap})" for gap in _gap_tests(df, columns).values()))
 
-def breaks_any(rules: Sequence[RangeRule]) -> str:
-    """The SQL for whether a row breaks at least one of the rules."""
-    return f"({' OR '.join(map(is_out_of_range, rules))})"
 
-
-def missing_counts(df: DataFrame, columns: Sequence[str]) -> str:
-    """The SQL aggregate for a map from each column's name to its number of missing cells."""
-    entries = ", ".join(f"{literal(name)}, count_if({is_missing(df, name)})" for name in columns)
-    return f"map({entries})"
+def missing_counts(df: DataFrame, columns: Iterable[str]) -> Column:
+    """An aggregate: the map from each column's name to its null, NaN and infinite cells."""
+    counts = (f"{literal(name)}, count_if({gap})" for name, gap in _gap_tests(df, columns).items())
+    return F.expr(f"map({', '.join(counts)})")
 
 
 def range_report(df: DataFrame, rules: Sequence[RangeRule]) -> DataFrame:
     """One row per rule: its limits and the missing, checked, too low and too high values."""
 
-    def figures(rule: RangeRule) -> str:
-        value, low, high = finite(quote(rule.column)), literal(rule.low), literal(rule.high)
-        return f"""struct(
-            {literal(rule.column)} AS column_name, {low} AS low, {high} AS high,
-            count(*) - count({value}) AS missing, count({value}) AS checked,
-            count_if({value} < {low}) AS below, count_if({value} > {high}) AS above)"""
+    def figures(rule: RangeRule) -> Column:
+        value = finite(rule.column)
+        return F.struct(
+            F.lit(rule.column).alias("column_name"),
+            F.lit(rule.low).alias("low"),
+            F.lit(rule.high).alias("high"),
+            F.count_if(value.isNull()).alias("missing"),
+            F.count(value).alias("checked"),
+            F.count_if(value < rule.low).alias("below"),
+            F.count_if(value > rule.high).alias("above"),
+        )
 
     return (
-        df.selectExpr(f"array({', '.join(map(figures, rules))}) AS rules")
-        .selectExpr("inline(rules)")
-        .selectExpr("*", "below + above AS out_of_range")
+        df.select(F.array(*map(figures, rules)).alias("rules"))
+        .select(F.inline("rules"))
+        .withColumn("out_of_range", F.col("below") + F.col("above"))
     )
 
 
-def row_gaps(df: DataFrame) -> str:
-    """The SQL for the list of a row's gaps, which is far smaller than the row.
+def row_gaps(df: DataFrame) -> Column:
+    """The list of a row's gaps, which is far smaller than the row.
 
     A null cell is listed by its column's ordinal, a NaN or infinite one by the negated ordinal.
     """
+    floating = floating_columns(df)
     cells = ", ".join(
-        f"double({quote(name)})" if kind in _FLOATING_TYPES else f"nvl2({quote(name)}, 0D, NULL)"
-        for name, kind in df.dtypes
+        f"double({quote(name)})" if name in floating else f"if(isnull({quote(name)}), NULL, 0D)"
+        for name in df.columns
     )
-    mark = "CASE WHEN cell IS NULL THEN at + 1 WHEN abs(cell) >= double('inf') THEN -at - 1 END"
-    return f"array_compact(transform(array({cells}), (cell, at) -> {mark}))"
+
+    def mark(cell: Column, at: Column) -> Column:
+        return F.when(cell.isNull(), at + 1).when(finite(cell).isNull(), -at - 1)
+
+    return F.array_compact(F.transform(F.expr(f"array({cells})"), mark))
 
 
 def gap_profile(gaps: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -70,25 +79,22 @@ def gap_profile(gaps: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Gives (column_name, ordinal, null_count, non_finite_count, row_count) for every column.
     """
-    names = array_of(columns)
     # Ordinal 0 stands for the row itself, so that one aggregation also counts the rows.
-    marks = aggregate(
-        gaps.selectExpr("explode(array_append(gaps, 0)) AS mark"), ["mark"], "count(*) AS cells"
-    )
-    counts = aggregate(
-        marks,
-        [f"get({names}, abs(mark) - 1) AS column_name"],
-        "sum(if(mark > 0, cells, 0)) AS nulls",
-        "sum(if(mark < 0, cells, 0)) AS non_finite",
-    )
-    row_count = marks.selectExpr("coalesce(sum(if(mark = 0, cells, 0)), 0)").scalar()
-    return (
-        one_row_per(counts, "column_name", columns)
-        .selectExpr(
-            "column_name",
-            f"int(array_position({names}, column_name)) AS ordinal",
-            "coalesce(nulls, 0) AS null_count",
-            "coalesce(non_finite, 0) AS non_finite_count",
-        )
-        .withColumn("row_count", row_count)
+    marks = gaps.select(F.explode(F.array_append("gaps", 0)).alias("mark"))
+    cells = dict(collect_small(marks.groupBy("mark").count()))
+    return small_frame(
+        gaps.sparkSession,
+        [
+            (name, ordinal, cells.get(ordinal, 0), cells.get(-ordinal, 0), cells.get(0, 0))
+            for ordinal, name in enumerate(columns, start=1)
+        ],
+        "column_name string, ordinal int, null_count bigint, non_finite_count bigint,"
+        " row_count bigint",
     )
+
+
+def _gap_tests(df: DataFrame, columns: Iterable[str]) -> dict[str, str]:
+    floating = floating_columns(df)
+    return {
+        name: f"isnull({finite_sql(name) if name in floating else quote(name)})" for name in columns
+    }

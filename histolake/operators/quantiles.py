@@ -2,8 +2,8 @@
 
 Spark's exact ``percentile`` gathers a group's values in one task. Here each pass counts the
 values in order-preserving buckets, which combine before the shuffle, and finds the bucket that
-holds the wanted rank. The next pass divides only that bucket. Measurements with a few
-significant digits take one pass, and no input of doubles takes more than five.
+holds the wanted rank. The next pass divides only that bucket. Measurements with up to four
+significant digits take one pass, and values that use every bit of a double take four.
 
 All functions take the long form: the grouping columns and a ``value`` that is finite or null.
 Groups may be of any size, but there must be few of them.
@@ -12,23 +12,23 @@ Groups may be of any size, but there must be few of them.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
 
-from histolake.functions.numbers import finite
-from histolake.functions.syntax import array_of, literal
-from histolake.operators.frames import aggregate, attach, collect_small
+from histolake.functions.columns import ColumnOrName, as_column, constants
+from histolake.operators.frames import attach, collect_small
+from histolake.operators.long_form import to_long
 
-# Buckets per doubling of the value in the first pass, and per divided bucket in later ones.
-BUCKETS = 8_192
+# The significant bits that the first pass tells apart, and that each later pass adds.
+BITS_PER_PASS = 15
 # KLL sketch size; its rank error stays below 0.0004 with 99% confidence.
 SKETCH_SIZE = 8_192
+# The tasks' sketches of a group are merged in this many shares before they meet.
+SKETCH_SHARES = 256
 QUARTILES = (25, 50, 75)
 
-# Adding 1075 makes the binary logarithm of every positive double positive.
-_LOGARITHMIC_BUCKET = (
-    f"if(value = 0, 0, bigint(sign(value)) * floor((log2(abs(value)) + 1075) * {BUCKETS}))"
-)
-_BUCKET_SUMMARY = ("count(value) AS size", "min(value) AS low", "max(value) AS high")
+# Rounding a larger magnitude to its leading bits could overflow.
+_ROUNDABLE = 2.0**980
 
 
 @dataclass
@@ -40,33 +40,28 @@ class RankedValues:
     values: dict[str, float] = field(default_factory=dict)
 
 
-def nearest_rank(percent: int, size: str = "n") -> str:
-    """The SQL for the rank ceil(percent * size / 100), in integer arithmetic."""
-    return f"(({percent} * ({size}) + 99) DIV 100)"
+def nearest_rank(percent: int, size: ColumnOrName = "n") -> Column:
+    """The rank ceil(percent * size / 100)."""
+    return F.ceil(as_column(size) * percent / 100)
 
 
 def values_at_ranks(
-    values: DataFrame, by: Sequence[str], ranks: Mapping[str, str]
+    values: DataFrame, by: Sequence[str], ranks: Mapping[str, Column]
 ) -> dict[tuple, RankedValues]:
     """Find each group's values at named ascending ranks, counted from 1.
 
-    A rank is a SQL expression over the group's ``n`` values and ``gaps`` nulls. Groups without
-    any value are left out.
+    A rank is an expression over the group's ``n`` values and ``gaps`` nulls. Groups without any
+    value are left out.
     """
-    group = ", ".join(by)
-    buckets = aggregate(
-        values, [*by, f"{_LOGARITHMIC_BUCKET} AS bucket"], *_BUCKET_SUMMARY, "count(*) AS cells"
-    ).selectExpr(
-        "*",
-        f"sum(size) OVER (PARTITION BY {group}) AS n",
-        f"sum(cells - size) OVER (PARTITION BY {group}) AS gaps",
-        f"{_values_before(group)} AS before",
+    group = Window.partitionBy(*by)
+    wanted = F.map_from_arrays(constants(ranks, "string"), F.array(*ranks.values()))
+    hits = _buckets_with_rank(
+        _count_buckets(values, by, _leading_bits(F.col("value")))
+        .withColumns({"n": F.sum("size").over(group), "gaps": F.sum("nulls").over(group)})
+        .select("*", F.explode(wanted).alias("target", "rank"))
     )
-    wanted = ", ".join(f"{literal(name)}, bigint({rank} - before)" for name, rank in ranks.items())
-    located = buckets.selectExpr("*", f"explode(map({wanted})) AS (target, place)")
-    hits = collect_small(located.where("place BETWEEN 1 AND size"))
 
-    found = {hit[: len(by)]: RankedValues(hit["n"], hit["gaps"]) for hit in hits}
+    found = {hit[: len(by)]: RankedValues(hit.n, hit.gaps) for hit in hits}
     while hits:
         undecided = []
         for hit in hits:
@@ -76,28 +71,27 @@ def values_at_ranks(
                 found[hit[: len(by)]].values[hit.target] = hit.high
             else:
                 undecided.append((*hit[: len(by)], hit.target, hit.place, hit.low, hit.high))
-        hits = collect_small(_divide_buckets(values, by, undecided)) if undecided else []
+        hits = _divide_buckets(values, by, undecided) if undecided else []
     return found
 
 
-def percentile_value(df: DataFrame, column: str, percent: int) -> float | None:
-    """A column's value at rank ceil(percent * n / 100); None if it has no values."""
-    return column_values_at_ranks(df, column, {"wanted": nearest_rank(percent)}).get("wanted")
+def column_values_at_ranks(df: DataFrame, column: str, **ranks: Column) -> dict[str, float]:
+    """``values_at_ranks`` for one whole column; empty if it has no values."""
+    found = values_at_ranks(to_long(df, [column], "position"), ["position"], ranks)
+    return found[(0,)].values if found else {}
 
 
-def column_values_at_ranks(df: DataFrame, column: str, ranks: Mapping[str, str]) -> dict[str, float]:
-    """``values_at_ranks`` for one whole column; empty if it has no values."""
-    values = df.selectExpr(f"{finite(column)} AS value").selectExpr("value IS NULL AS gap", "value")
-    found = values_at_ranks(values, ["gap"], ranks)
-    return found[(False,)].values if found else {}
+def percentile_value(df: DataFrame, column: str, percent: int) -> float | None:
+    """A column's value at rank ceil(percent * n / 100); None if it has no values."""
+    return column_values_at_ranks(df, column, wanted=nearest_rank(percent)).get("wanted")
 
 
 def interpolated_quartiles(values: DataFrame, by: Sequence[str]) -> dict[tuple, tuple[float, ...]]:
     """Each group's three quartiles, interpolated linearly at position p * (n - 1)."""
     ranks = {}
     for percent in QUARTILES:
-        ranks[f"below {percent}"] = f"(({percent} * (n - 1)) DIV 100 + 1)"
-        ranks[f"above {percent}"] = f"({nearest_rank(percent, 'n - 1')} + 1)"
+        rank = (F.col("n") - 1) * percent / 100 + 1
+        ranks |= {f"below {percent}": F.floor(rank), f"above {percent}": F.ceil(rank)}
 
     def interpolate(ranked: RankedValues, percent: int) -> float:
         below, above = ranked.values[f"below {percent}"], ranked.values[f"above {percent}"]
@@ -112,30 +106,61 @@ def interpolated_quartiles(values: DataFrame, by: Sequence[str]) -> dict[tuple,
 def estimated_percentiles(
     values: DataFrame, by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Give each group's ``n`` and an array of ``estimates``, from one pass with a KLL sketch.
+    """Give (``by``..., percent, n, estimate), from one pass with a KLL sketch.
 
-    Every estimate is one of the group's values. The array is null if there are none.
+    Every estimate is one of the group's values, or null if there are none.
     """
-    sketches = aggregate(
-        values, by, "count(value) AS n", f"kll_sketch_agg_double(value, {SKETCH_SIZE}) AS sketch"
+    shares = (
+        values.withColumn("share", F.spark_partition_id() % SKETCH_SHARES)
+        .groupBy(*by, "share")
+        .agg(
+            F.count("value").alias("n"),
+            F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    sketches = shares.groupBy(*by).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
     )
-    shares = array_of(percent / 100 for percent in percents)
-    return sketches.selectExpr(
-        *by, "n", f"if(n > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL) AS estimates"
+    fractions = constants([percent / 100 for percent in percents], "double")
+    estimates = F.when(F.col("n") > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
+    return (
+        sketches.select(*by, "n", estimates.alias("estimates"))
+        .select("*", F.posexplode(constants(percents, "int")).alias("at", "percent"))
+        .select(*by, "percent", "n", F.get("estimates", "at").alias("estimate"))
     )
 
 
-def _values_before(group: str) -> str:
-    return f"sum(size) OVER (PARTITION BY {group} ORDER BY bucket ROWS UNBOUNDED PRECEDING) - size"
+def _leading_bits(value: Column) -> Column:
+    """The value rounded to ``BITS_PER_PASS`` significant bits, by Veltkamp's splitting."""
+    stretched = value * (2.0 ** (53 - BITS_PER_PASS) + 1)
+    rounded = stretched - (stretched - value)
+    return F.when(F.abs(value) < _ROUNDABLE, rounded).otherwise(F.signum(value) * _ROUNDABLE)
 
 
-def _divide_buckets(values: DataFrame, by: Sequence[str], undecided: Sequence[tuple]) -> DataFrame:
-    inside = attach(values, by, undecided, "target string, rank bigint, start double, end double")
-    part = f"floor((value - start) / (end - start) * {BUCKETS})"
-    parts = aggregate(
-        inside.where("value BETWEEN start AND end"),
-        [*by, "target", "rank", f"{part} AS bucket"],
-        *_BUCKET_SUMMARY,
+def _count_buckets(values: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
+    """Each bucket's size and extremes, and the number of the group's values ``before`` it.
+
+    The window runs over a group's buckets, whose number doesn't grow with its rows.
+    """
+    buckets = values.groupBy(*by, bucket.alias("bucket")).agg(
+        F.count("value").alias("size"),
+        F.count_if(F.isnull("value")).alias("nulls"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
-    before = _values_before(", ".join([*by, "target"]))
-    return parts.selectExpr("*", f"rank - ({before}) AS place").where("place BETWEEN 1 AND size")
+    so_far = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    return buckets.withColumn("before", F.sum("size").over(so_far) - F.col("size"))
+
+
+def _buckets_with_rank(buckets: DataFrame) -> list[Row]:
+    """The buckets that hold their ``rank``, with its ``place`` among their values."""
+    placed = buckets.withColumn("place", F.col("rank") - F.col("before"))
+    return collect_small(placed.where(F.col("place").between(1, F.col("size"))))
+
+
+def _divide_buckets(values: DataFrame, by: Sequence[str], undecided: Sequence[tuple]) -> list[Row]:
+    value, start, end = map(F.col, ("value", "start", "end"))
+    searched = attach(values, by, undecided, "target string, rank bigint, start double, end double")
+    part = F.floor((value - start) / (end - start) * 2**BITS_PER_PASS)
+    inside = searched.where(value.between(start, end))
+    return _buckets_with_rank(_count_buckets(inside, [*by, "target", "rank"], part))

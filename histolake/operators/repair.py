@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from histolake.functions.numbers import finite
-from histolake.functions.syntax import literal, quote
-from histolake.operators.frames import aggregate, small_frame, to_long
+from histolake.functions.columns import literal
+from histolake.functions.numbers import finite_sql
+from histolake.operators.frames import small_frame, with_expressions
+from histolake.operators.long_form import to_long
 from histolake.operators.quantiles import nearest_rank, values_at_ranks
+from histolake.operators.schema import floating_columns
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_FACTOR = 1.5
@@ -29,41 +31,13 @@ class Repair:
     @property
     def bounds(self) -> tuple[float, float] | tuple[None, None]:
         """The fences. A column with equal quartiles has none, as they would flatten it."""
-        if self.q1 == self.q3:
-            return None, None
-        reach = FENCE_FACTOR * (self.q3 - self.q1)
-        return self.q1 - reach, self.q3 + reach
-
-    @property
-    def filled(self) -> str:
-        """The SQL for the column with its gaps filled."""
-        return filled(self.column, self.median)
-
-    @property
-    def is_outlier(self) -> str:
-        """The SQL for whether clamping moves a value."""
-        lower, upper = map(literal, self.bounds)
-        return f"({finite(quote(self.column))} NOT BETWEEN {lower} AND {upper})"
-
-    @property
-    def repaired(self) -> str:
-        """The SQL for the column with its gaps filled and its outliers clamped."""
-        lower, upper = self.bounds
-        if lower is None:
-            return self.filled
-        return f"least(greatest({self.filled}, {literal(lower)}), {literal(upper)})"
+        return (None, None) if self.q1 == self.q3 else fences(self.q1, self.q3)
 
 
-def filled(column: str, replacement: float | None) -> str:
-    """The SQL for a column with its null, NaN and infinite values replaced."""
-    return f"coalesce({finite(quote(column))}, {literal(replacement)})"
-
-
-def fit_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median, the lower middle value for an even count."""
-    found = values_at_ranks(to_long(df, columns, "name"), ["name"], {"median": nearest_rank(50)})
-    medians = {name: ranked.values["median"] for (name,), ranked in found.items()}
-    return {column: medians.get(column) for column in columns}
+def fences(q1: float, q3: float) -> tuple[float, float]:
+    """The values beyond which an outlier lies."""
+    reach = FENCE_FACTOR * (q3 - q1)
+    return q1 - reach, q3 + reach
 
 
 def fit_repairs(df: DataFrame, columns: Sequence[str]) -> list[Repair]:
@@ -72,34 +46,77 @@ def fit_repairs(df: DataFrame, columns: Sequence[str]) -> list[Repair]:
     Filling inserts copies of the median in the middle of the sorted values, so a rank of the
     filled column maps to a rank of the present values and no second search is needed.
     """
-    middle = nearest_rank(50)
+    middle, gaps = nearest_rank(50), F.col("gaps")
 
-    def in_filled_column(percent: int) -> str:
-        rank = nearest_rank(percent, "n + gaps")
-        return f"least({rank}, greatest({middle}, {rank} - gaps))"
+    def in_filled_column(percent: int) -> Column:
+        rank = nearest_rank(percent, F.col("n") + gaps)
+        return F.least(rank, F.greatest(middle, rank - gaps))
 
     ranks = {"median": middle, "q1": in_filled_column(25), "q3": in_filled_column(75)}
-    found = values_at_ranks(to_long(df, columns, "name"), ["name"], ranks)
-    repairs = {name: Repair(name, at.n, at.gaps, **at.values) for (name,), at in found.items()}
-    return [repairs.get(column, Repair(column)) for column in columns]
+    found = values_at_ranks(to_long(df, columns, "position"), ["position"], ranks)
+    repairs = [Repair(column) for column in columns]
+    for (position,), ranked in found.items():
+        repairs[position] = Repair(columns[position], ranked.n, ranked.gaps, **ranked.values)
+    return repairs
+
+
+def gaps_to_null(df: DataFrame) -> DataFrame:
+    """Turn the NaN and infinite values of all columns into null."""
+    return with_expressions(df, {name: finite_sql(name) for name in floating_columns(df)})
+
+
+def fill_gaps(df: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
+    """Replace null, NaN and infinite values by their column's median."""
+    return with_expressions(df, {repair.column: _filled(repair) for repair in repairs})
+
+
+def fill_and_clamp(df: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
+    """``fill_gaps``, and move the values beyond a fence onto it."""
+
+    def clamped(repair: Repair) -> str:
+        # greatest and least pass over null, so an absent fence changes nothing.
+        lower, upper = map(literal, repair.bounds)
+        return f"least(greatest({_filled(repair)}, {lower}), {upper})"
+
+    return with_expressions(df, {repair.column: clamped(repair) for repair in repairs})
+
+
+def clamp_counts(repairs: Sequence[Repair]) -> Column:
+    """An aggregate: the map from each column's name to the number of values that clamping moves."""
+
+    def entry(repair: Repair) -> str:
+        lower, upper = map(literal, repair.bounds)
+        value = finite_sql(repair.column)
+        return f"{literal(repair.column)}, count_if({value} < {lower} OR {value} > {upper})"
+
+    return F.expr(f"map({', '.join(map(entry, repairs))})")
 
 
 def repair_effects(df: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
     """One row per repair: its parameters, the values that it clamps and the mean at each step."""
     parameters = small_frame(
         df.sparkSession,
-        [(*astuple(repair), *repair.bounds) for repair in repairs],
-        "column_name string, present bigint, imputed bigint, median double, q1 double, q3 double,"
-        " lower_bound double, upper_bound double",
+        [(position, *astuple(one), *one.bounds) for position, one in enumerate(repairs)],
+        "position int, column_name string, present bigint, imputed bigint, median double,"
+        " q1 double, q3 double, lower_bound double, upper_bound double",
     )
-    values = to_long(df, [repair.column for repair in repairs], "column_name")
-    effects = aggregate(
-        values.join(F.broadcast(parameters), "column_name"),
-        ["column_name"],
-        "count_if(value < lower_bound) AS clamped_low",
-        "count_if(value > upper_bound) AS clamped_high",
-        "avg(value) AS mean_present",
-        "avg(coalesce(value, median)) AS mean_filled",
-        "avg(least(greatest(coalesce(value, median), lower_bound), upper_bound)) AS mean_clamped",
+    values = to_long(df, [repair.column for repair in repairs], "position")
+    filled = F.coalesce("value", "median")
+    # Both broadcast tables have one row per repaired column.
+    effects = (
+        values.join(F.broadcast(parameters), "position")
+        .groupBy("position")
+        .agg(
+            F.count_if(F.col("value") < F.col("lower_bound")).alias("clamped_low"),
+            F.count_if(F.col("value") > F.col("upper_bound")).alias("clamped_high"),
+            F.avg("value").alias("mean_present"),
+            F.avg(filled).alias("mean_filled"),
+            F.avg(F.least(F.greatest(filled, "lower_bound"), "upper_bound")).alias("mean_clamped"),
+        )
     )
-    return parameters.join(effects, "column_name", "left").fillna(0, ["clamped_low", "clamped_high"])
+    report = parameters.join(F.broadcast(effects), "position", "left").drop("position")
+    return report.fillna(0, ["clamped_low", "clamped_high"])
+
+
+def _filled(repair: Repair) -> str:
+    return f"coalesce({finite_sql(repair.column)}, {literal(repair.median)})"

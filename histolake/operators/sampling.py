@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histolake.functions.numbers import uniform_draw
-from histolake.operators.dedup import distinct_rows
-from histolake.operators.frames import materialise
+from histolake.operators.frames import materialise_counted
+
+TRAIN, TEST = "train", "test"
 
 _OVERSAMPLING = 4
 
 
-def split_name(key: Sequence[str], test_share: float, seed: int) -> str:
-    """The SQL for 'test' in about ``test_share`` of the rows and 'train' in the others."""
-    return f"if({uniform_draw(*key, seed=seed)} < {test_share}D, 'test', 'train')"
+def split_name(key: Sequence[str], test_share: float, seed: int) -> Column:
+    """'test' in about ``test_share`` of the rows and 'train' in the others."""
+    return F.when(uniform_draw(*key, seed=seed) < test_share, TEST).otherwise(TRAIN)
 
 
 def uniform_sample(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -26,8 +27,7 @@ def uniform_sample(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     draw = uniform_draw(key, seed=seed)
     share = _OVERSAMPLING * size / max(df.count(), 1)
     while True:
-        candidates = materialise(distinct_rows(df.where(f"{draw} < {share}D"), [key]))
-        found = candidates.count()
+        candidates, found = materialise_counted(df.where(draw < share).dropDuplicates([key]))
         if found >= size or share >= 1:
-            return candidates.sort(F.expr(draw), key).limit(size)
+            return candidates.sort(draw, key).limit(size)
         share *= _OVERSAMPLING * size / max(found, 1)

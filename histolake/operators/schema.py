@@ -1,12 +1,14 @@
-"""Reconciling a table's columns with the expected ones."""
+"""Reconciling a table's columns with the expected ones, and with those of other tables."""
 
+import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql import types as T
 
-from histolake.functions.syntax import quote
+from histolake.functions.columns import quote
 
 
 def conform(df: DataFrame, expected: Mapping[str, str], keep_others: bool = False) -> DataFrame:
@@ -14,16 +16,43 @@ def conform(df: DataFrame, expected: Mapping[str, str], keep_others: bool = Fals
 
     A missing column becomes null, and so does a value that doesn't fit its type.
     """
-    stored = dict(df.dtypes)
+    stored = {name.lower(): data_type for name, data_type in df.dtypes}
 
     def conformed(name: str, data_type: str) -> str:
-        if stored.get(name) == data_type:
+        if stored.get(name.lower()) == data_type:
             return quote(name)
-        source = quote(name) if name in stored else "NULL"
+        source = quote(name) if name.lower() in stored else "NULL"
         return f"try_cast({source} AS {data_type}) AS {quote(name)}"
 
-    others = [quote(name) for name in stored if keep_others and name not in expected]
-    return df.selectExpr(*(conformed(*column) for column in expected.items()), *others)
+    chosen = {name.lower() for name in expected}
+    others = [quote(name) for name in df.columns if keep_others and name.lower() not in chosen]
+    selected = [*(conformed(*column) for column in expected.items()), *others]
+    return df if selected == list(map(quote, df.columns)) else df.selectExpr(*selected)
+
+
+def common_type(types: Iterable[T.DataType]) -> T.DataType:
+    """Whole numbers widen to bigint, other numbers to double, and any other mix to text."""
+    kinds = set(types) - {T.NullType()}
+    if len(kinds) == 1:
+        return kinds.pop()
+    if kinds and all(isinstance(kind, T.IntegralType) for kind in kinds):
+        return T.LongType()
+    if kinds and all(isinstance(kind, T.NumericType) for kind in kinds):
+        return T.DoubleType()
+    return T.StringType()
+
+
+def union_tables(tables: Sequence[DataFrame]) -> DataFrame:
+    """Unite tables by column name. Absent columns are null and differing types are widened."""
+    found: dict[str, list[T.StructField]] = {}
+    for table in tables:
+        for field in table.schema:
+            found.setdefault(field.name.lower(), []).append(field)
+    merged = {
+        fields[0].name: common_type(field.dataType for field in fields).simpleString()
+        for fields in found.values()
+    }
+    return reduce(DataFrame.union, (conform(table, merged) for table in tables))
 
 
 def numeric_columns(df: DataFrame, without: Collection[str] = ()) -> list[str]:
@@ -31,10 +60,15 @@ def numeric_columns(df: DataFrame, without: Collection[str] = ()) -> list[str]:
     return [
         field.name
         for field in df.schema
-        if isinstance(field.dataType, NumericType) and field.name not in without
+        if isinstance(field.dataType, T.NumericType) and field.name not in without
     ]
 
 
+def floating_columns(df: DataFrame) -> list[str]:
+    """The columns that can hold NaN and the infinities."""
+    return [name for name, data_type in df.dtypes if data_type in ("float", "double")]
+
+
 def first_named(df: DataFrame, candidates: Sequence[str]) -> str | None:
     """The first of the candidates that is a column."""
     return next((name for name in candidates if name in df.columns), None)
@@ -64,12 +98,13 @@ def storable_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]
     """Map delivered column names to names that Spark can tell apart.
 
     Spark ignores case in names, so a name that differs from an earlier one only in case, or that
-    is taken or empty, gets a numbered suffix.
+    is taken or empty, gets a numbered suffix. Characters that SQL text can't carry become '_'.
     """
     used = {"", *(name.lower() for name in taken)}
     stored = {}
     for name in names:
-        variants = (name if number == 1 else f"{name}_{number}" for number in count(1))
+        plain = re.sub(r"[$\x00-\x1f]", "_", name)
+        variants = (plain if number == 1 else f"{plain}_{number}" for number in count(1))
         stored[name] = next(variant for variant in variants if variant.lower() not in used)
         used.add(stored[name].lower())
     return stored

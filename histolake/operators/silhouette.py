@@ -1,33 +1,37 @@
-"""Mean Euclidean silhouettes, estimated from a sample of fixed size.
+"""Silhouettes: how much nearer rows are to their own group than to the next one.
 
-The exact silhouette needs the distance between every two rows. The estimate draws equally many
-rows from every group, so small groups are measured as well as large ones, and weights the groups
-by their true sizes.
+With plain distances, the exact silhouette needs the distance between every two rows, so it is
+estimated from a sample of fixed size. With squared distances it has a closed form, which is
+computed exactly for all rows.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import constants
 from histolake.functions.numbers import uniform_draw
-from histolake.functions.syntax import array_of
 from histolake.operators.blocks import matrix_of_columns, squared_distances
-from histolake.operators.frames import aggregate, collect_small, small_frame
+from histolake.operators.components import Points, squared_distance
+from histolake.operators.frames import collect_small
 
 # However many groups share the sample, each is expected to get at least this many rows.
 LEAST_ROWS_PER_GROUP = 128
-_ROWS_PER_STEP = 64
+# The most groups whose distances the exact form writes into one expression.
+MOST_GROUPS = 200
+
+_ROWS_PER_STEP = 16
 
 
 @dataclass(frozen=True)
 class Grouping:
     """One way to group the points. Rows whose label isn't among ``sizes`` take no part."""
 
-    label: str
-    """A SQL expression."""
+    label: Column
     sizes: Mapping[object, int]
     sample_size: int
 
@@ -40,35 +44,24 @@ class Silhouettes:
     overall: float
 
 
-def mean_silhouettes(
-    points: DataFrame, coordinates: Sequence[str], key: str, groupings: Sequence[Grouping], seed: int
-) -> list[Silhouettes]:
-    """Estimate the silhouettes of several groupings from one pass over the points."""
-    drawn = sorted(collect_small(_stratified_sample(points, coordinates, key, groupings, seed)))
-    members: dict[int, dict[int, list]] = {}
-    for grouping, group, *point in drawn:
-        members.setdefault(grouping, {}).setdefault(group, []).append(point)
-    samples = {
-        grouping: {group: np.array(own) for group, own in groups.items()}
-        for grouping, groups in members.items()
-    }
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            block = matrix_of_columns(batch, coordinates)
-            labels = matrix_of_columns(batch, ["grouping", "group"])
-            scores = np.zeros(len(batch))
-            for grouping, group in np.unique(labels, axis=0):
-                rows = np.flatnonzero((labels == (grouping, group)).all(axis=1))
-                for step in np.array_split(rows, len(rows) // _ROWS_PER_STEP + 1):
-                    scores[step] = _silhouettes(block[step], group, samples[grouping])
-            yield batch.select(["grouping", "group"]).append_column("score", pa.array(scores))
-
-    schema = ", ".join(["grouping int, group int", *(f"{name} double" for name in coordinates)])
-    scored = small_frame(points.sparkSession, drawn, schema).mapInArrow(
-        score, "grouping int, group int, score double"
-    )
-    means = {row[:2]: row[2] for row in aggregate(scored, ["grouping", "group"], "avg(score)").collect()}
+def mean_silhouettes(points: Points, groupings: Sequence[Grouping], seed: int) -> list[Silhouettes]:
+    """Estimate the Euclidean silhouettes of several groupings from one pass over the points.
+
+    Equally many rows are drawn from every group, so small groups are measured as well as large
+    ones, and the groups are then weighted by their true sizes.
+    """
+    axes = points.axes
+
+    def group_means(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by([("group", "ascending"), ("draw", "ascending")])
+        groups, sizes = np.unique(ordered["group"].to_numpy(), return_counts=True)
+        means = _mean_scores(matrix_of_columns(ordered, axes), sizes)
+        grouping = sample["grouping"].slice(0, len(groups))
+        return pa.table({"grouping": grouping, "group": groups, "mean": means})
+
+    samples = _stratified_samples(points, groupings, seed).groupBy("grouping")
+    estimates = samples.applyInArrow(group_means, "grouping int, group int, mean double")
+    means = {(grouping, group): mean for grouping, group, mean in estimates.collect()}
 
     results = []
     for number, grouping in enumerate(groupings):
@@ -78,33 +71,59 @@ def mean_silhouettes(
     return results
 
 
-def _stratified_sample(
-    points: DataFrame, coordinates: Sequence[str], key: str, groupings: Sequence[Grouping], seed: int
-) -> DataFrame:
-    def membership(grouping: Grouping) -> str:
-        if not grouping.sizes:
-            return "struct(0 AS group, 0D AS chance)"
-        wanted = max(grouping.sample_size / len(grouping.sizes), LEAST_ROWS_PER_GROUP)
-        if sum(grouping.sizes.values()) <= grouping.sample_size:
-            wanted = grouping.sample_size
-        chances = array_of(wanted / max(size, 1) for size in grouping.sizes.values())
-        group = f"int(array_position({array_of(grouping.sizes)}, {grouping.label}) - 1)"
-        return f"struct({group} AS group, get({chances}, {group}) AS chance)"
-
-    memberships = f"posexplode(array({', '.join(map(membership, groupings))}))"
+def with_squared_silhouette(df: DataFrame, axes: Sequence[str], label: str) -> DataFrame:
+    """Add every row's exact ``silhouette`` by squared Euclidean distances; 0 if it is undefined.
+
+    A row's mean squared distance to a group is its squared distance to the group's mean plus the
+    group's variance, so no two rows are ever compared.
+    """
+    moments = df.groupBy(label).agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, axes)).alias("mean"),
+        sum(map(F.var_pop, axes)).alias("variance"),
+    )
+    within = between = F.lit(None).cast("double")
+    for value, size, mean, variance in collect_small(moments, MOST_GROUPS):
+        distance, is_own = squared_distance(axes, mean) + variance, F.col(label).eqNullSafe(value)
+        between = F.least(between, F.when(~is_own, distance))
+        if size > 1:
+            within = F.coalesce(within, F.when(is_own, distance * (size / (size - 1))))
+    score = F.try_divide(between - within, F.greatest(between, within))
+    return df.withColumn("silhouette", F.coalesce(score, F.lit(0.0)))
+
+
+def _stratified_samples(points: Points, groupings: Sequence[Grouping], seed: int) -> DataFrame:
+    def membership(grouping: Grouping) -> Column:
+        wanted = grouping.sample_size
+        if sum(grouping.sizes.values()) > grouping.sample_size:
+            wanted = max(grouping.sample_size / len(grouping.sizes), LEAST_ROWS_PER_GROUP)
+        chances = constants([wanted / max(size, 1) for size in grouping.sizes.values()], "double")
+        labels = constants(grouping.sizes, "string")
+        group = F.array_position(labels, grouping.label.cast("string")).cast("int") - 1
+        return F.struct(group.alias("group"), chances.alias("chances"))
+
+    draw = uniform_draw(points.key, seed=seed).alias("draw")
+    memberships = F.posexplode(F.array(*map(membership, groupings))).alias("grouping", "member")
     return (
-        points.selectExpr(key, *coordinates, f"{memberships} AS (grouping, member)")
-        .where(f"{uniform_draw(key, seed=seed)} < member.chance")
-        .selectExpr("grouping", "member.group", *coordinates)
+        points.table.select(draw, *points.axes, memberships)
+        .where(F.col("draw") < F.get("member.chances", "member.group"))
+        .select("grouping", "member.group", "draw", *points.axes)
     )
 
 
-def _silhouettes(block: np.ndarray, group: int, sample: Mapping[int, np.ndarray]) -> np.ndarray:
-    """The silhouettes of some sampled rows of one group."""
-    if len(sample) < 2 or len(sample[group]) < 2:
-        return np.zeros(len(block))
-    sums = {one: np.sqrt(squared_distances(block, own)).sum(axis=1) for one, own in sample.items()}
-    within = sums.pop(group) / (len(sample[group]) - 1)
-    between = np.min([total / len(sample[other]) for other, total in sums.items()], axis=0)
+def _mean_scores(sample: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The mean silhouette of each group of a sample whose rows are sorted by group."""
+    if len(sizes) < 2:
+        return np.zeros(len(sizes))
+    starts, groups = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    steps = np.array_split(sample, len(sample) // _ROWS_PER_STEP + 1)
+    sums = np.vstack(
+        [np.add.reduceat(np.sqrt(squared_distances(step, sample)), starts, 1) for step in steps]
+    )
+    is_own = groups[:, None] == np.arange(len(sizes))
+    within = sums[is_own] / np.maximum(sizes[groups] - 1, 1)
+    between = np.where(is_own, np.inf, sums / sizes).min(axis=1)
     larger = np.maximum(within, between)
-    return np.divide(between - within, larger, out=np.zeros(len(block)), where=larger > 0)
+    is_defined = (sizes[groups] > 1) & (larger > 0)
+    scores = np.divide(between - within, larger, out=np.zeros(len(sample)), where=is_defined)
+    return np.add.reduceat(scores, starts) / sizes

@@ -1,17 +1,14 @@
-"""Descriptive statistics and class separability, computed over the long form.
-
-The long form has the grouping columns and one ``value`` that is finite or null.
-"""
+"""Descriptive statistics and class separability, computed over the long form."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from histolake.functions.syntax import literal
-from histolake.operators.frames import aggregate, attach, collect_small, materialise, small_frame
+from histolake.functions.numbers import total
+from histolake.operators.frames import attach, collect_small, small_frame
 from histolake.operators.quantiles import interpolated_quartiles
-from histolake.operators.repair import FENCE_FACTOR
+from histolake.operators.repair import fences
 from histolake.session import concurrently
 
 # Keeps the Fisher ratio finite when both classes are constant.
@@ -23,19 +20,16 @@ FENCE_TOLERANCE = 1e-9
 def summarise(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``cells``, ``n`` values, mean, sample variance, min_value and max_value.
 
-    A constant group gets exactly its value as mean and exactly 0 as variance, however the
-    partial sums were rounded.
+    A constant group gets exactly its value as mean, however the partial sums were rounded.
     """
-    constant = "min(value) = max(value)"
-    return aggregate(
-        values,
-        by,
-        "count(*) AS cells",
-        "count(value) AS n",
-        f"if({constant}, min(value), avg(value)) AS mean",
-        f"CASE WHEN count(value) > 1 THEN if({constant}, 0D, var_samp(value)) END AS variance",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
+    lowest, highest = F.min("value"), F.max("value")
+    return values.groupBy(*by).agg(
+        F.count("*").alias("cells"),
+        F.count("value").alias("n"),
+        F.when(lowest == highest, lowest).otherwise(F.avg("value")).alias("mean"),
+        F.var_samp("value").alias("variance"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
     )
 
 
@@ -58,19 +52,22 @@ def box_plots(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group with values: n, q1, median, q3, both whiskers and the number of outliers."""
     boxes = []
     for group, (q1, median, q3) in interpolated_quartiles(values, by).items():
-        lower, upper = q1 - FENCE_FACTOR * (q3 - q1), q3 + FENCE_FACTOR * (q3 - q1)
-        fences = lower - FENCE_TOLERANCE * abs(lower), upper + FENCE_TOLERANCE * abs(upper)
-        boxes.append((*group, q1, median, q3, *fences))
+        lower, upper = fences(q1, q3)
+        widened = lower - FENCE_TOLERANCE * abs(lower), upper + FENCE_TOLERANCE * abs(upper)
+        boxes.append((*group, q1, median, q3, *widened))
     columns = "q1 double, median double, q3 double, lower_fence double, upper_fence double"
-    inside = "value BETWEEN lower_fence AND upper_fence"
-    return aggregate(
-        attach(values, by, boxes, columns),
-        by,
-        "count(value) AS n",
-        *(f"first({name}) AS {name}" for name in ("q1", "median", "q3")),
-        f"min(value) FILTER (WHERE {inside}) AS whisker_low",
-        f"max(value) FILTER (WHERE {inside}) AS whisker_high",
-        f"count_if(NOT {inside}) AS outliers",
+    value = F.col("value")
+    is_inside = value.between(F.col("lower_fence"), F.col("upper_fence"))
+    return (
+        attach(values, by, boxes, columns)
+        .groupBy(*by)
+        .agg(
+            F.count(value).alias("n"),
+            *(F.first(name).alias(name) for name in ("q1", "median", "q3")),
+            F.min(F.when(is_inside, value)).alias("whisker_low"),
+            F.max(F.when(is_inside, value)).alias("whisker_high"),
+            F.count_if(~is_inside).alias("outliers"),
+        )
     )
 
 
@@ -82,15 +79,18 @@ def fisher_ratios(
     Each class gives the columns n, mean and var, suffixed with its lower-cased name. min_value
     and max_value span both classes.
     """
-    sides = [
-        f"max({statistic}) FILTER (WHERE {label} = {literal(name)}) AS {prefix}_{name.lower()}"
-        for prefix, statistic in (("mean", "mean"), ("var", "variance"))
-        for name in classes
-    ]
-    sizes = [f"sum(if({label} = {literal(name)}, n, 0)) AS n_{name.lower()}" for name in classes]
-    extremes = "min(min_value) AS min_value", "max(max_value) AS max_value"
-    paired = aggregate(summary, by, *sizes, *sides, *extremes)
-    return paired.selectExpr("*", _fisher_ratio(*map(str.lower, classes)))
+    sides = []
+    for name in classes:
+        is_class, suffix = F.col(label) == name, name.lower()
+        sides += [
+            total(F.when(is_class, F.col("n"))).alias(f"n_{suffix}"),
+            F.max(F.when(is_class, F.col("mean"))).alias(f"mean_{suffix}"),
+            F.max(F.when(is_class, F.col("variance"))).alias(f"var_{suffix}"),
+        ]
+    paired = summary.groupBy(*by).agg(
+        *sides, F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")
+    )
+    return paired.withColumn("fisher_ratio", _fisher_ratio(*map(str.lower, classes)))
 
 
 def one_versus_rest(summary: DataFrame, label: str, column: str) -> DataFrame:
@@ -99,45 +99,55 @@ def one_versus_rest(summary: DataFrame, label: str, column: str) -> DataFrame:
     The rest is derived by taking a class out of the pooled moments, so the work grows with the
     number of classes and not with its square. Both sides need at least two values.
     """
-    classes = materialise(
-        summary.where("n > 0").selectExpr(
-            label, column, "n", "mean", "variance", "coalesce(variance * (n - 1), 0) AS squares"
-        )
-    )
-    # Both pooled tables have one row per table column.
-    means = aggregate(classes, [column], "sum(n) AS n_all", "sum(n * mean) / sum(n) AS mean_all")
-    centred = classes.join(F.broadcast(means), column).selectExpr("*", "mean - mean_all AS lead")
-    spreads = aggregate(centred, [column], "sum(squares + n * lead * lead) AS squares_all")
-    squares_out = "squares_all - squares - n * lead * lead * n_all / (n_all - n)"
-    return (
-        centred.join(F.broadcast(spreads), column)
-        .where("n > 1 AND n_all - n > 1")
-        .selectExpr(
+    n, lead = F.col("n"), F.col("lead")
+    n_out = F.col("n_all") - n
+    lead_out = (F.col("leads_all") - n * lead) / n_out
+    squares_out = F.col("squares_all") - F.col("squares") - n_out * lead_out * lead_out
+    sides = (
+        _with_pooled_moments(summary, column)
+        .where((n > 1) & (n_out > 1))
+        .select(
             label,
             column,
-            "mean AS mean_in",
-            "mean_all - n * lead / (n_all - n) AS mean_out",
-            "variance AS var_in",
-            f"greatest({squares_out}, 0) / (n_all - n - 1) AS var_out",
+            F.col("mean").alias("mean_in"),
+            (F.col("origin") + lead_out).alias("mean_out"),
+            F.col("variance").alias("var_in"),
+            (F.greatest(squares_out, F.lit(0.0)) / (n_out - 1)).alias("var_out"),
         )
-        .selectExpr(label, column, "mean_in", "mean_out", _fisher_ratio("in", "out"))
     )
+    return sides.withColumn("fisher_ratio", _fisher_ratio("in", "out")).drop("var_in", "var_out")
 
 
 def standardised_means(summary: DataFrame, label: str, column: str) -> DataFrame:
-    """Each of a few classes' mean z-score, by the population deviation over all classes."""
-    pooled = f"OVER (PARTITION BY {column})"
-    centred = summary.selectExpr(
-        "*",
-        f"mean - try_divide(sum(n * mean) {pooled}, sum(n) {pooled}) AS lead",
-        f"min(min_value) {pooled} = max(max_value) {pooled} AS is_constant",
+    """Each class's mean z-score, by the mean and population deviation over all classes."""
+    lead_all = F.try_divide("leads_all", "n_all")
+    variance = F.try_divide("squares_all", "n_all") - lead_all * lead_all
+    z_score = F.when(variance > 0, (F.col("lead") - lead_all) / F.sqrt(variance)).otherwise(0.0)
+    return _with_pooled_moments(summary, column).select(
+        label, column, "n", F.when(F.col("n") > 0, z_score).alias("mean_scaled_value")
+    )
+
+
+def _with_pooled_moments(summary: DataFrame, column: str) -> DataFrame:
+    """Add the count, sum and sum of squares over all classes to each class's summary row.
+
+    They are measured from an ``origin`` among the class means, which keeps them small, and
+    exactly 0 for a constant column.
+    """
+    classes = Window.partitionBy(column)
+    n, lead = F.col("n"), F.col("mean") - F.col("origin")
+    squares = F.coalesce(F.col("variance") * (n - 1), F.lit(0.0)) + n * lead * lead
+    return summary.withColumn("origin", F.min("mean").over(classes)).withColumns(
+        {
+            "lead": lead,
+            "squares": squares,
+            "n_all": F.sum(n).over(classes),
+            "leads_all": F.sum(n * lead).over(classes),
+            "squares_all": F.sum(squares).over(classes),
+        }
     )
-    squares = "coalesce(variance * (n - 1), 0) + n * lead * lead"
-    deviation = f"sqrt(try_divide(sum({squares}) {pooled}, sum(n) {pooled}))"
-    z_score = f"CASE WHEN n > 0 THEN if(is_constant, 0D, try_divide(lead, {deviation})) END"
-    return centred.selectExpr(label, column, "n", f"{z_score} AS mean_scaled_value")
 
 
-def _fisher_ratio(one: str, other: str) -> str:
-    gap = f"(mean_{one} - mean_{other})"
-    return f"{gap} * {gap} / (var_{one} + var_{other} + {literal(FISHER_EPSILON)}) AS fisher_ratio"
+def _fisher_ratio(one: str, other: str) -> Column:
+    gap = F.col(f"mean_{one}") - F.col(f"mean_{other}")
+    return gap * gap / (F.col(f"var_{one}") + F.col(f"var_{other}") + FISHER_EPSILON)

@@ -1,43 +1,44 @@
 """Frequency tables and cross tabulations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import ColumnOrName, constants
 from histolake.functions.numbers import percent
-from histolake.operators.frames import aggregate, materialise
-from histolake.operators.ordered import running_totals
+from histolake.operators.frames import collect_small, materialise
 
 
 def with_percent(counts: DataFrame, count: str, name: str) -> DataFrame:
     """Add each row's share, from 0 to 100, of the sum of a count column."""
-    total = counts.selectExpr(f"sum({count})").scalar()
-    return counts.withColumn("_total", total).selectExpr(
-        *counts.columns, f"{percent(count, '_total')} AS {name}"
-    )
+    stored = materialise(counts)
+    return stored.withColumn(name, percent(count, stored.select(F.sum(count)).scalar()))
 
 
-def frequencies(df: DataFrame, by: Sequence[str], count: str, share: str) -> DataFrame:
+def frequencies(df: DataFrame, by: ColumnOrName, count: str, share: str) -> DataFrame:
     """The number and the percentage of rows in each group."""
-    return with_percent(aggregate(df, by, f"count(*) AS {count}"), count, share)
+    return with_percent(df.groupBy(by).agg(F.count("*").alias(count)), count, share)
+
+
+def most_frequent(df: DataFrame, column: str, top: int = 100) -> dict[object, int]:
+    """The most frequent values of a column with their counts, for a run summary."""
+    return dict(df.groupBy(column).count().sort(F.desc("count"), column).take(top))
 
 
 def cross_tabulation(df: DataFrame, row: str, column: str) -> DataFrame:
-    """Count the rows for every combination of two non-null categories that occur.
+    """Count the rows for every combination of two non-null text categories that occur.
 
-    Gives (``row``, ``column``, count, row_total, column_total), with 0 for empty cells. The column
-    values are numbered and each row value is repeated once per number, so neither list of values
-    has to fit in one place.
+    Gives (``row``, ``column``, count, row_total, column_total), with 0 for empty cells. As with
+    ``pivot``, there may be any number of row values, while the column values are listed first
+    and their number is checked.
     """
-    cells = materialise(aggregate(df, [row, column], "count(*) AS count"))
-    columns = aggregate(cells, [column], "sum(count) AS column_total")
-    numbered = running_totals(columns, [], [column], {"_number": "1"})
-    rows = aggregate(cells, [row], "sum(count) AS row_total").withColumn(
-        "_columns", columns.selectExpr("count(*)").scalar()
-    )
-    table = rows.selectExpr("*", "explode(sequence(1L, _columns)) AS _number").join(
-        numbered, "_number"
+    cells = materialise(df.groupBy(row, column).count())
+    totals = dict(collect_small(cells.groupBy(column).sum("count")))
+    headings = F.map_from_arrays(constants(totals, "string"), constants(totals.values(), "bigint"))
+    lines = cells.groupBy(row).agg(
+        F.sum("count").alias("row_total"),
+        F.map_from_entries(F.collect_list(F.struct(column, "count"))).alias("cells"),
     )
-    return table.join(cells, [row, column], "left").selectExpr(
-        row, column, "coalesce(count, 0) AS count", "row_total", "column_total"
+    count = F.coalesce(F.try_element_at("cells", column), F.lit(0))
+    return lines.select("*", F.explode(headings).alias(column, "column_total")).select(
+        row, column, count.alias("count"), "row_total", "column_total"
     )

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import CASE_COLUMNS, DIAGNOSES, MALIGNANT, MEASURES
 from histolake.functions.text import clean_label
 from histolake.lake import Lake
 from histolake.operators.dedup import first_per_key
-from histolake.operators.frames import materialise, to_long, with_columns
+from histolake.operators.frames import materialise
+from histolake.operators.long_form import to_long, with_names
 from histolake.operators.schema import conform
 from histolake.sources.tables import input_table
 
@@ -18,9 +20,8 @@ CLEANSE_TABLE = "cleanse/clinical"
 
 # What tells records apart, and orders them, when they come from files and have no row_no.
 LINEAGE_COLUMNS = ("_arrived_at", "_path", "_record_no")
-
-CLEAN_DIAGNOSIS = clean_label("diagnosis", DIAGNOSES)
-LABEL = f"int(diagnosis <=> '{MALIGNANT}')"
+# The grouping of per-class statistics over ``measure_values``.
+BY_CLASS = ("diagnosis", "measure")
 
 
 def raw_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,16 @@ def stored_cases(lake: Lake) -> DataFrame:
     return conform(lake.read(CLEANSE_TABLE), CASE_COLUMNS, keep_others=True)
 
 
+def clean_diagnosis() -> Column:
+    """M or B, whatever the case and padding of the stored diagnosis; null for anything else."""
+    return clean_label("diagnosis", DIAGNOSES)
+
+
+def label() -> Column:
+    """The class to predict: 1 for a malignant case, else 0."""
+    return F.col("diagnosis").eqNullSafe(MALIGNANT).cast("int").alias("label")
+
+
 def record_key(cases: DataFrame) -> Sequence[str]:
     """The columns that identify a record and give the order in which records landed."""
     return LINEAGE_COLUMNS if set(LINEAGE_COLUMNS) <= set(cases.columns) else ("row_no",)
@@ -46,7 +57,7 @@ def first_cases(raw: DataFrame) -> DataFrame:
 
 def labelled(cases: DataFrame) -> DataFrame:
     """The cases with a usable diagnosis, which is cleaned to M or B."""
-    return with_columns(cases, {"diagnosis": CLEAN_DIAGNOSIS}).where("diagnosis IS NOT NULL")
+    return cases.withColumn("diagnosis", clean_diagnosis()).where(F.isnotnull("diagnosis"))
 
 
 def measure_values(
@@ -54,3 +65,8 @@ def measure_values(
 ) -> DataFrame:
     """The long form of the measures: (``keep``..., measure, value), with null for gaps."""
     return to_long(cases, measures, "measure", keep)
+
+
+def with_measure_names(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Name the measures in a result that was computed from ``measure_values``."""
+    return with_names(df, "measure", measures)

@@ -4,23 +4,23 @@ The order matters: duplicates go first, then gaps are filled and outliers clampe
 are cases without a diagnosis dropped, so their measurements still inform medians and quartiles.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import BENIGN, CASE_COLUMNS, MALIGNANT, MEASURES
-from histolake.functions.syntax import array_of, literal
+from histolake.functions.columns import constants
+from histolake.functions.numbers import total
 from histolake.lake import Lake, RunSummary
-from histolake.operators.dedup import COPIES, first_per_key
-from histolake.operators.frames import materialise, observed, with_columns
+from histolake.operators.dedup import COPIES, copies, first_per_key
+from histolake.operators.frames import materialise, observed
 from histolake.operators.profiling import missing_counts
-from histolake.operators.repair import Repair, fit_repairs, repair_effects
+from histolake.operators.repair import clamp_counts, fill_and_clamp, fit_repairs, repair_effects
 from histolake.operators.schema import conform, empty_columns
 from histolake.plans.clinical.cases import (
-    CLEAN_DIAGNOSIS,
     CLEANSE_TABLE,
     INPUT_TABLE,
     RAW_TABLE,
+    clean_diagnosis,
     first_cases,
     labelled,
     raw_cases,
@@ -29,18 +29,6 @@ from histolake.plans.clinical.cases import (
 from histolake.session import concurrently
 from histolake.sources.tables import input_path, read_table
 
-# Where the rows went, as aggregates over the deduplicated cases.
-_ROW_ACCOUNT = (
-    f"coalesce(sum({COPIES}), 0) AS initial_rows",
-    f"coalesce(sum({COPIES} - 1), 0) AS duplicates_removed",
-    "count_if(diagnosis IS NULL) AS null_labels",
-    f"count(diagnosis) - count({CLEAN_DIAGNOSIS}) AS invalid_labels",
-    f"count({CLEAN_DIAGNOSIS}) AS final_rows",
-    f"count_if({CLEAN_DIAGNOSIS} = '{MALIGNANT}') AS malignant_rows",
-    f"count_if({CLEAN_DIAGNOSIS} = '{BENIGN}') AS benign_rows",
-    f"count_if({CLEAN_DIAGNOSIS} IS NOT NULL AND id IS NULL) AS null_ids",
-)
-
 
 def cleanse_cases(lake: Lake, source: str | None = None) -> RunSummary:
     """Replace the cleanse table, from the lake's raw snapshot or from the table at ``source``."""
@@ -49,50 +37,45 @@ def cleanse_cases(lake: Lake, source: str | None = None) -> RunSummary:
         raw = conform(stored, CASE_COLUMNS, keep_others=True)
         cases, empty = concurrently(
             lake.spark,
-            lambda: materialise(first_per_key(raw, "id", record_key(raw), count_copies=True)),
+            lambda: materialise(first_per_key(raw, "id", record_key(raw), copies())),
             lambda: empty_columns(raw),
         )
         repairs = fit_repairs(cases, MEASURES)
         dropped = {*empty, *(one.column for one in repairs if not one.present)} - {"diagnosis"}
-
-        cases, account = observed(cases, *_ROW_ACCOUNT, f"{_clamp_counts(repairs)} AS clamped")
-        cleansed = with_columns(_repaired(cases, repairs), summary.audit_columns)
-        checked = [name for name in CASE_COLUMNS if name not in dropped]
-        cleansed, gaps = observed(cleansed, f"{missing_counts(cleansed, checked)} AS remaining_nulls")
-        lake.write(cleansed.drop(COPIES, *dropped), CLEANSE_TABLE, partition_by=["diagnosis"])
-
         summary.update(
-            account.get | gaps.get,
             dropped_columns=sorted(dropped),
             imputed={one.column: one.imputed for one in repairs},
             medians={one.column: one.median for one in repairs},
             clamp_bounds={one.column: one.bounds for one in repairs},
         )
+
+        cases, account = observed(cases, **_row_account(), clamped=clamp_counts(repairs))
+        cleansed = fill_and_clamp(labelled(cases), repairs).drop(COPIES, *dropped)
+        checked = [name for name in CASE_COLUMNS if name not in dropped]
+        cleansed, gaps = observed(cleansed, remaining_nulls=missing_counts(cleansed, checked))
+        lake.write(cleansed.withColumns(summary.audit_columns()), CLEANSE_TABLE, ["diagnosis"])
+        summary.update(account.get | gaps.get)
         return summary
 
 
 def cleansed_cases(raw: DataFrame) -> DataFrame:
     """The expected columns of the cleanse table, for callers that don't need it stored."""
     cases = first_cases(raw)
-    return _repaired(cases, fit_repairs(cases, MEASURES))
+    return fill_and_clamp(labelled(cases), fit_repairs(cases, MEASURES))
+
+
+def cleanse_input_cases(lake: Lake, data_dir: str) -> RunSummary:
+    """Build the cleanse table from the raw snapshot among the input tables."""
+    return cleanse_cases(lake, input_path(data_dir, INPUT_TABLE))
 
 
 def cleansed_lake(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake that holds the cleanse table made from the input tables."""
     lake = Lake.scratch(spark)
-    cleanse_cases(lake, input_path(data_dir, INPUT_TABLE))
+    cleanse_input_cases(lake, data_dir)
     return lake
 
 
-def _repaired(cases: DataFrame, repairs: Sequence[Repair]) -> DataFrame:
-    return with_columns(labelled(cases), {one.column: one.repaired for one in repairs})
-
-
-def _clamp_counts(repairs: Sequence[Repair]) -> str:
-    counts = (f"{literal(one.column)}, count_if({one.is_outlier})" for one in repairs)
-    return f"map({', '.join(counts)})"
-
-
 def clinical_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleanse table: one row per patient with a valid diagnosis, no gaps and no outliers."""
     table = cleansed_lake(spark, data_dir).read(CLEANSE_TABLE)
@@ -102,37 +85,54 @@ def clinical_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_cleanse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every raw row: removed as a copy, unlabelled or kept."""
     raw = raw_cases(spark, data_dir)
-    cases = first_per_key(raw.select("row_no", "id", "diagnosis"), "id", ["row_no"], count_copies=True)
-    empty = f"cast({array_of(empty_columns(raw))} AS array<string>) AS empty_columns"
-    return cases.selectExpr(_ROW_ACCOUNT[0], empty, *_ROW_ACCOUNT[1:])
+    cases = first_per_key(raw.select("row_no", "id", "diagnosis"), "id", ["row_no"], copies())
+    initial, *outcomes = (count.alias(name) for name, count in _row_account().items())
+    empty = constants(empty_columns(raw), "string").alias("empty_columns")
+    return cases.select(initial, empty, *outcomes)
 
 
 def clinical_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure: its exact median, the gaps that it fills and the mean before and after."""
-    return _repair_effects(raw_cases(spark, data_dir)).selectExpr(
-        "column_name AS measure",
+    return _repair_effects(raw_cases(spark, data_dir)).select(
+        "measure",
         "present",
         "imputed",
         "median",
-        "mean_present AS mean_before",
-        "mean_filled AS mean_after",
+        F.col("mean_present").alias("mean_before"),
+        F.col("mean_filled").alias("mean_after"),
     )
 
 
 def clinical_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per measure: its exact quartiles and fences, and how many values clamping moves."""
-    return _repair_effects(raw_cases(spark, data_dir)).selectExpr(
-        "column_name AS measure",
+    return _repair_effects(raw_cases(spark, data_dir)).select(
+        "measure",
         "q1",
         "q3",
         "lower_bound",
         "upper_bound",
         "clamped_low",
         "clamped_high",
-        "mean_clamped AS mean_after",
+        F.col("mean_clamped").alias("mean_after"),
     )
 
 
+def _row_account() -> dict[str, Column]:
+    """Where the raw rows went, as aggregates over the deduplicated cases."""
+    diagnosis = clean_diagnosis()
+    return {
+        "initial_rows": total(COPIES),
+        "duplicates_removed": total(F.col(COPIES) - 1),
+        "null_labels": F.count_if(F.isnull("diagnosis")),
+        "invalid_labels": F.count("diagnosis") - F.count(diagnosis),
+        "final_rows": F.count(diagnosis),
+        "malignant_rows": F.count_if(diagnosis == MALIGNANT),
+        "benign_rows": F.count_if(diagnosis == BENIGN),
+        "null_ids": F.count_if(diagnosis.isNotNull() & F.isnull("id")),
+    }
+
+
 def _repair_effects(raw: DataFrame) -> DataFrame:
     cases = first_cases(raw)
-    return repair_effects(cases, fit_repairs(cases, MEASURES))
+    effects = repair_effects(cases, fit_repairs(cases, MEASURES))
+    return effects.withColumnRenamed("column_name", "measure")

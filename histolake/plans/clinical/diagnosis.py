@@ -3,21 +3,28 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import BENIGN, MALIGNANT, MEASURES, SEED
 from histolake.lake import Lake, RunSummary
 from histolake.operators.components import rescaled
-from histolake.operators.evaluation import area_under_curve, classification_scores, roc_points
+from histolake.operators.evaluation import (
+    area_under_curve,
+    classification_scores,
+    confusion_matrix,
+    roc_points,
+)
 from histolake.operators.forest import Forest, train_forest
-from histolake.operators.frames import collect_small, materialise, small_frame, with_columns
-from histolake.operators.repair import filled, fit_medians
-from histolake.operators.sampling import split_name
+from histolake.operators.frames import collect_small, materialise, observed, small_frame
+from histolake.operators.long_form import explode_features
+from histolake.operators.repair import fill_gaps, fit_repairs
+from histolake.operators.sampling import TRAIN, split_name
 from histolake.operators.statistics import summarise
 from histolake.plans.clinical.cases import (
-    CLEAN_DIAGNOSIS,
-    LABEL,
+    clean_diagnosis,
     first_cases,
+    label,
     raw_cases,
     record_key,
     stored_cases,
@@ -35,51 +42,56 @@ DIAGNOSIS_TREES = 100
 RANKING_TREES = 50
 STORED_IMPORTANCES = 5
 
-IS_TRAIN = "dataset_split = 'train'"
-
 
 def curate_training_set(lake: Lake) -> RunSummary:
     """Store the split and scaled training set, and the measures that a forest relies on most."""
     with lake.run("clinical_curate") as summary:
         examples = scale_on_train(split(as_examples(stored_cases(lake))))
-        curated = examples.selectExpr(
+        curated = examples.select(
             *record_key(examples),
             "id",
             "diagnosis",
-            "double(label) AS label",
+            F.col("label").cast("double"),
             "dataset_split",
-            "features AS scaled_features",
+            F.col("features").alias("scaled_features"),
+        )
+        curated, counts = observed(
+            curated, final_rows=F.count("*"), train_rows=F.count_if(is_train())
         )
         lake.write(curated, TRAINING_TABLE, partition_by=["dataset_split"])
+        summary.update(counts.get)
 
         stored = lake.read(TRAINING_TABLE).withColumnRenamed("scaled_features", "features")
-        best = diagnosis_forest(stored.where(IS_TRAIN)).importances()[:STORED_IMPORTANCES]
-        lake.write_document(IMPORTANCE_DOCUMENT, dict(best))
-        summary.update(final_rows=stored.count(), top_features=dict(best))
+        best = dict(diagnosis_forest(stored.where(is_train())).importances()[:STORED_IMPORTANCES])
+        lake.write_document(IMPORTANCE_DOCUMENT, best)
+        summary["top_features"] = best
         return summary
 
 
 def as_examples(cases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Give cleansed cases their ``label`` and ``features``. A measure without values counts as 0."""
-    features = ", ".join(f"coalesce({measure}, 0D)" for measure in measures)
-    return cases.selectExpr(
-        *record_key(cases), "id", "diagnosis", f"{LABEL} AS label", f"array({features}) AS features"
-    )
+    """Give filled cases their ``label`` and ``features``. A measure without values counts as 0."""
+    features = F.expr(f"array({', '.join(f'coalesce({measure}, 0D)' for measure in measures)})")
+    return cases.select(*record_key(cases), "id", "diagnosis", label(), features.alias("features"))
 
 
 def split(examples: DataFrame) -> DataFrame:
     """Add ``dataset_split``. A record stays on its side however the table grows or is laid out."""
-    side = split_name(record_key(examples), TEST_SHARE, SEED)
-    return examples.selectExpr("*", f"{side} AS dataset_split")
+    return examples.withColumn("dataset_split", split_name(record_key(examples), TEST_SHARE, SEED))
+
+
+def is_train() -> Column:
+    """Whether ``split`` has put a row on the train side."""
+    return F.col("dataset_split") == TRAIN
 
 
 def scale_on_train(examples: DataFrame) -> DataFrame:
     """Divide each feature by its deviation over the train rows; a constant one becomes 0."""
-    values = examples.where(IS_TRAIN).selectExpr("posexplode_outer(features) AS (position, value)")
+    values = explode_features(examples.where(is_train()), "position")
+    spreads = summarise(values, ["position"]).select("position", "variance")
     factors = [0.0] * len(MEASURES)
-    for row in collect_small(summarise(values, ["position"]).where("variance > 0")):
-        factors[row.position] = 1 / math.sqrt(row.variance)
-    return with_columns(examples, {"features": rescaled("features", [0] * len(factors), factors)})
+    for position, variance in collect_small(spreads.where(F.col("variance") > 0)):
+        factors[position] = 1 / math.sqrt(variance)
+    return examples.withColumn("features", rescaled("features", [0.0] * len(factors), factors))
 
 
 def diagnosis_forest(examples: DataFrame) -> Forest:
@@ -90,10 +102,10 @@ def diagnosis_forest(examples: DataFrame) -> Forest:
 def hold_out(examples: DataFrame) -> tuple[Forest, DataFrame]:
     """Train on the train rows, and predict the test rows: their key, label and both estimates."""
     examples = materialise(examples)
-    forest = diagnosis_forest(examples.where(IS_TRAIN))
-    predicted = forest.predict(examples.where(f"NOT {IS_TRAIN}"))
+    forest = diagnosis_forest(examples.where(is_train()))
+    predicted = forest.predict(examples.where(~is_train()))
     columns = [*record_key(examples), "label", "probability", "prediction"]
-    return forest, materialise(predicted.selectExpr(*columns))
+    return forest, materialise(predicted.select(*columns))
 
 
 def model_scores(predictions: DataFrame) -> dict[str, float | None]:
@@ -114,7 +126,9 @@ def roc_curve(predictions: DataFrame) -> DataFrame:
     return points.select("threshold", "tp", "fp", "tpr", "fpr", auc.alias("auc"))
 
 
-def measure_importances(cases: DataFrame, measures: Sequence[str] = MEASURES) -> list[tuple]:
+def measure_importances(
+    cases: DataFrame, measures: Sequence[str] = MEASURES
+) -> list[tuple[str, float]]:
     """Rank measures by their importance in a forest that is trained on all cases."""
     examples = materialise(as_examples(cases, measures))
     return train_forest(examples, measures, record_key(cases), RANKING_TREES, SEED).importances()
@@ -127,7 +141,7 @@ def importance_table(spark: SparkSession, ranked: Sequence[tuple[str, float]]) -
 
 
 def clinical_curate_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated training set: label, train or test side, and features scaled on the train rows."""
+    """The curated training set: label, train or test side, and features scaled on train rows."""
     lake = cleansed_lake(spark, data_dir)
     curate_training_set(lake)
     return lake.read(TRAINING_TABLE)
@@ -145,6 +159,11 @@ def clinical_forest_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_curve(_held_out_predictions(raw_cases(spark, data_dir)))
 
 
+def clinical_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's hits and mistakes on held-out cases: four cells, as counts and shares."""
+    return confusion_matrix(_held_out_predictions(raw_cases(spark, data_dir)))
+
+
 def clinical_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures, ranked by their share of a forest's decrease in impurity."""
     return importance_table(spark, measure_importances(cleansed_cases(raw_cases(spark, data_dir))))
@@ -152,14 +171,15 @@ def clinical_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def clinical_score_undiagnosed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's diagnosis for the cases that cleansing drops because they have none."""
-    cases = first_cases(raw_cases(spark, data_dir))
-    fills = {name: filled(name, median) for name, median in fit_medians(cases, MEASURES).items()}
-    examples = as_examples(with_columns(cases, fills | {"diagnosis": CLEAN_DIAGNOSIS}))
-    forest = diagnosis_forest(examples.where("diagnosis IS NOT NULL"))
-    return forest.predict(examples.where("diagnosis IS NULL")).selectExpr(
-        "row_no", "id", "probability", f"if(prediction = 1, '{MALIGNANT}', '{BENIGN}') AS predicted"
+    cases = first_cases(raw_cases(spark, data_dir)).withColumn("diagnosis", clean_diagnosis())
+    examples = materialise(as_examples(fill_gaps(cases, fit_repairs(cases, MEASURES))))
+    forest = diagnosis_forest(examples.where(F.isnotnull("diagnosis")))
+    predicted = F.when(F.col("prediction") == 1, MALIGNANT).otherwise(BENIGN)
+    return forest.predict(examples.where(F.isnull("diagnosis"))).select(
+        "row_no", "id", "probability", predicted.alias("predicted")
     )
 
 
 def _held_out_predictions(raw: DataFrame) -> DataFrame:
-    return hold_out(split(as_examples(cleansed_cases(raw))))[1]
+    _, predictions = hold_out(split(as_examples(cleansed_cases(raw))))
+    return predictions

@@ -3,22 +3,25 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import CASE_COLUMNS
-from histolake.functions.syntax import array_of, literal
+from histolake.functions.columns import constants, literal
+from histolake.functions.numbers import total
 from histolake.lake import Lake, RunSummary
-from histolake.operators.dedup import COPIES, first_per_key
-from histolake.operators.frames import aggregate, materialise, most_frequent, observed
+from histolake.operators.dedup import COPIES, copies, first_per_key
+from histolake.operators.frames import materialise, observed
 from histolake.operators.profiling import missing_counts
 from histolake.operators.schema import storable_names
+from histolake.operators.tabulation import most_frequent
 from histolake.plans.clinical.cases import LINEAGE_COLUMNS, RAW_TABLE
 from histolake.session import concurrently
 from histolake.sources.csv_deliveries import (
     CORRUPT_RECORD_COLUMNS,
-    IS_CORRUPT,
     cell_findings,
     header_findings,
+    is_corrupt,
     split_records,
     typed_records,
 )
@@ -29,7 +32,7 @@ log = logging.getLogger(__name__)
 QUARANTINE_TABLE = "raw/clinical_quarantine"
 FINDINGS_TABLE = "raw/clinical_findings"
 
-EXCERPT = "substring(corrupt_text, 1, 200) AS excerpt"
+EXCERPT_LENGTH = 200
 LOGGED_EXAMPLES = 5
 # A file without a header brings a record's worth of made-up column names. So only the most common
 # extra columns become columns of the snapshot, and any others are kept in one map column.
@@ -49,15 +52,24 @@ def ingest_cases(lake: Lake, landing: Landing, force: bool = False) -> RunSummar
         files = csv_files(landing.files("clinical"))
         require_usable_file(files, "clinical")
         records = materialise(typed_records(files, CASE_COLUMNS))
-        good = records.where(f"NOT {IS_CORRUPT}")
-        summary["corrupt_records"], columns, diagnoses = concurrently(
+        good = records.where(~is_corrupt())
+        corrupt, columns, diagnoses = concurrently(
             lake.spark,
-            lambda: quarantine(lake, records),
-            lambda: _record_findings(lake, schema_findings(files, records)),
+            lambda: _quarantine(lake, records),
+            lambda: _record_findings(lake, _schema_findings(files, records)),
             lambda: most_frequent(good, "diagnosis"),
         )
-        summary.update(columns, diagnosis_values=list(diagnoses))
-        summary.update(_write_snapshot(lake, good, columns["extra_columns"]))
+        summary.update(columns, corrupt_records=corrupt, diagnosis_values=list(diagnoses))
+
+        cases = _snapshot_columns(good, columns["extra_columns"])
+        snapshot, counts = observed(
+            first_per_key(cases, "id", LINEAGE_COLUMNS, copies()),
+            records_ingested=F.count("*"),
+            duplicates_removed=total(F.col(COPIES) - 1),
+            null_counts=missing_counts(cases, CASE_COLUMNS),
+        )
+        lake.write(snapshot.drop(COPIES), RAW_TABLE)
+        summary.update(counts.get)
         return summary
 
 
@@ -66,27 +78,51 @@ def csv_files(files: DataFrame) -> DataFrame:
     return files.where(is_supported("clinical"))
 
 
-def schema_findings(files: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per file and column that is missing, extra or not numeric."""
-    return header_findings(files, CASE_COLUMNS).union(cell_findings(records))
+def clinical_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw snapshot of the CSV deliveries: one typed row per patient, with its file's path."""
+    lake = Lake.scratch(spark)
+    ingest_cases(lake, PackedLanding(spark, data_dir))
+    return lake.read(RAW_TABLE).selectExpr("_path AS path", *CASE_COLUMNS)
+
+
+def clinical_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records with too few or too many fields, so that their senders can repair them."""
+    lake = Lake.scratch(spark)
+    _quarantine(lake, split_records(csv_files(PackedLanding(spark, data_dir).files("clinical"))))
+    return lake.read(QUARANTINE_TABLE).select("*", _excerpt()).drop("corrupt_text")
+
+
+def clinical_csv_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's missing columns, new columns and measures with cells that aren't numbers."""
+    files = csv_files(PackedLanding(spark, data_dir).files("clinical"))
+    return _schema_findings(files, typed_records(files, CASE_COLUMNS))
+
 
+def _excerpt() -> Column:
+    return F.substring("corrupt_text", 1, EXCERPT_LENGTH).alias("excerpt")
 
-def quarantine(lake: Lake, records: DataFrame) -> int:
+
+def _quarantine(lake: Lake, records: DataFrame) -> int:
     """Store the corrupt records in full, log a few, and return their number."""
-    lake.write(records.where(IS_CORRUPT).selectExpr(*CORRUPT_RECORD_COLUMNS), QUARANTINE_TABLE)
-    stored = lake.read(QUARANTINE_TABLE)
-    for example in stored.selectExpr("path", "record_no", EXCERPT).take(LOGGED_EXAMPLES):
-        log.info("corrupt record in %s, number %d: %r", *example)
-    return stored.count()
+    corrupt = records.where(is_corrupt()).select(*CORRUPT_RECORD_COLUMNS)
+    corrupt, counts = observed(corrupt, records=F.count("*"))
+    lake.write(corrupt, QUARANTINE_TABLE)
+    examples = lake.read(QUARANTINE_TABLE).select("path", "record_no", _excerpt())
+    for example in examples.take(LOGGED_EXAMPLES):
+        log.warning("corrupt record in %s, number %d: %r", *example)
+    return counts.get["records"]
+
+
+def _schema_findings(files: DataFrame, records: DataFrame) -> DataFrame:
+    return header_findings(files, CASE_COLUMNS).union(cell_findings(records))
 
 
 def _record_findings(lake: Lake, findings: DataFrame) -> dict[str, list[str]]:
     """Store the findings per file, and name the columns of each kind, the most common first."""
     lake.write(findings, FINDINGS_TABLE)
-    counts = aggregate(lake.read(FINDINGS_TABLE), ["finding", "column_name"], "count(*) AS files")
-    ordered = counts.selectExpr("*", "finding = 'extra' AS is_extra", "-files AS rarity").sort(
-        "is_extra", "rarity", "column_name"
-    )
+    counts = lake.read(FINDINGS_TABLE).groupBy("finding", "column_name").count()
+    # Only the extra columns can be many, so they come last. One more than is kept shows an excess.
+    ordered = counts.sort(F.col("finding") == "extra", F.desc("count"), "column_name")
     names: dict[str, list[str]] = {"missing": [], "not_numeric": [], "extra": []}
     for row in ordered.take(2 * len(CASE_COLUMNS) + MOST_EXTRA_COLUMNS + 1):
         names[row.finding].append(row.column_name)
@@ -97,42 +133,17 @@ def _record_findings(lake: Lake, findings: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def _write_snapshot(lake: Lake, good: DataFrame, extras: Sequence[str]) -> dict:
+def _snapshot_columns(good: DataFrame, extras: Sequence[str]) -> DataFrame:
+    """The expected columns, then the extra ones by name, then where each record came from."""
     promoted = sorted(extras[:MOST_EXTRA_COLUMNS])
     names = storable_names(promoted, [*CASE_COLUMNS, *LINEAGE_COLUMNS, OTHER_COLUMNS, COPIES])
     columns = {name: name for name in CASE_COLUMNS}
     columns |= {names[extra]: f"extra_columns[{literal(extra)}]" for extra in promoted}
-    if len(extras) > len(promoted):
-        is_other = f"NOT array_contains({array_of(promoted)}, name)"
-        columns[OTHER_COLUMNS] = f"map_filter(extra_columns, (name, cell) -> {is_other})"
+    columns |= {OTHER_COLUMNS: "extra_columns"}
     columns |= {name: name.removeprefix("_") for name in LINEAGE_COLUMNS}
-
-    records = good.selectExpr(*columns.values()).toDF(*columns)
-    kept, counts = observed(
-        first_per_key(records, "id", LINEAGE_COLUMNS, count_copies=True),
-        "count(*) AS records_ingested",
-        f"coalesce(sum({COPIES} - 1), 0) AS duplicates_removed",
-        f"{missing_counts(records, list(CASE_COLUMNS))} AS null_counts",
-    )
-    lake.write(kept.drop(COPIES), RAW_TABLE)
-    return counts.get
-
-
-def clinical_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw snapshot of the CSV deliveries: one typed row per patient, with its file's path."""
-    lake = Lake.scratch(spark)
-    ingest_cases(lake, PackedLanding(spark, data_dir))
-    return lake.read(RAW_TABLE).selectExpr("_path AS path", *CASE_COLUMNS)
-
-
-def clinical_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records with too few or too many fields, so that their senders can repair them."""
-    lake = Lake.scratch(spark)
-    quarantine(lake, split_records(csv_files(PackedLanding(spark, data_dir).files("clinical"))))
-    return lake.read(QUARANTINE_TABLE).selectExpr("* EXCEPT (corrupt_text)", EXCERPT)
-
-
-def clinical_csv_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's missing columns, new columns and measures with cells that aren't numbers."""
-    files = csv_files(PackedLanding(spark, data_dir).files("clinical"))
-    return schema_findings(files, typed_records(files, CASE_COLUMNS))
+    cases = good.selectExpr(*columns.values()).toDF(*columns)
+    if len(extras) == len(promoted):
+        return cases.drop(OTHER_COLUMNS)
+    own_columns = constants(promoted, "string")
+    others = F.map_filter(OTHER_COLUMNS, lambda name, _: ~F.array_contains(own_columns, name))
+    return cases.withColumn(OTHER_COLUMNS, others)

@@ -3,14 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import MEASURES
+from histolake.functions.columns import vector
 from histolake.lake import Lake, RunSummary
 from histolake.operators.components import Scaling, fit_components
 from histolake.operators.evaluation import confusion_matrix
-from histolake.operators.frames import as_vector, attach, collect_small
-from histolake.operators.statistics import box_plots, standardised_means, summarise
-from histolake.plans.clinical.cases import CLEANSE_TABLE, measure_values, raw_cases, stored_cases
+from histolake.operators.statistics import box_plots
+from histolake.plans.clinical.cases import (
+    BY_CLASS,
+    CLEANSE_TABLE,
+    measure_values,
+    raw_cases,
+    stored_cases,
+    with_measure_names,
+)
 from histolake.plans.clinical.cleanse import cleansed_cases, cleansed_lake
 from histolake.plans.clinical.diagnosis import (
     as_examples,
@@ -20,7 +28,7 @@ from histolake.plans.clinical.diagnosis import (
     roc_curve,
     split,
 )
-from histolake.plans.clinical.separability import BY_CLASS, fisher_ranking, measure_correlations
+from histolake.plans.clinical.separability import best_measures, measure_correlations, radar_means
 from histolake.session import concurrently
 
 BOX_PLOT_TABLE = "figures/clinical_box_plots"
@@ -53,7 +61,7 @@ def chart_cases(lake: Lake) -> RunSummary:
         concurrently(
             lake.spark,
             model_charts,
-            lambda: lake.write(best_box_plots(cases), BOX_PLOT_TABLE),
+            lambda: lake.write(_best_box_plots(cases), BOX_PLOT_TABLE),
             lambda: lake.write(measure_correlations(cases), "figures/clinical_correlations"),
         )
         return summary
@@ -65,12 +73,12 @@ def build_clinical_tab(lake: Lake) -> RunSummary:
         cases = stored_cases(lake)
 
         def importance_panels() -> None:
-            ranked = measure_importances(cases, _stored_measures(lake))
+            ranked = measure_importances(cases, _measures_in(lake.read(CLEANSE_TABLE)))
             shown = ranked[:DASHBOARD_IMPORTANCES]
             lake.write_all(
                 {
                     "dashboard/clinical_importances": lambda: importance_table(lake.spark, shown),
-                    "dashboard/clinical_radar_means": lambda: _radar_means(cases, ranked),
+                    "dashboard/clinical_radar_means": lambda: _top_radar_means(cases, ranked),
                 }
             )
 
@@ -86,51 +94,33 @@ def build_clinical_tab(lake: Lake) -> RunSummary:
 def export_cases(lake: Lake) -> RunSummary:
     """Export the cases with their components, the importances and the radar means as CSV."""
     with lake.run("clinical_export") as summary:
-        table, cases, measures = lake.read(CLEANSE_TABLE), stored_cases(lake), _stored_measures(lake)
+        table = lake.read(CLEANSE_TABLE)
         if table.isEmpty():
             return summary.skip("no rows")
+        cases, measures = stored_cases(lake), _measures_in(table)
         full, importance, radar = EXTRACTS
 
         def importance_extracts() -> dict[str, int]:
             ranked = measure_importances(cases, measures)
             written = lake.export(importance_table(lake.spark, ranked), importance)
-            return written | lake.export(_radar_means(cases, ranked), radar)
+            return written | lake.export(_top_radar_means(cases, ranked), radar)
 
         rows, rankings = concurrently(
-            lake.spark, lambda: lake.export(with_components(table, measures), full), importance_extracts
+            lake.spark,
+            lambda: lake.export(with_components(table, measures), full),
+            importance_extracts,
         )
         summary["extracts"] = rows | rankings
         return summary
 
 
-def best_box_plots(cases: DataFrame) -> DataFrame:
-    """Box plots per diagnosis of the measures with the highest Fisher ratios."""
-    best = fisher_ranking(cases).where(f"fisher_rank <= {BOX_PLOT_MEASURES}")
-    ranks = dict(collect_small(best.select("measure", "fisher_rank")))
-    boxes = box_plots(measure_values(cases, measures=list(ranks)), BY_CLASS)
-    return attach(boxes, ["measure"], ranks.items(), "fisher_rank int").selectExpr(
-        "measure", "diagnosis", "fisher_rank", "* EXCEPT (measure, diagnosis, fisher_rank)"
-    )
-
-
 def with_components(cases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add pc1, pc2 and pc3, the principal components of the centred, unscaled measures."""
-    features = as_vector(measures)
-    vectors = cases.selectExpr(f"{features} AS features")
+    features = vector(measures)
+    vectors = cases.select(features.alias("features"))
     return fit_components(vectors, len(measures), COMPONENTS, Scaling.NONE).project(cases, features)
 
 
-def _stored_measures(lake: Lake) -> list[str]:
-    stored = lake.read(CLEANSE_TABLE).columns
-    return [measure for measure in MEASURES if measure in stored]
-
-
-def _radar_means(cases: DataFrame, ranked: Sequence[tuple[str, float]]) -> DataFrame:
-    axes = [measure for measure, _ in ranked[:RADAR_MEASURES]]
-    summary = summarise(measure_values(cases, measures=axes), BY_CLASS)
-    return standardised_means(summary, "diagnosis", "measure")
-
-
 def clinical_figure_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables behind the clinical figures, and return the box plots."""
     lake = cleansed_lake(spark, data_dir)
@@ -141,4 +131,20 @@ def clinical_figure_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleansed case as a point in three principal components."""
     points = with_components(cleansed_cases(raw_cases(spark, data_dir)))
-    return points.selectExpr("row_no", "id", "diagnosis", "pc1", "pc2", "pc3")
+    return points.select("row_no", "id", "diagnosis", "pc1", "pc2", "pc3")
+
+
+def _best_box_plots(cases: DataFrame) -> DataFrame:
+    measures = [row.measure for row in best_measures(cases, BOX_PLOT_MEASURES)]
+    boxes = box_plots(measure_values(cases, measures=measures), BY_CLASS)
+    figures = [name for name in boxes.columns if name not in BY_CLASS]
+    rank = (F.col("measure") + 1).alias("fisher_rank")
+    return with_measure_names(boxes.select("measure", "diagnosis", rank, *figures), measures)
+
+
+def _measures_in(table: DataFrame) -> list[str]:
+    return [measure for measure in MEASURES if measure in table.columns]
+
+
+def _top_radar_means(cases: DataFrame, ranked: Sequence[tuple[str, float]]) -> DataFrame:
+    return radar_means(cases, [measure for measure, _ in ranked[:RADAR_MEASURES]])

@@ -1,36 +1,40 @@
 """What is wrong with the raw clinical snapshot: gaps, odd labels and repeated patients."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from histolake.datasets import CASE_COLUMNS, MEASURES
+from histolake.datasets import CASE_COLUMNS
 from histolake.functions.numbers import rounded_ratio
-from histolake.operators.frames import aggregate, as_vector
 from histolake.operators.profiling import missing_counts
-from histolake.plans.clinical.cases import CLEAN_DIAGNOSIS, raw_cases
+from histolake.plans.clinical.cases import clean_diagnosis, raw_cases
 
 
 def clinical_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing cells of each expected column, and of all together in the row named '*'."""
     raw = raw_cases(spark, data_dir)
-    counts = raw.selectExpr("count(*) AS rows", f"{missing_counts(raw, list(CASE_COLUMNS))} AS gaps")
-    overall = "map('*', aggregate(map_values(gaps), 0L, (total, missing) -> total + missing))"
-    return (
-        counts.selectExpr("rows", f"explode(map_concat(gaps, {overall})) AS (column_name, missing)")
-        .selectExpr(
-            "column_name", f"rows * if(column_name = '*', {len(CASE_COLUMNS)}, 1) AS cells", "missing"
-        )
-        .selectExpr("*", f"coalesce({rounded_ratio('100 * missing', 'cells', 2)}, 0) AS missing_pct")
+    counts = raw.select(F.count("*").alias("rows"), missing_counts(raw, CASE_COLUMNS).alias("gaps"))
+    all_gaps = F.aggregate(F.map_values("gaps"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    lines = F.explode(F.map_concat("gaps", F.create_map(F.lit("*"), all_gaps)))
+    cells = F.col("rows") * F.when(F.col("column_name") == "*", len(CASE_COLUMNS)).otherwise(1)
+    share = F.coalesce(rounded_ratio(100 * F.col("missing"), cells, decimals=2), F.lit(0.0))
+    return counts.select("rows", lines.alias("column_name", "missing")).select(
+        "column_name", cells.alias("cells"), "missing", share.alias("missing_pct")
     )
 
 
 def clinical_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored spelling of the diagnosis, the label that it becomes and its number of rows."""
-    spellings = aggregate(raw_cases(spark, data_dir), ["diagnosis"], "count(*) AS row_count")
-    status = """CASE WHEN raw_value IS NULL THEN 'missing' WHEN label IS NULL THEN 'invalid'
-        WHEN label = raw_value THEN 'valid' ELSE 'repaired' END"""
-    return spellings.selectExpr(
-        "diagnosis AS raw_value", f"{CLEAN_DIAGNOSIS} AS label", "row_count"
-    ).selectExpr("raw_value", "label", f"{status} AS status", "row_count")
+    stored, label = F.col("diagnosis"), clean_diagnosis()
+    status = (
+        F.when(stored.isNull(), "missing")
+        .when(label.isNull(), "invalid")
+        .when(label == stored, "valid")
+        .otherwise("repaired")
+    )
+    spellings = raw_cases(spark, data_dir).groupBy(stored).agg(F.count("*").alias("row_count"))
+    return spellings.select(
+        stored.alias("raw_value"), label.alias("label"), status.alias("status"), "row_count"
+    )
 
 
 def clinical_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +43,18 @@ def clinical_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Grouping by patient and content first spreads a placeholder id with very many records over
     all tasks.
     """
-    versions = aggregate(
-        raw_cases(spark, data_dir).where("id IS NOT NULL"),
-        ["id", "diagnosis", as_vector(MEASURES)],
-        "count(*) AS records",
-        "min(row_no) AS row_no",
+    versions = (
+        raw_cases(spark, data_dir)
+        .where(F.isnotnull("id"))
+        .groupBy(*CASE_COLUMNS)
+        .agg(F.count("*").alias("records"), F.min("row_no").alias("row_no"))
+    )
+    has_both_labels = (F.min(clean_diagnosis()) != F.max(clean_diagnosis())).eqNullSafe(True)
+    patients = versions.groupBy("id").agg(
+        F.sum("records").alias("row_count"),
+        (F.sum("records") - 1).alias("removed"),
+        F.min("row_no").alias("kept_row_no"),
+        F.count("*").alias("versions"),
+        has_both_labels.alias("label_conflict"),
     )
-    return aggregate(
-        versions,
-        ["id"],
-        "sum(records) AS row_count",
-        "sum(records) - 1 AS removed",
-        "min(row_no) AS kept_row_no",
-        "count(*) AS versions",
-        f"(min({CLEAN_DIAGNOSIS}) <> max({CLEAN_DIAGNOSIS})) IS TRUE AS label_conflict",
-    ).where("row_count > 1")
+    return patients.where(F.col("row_count") > 1)

@@ -1,59 +1,60 @@
 """The clinical metrics report."""
 
 from collections.abc import Iterator
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from histolake.datasets import DIAGNOSES, MEASURES
 from histolake.lake import Lake, RunSummary
-from histolake.operators.frames import collect_small, one_row_per
-from histolake.operators.statistics import describe, fisher_ratios
-from histolake.plans.clinical.cases import measure_values, stored_cases
+from histolake.operators.frames import collect_small
+from histolake.operators.statistics import describe
+from histolake.plans.clinical.cases import (
+    BY_CLASS,
+    measure_values,
+    stored_cases,
+    with_measure_names,
+)
 from histolake.plans.clinical.cleanse import cleansed_lake
-from histolake.plans.clinical.diagnosis import as_examples, hold_out, model_scores, scale_on_train, split
-from histolake.plans.clinical.separability import BY_CLASS, measure_correlations
+from histolake.plans.clinical.diagnosis import (
+    as_examples,
+    hold_out,
+    model_scores,
+    scale_on_train,
+    split,
+)
+from histolake.plans.clinical.separability import measure_correlations, rank_measures
 from histolake.plans.reporting import Figure, read_report, write_report
-from histolake.session import concurrently
 
 REPORT = "reports/clinical.json"
 REPORTED_IMPORTANCES = 10
 
-_DESCRIPTION = {
-    "mean": "mean",
-    "std": "sqrt(variance)",
-    "min": "min_value",
-    "p25": "p25",
-    "p50": "p50",
-    "p75": "p75",
-    "max": "max_value",
-}
-
 
 def report_cases(lake: Lake) -> RunSummary:
     """Report statistics by diagnosis, separability, redundant measures and the model's quality."""
     with lake.run("clinical_report") as summary:
         cases = stored_cases(lake)
-        sections = concurrently(
-            lake.spark,
-            lambda: list(_class_figures(cases)),
-            lambda: list(_correlation_figures(cases)),
-            lambda: list(_model_figures(cases)),
+        summary["figures"] = write_report(
+            lake, REPORT, _class_figures(cases), _correlation_figures(cases), _model_figures(cases)
         )
-        write_report(lake, REPORT, chain(*sections))
-        summary["figures"] = sum(map(len, sections))
         return summary
 
 
+def clinical_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clinical report, with one row per section, item and statistic."""
+    lake = cleansed_lake(spark, data_dir)
+    report_cases(lake)
+    return read_report(lake, REPORT)
+
+
 def _class_figures(cases: DataFrame) -> Iterator[Figure]:
     described = describe(measure_values(cases), BY_CLASS)
-    statistics = described.selectExpr(*BY_CLASS, *_DESCRIPTION.values())
-    for diagnosis, measure, *values in sorted(collect_small(statistics)):
-        for statistic, value in zip(_DESCRIPTION, values):
-            yield f"describe_{diagnosis}", measure, statistic, value
-    ratios = fisher_ratios(described, ["measure"], "diagnosis", DIAGNOSES)
-    ranked = one_row_per(ratios, "measure", MEASURES).sort("fisher_ratio", ascending=False)
-    for row in collect_small(ranked):
+    statistics = with_measure_names(described).withColumns(
+        {"std": F.sqrt("variance"), "min": F.col("min_value"), "max": F.col("max_value")}
+    )
+    for row in sorted(collect_small(statistics)):
+        for statistic in ("mean", "std", "min", "p25", "p50", "p75", "max"):
+            yield f"describe_{row.diagnosis}", row.measure, statistic, row[statistic]
+    for row in collect_small(rank_measures(described)):
         yield "fisher", row.measure, "ratio", row.fisher_ratio
 
 
@@ -68,10 +69,3 @@ def _model_figures(cases: DataFrame) -> Iterator[Figure]:
         yield "model", "forest", statistic, value
     for measure, share in forest.importances()[:REPORTED_IMPORTANCES]:
         yield "importance", measure, "share", share
-
-
-def clinical_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clinical report, with one row per section, item and statistic."""
-    lake = cleansed_lake(spark, data_dir)
-    report_cases(lake)
-    return read_report(lake, REPORT)

@@ -1,56 +1,82 @@
 """How each measure is distributed, and how well it alone tells malignant from benign."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import DIAGNOSES, MEASURES
+from histolake.functions.columns import vector
 from histolake.lake import Lake
 from histolake.operators.density import density_curves, scatter_grid
 from histolake.operators.evaluation import area_under_curve, classification_scores, roc_points
-from histolake.operators.frames import as_vector, attach, collect_small, one_row_per
+from histolake.operators.frames import attach, collect_small
+from histolake.operators.long_form import with_every_position
 from histolake.operators.moments import correlations
 from histolake.operators.ordered import rank_summary
 from histolake.operators.statistics import describe, fisher_ratios, standardised_means, summarise
-from histolake.plans.clinical.cases import LABEL, labelled, measure_values, raw_cases, stored_cases
+from histolake.plans.clinical.cases import (
+    BY_CLASS,
+    label,
+    labelled,
+    measure_values,
+    raw_cases,
+    stored_cases,
+    with_measure_names,
+)
 from histolake.plans.clinical.cleanse import cleanse_cases, cleansed_cases
 from histolake.plans.clinical.ingest import ingest_cases
 from histolake.sources.landing import PackedLanding
 
+RANKING_TABLE = "reports/clinical_separability"
+
 SCATTER_MEASURES = 5
 SCATTER_BINS = 50
 CURVE_POINTS = 50
 
-BY_CLASS = ["diagnosis", "measure"]
+
+def class_summary(cases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The count, mean, variance and extremes of each measure's values per diagnosis."""
+    return summarise(measure_values(cases, measures=measures), BY_CLASS)
+
+
+def rank_measures(summary: DataFrame) -> DataFrame:
+    """From a ``class_summary``, every measure's Fisher ratio and its ``fisher_rank``."""
+    complete = with_every_position(summary, "measure", MEASURES)
+    ratios = with_measure_names(fisher_ratios(complete, ["measure"], "diagnosis", DIAGNOSES))
+    return rank_summary(ratios, "fisher_ratio", "measure", "fisher_rank")
 
 
-def class_contrasts(cases: DataFrame) -> DataFrame:
-    """Per measure, both diagnoses' sizes, means and variances, and their Fisher ratio."""
-    summary = summarise(measure_values(cases), BY_CLASS)
-    return fisher_ratios(summary, ["measure"], "diagnosis", DIAGNOSES)
+def best_measures(cases: DataFrame, count: int) -> list[Row]:
+    """The first rows of ``rank_measures``."""
+    ranking = collect_small(rank_measures(class_summary(cases)))
+    return sorted(ranking, key=lambda row: row.fisher_rank)[:count]
 
 
-def fisher_ranking(cases: DataFrame) -> DataFrame:
-    """``class_contrasts`` for all measures, numbered by ``fisher_rank`` from the best."""
-    contrasts = one_row_per(class_contrasts(cases), "measure", MEASURES)
-    return rank_summary(contrasts, "fisher_ratio", "measure", "fisher_rank")
+def radar_means(cases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The mean z-score of the measures per diagnosis, in long form."""
+    means = standardised_means(class_summary(cases, measures), "diagnosis", "measure")
+    return with_measure_names(means, measures)
 
 
 def measure_correlations(cases: DataFrame) -> DataFrame:
-    """The full correlation matrix in long form, with one of each redundant pair's two rows marked."""
-    matrix = correlations(cases.selectExpr(f"{as_vector(MEASURES)} AS features"), MEASURES)
-    return matrix.toDF("measure_a", "measure_b", "n", "correlation", "is_redundant")
+    """The full correlation matrix in long form, with one row of each redundant pair marked."""
+    matrix = correlations(cases.select(vector(MEASURES).alias("features")), MEASURES)
+    return matrix.withColumnsRenamed({"column_a": "measure_a", "column_b": "measure_b"})
 
 
 def clinical_describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation, extremes and exact quartiles of each measure per diagnosis."""
-    values = measure_values(labelled(raw_cases(spark, data_dir)))
-    return describe(values, BY_CLASS).selectExpr(
-        *BY_CLASS, "n", "mean", "sqrt(variance) AS std", "min_value", "p25", "p50", "p75", "max_value"
+    described = describe(measure_values(labelled(raw_cases(spark, data_dir))), BY_CLASS)
+    order_statistics = ("min_value", "p25", "p50", "p75", "max_value")
+    return with_measure_names(described).select(
+        *BY_CLASS, "n", "mean", F.sqrt("variance").alias("std"), *order_statistics
     )
 
 
 def clinical_fisher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures ranked by the distance of the class means relative to the classes' spread."""
-    return fisher_ranking(labelled(raw_cases(spark, data_dir))).selectExpr(
+    return rank_measures(class_summary(labelled(raw_cases(spark, data_dir)))).select(
         "measure", "mean_m", "mean_b", "var_m", "var_b", "fisher_ratio", "fisher_rank"
     )
 
@@ -60,11 +86,10 @@ def clinical_files_to_separability(spark: SparkSession, data_dir: str) -> DataFr
     lake = Lake.scratch(spark)
     ingest_cases(lake, PackedLanding(spark, data_dir))
     imputed = cleanse_cases(lake)["imputed"]
-    with lake.run("clinical_separability") as summary:
-        ranking = attach(fisher_ranking(stored_cases(lake)), ["measure"], imputed.items(), "imputed bigint")
-        summary["output"] = "reports/clinical_separability"
-        lake.write(ranking.select("measure", "imputed", "fisher_ratio", "fisher_rank"), summary["output"])
-    return lake.read(summary["output"])
+    with lake.run("clinical_separability"):
+        ranking = rank_measures(class_summary(stored_cases(lake)))
+        lake.write(attach(ranking, ["measure"], imputed.items(), "imputed bigint"), RANKING_TABLE)
+    return lake.read(RANKING_TABLE).select("measure", "imputed", "fisher_ratio", "fisher_rank")
 
 
 def clinical_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,52 +99,54 @@ def clinical_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 
 def clinical_radar_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean z-score of each measure per diagnosis: the axes of a radar chart."""
-    summary = summarise(measure_values(labelled(raw_cases(spark, data_dir))), BY_CLASS)
-    return standardised_means(summary, "diagnosis", "measure")
+    return radar_means(labelled(raw_cases(spark, data_dir)))
 
 
 def clinical_violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density curve of each cleansed measure per diagnosis, for violin plots."""
     values = measure_values(cleansed_cases(raw_cases(spark, data_dir)))
-    return density_curves(values, BY_CLASS, CURVE_POINTS)
+    return with_measure_names(density_curves(values, BY_CLASS, CURVE_POINTS))
 
 
 def clinical_scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter matrix of the best separating measures, as counts on a grid per diagnosis."""
     cases = labelled(raw_cases(spark, data_dir))
-    best = collect_small(fisher_ranking(cases).where(f"fisher_rank <= {SCATTER_MEASURES}"))
-    extremes = {
-        row.measure: (row.min_value, row.max_value)
-        for row in sorted(best, key=lambda row: row.fisher_rank)
-    }
+    best = best_measures(cases, SCATTER_MEASURES)
+    extremes = {row.measure: (row.min_value, row.max_value) for row in best}
     grid = scatter_grid(cases, "diagnosis", extremes, SCATTER_BINS)
     return grid.toDF("x_measure", "y_measure", "diagnosis", "x_bin", "y_bin", "cases")
 
 
 def clinical_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of each measure taken as a score for malignancy."""
-    points = _measure_roc_points(raw_cases(spark, data_dir))
-    return points.selectExpr("measure", "threshold", "tp", "fp", "tpr", "fpr")
+    points = with_measure_names(_measure_roc_points(raw_cases(spark, data_dir)))
+    return points.select("measure", "threshold", "tp", "fp", "tpr", "fpr")
 
 
 def clinical_auc_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under each measure's ROC curve: the baseline that a model has to beat."""
-    areas = area_under_curve(_measure_roc_points(raw_cases(spark, data_dir)), ["measure"])
-    return one_row_per(areas, "measure", MEASURES).fillna(0, ["positives", "negatives"])
+    points = _measure_roc_points(raw_cases(spark, data_dir))
+    complete = with_every_position(points, "measure", MEASURES)
+    return with_measure_names(area_under_curve(complete, ["measure"]))
 
 
 def clinical_screening_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a cut at the midpoint of the class means diagnoses, for each measure."""
     cases = labelled(raw_cases(spark, data_dir))
-    rules = class_contrasts(cases).where("n_m > 0 AND n_b > 0")
-    rules = rules.selectExpr("measure", "(mean_m + mean_b) / 2", "sign(mean_m - mean_b)")
-    values = attach(measure_values(cases), ["measure"], collect_small(rules), "cutoff double, side double")
-    predictions = values.selectExpr(
-        "measure", "cutoff", f"{LABEL} AS label", "int((value - cutoff) * side > 0) AS prediction"
+    malignant, benign = F.col("mean_m"), F.col("mean_b")
+    means = fisher_ratios(class_summary(cases), ["measure"], "diagnosis", DIAGNOSES)
+    rules = means.select("measure", (malignant + benign) / 2, F.signum(malignant - benign)).dropna()
+    values = attach(
+        _values_with_label(cases), ["measure"], collect_small(rules), "cutoff double, side double"
     )
-    return classification_scores(predictions, ["measure", "cutoff"])
+    is_on_malignant_side = (F.col("value") - F.col("cutoff")) * F.col("side") > 0
+    predictions = values.withColumn("prediction", is_on_malignant_side.cast("int"))
+    return with_measure_names(classification_scores(predictions, ["measure", "cutoff"]))
+
+
+def _values_with_label(cases: DataFrame) -> DataFrame:
+    return measure_values(cases.select("*", label()), keep=["label"])
 
 
 def _measure_roc_points(raw: DataFrame) -> DataFrame:
-    cases = labelled(raw).selectExpr("*", f"{LABEL} AS label")
-    return roc_points(measure_values(cases, keep=["label"]), "value", ["measure"])
+    return roc_points(_values_with_label(labelled(raw)), "value", ["measure"])

@@ -1,0 +1,32 @@
+"""What a query returns, stated a second time in DuckDB's SQL so that tests can compare the two.
+
+The statement of a query lies in the folder ``sql`` beside its module, under the query's name, and
+reads the input tables as views. A line ``-- uses: a, b`` pulls in the shared views of those names.
+"""
+
+import inspect
+import re
+from collections.abc import Callable
+from pathlib import Path
+
+_VIEWS = Path(__file__).parent / "sql" / "views"
+
+
+def reference_sql(query: Callable) -> str | None:
+    """The complete SQL statement for a query function; None if SQL can't state its result."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    if not path.exists():
+        return None
+    body = path.read_text(encoding="utf-8")
+    views = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _views_used_by(body).items())
+    return f"WITH {views}\nSELECT * FROM (\n{body})" if views else body
+
+
+def _views_used_by(sql: str) -> dict[str, str]:
+    """The views that a statement needs, each after those that it needs itself."""
+    views = {}
+    for names in re.findall(r"^-- uses: (.+)$", sql, re.MULTILINE):
+        for name in names.split(", "):
+            definition = (_VIEWS / f"{name}.sql").read_text(encoding="utf-8")
+            views |= _views_used_by(definition) | {name: definition}
+    return views

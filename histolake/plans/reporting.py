@@ -1,22 +1,30 @@
 """Metric reports: JSON documents of sections, items and statistics."""
 
 from collections.abc import Collection, Iterable
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from histolake.lake import Lake
 from histolake.operators.frames import small_frame
+from histolake.session import concurrently
 
 # One figure of a report: section, item, statistic and value.
 Figure = tuple[str, object, str, float | None]
 
 
-def write_report(lake: Lake, name: str, figures: Iterable[Figure]) -> None:
-    """Write the figures as one document, nested by section and item."""
+def write_report(lake: Lake, name: str, *parts: Iterable[Figure]) -> int:
+    """Write figures as one document, nested by section and item, and return their number.
+
+    The parts are usually generators that run Spark jobs, so they are drained side by side.
+    """
+    figures = list(chain(*concurrently(lake.spark, *(partial(list, part) for part in parts))))
     document: dict[str, dict] = {}
     for section, item, statistic, value in figures:
         document.setdefault(section, {}).setdefault(str(item), {})[statistic] = value
     lake.write_document(name, document)
+    return len(figures)
 
 
 def read_report(

@@ -10,55 +10,60 @@ may hold commas, line breaks and doubled quotes; if the quote never closes it ru
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from histolake.functions.columns import computed_once, constants, quote
 from histolake.functions.numbers import finite, parse_decimal, parse_integer
-from histolake.functions.syntax import array_of, computed_once, literal, quote
-from histolake.operators.frames import aggregate, spread
+from histolake.operators.frames import spread
 
 # All quantifiers are possessive, so matching is linear and needs no stack for long fields.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
 
-IS_CORRUPT = "found_fields <> expected_fields"
 CORRUPT_RECORD_COLUMNS = ("path", "record_no", "expected_fields", "found_fields", "corrupt_text")
 
 
+def is_corrupt() -> Column:
+    """Whether a record has more or fewer fields than its file's header."""
+    return F.col("found_fields") != F.col("expected_fields")
+
+
 def with_headers(files: DataFrame) -> DataFrame:
     """Add ``header``, the column names with underscores for spaces, to the files that have one."""
-    first_record = f"regexp_extract(content, {literal(_RECORD)}, 0)"
-    names = f"transform({_fields('_first')}, name -> replace(name, ' ', '_'))"
+    first = F.col("_first")
+    names = F.transform(_fields(first), lambda name: F.replace(name, F.lit(" "), F.lit("_")))
     return (
-        files.selectExpr("*", f"{computed_once(first_record)} AS _first")
-        .where("_first <> ''")
-        .selectExpr(*files.columns, f"{computed_once(names)} AS header")
+        files.withColumn("_first", computed_once(F.regexp_extract("content", _RECORD, 0)))
+        .where(first != "")
+        .withColumn("header", computed_once(names))
+        .drop("_first")
     )
 
 
-def split_records(files: DataFrame, per_file: Mapping[str, str] | None = None) -> DataFrame:
+def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     """One row per record after the header, with its ``fields`` as text.
 
     Also gives path, arrived_at, record_no, expected_fields, found_fields and, where those two
-    differ, the record as written in ``corrupt_text``. ``per_file`` adds columns computed from
-    each file's ``header``.
+    differ, the record as written in ``corrupt_text``. ``per_file`` adds columns that are computed
+    once from each file's ``header``.
     """
-    per_file = {"expected_fields": "size(header)", **(per_file or {})}
-    kept = ["path", "arrived_at", *per_file]
-    records = f"posexplode(regexp_extract_all(content, {literal(_RECORD)}, 0))"
+    per_file["expected_fields"] = F.size("header")
+    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
     return (
         with_headers(spread(files))
-        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in per_file.items()))
-        .selectExpr(*kept, f"{records} AS (position, record)")
-        .where("position > 0")
-        .selectExpr("*", f"{computed_once(_fields('record'))} AS fields")
-        .selectExpr(
-            *kept,
-            "bigint(position) AS record_no",
-            "size(fields) AS found_fields",
-            "if(size(fields) = expected_fields, NULL, record) AS corrupt_text",
-            "fields",
+        .withColumns(per_file)
+        .select("path", "arrived_at", *per_file, records.alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .withColumn("fields", computed_once(_fields(F.col("record"))))
+        .withColumns(
+            {"record_no": F.col("record_no").cast("bigint"), "found_fields": F.size("fields")}
         )
+        .withColumn("corrupt_text", F.when(is_corrupt(), F.col("record")))
+        .drop("record")
     )
 
 
@@ -69,63 +74,80 @@ def typed_records(files: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     double columns whose cell holds something else than a finite number, and ``extra_columns``
     maps the file's other columns to their cells. Of two columns with one name, the first counts.
     """
-    decimals = [name for name, kind in expected.items() if kind == "double"]
+    decimals = [name for name, data_type in expected.items() if data_type == "double"]
     others = [name for name in expected if name not in decimals]
-    extras = f"array_except(header, {array_of(expected)})"
+    extras = F.array_except("header", constants(expected, "string"))
     records = split_records(
         files,
-        {
-            "_decimals": _positions(array_of(decimals)),
-            "_others": _positions(array_of(others)),
-            "_extras": f"map_from_arrays({extras}, {_positions(extras)})",
-        },
+        decimals_at=_positions(constants(decimals, "string")),
+        others_at=_positions(constants(others, "string")),
+        extras_at=F.map_from_arrays(extras, _positions(extras)),
     )
-    cells = "transform(_decimals, at -> get(fields, at))"
-    numbers = f"transform(transform({cells}, cell -> {parse_decimal('cell')}), x -> {finite('x')})"
 
-    def typed(name: str) -> str:
+    def cell(position: Column) -> Column:
+        return F.get("fields", position)
+
+    def text(position: Column) -> Column:
+        return F.when(cell(position) != "", cell(position))
+
+    def typed(name: str) -> Column:
         if name in decimals:
-            return f"_numbers[{decimals.index(name)}]"
-        cell = f"get(fields, _others[{others.index(name)}])"
-        return parse_integer(cell) if expected[name] == "bigint" else f"nullif({cell}, '')"
+            return F.expr(f"numbers[{decimals.index(name)}] AS {quote(name)}")
+        position = F.col("others_at")[others.index(name)]
+        value = parse_integer(cell(position)) if expected[name] == "bigint" else text(position)
+        return value.alias(name)
+
+    def is_bad(_: Column, at: Column) -> Column:
+        return F.col("numbers")[at].isNull() & (F.trim(cell(F.col("decimals_at")[at])) != "")
 
-    is_bad = "_numbers[at] IS NULL AND trim(get(fields, _decimals[at])) <> ''"
-    return records.selectExpr("*", f"{computed_once(numbers)} AS _numbers").selectExpr(
+    numbers = F.transform(F.transform("decimals_at", lambda at: parse_decimal(cell(at))), finite)
+    return records.withColumn("numbers", computed_once(numbers)).select(
         "arrived_at",
         *CORRUPT_RECORD_COLUMNS,
-        *(f"{typed(name)} AS {quote(name)}" for name in expected),
-        f"filter({array_of(decimals)}, (name, at) -> {is_bad}) AS bad_cells",
-        "transform_values(_extras, (name, at) -> nullif(get(fields, at), '')) AS extra_columns",
+        *map(typed, expected),
+        F.filter(constants(decimals, "string"), is_bad).alias("bad_cells"),
+        F.transform_values("extras_at", lambda _, at: text(at)).alias("extra_columns"),
     )
 
 
 def header_findings(files: DataFrame, expected: Collection[str]) -> DataFrame:
     """One row (path, column_name, finding, bad_cells) per 'missing' or 'extra' column."""
-    names = array_of(expected)
-    differences = f"'missing', array_except({names}, header), 'extra', array_except(header, {names})"
-    return (
-        with_headers(files)
-        .selectExpr("path", f"stack(2, {differences}) AS (finding, names)")
-        .selectExpr("path", "explode(names) AS column_name", "finding", "0L AS bad_cells")
+    names = constants(expected, "string")
+    differences = with_headers(files).select(
+        "path",
+        F.array_except(names, "header").alias("missing"),
+        F.array_except("header", names).alias("extra"),
+    )
+    return differences.unpivot("path", None, "finding", "names").select(
+        "path",
+        F.explode("names").alias("column_name"),
+        "finding",
+        F.lit(0).cast("bigint").alias("bad_cells"),
     )
 
 
 def cell_findings(records: DataFrame) -> DataFrame:
     """One row like those of ``header_findings`` per column that is 'not_numeric' in a file."""
-    cells = records.where(f"NOT {IS_CORRUPT}").selectExpr("path", "explode(bad_cells) AS column_name")
-    return aggregate(
-        cells, ["path", "column_name"], "'not_numeric' AS finding", "count(*) AS bad_cells"
+    return (
+        records.where(~is_corrupt())
+        .select("path", F.explode_outer("bad_cells").alias("column_name"))
+        .dropna()
+        .groupBy("path", "column_name")
+        .agg(F.lit("not_numeric").alias("finding"), F.count("*").alias("bad_cells"))
     )
 
 
-def _positions(names: str) -> str:
-    return f"transform({names}, name -> int(array_position(header, name)) - 1)"
+def _positions(names: Column) -> Column:
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
 
 
-def _fields(record: str) -> str:
-    written = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-    parts = literal(rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)')
-    unquoted = f"""concat(
-        replace(regexp_extract(field, {parts}, 1), '""', '"'), regexp_extract(field, {parts}, 2))"""
-    with_quotes = f"""transform({written}, field -> if(startswith(field, '"'), {unquoted}, field))"""
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ',', -1))"""
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(
+        F.split(record, ",")
+    )

@@ -1,9 +1,10 @@
 """CSV extracts for BI tools: a folder of part files, each with a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from histolake.functions.syntax import quote
-from histolake.operators.frames import with_columns
+from histolake.functions.columns import quote
+from histolake.operators.frames import with_expressions
+from histolake.sources.tables import ready_to_write
 
 # Quotes are doubled and padding is kept, so that any text survives the round trip.
 _DIALECT = {
@@ -24,8 +25,8 @@ def write_extract(df: DataFrame, path: str) -> int:
     """
     nested = {name: f"to_json({quote(name)})" for name, kind in df.dtypes if "<" in kind}
     binary = {name: f"base64({quote(name)})" for name, kind in df.dtypes if kind == "binary"}
-    flat = with_columns(df, nested | binary) if nested or binary else df
-    flat.write.options(**_DIALECT).csv(path, mode="overwrite")
+    flat = with_expressions(df, nested | binary) if nested or binary else df
+    ready_to_write(flat).options(**_DIALECT).csv(path)
     return _reader(df.sparkSession).schema(flat.schema).csv(path).count()
 
 
@@ -34,5 +35,5 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).csv(path)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine=True)

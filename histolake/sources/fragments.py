@@ -7,13 +7,14 @@ what columns they have, and a second brings their rows to the merged schema.
 """
 
 import json
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
@@ -21,42 +22,53 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from histolake.functions.numbers import DECIMAL_PATTERN
 from histolake.functions.paths import file_name
 from histolake.operators.frames import collect_small, spread
-from histolake.operators.schema import storable_names
+from histolake.operators.schema import common_type, storable_names
 
-IS_FRAGMENT = f"endswith(path, '.parquet') AND NOT startswith({file_name('path')}, '_')"
+IGNORED, EMPTY, CORRUPT, OK = "ignored", "empty", "corrupt", "ok"
 # Where each merged row came from.
-LINEAGE_COLUMNS = ("_path", "_arrived_at")
+LINEAGE_COLUMNS = ("_arrived_at", "_path")
 
 # Stored types that are reported by name; all others are reported as 'other'.
 _NAMED_TYPES = ("string", "boolean", "int", "bigint", "double")
-_LAYOUT = """struct<row_count: bigint,
-    columns: array<struct<name: string, stored_type: string, type_json: string>>>"""
+_COLUMN = pa.struct({"name": pa.string(), "stored_type": pa.string(), "type_json": pa.string()})
+_LAYOUT = pa.struct({"row_count": pa.int64(), "columns": pa.list_(_COLUMN)})
 _ROWS_PER_BATCH = 10_000
 
 
+def is_fragment() -> Column:
+    """Whether a file's name ends in .parquet and doesn't start with an underscore."""
+    return F.col("path").endswith(".parquet") & ~file_name("path").startswith("_")
+
+
 def inspect_fragments(files: DataFrame) -> DataFrame:
-    """Give each file's path, arrived_at, size_bytes and status, and a sound one's layout.
+    """Give each file's path, arrived_at, status and size_bytes, and a sound one's layout.
 
     The status is 'ignored', 'empty', 'corrupt' or 'ok'. The layout is ``row_count`` and
     ``columns``, an array of (name, stored_type, type_json).
     """
-    layout_type = to_arrow_schema(T.StructType.fromDDL(f"layout {_LAYOUT}"))[0].type
 
-    @F.arrow_udf(_LAYOUT)
+    @F.arrow_udf(from_arrow_type(_LAYOUT))
     def layout(contents: pa.Array) -> pa.Array:
-        return pa.array([_layout(_open(content)) for content in contents], layout_type)
-
-    inspected = spread(files).withColumn("layout", layout(F.expr(f"if({IS_FRAGMENT}, content, NULL)")))
-    status = f"""CASE WHEN NOT ({IS_FRAGMENT}) THEN 'ignored' WHEN length(content) = 0 THEN 'empty'
-        WHEN layout.row_count IS NULL THEN 'corrupt' ELSE 'ok' END"""
-    return inspected.selectExpr(
-        "path", "arrived_at", f"{status} AS status", "bigint(length(content)) AS size_bytes", "layout.*"
+        described = {}
+        return pa.array([_layout(_open(content), described) for content in contents], _LAYOUT)
+
+    size = F.length("content").cast("bigint")
+    status = (
+        F.when(~is_fragment(), IGNORED)
+        .when(size == 0, EMPTY)
+        .when(F.isnull("layout.row_count"), CORRUPT)
+        .otherwise(OK)
+    )
+    return (
+        spread(files)
+        .withColumn("layout", layout(F.when(is_fragment(), F.col("content"))))
+        .select("path", "arrived_at", status.alias("status"), size.alias("size_bytes"), "layout.*")
     )
 
 
 def merged_types(inspected: DataFrame) -> dict[str, T.DataType]:
     """Each column of the sound fragments, sorted by name, with a type that holds all its values."""
-    stored = inspected.selectExpr("inline(columns)").select("name", "type_json").distinct()
+    stored = inspected.select(F.inline("columns")).select("name", "type_json").distinct()
     found: dict[str, list[T.DataType]] = {}
     for name, type_json in sorted(collect_small(stored)):
         field = T.StructField.fromJson({"name": name, "type": json.loads(type_json)})
@@ -64,18 +76,6 @@ def merged_types(inspected: DataFrame) -> dict[str, T.DataType]:
     return {name: common_type(types) for name, types in found.items()}
 
 
-def common_type(types: Iterable[T.DataType]) -> T.DataType:
-    """Whole numbers widen to bigint, other numbers to double, and any other mix to text."""
-    kinds = set(types) - {T.NullType()}
-    if len(kinds) == 1:
-        return kinds.pop()
-    if kinds and all(isinstance(kind, T.IntegralType) for kind in kinds):
-        return T.LongType()
-    if kinds and all(isinstance(kind, T.NumericType) for kind in kinds):
-        return T.DoubleType()
-    return T.StringType()
-
-
 def read_fragments(
     files: DataFrame, types: Mapping[str, T.DataType], as_numbers: Collection[str]
 ) -> DataFrame:
@@ -87,19 +87,20 @@ def read_fragments(
     names = storable_names(types, LINEAGE_COLUMNS)
     schema = T.StructType()
     for name, data_type in types.items():
-        schema.add(names[name], T.DoubleType() if name in as_numbers else data_type.toNullable())
-    schema.add(LINEAGE_COLUMNS[0], T.StringType()).add(LINEAGE_COLUMNS[1], T.TimestampNTZType())
+        schema.add(names[name], T.DoubleType() if name in as_numbers else data_type)
+    schema.add(LINEAGE_COLUMNS[0], T.TimestampNTZType()).add(LINEAGE_COLUMNS[1], T.StringType())
+    schema = schema.toNullable()
     arrow_schema, sources, as_numbers = to_arrow_schema(schema), list(types), set(as_numbers)
 
-    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, *lineage in zip(*batch.columns):
-                fragment = _open(content)
-                if fragment is not None:
-                    yield _conformed(fragment, sources, as_numbers, lineage, arrow_schema)
+            for stored, file_of_row in _tables_by_schema(batch["content"]):
+                columns = _conformed(stored, sources, as_numbers, arrow_schema.types)
+                lineage = batch.select(["arrived_at", "path"]).take(file_of_row).columns
+                merged = pa.table([*columns, *lineage], schema=arrow_schema)
+                yield from merged.to_batches(_ROWS_PER_BATCH)
 
-    fragments = spread(files.where(IS_FRAGMENT)).select("content", "path", "arrived_at")
-    return fragments.mapInArrow(lambda batches: _in_even_batches(tables(batches)), schema)
+    return spread(files.where(is_fragment())).mapInArrow(rows, schema)
 
 
 def _open(content: pa.BinaryScalar) -> pa.Table | None:
@@ -107,17 +108,20 @@ def _open(content: pa.BinaryScalar) -> pa.Table | None:
         return None
     try:
         return pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
-    except (pa.ArrowException, OSError, ValueError) as error:
+    except MemoryError:
         # Lack of memory says nothing about the file: the task must fail and be retried.
-        if isinstance(error, MemoryError):
-            raise
+        raise
+    except (pa.ArrowException, OSError, ValueError):
         return None
 
 
-def _layout(fragment: pa.Table | None) -> tuple:
+def _layout(fragment: pa.Table | None, described: dict[pa.DataType, tuple[str, str]]) -> tuple:
     if fragment is None:
         return None, None
-    return len(fragment), [(field.name, *_type_names(field.type)) for field in fragment.schema]
+    stored = fragment.schema.types
+    described.update({kind: _type_names(kind) for kind in set(stored) - described.keys()})
+    columns = [(name, *described[kind]) for name, kind in zip(fragment.column_names, stored)]
+    return len(fragment), columns
 
 
 def _type_names(stored: pa.DataType) -> tuple[str, str]:
@@ -132,22 +136,32 @@ def _type_names(stored: pa.DataType) -> tuple[str, str]:
     return name if name in _NAMED_TYPES else "other", data_type.json()
 
 
-def _conformed(
-    fragment: pa.Table,
-    sources: Sequence[str],
-    as_numbers: Collection[str],
-    lineage: Sequence[pa.Scalar],
-    schema: pa.Schema,
-) -> pa.Table:
-    stored = dict(reversed(list(zip(fragment.column_names, fragment.columns))))
+def _tables_by_schema(contents: pa.Array) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Join the sound fragments that share a schema, and tell which file each row came from."""
+    alike: dict[tuple, dict[int, pa.Table]] = {}
+    for number, content in enumerate(contents):
+        fragment = _open(content)
+        if fragment is not None and len(fragment):
+            alike.setdefault(tuple(fragment.schema), {})[number] = fragment
+    for fragments in alike.values():
+        file_of_row = np.repeat(list(fragments), [len(one) for one in fragments.values()])
+        yield pa.concat_tables(fragments.values()).combine_chunks(), file_of_row
 
-    def column(name: str, target: pa.DataType) -> pa.Array | pa.ChunkedArray:
-        if name not in stored:
-            return pa.nulls(len(fragment), target)
-        return _as_number(stored[name]) if name in as_numbers else _as_type(stored[name], target)
 
-    columns = [column(name, field.type) for name, field in zip(sources, schema)]
-    return pa.table([*columns, *(pa.repeat(value, len(fragment)) for value in lineage)], schema=schema)
+def _conformed(
+    table: pa.Table,
+    names: Sequence[str],
+    as_numbers: Collection[str],
+    types: Sequence[pa.DataType],
+) -> Iterator[pa.Array | pa.ChunkedArray]:
+    for name, target in zip(names, types):
+        positions = table.schema.get_all_field_indices(name)
+        if not positions:
+            yield pa.nulls(len(table), target)
+        elif name in as_numbers:
+            yield _as_number(table[positions[0]])
+        else:
+            yield _as_type(table[positions[0]], target)
 
 
 def _as_type(values: pa.ChunkedArray, target: pa.DataType) -> pa.Array | pa.ChunkedArray:
@@ -165,16 +179,3 @@ def _as_number(values: pa.ChunkedArray) -> pa.ChunkedArray:
         values = pc.if_else(pc.match_substring_regex(text, DECIMAL_PATTERN), text, None)
     numbers = values.cast(pa.float64(), safe=False)
     return pc.if_else(pc.is_finite(numbers), numbers, None)
-
-
-def _in_even_batches(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Join tiny fragments and cut huge ones, since Spark pays per batch and holds one whole."""
-    waiting, rows = [], 0
-    for table in tables:
-        waiting.append(table)
-        rows += len(table)
-        if rows >= _ROWS_PER_BATCH:
-            yield from pa.concat_tables(waiting).combine_chunks().to_batches(_ROWS_PER_BATCH)
-            waiting, rows = [], 0
-    if rows:
-        yield from pa.concat_tables(waiting).combine_chunks().to_batches()

@@ -3,31 +3,46 @@
 A dataset is 'clinical', 'genomics' or 'images'. Paths are relative to the dataset's folder.
 """
 
+import re
 from abc import ABC, abstractmethod
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from histolake.datasets import SUPPORTED_EXTENSIONS
 from histolake.functions.paths import extension
-from histolake.functions.syntax import is_one_of
+from histolake.functions.periods import in_utc
 from histolake.operators.frames import small_frame
 from histolake.sources import storage
 from histolake.sources.tables import MissingInput, input_table
 
-PACKED_TABLES = {"clinical": "clinical_files", "genomics": "genomics_files", "images": "image_files"}
+PACKED_TABLES = {
+    "clinical": "clinical_files",
+    "genomics": "genomics_files",
+    "images": "image_files",
+}
 
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
-def is_supported(dataset: str) -> str:
-    """The SQL for whether ``path`` has one of the dataset's extensions, in any case."""
-    return is_one_of(extension("path"), SUPPORTED_EXTENSIONS[dataset])
+
+class NoUsableFile(MissingInput):
+    """A dataset has no file with a supported extension and at least one byte."""
+
+    def __init__(self, dataset: str):
+        expected = ", ".join(SUPPORTED_EXTENSIONS[dataset])
+        super().__init__(f"no {dataset} file of a supported kind ({expected}) has any content")
+
+
+def is_supported(dataset: str) -> Column:
+    """Whether ``path`` has one of the dataset's extensions, in any case."""
+    return extension("path").isin(*SUPPORTED_EXTENSIONS[dataset])
 
 
 def require_usable_file(files: DataFrame, dataset: str) -> None:
     """Fail unless a supported file has content. The scan stops at the first one."""
-    if files.where(f"{is_supported(dataset)} AND octet_length(content) > 0").isEmpty():
-        expected = ", ".join(SUPPORTED_EXTENSIONS[dataset])
-        raise MissingInput(f"no {dataset} file of a supported kind ({expected}) has any content")
+    if files.where(is_supported(dataset) & (F.octet_length("content") > 0)).isEmpty():
+        raise NoUsableFile(dataset)
 
 
 class Landing(ABC):
@@ -52,7 +67,8 @@ class PackedLanding(Landing):
 class FolderLanding(Landing):
     """Deliveries as plain files, at any depth below one folder per dataset.
 
-    Spark doesn't list files whose name starts with an underscore or a dot.
+    Spark keeps the listing of a folder in the application's memory, which suits up to a few
+    million files. It doesn't list names that start with an underscore or a dot.
     """
 
     def files(self, dataset: str) -> DataFrame:
@@ -62,25 +78,22 @@ class FolderLanding(Landing):
         folder = storage.qualified(self.spark, folder)
         time = "modified_at" if dataset == "images" else "arrived_at"
         scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        files = scan.selectExpr(
-            f"substring(path, {len(folder) + 2}) AS path",
-            f"timestampadd(MICROSECOND, unix_micros(modificationTime), {_EPOCH}) AS {time}",
+        files = scan.select(
+            F.substr("path", F.lit(len(folder) + 2)).alias("path"),
+            in_utc("modificationTime").alias(time),
             "content",
         )
         # The scan passes over files of 0 bytes, although its listing has them.
         listed = [(_relative_path(uri, folder),) for uri in scan.inputFiles()]
         unread = small_frame(self.spark, listed, "path string").join(files, "path", "left_anti")
-        files = files.union(unread.selectExpr("path", "cast(NULL AS timestamp_ntz)", "X''"))
+        empty = unread.withColumn("content", F.lit(b""))
+        files = files.unionByName(empty, allowMissingColumns=True)
         if dataset != "clinical":
             return files
-        text = "regexp_replace(make_valid_utf8(string(content)), '^\\uFEFF', '')"
-        return files.selectExpr("path", time, f"{text} AS content")
-
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        return files.withColumn("content", F.regexp_replace(text, _BYTE_ORDER_MARK, ""))
 
 
 def _relative_path(uri: str, folder: str) -> str:
-    after_scheme = folder.split(":", 1)[1]
-    folder_path = "/" + after_scheme[2:].partition("/")[2] if after_scheme[:2] == "//" else after_scheme
+    folder_path = re.sub(r"\A[^:]+:(//[^/]*)?", "", folder)
     return unquote(urlsplit(uri).path)[len(folder_path) + 1 :]

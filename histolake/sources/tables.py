@@ -7,10 +7,10 @@ get back the same column order and partition types, even from a table without ro
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from histolake.functions.syntax import quote
+from histolake.functions.columns import quote
 from histolake.sources import storage
 
 SCHEMA_FILE = "_schema.json"
@@ -21,7 +21,7 @@ class MissingInput(FileNotFoundError):
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where a folder of input tables keeps the named one."""
+    """Where a folder of input tables keeps the named one, as a file or as a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -30,8 +30,15 @@ def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, input_path(data_dir, name))
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder, whoever wrote it."""
+    if not storage.exists(spark, path):
+        raise MissingInput(f"{path} does not exist")
+    return spark.read.parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written to its end."""
+    """Whether ``write_table`` has written a table to its end."""
     return storage.exists(spark, f"{path}/{SCHEMA_FILE}")
 
 
@@ -40,14 +47,18 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(storage.read_text(spark, f"{path}/{SCHEMA_FILE}")))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder, whoever wrote it."""
-    if not storage.exists(spark, path):
-        raise MissingInput(f"{path} does not exist")
-    if storage.is_file(spark, path) or not is_complete(spark, path):
-        return spark.read.parquet(path)
+def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_table`` wrote. A table whose writing was cut short counts as absent."""
+    if not is_complete(spark, path):
+        raise MissingInput(f"{path} has not been written")
     schema = stored_schema(spark, path)
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quote, schema.names))
+    table = spark.read.schema(schema).parquet(path)
+    return table if table.columns == schema.names else table.selectExpr(*map(quote, schema.names))
+
+
+def ready_to_write(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target. A summary in the application's memory becomes one file."""
+    return (df.coalesce(1) if df.isLocal() else df).write.mode("overwrite")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -56,7 +67,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     Every task writes its own rows of each partition. Gathering a partition first would send the
     most frequent class through one task.
     """
-    df.write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=list(partition_by)
-    )
+    writer = ready_to_write(df).option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by))
     storage.write_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.json())
