@@ -1,4 +1,4 @@
-"""The command line: run batch jobs, load fragments, follow a stream or show a lake's state."""
+"""The command line: run jobs, streams and queries, and show a lake's state."""
 
 import argparse
 import logging
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from histolake.lake import Lake
+from histolake.plans.catalogue import all_queries
 from histolake.plans.genomics.incremental import load_ledger, load_new_fragments
 from histolake.plans.operations.drift import lake_snapshots, schema_changes
 from histolake.plans.operations.inventory import take_inventory
@@ -68,6 +69,13 @@ def _stream(lake: Lake, options: argparse.Namespace) -> None:
     STREAMS[options.name](lake, Feed(options.feed, options.files_per_batch, options.every))
 
 
+def _query(lake: Lake, options: argparse.Namespace) -> None:
+    """Run a query on a folder of input tables, store its result in 'reports' and show its start."""
+    table = f"reports/{options.name}"
+    lake.write(all_queries()[options.name](lake.spark, options.tables), table)
+    lake.read(table).show()
+
+
 def _status(lake: Lake, _: argparse.Namespace) -> None:
     """Show how the lake's jobs have fared and which are due."""
     logs = lake_run_logs(lake)
@@ -92,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="histolake", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_run, _inventory, _load, _stream, _status, _drift):
+    for action in (_run, _inventory, _load, _stream, _query, _status, _drift):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         command.set_defaults(command=action)
         command.add_argument("--lake", required=True, help="the lake's root, on any file system")
@@ -115,4 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--feed", required=True, help="the folder to which the input's Parquet files are added")
     add("--files-per-batch", type=int, default=Feed.files_per_batch)
     add("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '5 minutes'")
+
+    add = commands[_query].add_argument
+    add("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    add("--tables", required=True, help="the folder of the input tables")
     return parser

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from histolake.datasets import IMAGE_CLASSES
 from histolake.functions.numbers import rounded_ratio, total
-from histolake.operators.frames import materialise
+from histolake.operators.frames import materialise, small_frame
 from histolake.operators.joins import lookup_join
 from histolake.plans.images.metadata import (
     FILE_VERSION,
@@ -82,15 +82,22 @@ def image_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     category = F.coalesce(F.lower("category"), F.lit(UNCATEGORIZED))
     size = F.shiftleft(F.col("width").cast("bigint"), 32) + F.col("height")
     rows = raw_images(spark, data_dir).select(
-        category.alias("category"), "file_hash", F.when(has_valid_size(), size).alias("size")
+        F.explode(F.array_distinct(F.array(category, F.lit("*")))).alias("category"),
+        F.lit(1).alias("rows"),
+        "file_hash",
+        F.when(has_valid_size(), size).alias("size"),
     )
 
     def distinct(column: str) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(column, SKETCH_BITS))
 
-    estimates = rows.rollup("category").agg(
-        F.count("*").alias("row_count"),
-        distinct("file_hash").alias("distinct_hashes"),
-        distinct("size").alias("distinct_sizes"),
+    overall = small_frame(spark, [("*", 0)], "category string, rows int")
+    return (
+        rows.unionByName(overall, allowMissingColumns=True)
+        .groupBy("category")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            distinct("file_hash").alias("distinct_hashes"),
+            distinct("size").alias("distinct_sizes"),
+        )
     )
-    return estimates.fillna({"category": "*"})
