@@ -55,10 +55,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before CPU-heavy work. Large scans stay in place."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of the rows of a small scan before CPU-heavy work.
+
+    A scan with more tasks than there are cores stays in place. ``df`` is that scan itself, unless
+    it derives from the one given.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if (scan or df).rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
 def collect_small(df: DataFrame, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import count
+from itertools import compress, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -84,10 +84,9 @@ def empty_columns(df: DataFrame) -> list[str]:
 
     Any one row proves most columns to be filled, so only the others are scanned in full.
     """
-    witness = df.first()
-    if witness is None:
-        return []
-    suspects = [name for name, value in zip(df.columns, witness) if value is None]
+    tests = ", ".join(f"isnull({quote(name)})" for name in df.columns)
+    witness = df.selectExpr(f"array({tests}) AS is_null").first()
+    suspects = list(compress(df.columns, witness.is_null)) if witness else []
     if not suspects:
         return []
     filled = df.selectExpr(*(f"count({quote(name)})" for name in suspects)).first()

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, constants
 from histolake.functions.numbers import percent
-from histolake.operators.frames import collect_small, materialise
+from histolake.operators.frames import TableTooLarge, collect_small, materialise
+from histolake.operators.ordered import running_totals
+
+# Up to this many column values are listed in the plan, as ``pivot`` does.
+MOST_LISTED_COLUMNS = 10_000
 
 
 def with_percent(counts: DataFrame, count: str, name: str) -> DataFrame:
@@ -27,18 +31,31 @@ def most_frequent(df: DataFrame, column: str, top: int = 100) -> dict[object, in
 def cross_tabulation(df: DataFrame, row: str, column: str) -> DataFrame:
     """Count the rows for every combination of two non-null text categories that occur.
 
-    Gives (``row``, ``column``, count, row_total, column_total), with 0 for empty cells. As with
-    ``pivot``, there may be any number of row values, while the column values are listed first
-    and their number is checked.
+    Gives (``row``, ``column``, count, row_total, column_total), with 0 for empty cells.
     """
     cells = materialise(df.groupBy(row, column).count())
-    totals = dict(collect_small(cells.groupBy(column).sum("count")))
+    headings = cells.groupBy(column).agg(F.sum("count").alias("column_total"))
+    try:
+        totals = dict(collect_small(headings, MOST_LISTED_COLUMNS))
+        table = _listed_table(cells, row, column, totals)
+    except TableTooLarge:
+        table = _joined_table(cells, row, column, headings)
+    return table.select(row, column, "count", "row_total", "column_total").fillna(0, "count")
+
+
+def _listed_table(cells: DataFrame, row: str, column: str, totals: dict[str, int]) -> DataFrame:
     headings = F.map_from_arrays(constants(totals, "string"), constants(totals.values(), "bigint"))
     lines = cells.groupBy(row).agg(
         F.sum("count").alias("row_total"),
         F.map_from_entries(F.collect_list(F.struct(column, "count"))).alias("cells"),
     )
-    count = F.coalesce(F.try_element_at("cells", column), F.lit(0))
-    return lines.select("*", F.explode(headings).alias(column, "column_total")).select(
-        row, column, count.alias("count"), "row_total", "column_total"
-    )
+    table = lines.select("*", F.explode(headings).alias(column, "column_total"))
+    return table.withColumn("count", F.try_element_at("cells", column))
+
+
+def _joined_table(cells: DataFrame, row: str, column: str, headings: DataFrame) -> DataFrame:
+    """Number the column values and repeat each row value once per number, listing neither."""
+    numbered = running_totals(headings, [], [column], number=F.lit(1))
+    lines = cells.groupBy(row).agg(F.sum("count").alias("row_total"))
+    slots = lines.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(headings.count()))))
+    return slots.join(numbered, "number").join(cells, [row, column], "left")

@@ -101,7 +101,6 @@ def diagnosis_forest(examples: DataFrame) -> Forest:
 
 def hold_out(examples: DataFrame) -> tuple[Forest, DataFrame]:
     """Train on the train rows, and predict the test rows: their key, label and both estimates."""
-    examples = materialise(examples)
     forest = diagnosis_forest(examples.where(is_train()))
     predicted = forest.predict(examples.where(~is_train()))
     columns = [*record_key(examples), "label", "probability", "prediction"]
@@ -130,7 +129,7 @@ def measure_importances(
     cases: DataFrame, measures: Sequence[str] = MEASURES
 ) -> list[tuple[str, float]]:
     """Rank measures by their importance in a forest that is trained on all cases."""
-    examples = materialise(as_examples(cases, measures))
+    examples = as_examples(cases, measures)
     return train_forest(examples, measures, record_key(cases), RANKING_TREES, SEED).importances()
 
 
@@ -172,7 +171,7 @@ def clinical_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 def clinical_score_undiagnosed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's diagnosis for the cases that cleansing drops because they have none."""
     cases = first_cases(raw_cases(spark, data_dir)).withColumn("diagnosis", clean_diagnosis())
-    examples = materialise(as_examples(fill_gaps(cases, fit_repairs(cases, MEASURES))))
+    examples = as_examples(fill_gaps(cases, fit_repairs(cases, MEASURES)))
     forest = diagnosis_forest(examples.where(F.isnotnull("diagnosis")))
     predicted = F.when(F.col("prediction") == 1, MALIGNANT).otherwise(BENIGN)
     return forest.predict(examples.where(F.isnull("diagnosis"))).select(

@@ -53,8 +53,7 @@ class DistanceModel:
 
 def fit_distances(cohort: Cohort, *columns: ColumnOrName) -> tuple[DistanceModel, DataFrame]:
     """Fit the model to complete samples, and give their sample_id, columns and anomaly_score."""
-    components = cohort.fit(COMPONENTS, Scaling.SAMPLE)
-    points = cohort.points(components, *columns)
+    components, points = cohort.embed(COMPONENTS, Scaling.SAMPLE, *columns)
     scored = points.table.withColumn("anomaly_score", components.length())
     threshold = percentile_value(scored, "anomaly_score", THRESHOLD_PERCENTILE)
     return DistanceModel(components, threshold), scored.drop(points.key, *points.axes)
@@ -102,9 +101,8 @@ def genomics_anomalies_by_group(spark: SparkSession, data_dir: str) -> DataFrame
 
 def genomics_anomaly_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the distances from the centre, and how many in each bin are anomalies."""
-    cohort = _complete_cohort(spark, data_dir)
-    components = cohort.fit(COMPONENTS, Scaling.SAMPLE)
-    scored = cohort.points(components).table.select(components.length().alias("anomaly_score"))
+    components, points = _complete_cohort(spark, data_dir).embed(COMPONENTS, Scaling.SAMPLE)
+    scored = points.table.select(components.length().alias("anomaly_score"))
     return _score_histogram(scored, "anomaly_score", operator.ge)
 
 
@@ -139,8 +137,8 @@ def _complete_cohort(spark: SparkSession, data_dir: str) -> Cohort:
 
 
 def _isolation_points(spark: SparkSession, data_dir: str) -> Points:
-    cohort = Cohort.of_raw(raw_samples(spark, data_dir))
-    return cohort.points(cohort.fit(COMPONENTS, Scaling.POPULATION))
+    _, points = Cohort.of_raw(raw_samples(spark, data_dir)).embed(COMPONENTS, Scaling.POPULATION)
+    return points
 
 
 def _score_histogram(

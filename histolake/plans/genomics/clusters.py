@@ -36,7 +36,7 @@ def curate_clusters(lake: Lake) -> RunSummary:
     """Store every complete sample's metadata with its two components and its cluster."""
     with lake.run("genomics_clusters") as summary:
         cohort = Cohort.of_cleansed(stored_samples(lake)).complete()
-        points = cohort.points(cohort.fit(PLANE, Scaling.SAMPLE), *cohort.metadata)
+        _, points = cohort.embed(PLANE, Scaling.SAMPLE, *cohort.metadata)
         clustering = find_profiles(points)
         clustered = points.table.withColumn("cluster_id", clustering.cluster_id())
         lake.write(clustered.drop(points.key), CLUSTER_TABLE)
@@ -131,4 +131,5 @@ def genomics_subtype_silhouette(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _plane(cohort: Cohort, *columns: ColumnOrName) -> Points:
-    return cohort.points(cohort.fit(PLANE, Scaling.POPULATION), *columns)
+    _, points = cohort.embed(PLANE, Scaling.POPULATION, *columns)
+    return points

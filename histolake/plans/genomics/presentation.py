@@ -29,8 +29,7 @@ def chart_samples(lake: Lake) -> RunSummary:
     """Store the elbow, the clustered points, their countries and the isolation-score histogram."""
     with lake.run("genomics_figures") as summary:
         spark, cohort = lake.spark, Cohort.of_cleansed(stored_samples(lake))
-        components = cohort.fit(COMPONENTS, Scaling.POPULATION)
-        points = cohort.points(components, "country")
+        components, points = cohort.embed(COMPONENTS, Scaling.POPULATION, "country")
 
         def cluster_charts() -> None:
             clusterings = fit_kmeans(points.leading(PLANE), CLUSTERS, SEED, compared_with=ELBOW_KS)
@@ -61,8 +60,7 @@ def build_genomics_tab(lake: Lake) -> RunSummary:
         samples = stored_samples(lake)
 
         def cluster_panels() -> None:
-            cohort = Cohort.of_cleansed(samples)
-            points = cohort.points(cohort.fit(VIEW_COMPONENTS, Scaling.NONE), "country")
+            _, points = Cohort.of_cleansed(samples).embed(VIEW_COMPONENTS, Scaling.NONE, "country")
             clustering = find_profiles(points)
             view = points.table.drop(points.key).withColumn("cluster_id", clustering.cluster_id())
             countries = _cluster_countries(view, clustering)
@@ -86,10 +84,10 @@ def export_samples(lake: Lake) -> RunSummary:
     with lake.run("genomics_export") as summary:
         samples = stored_samples(lake)
         cohort = Cohort.of_cleansed(samples)
-        components = cohort.fit(VIEW_COMPONENTS, Scaling.NONE)
-        if not components.rows:
+        components, points = cohort.embed(VIEW_COMPONENTS, Scaling.NONE)
+        if not points.rows:
             return summary.skip("no rows")
-        clustering = find_profiles(cohort.points(components))
+        clustering = find_profiles(points)
         # Projecting again costs less than joining the stored points back to the wide table.
         projected = components.project(samples, vector(cohort.features))
         enriched = projected.withColumn("cluster", clustering.cluster_id())

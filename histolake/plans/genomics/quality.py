@@ -10,8 +10,8 @@ from histolake.functions.columns import constants, vector
 from histolake.functions.numbers import all_finite, percent, total
 from histolake.functions.text import clean_category
 from histolake.operators.dedup import COPIES, distinct_rows
-from histolake.operators.frames import collect_small, small_frame
-from histolake.operators.long_form import to_long, with_every_position, with_names
+from histolake.operators.frames import collect_small, small_frame, spread
+from histolake.operators.long_form import explode_features, with_every_position, with_names
 from histolake.operators.profiling import (
     breaks_any,
     gap_profile,
@@ -99,6 +99,7 @@ def genomics_quantile_estimates(spark: SparkSession, data_dir: str) -> DataFrame
     """The quartiles and 1% tails of all numeric columns but the ids, to within 0.1% of the rows."""
     raw = raw_samples(spark, data_dir)
     columns = [*feature_names(raw), *DURATION_COLUMNS]
-    values = with_every_position(to_long(raw, columns, "column_name"), "column_name", columns)
+    vectors = spread(raw.select(vector(columns).alias("features")))
+    values = with_every_position(explode_features(vectors, "column_name"), "column_name", columns)
     estimates = estimated_percentiles(values, ["column_name"], ESTIMATED_PERCENTILES)
     return with_names(estimates, "column_name", columns)

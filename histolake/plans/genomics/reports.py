@@ -31,8 +31,8 @@ def report_samples(lake: Lake) -> RunSummary:
     """Report the geographic spread, the quality of several clusterings, and where anomalies lie."""
     with lake.run("genomics_report") as summary:
         cohort = Cohort.of_cleansed(stored_samples(lake))
-        components = cohort.fit(COMPONENTS, Scaling.POPULATION)
-        points = cohort.points(components, "country", leading_features().alias("profile"))
+        profile = leading_features().alias("profile")
+        _, points = cohort.embed(COMPONENTS, Scaling.POPULATION, "country", profile)
         plane = points.leading(PLANE)
         clusterings, flagged = concurrently(
             lake.spark,

@@ -1,6 +1,7 @@
 """The genomics tables, and the view of their samples that all models share."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from histolake.functions.numbers import all_finite
 from histolake.functions.text import clean_category
 from histolake.lake import Lake
 from histolake.operators.components import Components, Points, Scaling, fit_components
-from histolake.operators.frames import materialise
+from histolake.operators.frames import cached, materialise
 from histolake.operators.schema import conform, numeric_columns
 from histolake.sources.tables import input_table
 
@@ -69,7 +70,7 @@ def feature_names(samples: DataFrame) -> list[str]:
 class Cohort:
     """Samples with clean categories, and with their features packed into a ``features`` array.
 
-    A cohort of raw rows removes their copies as late as possible, when the rows are narrowest.
+    A cohort of raw rows removes their copies only once it is known which columns are needed.
     """
 
     rows: DataFrame
@@ -107,10 +108,15 @@ class Cohort:
         """The first principal components of the features, in which gaps count as 0."""
         return fit_components(self.select("features"), len(self.features), count, scaling)
 
-    def points(self, components: Components, *columns: ColumnOrName) -> Points:
-        """Store each sample's place in the components that ``fit`` found, and the given columns."""
-        projected = replace(self, rows=components.project(self.rows))
-        # Samples from fragments may share an id or lack one, so their values enter the key too.
-        key = F.xxhash64("sample_id", "features").alias("_key")
-        table = materialise(projected.select(*columns, *components.axes, key))
-        return Points(table, "_key", components.axes, components.variances, components.rows)
+    def embed(
+        self, count: int, scaling: Scaling, *columns: ColumnOrName
+    ) -> tuple[Components, Points]:
+        """Fit the components, and store each sample's place in them with the given columns."""
+        selected = self.select(*columns, "features")
+        # Both passes need the distinct rows. A cleanse table is simply scanned twice.
+        with cached(selected) if self.has_copies else nullcontext(selected) as samples:
+            fitted = fit_components(samples, len(self.features), count, scaling)
+            # Samples from fragments may share an id or lack one, so their values enter the key too.
+            keyed = samples.withColumn("_key", F.xxhash64("sample_id", "features"))
+            table = materialise(fitted.project(keyed).drop("features"))
+        return fitted, Points(table, "_key", fitted.axes, fitted.variances, fitted.rows)

@@ -11,7 +11,7 @@ from histolake.operators.frames import observed
 from histolake.operators.joins import lookup_join
 from histolake.operators.repair import gaps_to_null
 from histolake.plans.clinical.cases import labelled, raw_cases
-from histolake.plans.genomics.samples import feature_names, raw_samples, with_clean_categories
+from histolake.plans.genomics.samples import Cohort, raw_samples
 
 LINKED_TABLE = "curated/clinical_genomics"
 
@@ -29,18 +29,20 @@ def link_samples(lake: Lake, cases: DataFrame, samples: DataFrame) -> RunSummary
         patients = labelled(first_per_key(identified, "id", ["row_no"]))
 
         samples = samples.where(F.isnotnull("patient_id"))
-        # As one struct, the features cost each step one column instead of a hundred.
-        features = F.expr(f"struct({', '.join(map(quote, feature_names(samples)))})")
-        packed = samples.select("sample_id", "patient_id", *_CATEGORIES, features.alias("features"))
+        cohort, types = Cohort.of_raw(samples), dict(samples.dtypes)
         linked = lookup_join(
-            with_clean_categories(packed.dropDuplicates(["sample_id"]), _CATEGORIES),
+            cohort.select("patient_id", *_CATEGORIES, "features"),
             patients.withColumnRenamed("id", "patient_id"),
             "patient_id",
             spread_by=["sample_id"],
             key_counts=samples.groupBy("patient_id").count(),
         )
         linked, counts = observed(linked, final_rows=F.count("*"))
-        lake.write(gaps_to_null(linked.select("*", "features.*").drop("features")), LINKED_TABLE)
+        features = (
+            f"cast(features[{at}] AS {types[name]}) AS {quote(name)}"
+            for at, name in enumerate(cohort.features)
+        )
+        lake.write(gaps_to_null(linked.selectExpr("* EXCEPT (features)", *features)), LINKED_TABLE)
         summary.update(counts.get)
         return summary
 

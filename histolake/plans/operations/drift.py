@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from histolake.functions.columns import computed_once
 from histolake.functions.documents import parse_object
 from histolake.lake import Lake
+from histolake.operators.frames import spread
 from histolake.operators.ordered import with_previous
 from histolake.plans.genomics.ingest import SCHEMA_HISTORY
 from histolake.sources.tables import input_table
@@ -29,7 +30,8 @@ def lake_snapshots(lake: Lake) -> DataFrame:
 def schema_changes(snapshots: DataFrame, per_slice: int = SNAPSHOTS_PER_SLICE) -> DataFrame:
     """One row per readable snapshot and field that differs from the site's snapshot before it."""
     readable = (
-        snapshots.withColumn("parsed", computed_once(parse_object("schema_json", _SCHEMA_FIELDS)))
+        spread(snapshots)
+        .withColumn("parsed", computed_once(parse_object("schema_json", _SCHEMA_FIELDS)))
         .select("site", "taken_at", "snapshot_id", "parsed.fields")
         .where(F.isnotnull("fields"))
     )

@@ -52,12 +52,17 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     once from each file's ``header``.
     """
     per_file["expected_fields"] = F.size("header")
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
-    return (
+    texts = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
+    records = (
         with_headers(spread(files))
         .withColumns(per_file)
-        .select("path", "arrived_at", *per_file, records.alias("record_no", "record"))
+        .select("path", "arrived_at", *per_file, texts.alias("record_no", "record"))
         .where(F.col("record_no") > 0)
+    )
+    # One file can hold most of a small scan, so its records are dealt out again before the costly
+    # part. It can't dominate a large scan, as a value has at most 2 GB.
+    return (
+        spread(records, files)
         .withColumn("fields", computed_once(_fields(F.col("record"))))
         .withColumns(
             {"record_no": F.col("record_no").cast("bigint"), "found_fields": F.size("fields")}

@@ -7,7 +7,9 @@ what columns they have, and a second brings their rows to the merged schema.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,12 @@ _LAYOUT = pa.struct({"row_count": pa.int64(), "columns": pa.list_(_COLUMN)})
 _ROWS_PER_BATCH = 10_000
 
 
+class _Fragment(NamedTuple):
+    schema: pa.Schema
+    rows: int
+    pieces: Iterable[pa.Table]
+
+
 def is_fragment() -> Column:
     """Whether a file's name ends in .parquet and doesn't start with an underscore."""
     return F.col("path").endswith(".parquet") & ~file_name("path").startswith("_")
@@ -97,17 +105,21 @@ def read_fragments(
             for stored, file_of_row in _tables_by_schema(batch["content"]):
                 columns = _conformed(stored, sources, as_numbers, arrow_schema.types)
                 lineage = batch.select(["arrived_at", "path"]).take(file_of_row).columns
-                merged = pa.table([*columns, *lineage], schema=arrow_schema)
-                yield from merged.to_batches(_ROWS_PER_BATCH)
+                yield from pa.table([*columns, *lineage], schema=arrow_schema).to_batches()
 
     return spread(files.where(is_fragment())).mapInArrow(rows, schema)
 
 
-def _open(content: pa.BinaryScalar) -> pa.Table | None:
+def _open(content: pa.BinaryScalar) -> _Fragment | None:
+    """The fragment, if it can be read to its end. A large one is never in memory all at once."""
     if not content.is_valid:
         return None
     try:
-        return pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+        file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+        if file.metadata.num_rows <= _ROWS_PER_BATCH:
+            table = file.read(use_threads=False)
+            return _Fragment(table.schema, len(table), [table])
+        return _Fragment(file.schema_arrow, sum(map(len, _pieces(file))), _pieces(file))
     except MemoryError:
         # Lack of memory says nothing about the file: the task must fail and be retried.
         raise
@@ -115,13 +127,17 @@ def _open(content: pa.BinaryScalar) -> pa.Table | None:
         return None
 
 
-def _layout(fragment: pa.Table | None, described: dict[pa.DataType, tuple[str, str]]) -> tuple:
+def _pieces(file: pq.ParquetFile) -> Iterator[pa.Table]:
+    for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+        yield pa.Table.from_batches([batch])
+
+
+def _layout(fragment: _Fragment | None, described: dict[pa.DataType, tuple[str, str]]) -> tuple:
     if fragment is None:
         return None, None
-    stored = fragment.schema.types
+    names, stored = fragment.schema.names, fragment.schema.types
     described.update({kind: _type_names(kind) for kind in set(stored) - described.keys()})
-    columns = [(name, *described[kind]) for name, kind in zip(fragment.column_names, stored)]
-    return len(fragment), columns
+    return fragment.rows, [(name, *described[kind]) for name, kind in zip(names, stored)]
 
 
 def _type_names(stored: pa.DataType) -> tuple[str, str]:
@@ -137,15 +153,25 @@ def _type_names(stored: pa.DataType) -> tuple[str, str]:
 
 
 def _tables_by_schema(contents: pa.Array) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Join the sound fragments that share a schema, and tell which file each row came from."""
-    alike: dict[tuple, dict[int, pa.Table]] = {}
-    for number, content in enumerate(contents):
-        fragment = _open(content)
-        if fragment is not None and len(fragment):
-            alike.setdefault(tuple(fragment.schema), {})[number] = fragment
-    for fragments in alike.values():
-        file_of_row = np.repeat(list(fragments), [len(one) for one in fragments.values()])
-        yield pa.concat_tables(fragments.values()).combine_chunks(), file_of_row
+    """Gather the sound fragments' rows into tables of one schema, and tell each row's file.
+
+    Spark and Arrow both pay per batch, and most fragments have only a few rows.
+    """
+
+    def joined(pieces: list[tuple[int, pa.Table]]) -> tuple[pa.Table, np.ndarray]:
+        files, tables = zip(*pieces)
+        return pa.concat_tables(tables).combine_chunks(), np.repeat(files, list(map(len, tables)))
+
+    waiting, sizes = defaultdict(list), Counter()
+    for number, fragment in enumerate(map(_open, contents)):
+        for piece in fragment.pieces if fragment and fragment.rows else ():
+            layout = piece.schema.remove_metadata().serialize().to_pybytes()
+            waiting[layout].append((number, piece))
+            sizes[layout] += len(piece)
+            if sizes[layout] >= _ROWS_PER_BATCH:
+                del sizes[layout]
+                yield joined(waiting.pop(layout))
+    yield from map(joined, waiting.values())
 
 
 def _conformed(

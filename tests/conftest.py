@@ -61,7 +61,7 @@ def run_selected(request, spark):
     """Run, side by side, the queries that the selected tests pass to a fixture."""
 
     def run(fixture: str, data_dir: str) -> dict[object, Future]:
-        specs = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+        specs = (one.callspec.params for one in request.session.items if hasattr(one, "callspec"))
         queries = dict.fromkeys(params[fixture] for params in specs if fixture in params)
         with ThreadPoolExecutor(PARALLEL_QUERIES) as pool:
             return {one: pool.submit(lambda q=one: q(spark, data_dir).toArrow()) for one in queries}

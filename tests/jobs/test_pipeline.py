@@ -126,7 +126,8 @@ def test_reports_and_extracts_are_complete(built):
     assert {"mean_bmi", "mean_silhouette"} < set(genomics["cluster_profile"]["2"])
 
     samples = read_extract(built.spark, built.path("exports/genomics_data_full"))
-    assert samples.columns == [*built.read("cleanse/genomics").columns, "pc1", "pc2", "pc3", "cluster"]
+    added = ["pc1", "pc2", "pc3", "cluster"]
+    assert samples.columns == built.read("cleanse/genomics").columns + added
     ranked = read_extract(built.spark, built.path("exports/clinical_feature_importance")).collect()
     assert [int(row.importance_rank) for row in ranked] == list(range(1, 31))
 
@@ -166,7 +167,8 @@ def test_a_failing_dataset_is_logged_and_stops_only_itself(lake, landing, tmp_pa
 def test_command_line_takes_stock_and_stores_query_results(lake, landing, made_up, capsys):
     assert main(["inventory", "--lake", lake.root, "--landing", str(landing)]) == 0
     assert "|clinical|csv|true|8|1|" in capsys.readouterr().out.replace(" ", "")
-    assert main(["query", "image_removal_funnel", "--lake", lake.root, "--tables", made_up.path]) == 0
+    places = ["--lake", lake.root, "--tables", made_up.path]
+    assert main(["query", "image_removal_funnel", *places]) == 0
     assert lake.read("reports/image_removal_funnel").count() == 4
 
 

@@ -65,7 +65,8 @@ def test_class_and_brightness_may_have_other_names(spark, lake):
     report_images(lake)
     chart_images(lake)
     assert lake.read_document("reports/images.json")["brightness"]["benign"]["mean"] == 15
-    assert lake.read("figures/image_brightness").select("category", "median").first() == ("benign", 15)
+    box = lake.read("figures/image_brightness").first()
+    assert (box.category, box.median) == ("benign", 15)
 
 
 def test_no_brightness_column_gives_no_boxes(spark, made_up, tmp_path):

@@ -52,11 +52,14 @@ STREAMS = {
 
 @pytest.fixture(scope="module")
 def lakes(spark, made_up, tmp_path_factory):
-    def interrupt_and_resume(follow, folder):
+    root = tmp_path_factory.mktemp("streams")
+
+    def interrupt_and_resume(follow):
+        folder = root / follow.__name__
         table, lake = made_up.table(STREAMS[follow][0]), Lake(spark, str(folder / "lake"))
         if follow is genomics.follow_anomalies:
             genomics.fit_alert_model(lake, Feed(f"{made_up.path}/genomics_raw.parquet"))
-        (folder / "feed").mkdir()
+        (folder / "feed").mkdir(parents=True)
         feed = Feed(str(folder / "feed"), files_per_batch=1)
         first, second, third = np.array_split(np.random.default_rng(0).permutation(len(table)), 3)
 
@@ -71,7 +74,7 @@ def lakes(spark, made_up, tmp_path_factory):
         follow(lake, feed)
         return lake
 
-    runs = (partial(interrupt_and_resume, one, tmp_path_factory.mktemp("stream")) for one in STREAMS)
+    runs = (partial(interrupt_and_resume, follow) for follow in STREAMS)
     return dict(zip(STREAMS, concurrently(spark, *runs)))
 
 
@@ -79,7 +82,8 @@ def lakes(spark, made_up, tmp_path_factory):
 def test_no_row_is_lost_or_repeated(follow, lakes, made_up):
     _, read, expectation = STREAMS[follow]
     sql = reference_sql(expectation)
-    assert_same_rows(read(lakes[follow]), run_sql(sql, made_up.path) if sql else expectation(made_up))
+    expected = run_sql(sql, made_up.path) if sql else expectation(made_up)
+    assert_same_rows(read(lakes[follow]), expected)
 
 
 def test_side_tables_get_each_record_once(lakes, made_up):
@@ -95,10 +99,12 @@ def test_side_tables_get_each_record_once(lakes, made_up):
 def test_parts_absorb_earlier_ones_without_changing_the_table(spark, lake):
     table = StreamTable("counts", summed_by("key"), fan_in=2)
     for number in [0, 1, 2, 3, 3, 4, 5]:
-        rows = small_frame(spark, [("all", 10**number), (f"own {number}", 1)], "key string, n bigint")
+        counts = [("all", 10**number), (f"own {number}", 1)]
+        rows = small_frame(spark, counts, "key string, n bigint")
         table.write(Batch(lake, number, rows), rows)
     assert_same_rows(table.read(lake), [("all", 111_111), *((f"own {n}", 1) for n in range(6))])
-    assert {Path(file).parent.name for file in table.read(lake).inputFiles()} == {"batch=3", "batch=5"}
+    opened = {Path(file).parent.name for file in table.read(lake).inputFiles()}
+    assert opened == {"batch=3", "batch=5"}
 
 
 def test_state_goes_to_disk_without_changing_the_callers_session(spark):

@@ -19,7 +19,7 @@ def evaluate(spark):
 
 
 def test_constants_and_names_survive_sql_text(spark):
-    values = ["it's", "back\\slash", "${env:HOME}", "line\nbreak", 0.1 + 0.2, -5e-324, -inf, -7, None]
+    values = ["it's", "back\\slash", "${env:HOME}", "a\nb", 0.1 + 0.2, -5e-324, -inf, -7, None]
     assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
     assert spark.range(1).toDF("a `b`.c").selectExpr(quote("a `b`.c")).first() == (0,)
 
@@ -45,7 +45,7 @@ def test_ratios_round_half_up_where_doubles_would_not(evaluate):
 
 
 def test_categories_lose_spaces_but_no_other_white_space(evaluate):
-    cleaned = {" straße ": "STRASSE", "a\t": "A\t", "\xa0": "\xa0", "  ": "UNKNOWN", None: "UNKNOWN"}
+    cleaned = {" straße ": "STRASSE", "a\t": "A\t", "\xa0": "\xa0", " ": "UNKNOWN", None: "UNKNOWN"}
     assert evaluate(text.clean_category, "string", cleaned) == list(cleaned.values())
 
 

@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from histolake.operators import ordered
+from histolake.operators import ordered, tabulation
 from histolake.operators.dedup import copies, first_per_key, row_digest
 from histolake.operators.frames import TableTooLarge, collect_small, small_frame
 from histolake.operators.joins import lookup_join
@@ -42,6 +42,14 @@ def test_previous_values_are_handed_over_slices(rows, rows_per_slice):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("most_listed", [1, 2])
+def test_cross_tabulation_has_every_cell_however_many_columns(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(tabulation, "MOST_LISTED_COLUMNS", most_listed)
+    df = small_frame(spark, ["ax", "ax", "ay", "by"], "line string, heading string")
+    expected = [("a", "x", 2, 3, 2), ("a", "y", 1, 3, 2), ("b", "x", 0, 1, 2), ("b", "y", 1, 1, 2)]
+    assert_same_rows(tabulation.cross_tabulation(df, "line", "heading"), expected)
+
+
 def test_hot_keys_are_joined_in_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

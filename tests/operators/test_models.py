@@ -28,8 +28,9 @@ def as_points(spark, plane, partitions=3):
 def plane():
     """Two large clusters, and a few points so far away that they deserve the third centre."""
     random = np.random.default_rng(0)
-    blobs = [random.normal(centre, 1, (size, 2)) for centre, size in ((0, 9_000), (5, 6_000), (300, 5))]
-    return np.vstack(blobs) - np.vstack(blobs).mean(axis=0)
+    sizes = {0: 9_000, 5: 6_000, 300: 5}
+    points = np.vstack([random.normal(centre, 1, (size, 2)) for centre, size in sizes.items()])
+    return points - points.mean(axis=0)
 
 
 def test_correlations_keep_their_digits_and_use_the_rows_that_a_pair_shares(spark):

@@ -11,7 +11,7 @@ def test_conforming_adds_retypes_and_orders_columns(spark):
 
 def test_union_widens_types_and_fills_absent_columns(spark):
     first = small_frame(spark, [(1, 2, 3)], "a int, b int, c int")
-    second = small_frame(spark, [(True, "x", 0.5, 2**40)], "d boolean, c string, b double, a bigint")
+    second = small_frame(spark, [(True, "x", 0.5, 2**40)], "d boolean, c string, b double, a long")
     assert union_tables([first, second]).collect() == [(1, 2.0, "3", None), (2**40, 0.5, "x", True)]
 
 

@@ -43,7 +43,8 @@ def test_schema_audit_finds_missing_extra_and_textual_columns(result, tables):
         if not (header := set(file["header"])):
             continue
         cells = ((name, row[name]) for row in file["good"] for name in header & set(MEASURES))
-        bad = Counter(name for name, cell in cells if cell.strip(" ") and brute.to_number(cell) is None)
+        filled = ((name, cell) for name, cell in cells if cell.strip(" "))
+        bad = Counter(name for name, cell in filled if brute.to_number(cell) is None)
         expected += [(file["path"], name, "missing", 0) for name in set(CASE_COLUMNS) - header]
         expected += [(file["path"], name, "extra", 0) for name in header - set(CASE_COLUMNS)]
         expected += [(file["path"], name, "not_numeric", count) for name, count in bad.items()]
@@ -60,7 +61,8 @@ def test_files_lead_to_the_fisher_ranking(result, tables):
     gaps = np.isnan(brute.matrix(tables.ingested_cases, MEASURES))
     imputed = dict(zip(MEASURES, gaps.sum(axis=0) * ~gaps.all(axis=0)))
     ranking = enumerate(brute.cleanse(tables.ingested_cases).fisher_ranking(), start=1)
-    assert_same_rows(result, [(name, imputed[name], ratio, rank) for rank, (name, ratio) in ranking])
+    expected = [(name, imputed[name], ratio, rank) for rank, (name, ratio) in ranking]
+    assert_same_rows(result, expected)
 
 
 @checks(separability.clinical_violin_density)
@@ -110,7 +112,8 @@ def test_report_describes_the_cleansed_cases(result, tables):
         for name in MEASURES:
             values, figures = cases.of(label, name), [None] * 7
             if len(values):
-                figures = values.mean(), values.std(ddof=1), *np.percentile(values, range(0, 101, 25))
+                quartiles = np.percentile(values, [0, 25, 50, 75, 100])
+                figures = values.mean(), values.std(ddof=1), *quartiles
             statistics = zip(("mean", "std", "min", "p25", "p50", "p75", "max"), figures)
             expected += [(f"describe_{label}", name, *statistic) for statistic in statistics]
     varying = np.flatnonzero(np.ptp(cases.values, axis=0) > 0)
@@ -124,7 +127,7 @@ def test_report_describes_the_cleansed_cases(result, tables):
 
 @checks(reports.clinical_metrics_report)
 def test_report_scores_the_forest_on_held_out_cases(result, tables):
-    model = {statistic: value for section, _, statistic, value in rows_of(result) if section == "model"}
+    model = {name: value for section, _, name, value in rows_of(result) if section == "model"}
     tp, fp, fn, tn = (model[name] for name in ("tp", "fp", "fn", "tn"))
     assert_fair_split(tp + fp + fn + tn, tables.cases)
     assert [model[name] for name in ("accuracy", "precision", "recall", "f1")] == pytest.approx(

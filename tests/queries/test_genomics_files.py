@@ -7,7 +7,13 @@ from tests.support.compare import assert_same_rows
 from tests.support.expectations import monthly_loads
 from tests.support.queries import checks
 
-TYPE_NAMES = {"string": "string", "bool": "boolean", "int32": "int", "int64": "bigint", "double": "double"}
+TYPE_NAMES = {
+    "string": "string",
+    "bool": "boolean",
+    "int32": "int",
+    "int64": "bigint",
+    "double": "double",
+}
 
 
 @checks(ingest.genomics_ingest)
@@ -68,7 +74,8 @@ def test_merged_schema_shows_partial_columns_and_conflicts(result, tables):
 def test_subtypes_survive_being_partition_folders(result, tables):
     rows = brute.distinct(tables.fragment_rows)
     filled = brute.median_filled(brute.matrix(rows, DURATION_COLUMNS[:2]))
-    groups = brute.grouped(range(len(rows)), lambda at: brute.category(rows[at]["molecular_subtype"]))
+    subtypes = [brute.category(row["molecular_subtype"]) for row in rows]
+    groups = brute.grouped(range(len(rows)), lambda at: subtypes[at])
     expected = [
         (
             subtype,

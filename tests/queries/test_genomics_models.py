@@ -53,7 +53,8 @@ def test_estimates_lie_within_their_rank_error(result, tables):
         values = values[np.isfinite(values)]
         assert [row[1:3] for row in rows] == [(one, len(values)) for one in (1, 25, 50, 75, 99)]
         for _, percent, n, estimate in rows:
-            first, last, slack = (values < estimate).sum() + 1, (values <= estimate).sum(), n / 1000 + 1
+            first, last = (values < estimate).sum() + 1, (values <= estimate).sum()
+            slack = n / 1000 + 1
             assert first <= last and first - slack <= percent * n / 100 <= last + slack
 
 
@@ -69,7 +70,8 @@ def test_sample_is_drawn_evenly_from_the_distinct_rows(result, tables):
     drawn, everything = set(rows_of(result)), [described(row) for row in tables.samples]
     assert len(result) == len(drawn) == min(1_000, len(everything))
     assert drawn <= set(everything)
-    tenths = Counter(10 * at // len(everything) for at, row in enumerate(everything) if row in drawn)
+    places = (at for at, row in enumerate(everything) if row in drawn)
+    tenths = Counter(10 * at // len(everything) for at in places)
     assert all(abs(tenths[at] - len(drawn) / 10) <= 1.5 * math.sqrt(len(drawn)) for at in range(10))
 
 

@@ -38,7 +38,9 @@ def test_integrity_check_names_the_first_fault(result, tables):
             return "truncated", good_chunks
         if zlib.crc32(head[4:] + data).to_bytes(4) != checksum:
             return "bad_checksum", good_chunks
-        return ("intact", good_chunks + 1) if head[4:] == b"IEND" else verdict(stream, good_chunks + 1)
+        if head[4:] == b"IEND":
+            return "intact", good_chunks + 1
+        return verdict(stream, good_chunks + 1)
 
     expected = [
         (file["path"], *verdict(io.BytesIO(file["content"][8:])), len(file["content"]))

@@ -1,10 +1,12 @@
 """All files here are made up for the tests, and the damage to them is deliberate."""
 
+import io
 import os
 from datetime import datetime
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,7 +71,8 @@ def test_very_long_fields_and_records_are_read_whole(spark):
 
 def test_headers_of_all_formats_round_trip(spark):
     scanned = scan_images(as_files(spark, IMAGES, "png", "modified_at")).where("status = 'valid'")
-    assert_same_rows(scanned.select("format", "width", "height", "mode", "channels"), IMAGES.values())
+    headers = scanned.select("format", "width", "height", "mode", "channels")
+    assert_same_rows(headers, IMAGES.values())
 
 
 def test_cut_off_headers_are_corrupt_or_still_right(spark):
@@ -104,6 +107,19 @@ def test_fragments_with_conflicting_types_lose_no_value(spark):
     )
 
 
+def test_a_large_fragment_counts_whole_or_not_at_all(spark):
+    buffer = io.BytesIO()
+    pq.write_table(pa.table({"number": range(35_000)}), buffer, row_group_size=12_000)
+    sound, last_group = buffer.getvalue(), pq.read_metadata(buffer).row_group(2).column(0)
+    at = last_group.data_page_offset
+    files = as_files(spark, [sound[:at] + bytes(50) + sound[at + 50 :], sound], "parquet")
+
+    inspected = inspect_fragments(files)
+    assert_same_rows(inspected.select("status", "row_count"), [("corrupt", None), ("ok", 35_000)])
+    rows = read_fragments(files, merged_types(inspected), as_numbers=[])
+    assert rows.groupBy("_path").sum("number").collect() == [("001.parquet", sum(range(35_000)))]
+
+
 def test_plain_folders_are_read_with_empty_files_and_odd_names(spark, tmp_path):
     folder = tmp_path / "landing 100%" / "clinical" / "site=1 é"
     folder.mkdir(parents=True)

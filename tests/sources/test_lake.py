@@ -12,7 +12,8 @@ from tests.support.compare import assert_same_rows
 
 
 def test_partition_values_and_column_order_round_trip(spark, lake):
-    rows = [(value, at) for at, value in enumerate(["007", "HR+/X=1%", "a\t", "\xa0é", "*", "..", None])]
+    values = ["007", "HR+/X=1%", "a\t", "\xa0é", "*", "..", None]
+    rows = [(value, at) for at, value in enumerate(values)]
     lake.write(small_frame(spark, rows, "kind string, at int"), "raw/t", partition_by=["kind"])
     assert_same_rows(lake.read("raw/t"), rows)
 
@@ -32,10 +33,11 @@ def test_a_table_without_its_last_file_counts_as_absent(spark, lake):
 
 
 def test_any_text_survives_an_extract(spark, lake):
-    texts = ["a,b", 'say "x"', "one\ntwo", "one\r\ntwo\r", " padded ", "再検 ñ", "\\", '\\"', "#", None]
+    texts = ["a,b", 'say "x"', "a\nb", "a\r\nb\r", " padded ", "再検 ñ", "\\", '\\"', "#", None]
     rows = [(text, str(at)) for at, text in enumerate(texts)]
+    df = small_frame(spark, rows, "text string, at string")
     for _ in range(2):
-        assert lake.export(small_frame(spark, rows, "text string, at string"), "t") == {"t": len(rows)}
+        assert lake.export(df, "t") == {"t": len(rows)}
     assert_same_rows(read_extract(spark, lake.path("exports/t")), rows)
 
 

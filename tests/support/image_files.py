@@ -18,8 +18,9 @@ def jpeg(width: int, height: int, components: int = 3, comments: int = 0) -> byt
     # Each comment is filled with what looks like the start of a frame.
     comment = b"\xff\xfe" + struct.pack(">H", 60_002) + b"\xff\xc0" * 30_000
     table = b"\xff\xc4\x00\x04\x00\x00"
-    frame = b"\xff\xff\xc2" + struct.pack(">HBHHB", 8 + 3 * components, 8, height, width, components)
-    return b"\xff\xd8" + comment * comments + table + frame + bytes(3 * components) + b"\xff\xd9"
+    shape = struct.pack(">HBHHB", 8 + 3 * components, 8, height, width, components)
+    frame = b"\xff\xff\xc2" + shape + bytes(3 * components)
+    return b"\xff\xd8" + comment * comments + table + frame + b"\xff\xd9"
 
 
 def gif(width: int, height: int) -> bytes:

@@ -58,7 +58,8 @@ def parquet_bytes(table: pa.Table) -> bytes:
 
 def clinical_raw() -> pa.Table:
     random, rows = np.random.default_rng(1), 150
-    labels = ["M", "B", "B", " m ", "b", "B", "M", "M\t", "Ｍ", "", None, "unknown", "B", "M", "B"] * 10
+    labels = ["M", "B", "B", " m ", "b", "B", "M", "M\t", "Ｍ", "", None, "unknown", "B", "M", "B"]
+    labels *= rows // len(labels)
     shift = np.array([label in ("M", " m ") for label in labels])[:, None] * np.linspace(3, 0, 30)
     values = (random.normal(10, 1, (rows, 30)) + shift).round(2).astype(object)
     for gap in (None, nan, inf, -inf, 500.0, -500.0, 0.0, -0.0):
@@ -96,7 +97,7 @@ def samples(rows: int) -> pa.Table:
     for gap in (None, nan, -inf):
         genes[random.random(genes.shape) < 0.005] = gap
     genes[:, -1] = 0.1
-    subtypes = [("Type_A", " type_a"), ("HR+/X=1%",), ("type", "TYPE")]
+    subtypes = ["Type_A", "HR+/X=1%", "type", " type_a", "HR+/X=1%", "TYPE"] * (rows // 6)
     choices = {
         "patient_id": [0, 0, 0, None, *range(1, 8)],
         "population": ["east", " EAST ", None],
@@ -115,8 +116,7 @@ def samples(rows: int) -> pa.Table:
         "brca1_germline": [False, True],
         "brca2_germline": [None, False],
         "sample_id": range(100, 100 + rows),
-        "molecular_subtype": [subtypes[at % 3][at % len(subtypes[at % 3])] for at in range(rows - 3)]
-        + [None, "\xa0007", "007"],
+        "molecular_subtype": [*subtypes[:-3], None, "\xa0007", "007"],
         **dict(zip(GENES, genes.T)),
     }
     return pa.table(
@@ -142,9 +142,10 @@ def genomics_raw() -> pa.Table:
 
 def images_meta() -> pa.Table:
     rows = 90
+    hashes = [None if at % 7 == 0 else f"{at % 70}" if at % 3 else "mask" for at in range(rows)]
     choices = {
         "path": [f"{folder}/{at % 40}.png" for at, folder in zip(range(rows), cycle("aB😀～"))],
-        "name": ["scan, \"1\".png", None],
+        "name": ['scan, "1".png', None],
         "category": ["benign", "Benign", "malignant", "normal", " normal", None, "other"],
         "width": [100, 200, 201, 49, 50, 0, -1, None, 2**31 - 1, 2**31 - 1, 64],
         "height": [100] * 12 + [0],
@@ -152,7 +153,7 @@ def images_meta() -> pa.Table:
         "mode": ["RGB", "1", None, "rgb"],
         "format": ["PNG", None],
         "size_bytes": [1, 2**40],
-        "file_hash": [None if at % 7 == 0 else f"{at % 70}" if at % 3 else "mask" for at in range(rows)],
+        "file_hash": hashes,
         "mean_brightness": [10.0, 12.5, None, nan, 11.0, 250.0, inf, 9.0, 13.0],
         "modified_at": [day(3 * at % 200 + at / 100) for at in range(rows)],
     }
@@ -170,14 +171,15 @@ def clinical_files() -> pa.Table:
         cells = (random.normal(10, 1, 30) + 3 * (label == "M")).round(2).astype(str).tolist()
         return ",".join([str(patient), label, *leading, *cells[len(leading) :]])
 
-    odd_numbers = (" 1.5 ", "1e2", "-.5", "+7.", '"12,5"', "n/a", "NaN", "1d", "0x1p3", "1e999", "\t2")
+    odd_numbers = (" 1.5 ", "1e2", "-.5", "+7.")
+    no_numbers = ('"12,5"', "n/a", "NaN", "1d", "0x1p3", "1e999", "\t2", "", "  ")
     odd_ids = ("", " 7 ", "+8", "9.0", "x1", str(2**63), str(-(2**63)), "1\t")
     regular = [record(patient, "MBB"[patient % 3]) for patient in range(1, 40)]
     broken = [
         CSV_HEADER,
         record(1, "B"),
         "",
-        record(50, '" m"', *odd_numbers, "", "  "),
+        record(50, '" m"', *odd_numbers, *no_numbers),
         record(51, "M") + ",extra",
         '52,"two\nlines ""quoted""",1',
         " ",
@@ -189,7 +191,7 @@ def clinical_files() -> pa.Table:
     return file_table(
         {
             "north/regular.csv": "\n".join([CSV_HEADER, *regular]) + "\n",
-            "north/again.CSV": "\r\n".join(["", CSV_HEADER, *regular[:3], record(45, "M")]) + "\r\n",
+            "north/again.CSV": "\r\n".join(["", CSV_HEADER, *regular[:3], record(45, "M"), ""]),
             "south/broken.csv": "\n".join(broken),
             "south/reordered.csv": '"area_mean","a.b","ID","id",my notes\n"5","x,y","q","60",\n',
             "south/no_ids.csv": "diagnosis,radius_mean\nM,14\nM,14\n",
@@ -209,12 +211,12 @@ def genomics_files() -> pa.Table:
     def with_column(table: pa.Table, name: str, values: pa.Array) -> pa.Table:
         return table.drop_columns([name]).append_column(name, values)
 
-    ages_as_text = pa.array([" 50 ", "n/a", None, "1e999", "130"])
+    ages = pa.array([" 50 ", "n/a", None, "1e999", "130"])
     whole = parquet_bytes(rows[100:].append_column("never_seen", pa.array(range(20))))
     return file_table(
         {
             "a/narrow.parquet": parquet_bytes(narrow.take([*range(10), 3, 3])),
-            "a/text.parquet": parquet_bytes(with_column(narrow[:5], "age_at_diagnosis", ages_as_text)),
+            "a/text.parquet": parquet_bytes(with_column(narrow[:5], "age_at_diagnosis", ages)),
             "a/no_rows.parquet": parquet_bytes(narrow[:0]),
             "b/wide.parquet": parquet_bytes(rows[5:100]),
             "b/reordered.parquet": parquet_bytes(narrow[:12].select(narrow.column_names[::-1])),
@@ -293,7 +295,9 @@ def run_logs() -> pa.Table:
     ]
     sites, summaries = zip(*runs)
     times = [day(at // 3) for at in range(len(runs))]
-    return pa.table({"run_id": range(len(runs)), "site": sites, "written_at": times, "summary": summaries})
+    return pa.table(
+        {"run_id": range(len(runs)), "site": sites, "written_at": times, "summary": summaries}
+    )
 
 
 def schema_snapshots() -> pa.Table:
@@ -316,4 +320,6 @@ def schema_snapshots() -> pa.Table:
     snapshots = [(site, *entry) for site in ("a", "b") for entry in enumerate(history)]
     sites, turns, texts = zip(*snapshots, ("alone", 0, history[0]))
     times = [day(turn // 2 if site == "a" else -turn) for site, turn in zip(sites, turns)]
-    return pa.table({"snapshot_id": range(len(sites)), "site": sites, "taken_at": times, "schema_json": texts})
+    return pa.table(
+        {"snapshot_id": range(len(sites)), "site": sites, "taken_at": times, "schema_json": texts}
+    )
