@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from histolake.functions.columns import ColumnOrName, as_column, constants, quote
+from histolake.functions.columns import ColumnOrName, as_column, quote
 
 # Numbers as people write them. Spark's cast also takes "1d", "0x1p3", "NaN" and padding with tabs.
 DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
@@ -26,8 +26,10 @@ def finite_sql(column: str) -> str:
 
 def all_finite(values: ColumnOrName) -> Column:
     """Whether an array of doubles has no gap."""
-    non_finite = constants([math.nan, math.inf, -math.inf], "double")
-    return F.arrays_overlap(values, non_finite).eqNullSafe(False)
+    # Spark sorts NaN above infinity, and a failed search gives null if the array holds a null.
+    has_high_gap = F.coalesce(F.array_max(values) >= math.inf, F.lit(False))
+    has_other_gap = F.coalesce(F.array_contains(values, -math.inf), F.lit(True))
+    return ~(has_high_gap | has_other_gap)
 
 
 def parse_decimal(text: Column) -> Column:

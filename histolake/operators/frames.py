@@ -65,6 +65,11 @@ def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return df if (scan or df).rdd.getNumPartitions() > cores else df.repartition(cores)
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether there is a row. Unlike ``isEmpty``, this doesn't start a task for every partition."""
+    return bool(df.select(F.lit(1)).take(1))
+
+
 def collect_small(df: DataFrame, most_rows: int = SMALL_TABLE_ROWS) -> list[Row]:
     """Collect a whole summary, or raise ``TableTooLarge``. It never returns only a part."""
     rows = df.take(most_rows + 1)

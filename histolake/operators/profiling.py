@@ -63,15 +63,13 @@ def row_gaps(df: DataFrame) -> Column:
     A null cell is listed by its column's ordinal, a NaN or infinite one by the negated ordinal.
     """
     floating = floating_columns(df)
-    cells = ", ".join(
-        f"double({quote(name)})" if name in floating else f"if(isnull({quote(name)}), NULL, 0D)"
-        for name in df.columns
-    )
 
-    def mark(cell: Column, at: Column) -> Column:
-        return F.when(cell.isNull(), at + 1).when(finite(cell).isNull(), -at - 1)
+    def mark(ordinal: int, name: str) -> str:
+        is_infinite = f"abs({quote(name)}) >= double('inf')" if name in floating else "false"
+        return f"if(isnull({quote(name)}), {ordinal}, if({is_infinite}, -{ordinal}, 0))"
 
-    return F.array_compact(F.transform(F.expr(f"array({cells})"), mark))
+    marks = ", ".join(mark(*column) for column in enumerate(df.columns, start=1))
+    return F.array_remove(F.expr(f"array({marks})"), 0)
 
 
 def gap_profile(gaps: DataFrame, columns: Sequence[str]) -> DataFrame:

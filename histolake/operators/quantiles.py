@@ -155,7 +155,8 @@ def _count_buckets(values: DataFrame, by: Sequence[str], bucket: Column) -> Data
 def _buckets_with_rank(buckets: DataFrame) -> list[Row]:
     """The buckets that hold their ``rank``, with its ``place`` among their values."""
     placed = buckets.withColumn("place", F.col("rank") - F.col("before"))
-    return collect_small(placed.where(F.col("place").between(1, F.col("size"))))
+    # Sorted rows are taken from all partitions at once, and unsorted ones in several waves.
+    return collect_small(placed.where(F.col("place").between(1, F.col("size"))).sort("target"))
 
 
 def _divide_buckets(values: DataFrame, by: Sequence[str], undecided: Sequence[tuple]) -> list[Row]:

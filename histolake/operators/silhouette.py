@@ -35,6 +35,18 @@ class Grouping:
     sizes: Mapping[object, int]
     sample_size: int
 
+    @property
+    def chances(self) -> list[float]:
+        """For each group, the probability that one of its rows is drawn."""
+        wanted = self.sample_size
+        if sum(self.sizes.values()) > self.sample_size:
+            wanted = max(self.sample_size / len(self.sizes), LEAST_ROWS_PER_GROUP)
+        return [wanted / size if size else 0.0 for size in self.sizes.values()]
+
+    def position(self) -> Column:
+        """Where a row's label stands among ``sizes``, from 0; -1 if it isn't there."""
+        return F.array_position(constants(self.sizes, "string"), self.label.cast("string")) - 1
+
 
 @dataclass(frozen=True)
 class Silhouettes:
@@ -93,21 +105,15 @@ def with_squared_silhouette(df: DataFrame, axes: Sequence[str], label: str) -> D
 
 
 def _stratified_samples(points: Points, groupings: Sequence[Grouping], seed: int) -> DataFrame:
-    def membership(grouping: Grouping) -> Column:
-        wanted = grouping.sample_size
-        if sum(grouping.sizes.values()) > grouping.sample_size:
-            wanted = max(grouping.sample_size / len(grouping.sizes), LEAST_ROWS_PER_GROUP)
-        chances = constants([wanted / max(size, 1) for size in grouping.sizes.values()], "double")
-        labels = constants(grouping.sizes, "string")
-        group = F.array_position(labels, grouping.label.cast("string")).cast("int") - 1
-        return F.struct(group.alias("group"), chances.alias("chances"))
-
-    draw = uniform_draw(points.key, seed=seed).alias("draw")
-    memberships = F.posexplode(F.array(*map(membership, groupings))).alias("grouping", "member")
+    draw = uniform_draw(points.key, seed=seed)
+    highest = max((chance for one in groupings for chance in one.chances), default=0.0)
+    groups = F.array(*(one.position().cast("int") for one in groupings))
+    chances = F.array(*(constants(one.chances, "double") for one in groupings))
     return (
-        points.table.select(draw, *points.axes, memberships)
-        .where(F.col("draw") < F.get("member.chances", "member.group"))
-        .select("grouping", "member.group", "draw", *points.axes)
+        points.table.where(draw < highest)
+        .select(*points.axes, draw.alias("draw"), groups.alias("groups"))
+        .select(*points.axes, "draw", F.posexplode_outer("groups").alias("grouping", "group"))
+        .where(F.col("draw") < F.get(F.get(chances, "grouping"), "group"))
     )
 
 

@@ -10,6 +10,7 @@ from histolake.functions.columns import vector
 from histolake.lake import Lake, RunSummary
 from histolake.operators.components import Scaling, fit_components
 from histolake.operators.evaluation import confusion_matrix
+from histolake.operators.frames import has_rows
 from histolake.operators.statistics import box_plots
 from histolake.plans.clinical.cases import (
     BY_CLASS,
@@ -95,7 +96,7 @@ def export_cases(lake: Lake) -> RunSummary:
     """Export the cases with their components, the importances and the radar means as CSV."""
     with lake.run("clinical_export") as summary:
         table = lake.read(CLEANSE_TABLE)
-        if table.isEmpty():
+        if not has_rows(table):
             return summary.skip("no rows")
         cases, measures = stored_cases(lake), _measures_in(table)
         full, importance, radar = EXTRACTS

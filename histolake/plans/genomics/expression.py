@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from histolake.datasets import EXPRESSION_SUFFIX, SEED
 from histolake.functions.text import UNKNOWN, clean_category
-from histolake.operators.components import Scaling
-from histolake.operators.frames import small_frame
+from histolake.operators.components import Scaling, fit_components
+from histolake.operators.frames import materialise, small_frame
 from histolake.operators.long_form import explode_features, with_names
 from histolake.operators.moments import correlations
 from histolake.operators.sampling import uniform_sample
@@ -26,8 +26,9 @@ MARKERS_PER_SUBTYPE = 10
 def genomics_standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sample's features as z-scores, in table order."""
     cohort = Cohort.of_raw(raw_samples(spark, data_dir)).complete()
-    z_scores = cohort.fit(0, Scaling.SAMPLE).standardised()
-    return cohort.select("features").select("sample_id", z_scores.alias("scaled_features"))
+    vectors = materialise(cohort.select("features"))
+    z_scores = fit_components(vectors, len(cohort.features), 0, Scaling.SAMPLE).standardised()
+    return vectors.select("sample_id", z_scores.alias("scaled_features"))
 
 
 def genomics_uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def genomics_uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def genomics_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each varying feature's weight in the leading components, and the variance they explain."""
     cohort = Cohort.of_raw(raw_samples(spark, data_dir))
-    fitted = cohort.fit(EXPLAINED_COMPONENTS, Scaling.POPULATION)
+    vectors, width = cohort.select("features"), len(cohort.features)
+    fitted = fit_components(vectors, width, EXPLAINED_COMPONENTS, Scaling.POPULATION)
     rows = [
         (number + 1, feature, loading, fitted.explained[number])
         for number, loadings in enumerate(fitted.loadings)

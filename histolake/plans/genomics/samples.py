@@ -14,7 +14,7 @@ from histolake.datasets import (
     ID_COLUMNS,
     NON_FEATURE_COLUMNS,
 )
-from histolake.functions.columns import ColumnOrName, quote, vector
+from histolake.functions.columns import ColumnOrName, computed_once, quote, vector
 from histolake.functions.numbers import all_finite
 from histolake.functions.text import clean_category
 from histolake.lake import Lake
@@ -97,17 +97,14 @@ class Cohort:
 
     def complete(self) -> "Cohort":
         """The samples that have a finite value for every feature."""
-        return replace(self, rows=self.rows.where(all_finite("features")))
+        packed = self.rows.withColumn("features", computed_once(F.col("features")))
+        return replace(self, rows=packed.where(all_finite("features")))
 
     def select(self, *columns: ColumnOrName) -> DataFrame:
         """Each sample once, with its sample_id and the given columns."""
         selected = self.rows.select("sample_id", *columns)
         return selected.dropDuplicates(["sample_id"]) if self.has_copies else selected
 
-    def fit(self, count: int, scaling: Scaling) -> Components:
-        """The first principal components of the features, in which gaps count as 0."""
-        return fit_components(self.select("features"), len(self.features), count, scaling)
-
     def embed(
         self, count: int, scaling: Scaling, *columns: ColumnOrName
     ) -> tuple[Components, Points]:

@@ -13,7 +13,7 @@ from histolake.datasets import WIDEST_RATIO
 from histolake.functions.numbers import total
 from histolake.lake import Lake, RunSummary
 from histolake.operators.dedup import COPIES, copies, distinct_rows, first_per_key
-from histolake.operators.frames import observed
+from histolake.operators.frames import has_rows, observed
 from histolake.operators.schema import conform
 from histolake.plans.images.metadata import (
     CLEANSE_TABLE,
@@ -43,7 +43,7 @@ def cleanse_images(lake: Lake, source: str | None = None) -> RunSummary:
     with lake.run("image_cleanse") as summary:
         stored = read_table(lake.spark, source) if source else lake.read(RAW_TABLE)
         raw = conform(stored, METADATA_COLUMNS | {"modified_at": "timestamp_ntz"}, keep_others=True)
-        if raw.isEmpty():
+        if not has_rows(raw):
             summary.update(initial_rows=0, removed=dict.fromkeys(RULES, 0), final_rows=0)
             return summary
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from histolake.functions.numbers import finite
 from histolake.lake import Lake, RunSummary
-from histolake.operators.frames import attach, collect_small, materialise, small_frame
+from histolake.operators.frames import attach, collect_small, has_rows, materialise, small_frame
 from histolake.operators.statistics import box_plots
 from histolake.plans.images.cleanse import cleansed_images, cleansed_lake
 from histolake.plans.images.metadata import (
@@ -47,7 +47,7 @@ def build_image_tab(lake: Lake) -> RunSummary:
 def export_images(lake: Lake) -> RunSummary:
     """Export all columns of every cleansed image as CSV."""
     with lake.run("image_export") as summary:
-        if not lake.has(CLEANSE_TABLE) or (images := lake.read(CLEANSE_TABLE)).isEmpty():
+        if not lake.has(CLEANSE_TABLE) or not has_rows(images := lake.read(CLEANSE_TABLE)):
             return summary.skip("no rows")
         summary["extracts"] = lake.export(images, *EXTRACTS)
         return summary

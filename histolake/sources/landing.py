@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from histolake.datasets import SUPPORTED_EXTENSIONS
 from histolake.functions.paths import extension
 from histolake.functions.periods import in_utc
-from histolake.operators.frames import small_frame
+from histolake.operators.frames import has_rows, small_frame
 from histolake.sources import storage
 from histolake.sources.tables import MissingInput, input_table
 
@@ -41,7 +41,7 @@ def is_supported(dataset: str) -> Column:
 
 def require_usable_file(files: DataFrame, dataset: str) -> None:
     """Fail unless a supported file has content. The scan stops at the first one."""
-    if files.where(is_supported(dataset) & (F.octet_length("content") > 0)).isEmpty():
+    if not has_rows(files.where(is_supported(dataset) & (F.octet_length("content") > 0))):
         raise NoUsableFile(dataset)
 
 
