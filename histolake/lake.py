@@ -50,7 +50,9 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder, for a run that keeps no history."""
-        return cls(spark, f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}")
+        root = f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}"
+        log.info("writing to the scratch lake %s", root)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         """The full path of a table or document."""

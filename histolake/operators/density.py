@@ -12,7 +12,7 @@ from histolake.functions.numbers import equal_width_bin, finite
 from histolake.operators.frames import attach, collect_small
 from histolake.operators.statistics import describe
 
-# The normal reference rule for the bandwidth, and the interquartile range of a standard normal.
+# The factor of the rule of thumb for bandwidths, and the interquartile range of a standard normal.
 BANDWIDTH_FACTOR = 1.059
 NORMAL_IQR = 1.349
 # Values are pooled in bins of 1/32 bandwidth, which moves a density by well under 1%.

@@ -20,14 +20,16 @@ FENCE_TOLERANCE = 1e-9
 def summarise(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``cells``, ``n`` values, mean, sample variance, min_value and max_value.
 
-    A constant group gets exactly its value as mean, however the partial sums were rounded.
+    A constant group gets exactly its value as mean and exactly 0 as variance, however the
+    partial results were rounded.
     """
     lowest, highest = F.min("value"), F.max("value")
+    is_constant = (F.count("value") > 1) & (lowest == highest)
     return values.groupBy(*by).agg(
         F.count("*").alias("cells"),
         F.count("value").alias("n"),
-        F.when(lowest == highest, lowest).otherwise(F.avg("value")).alias("mean"),
-        F.var_samp("value").alias("variance"),
+        F.when(is_constant, lowest).otherwise(F.avg("value")).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(F.var_samp("value")).alias("variance"),
         lowest.alias("min_value"),
         highest.alias("max_value"),
     )

@@ -23,11 +23,6 @@ def frequencies(df: DataFrame, by: ColumnOrName, count: str, share: str) -> Data
     return with_percent(df.groupBy(by).agg(F.count("*").alias(count)), count, share)
 
 
-def most_frequent(df: DataFrame, column: str, top: int = 100) -> dict[object, int]:
-    """The most frequent values of a column with their counts, for a run summary."""
-    return dict(df.groupBy(column).count().sort(F.desc("count"), column).take(top))
-
-
 def cross_tabulation(df: DataFrame, row: str, column: str) -> DataFrame:
     """Count the rows for every combination of two non-null text categories that occur.
 

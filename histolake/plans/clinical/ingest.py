@@ -14,14 +14,15 @@ from histolake.operators.dedup import COPIES, copies, first_per_key
 from histolake.operators.frames import materialise, observed
 from histolake.operators.profiling import missing_counts
 from histolake.operators.schema import storable_names
-from histolake.operators.tabulation import most_frequent
 from histolake.plans.clinical.cases import LINEAGE_COLUMNS, RAW_TABLE
+from histolake.plans.reporting import record_frequencies
 from histolake.session import concurrently
 from histolake.sources.csv_deliveries import (
     CORRUPT_RECORD_COLUMNS,
-    cell_findings,
-    header_findings,
+    FINDINGS,
     is_corrupt,
+    is_good,
+    schema_findings,
     split_records,
     typed_records,
 )
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "raw/clinical_quarantine"
 FINDINGS_TABLE = "raw/clinical_findings"
+DIAGNOSIS_TABLE = "raw/clinical_diagnoses"
 
 EXCERPT_LENGTH = 200
 LOGGED_EXAMPLES = 5
@@ -52,12 +54,12 @@ def ingest_cases(lake: Lake, landing: Landing, force: bool = False) -> RunSummar
         files = csv_files(landing.files("clinical"))
         require_usable_file(files, "clinical")
         records = materialise(typed_records(files, CASE_COLUMNS))
-        good = records.where(~is_corrupt())
+        good = records.where(is_good())
         corrupt, columns, diagnoses = concurrently(
             lake.spark,
             lambda: _quarantine(lake, records),
-            lambda: _record_findings(lake, _schema_findings(files, records)),
-            lambda: most_frequent(good, "diagnosis"),
+            lambda: _record_findings(lake, schema_findings(records)),
+            lambda: record_frequencies(lake, good, "diagnosis", DIAGNOSIS_TABLE),
         )
         summary.update(columns, corrupt_records=corrupt, diagnosis_values=list(diagnoses))
 
@@ -95,7 +97,7 @@ def clinical_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_csv_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's missing columns, new columns and measures with cells that aren't numbers."""
     files = csv_files(PackedLanding(spark, data_dir).files("clinical"))
-    return _schema_findings(files, typed_records(files, CASE_COLUMNS))
+    return schema_findings(typed_records(files, CASE_COLUMNS))
 
 
 def _excerpt() -> Column:
@@ -113,17 +115,13 @@ def _quarantine(lake: Lake, records: DataFrame) -> int:
     return counts.get["records"]
 
 
-def _schema_findings(files: DataFrame, records: DataFrame) -> DataFrame:
-    return header_findings(files, CASE_COLUMNS).union(cell_findings(records))
-
-
 def _record_findings(lake: Lake, findings: DataFrame) -> dict[str, list[str]]:
     """Store the findings per file, and name the columns of each kind, the most common first."""
     lake.write(findings, FINDINGS_TABLE)
     counts = lake.read(FINDINGS_TABLE).groupBy("finding", "column_name").count()
     # Only the extra columns can be many, so they come last. One more than is kept shows an excess.
     ordered = counts.sort(F.col("finding") == "extra", F.desc("count"), "column_name")
-    names: dict[str, list[str]] = {"missing": [], "not_numeric": [], "extra": []}
+    names: dict[str, list[str]] = {finding: [] for finding in FINDINGS}
     for row in ordered.take(2 * len(CASE_COLUMNS) + MOST_EXTRA_COLUMNS + 1):
         names[row.finding].append(row.column_name)
     return {

@@ -7,13 +7,14 @@ from histolake.datasets import IMAGE_CLASSES
 from histolake.functions.numbers import total
 from histolake.lake import Lake, RunSummary
 from histolake.operators.frames import materialise, observed, small_frame
-from histolake.operators.tabulation import most_frequent
 from histolake.plans.images.metadata import RAW_TABLE
 from histolake.plans.images.quality import dimension_stats
+from histolake.plans.reporting import record_frequencies
 from histolake.session import concurrently
 from histolake.sources.images import METADATA_COLUMNS, STATUSES, VALID, check_png_files, scan_images
 from histolake.sources.landing import Landing, PackedLanding
 
+CATEGORY_TABLE = "raw/images_categories"
 DUPLICATE_TABLE = "raw/images_duplicates"
 REJECTED_TABLE = "raw/images_rejected"
 REJECTED_COLUMNS = ("path", "modified_at", "status", "size_bytes")
@@ -39,7 +40,7 @@ def ingest_images(lake: Lake, landing: Landing, force: bool = False) -> RunSumma
         _, summary["categories"], summary["sizes"], summary["duplicates"] = concurrently(
             lake.spark,
             lambda: lake.write(scanned.where(~is_valid).select(*REJECTED_COLUMNS), REJECTED_TABLE),
-            lambda: most_frequent(images, "category"),
+            lambda: record_frequencies(lake, images, "category", CATEGORY_TABLE),
             lambda: dimension_stats(images).first().asDict(),
             lambda: _record_duplicates(lake, images),
         )

@@ -1,10 +1,11 @@
-"""Metric reports: JSON documents of sections, items and statistics."""
+"""Metric reports as JSON documents of sections, items and statistics, and counts for run logs."""
 
 from collections.abc import Collection, Iterable
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from histolake.lake import Lake
 from histolake.operators.frames import small_frame
@@ -13,6 +14,8 @@ from histolake.session import concurrently
 # One figure of a report: section, item, statistic and value.
 Figure = tuple[str, object, str, float | None]
 
+LOGGED_VALUES = 100
+
 
 def write_report(lake: Lake, name: str, *parts: Iterable[Figure]) -> int:
     """Write figures as one document, nested by section and item, and return their number.
@@ -40,3 +43,9 @@ def read_report(
     ]
     schema = f"section string, {item_column} string, statistic string, value double"
     return small_frame(lake.spark, figures, schema)
+
+
+def record_frequencies(lake: Lake, df: DataFrame, column: str, table: str) -> dict[object, int]:
+    """Store how often each value of a column occurs, and return the most frequent for a run log."""
+    lake.write(df.groupBy(column).count(), table)
+    return dict(lake.read(table).sort(F.desc("count"), column).take(LOGGED_VALUES))

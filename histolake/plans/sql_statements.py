@@ -12,7 +12,7 @@ from pathlib import Path
 _VIEWS = Path(__file__).parent / "sql" / "views"
 
 
-def reference_sql(query: Callable) -> str | None:
+def sql_statement(query: Callable) -> str | None:
     """The complete SQL statement for a query function; None if SQL can't state its result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     if not path.exists():

@@ -8,7 +8,7 @@ The dialect: commas, LF or CRLF, and empty lines skipped. A field that starts wi
 may hold commas, line breaks and doubled quotes; if the quote never closes it runs to the end.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ _RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
 
 CORRUPT_RECORD_COLUMNS = ("path", "record_no", "expected_fields", "found_fields", "corrupt_text")
+FINDINGS = ("missing", "extra", "not_numeric")
 
 
 def is_corrupt() -> Column:
@@ -32,20 +33,13 @@ def is_corrupt() -> Column:
     return F.col("found_fields") != F.col("expected_fields")
 
 
-def with_headers(files: DataFrame) -> DataFrame:
-    """Add ``header``, the column names with underscores for spaces, to the files that have one."""
-    first = F.col("_first")
-    names = F.transform(_fields(first), lambda name: F.replace(name, F.lit(" "), F.lit("_")))
-    return (
-        files.withColumn("_first", computed_once(F.regexp_extract("content", _RECORD, 0)))
-        .where(first != "")
-        .withColumn("header", computed_once(names))
-        .drop("_first")
-    )
+def is_good() -> Column:
+    """Whether a record follows the header and has as many fields."""
+    return (F.col("record_no") > 0) & ~is_corrupt()
 
 
 def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
-    """One row per record after the header, with its ``fields`` as text.
+    """One row per record, with its ``fields`` as text. A file's header is its record 0.
 
     Also gives path, arrived_at, record_no, expected_fields, found_fields and, where those two
     differ, the record as written in ``corrupt_text``. ``per_file`` adds columns that are computed
@@ -54,10 +48,9 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     per_file["expected_fields"] = F.size("header")
     texts = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD), 0))
     records = (
-        with_headers(spread(files))
+        _with_headers(spread(files))
         .withColumns(per_file)
         .select("path", "arrived_at", *per_file, texts.alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
     )
     # One file can hold most of a small scan, so its records are dealt out again before the costly
     # part. It can't dominate a large scan, as a value has at most 2 GB.
@@ -75,9 +68,10 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
 def typed_records(files: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     """``split_records`` with the expected bigint, double and string columns instead of fields.
 
-    Absent columns, empty cells and cells that don't parse are null. ``bad_cells`` names the
-    double columns whose cell holds something else than a finite number, and ``extra_columns``
-    maps the file's other columns to their cells. Of two columns with one name, the first counts.
+    Absent columns, empty cells and cells that don't parse are null. ``extra_columns`` maps the
+    file's other columns to their cells; of two columns with one name, the first counts. For
+    ``schema_findings``, a header names its ``missing`` and ``extra`` columns, and a good record
+    the double columns that are ``not_numeric`` in it.
     """
     decimals = [name for name, data_type in expected.items() if data_type == "double"]
     others = [name for name in expected if name not in decimals]
@@ -105,41 +99,40 @@ def typed_records(files: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     def is_bad(_: Column, at: Column) -> Column:
         return F.col("numbers")[at].isNull() & (F.trim(cell(F.col("decimals_at")[at])) != "")
 
+    def is_absent(_: Column, at: Column) -> Column:
+        return F.concat("decimals_at", "others_at")[at] < 0
+
+    is_header = F.col("record_no") == 0
+    findings = {
+        "missing": F.when(is_header, F.filter(constants(decimals + others, "string"), is_absent)),
+        "extra": F.when(is_header, F.map_keys("extras_at")),
+        "not_numeric": F.when(is_good(), F.filter(constants(decimals, "string"), is_bad)),
+    }
     numbers = F.transform(F.transform("decimals_at", lambda at: parse_decimal(cell(at))), finite)
     return records.withColumn("numbers", computed_once(numbers)).select(
         "arrived_at",
         *CORRUPT_RECORD_COLUMNS,
         *map(typed, expected),
-        F.filter(constants(decimals, "string"), is_bad).alias("bad_cells"),
         F.transform_values("extras_at", lambda _, at: text(at)).alias("extra_columns"),
+        *(names.alias(finding) for finding, names in findings.items()),
     )
 
 
-def header_findings(files: DataFrame, expected: Collection[str]) -> DataFrame:
-    """One row (path, column_name, finding, bad_cells) per 'missing' or 'extra' column."""
-    names = constants(expected, "string")
-    differences = with_headers(files).select(
-        "path",
-        F.array_except(names, "header").alias("missing"),
-        F.array_except("header", names).alias("extra"),
-    )
-    return differences.unpivot("path", None, "finding", "names").select(
-        "path",
-        F.explode("names").alias("column_name"),
-        "finding",
-        F.lit(0).cast("bigint").alias("bad_cells"),
+def schema_findings(records: DataFrame) -> DataFrame:
+    """From ``typed_records``, one row (path, column_name, finding, bad_cells) per finding."""
+    return (
+        records.unpivot("path", FINDINGS, "finding", "names")
+        .select("path", F.explode("names").alias("column_name"), "finding")
+        .groupBy("path", "column_name", "finding")
+        .agg(F.count_if(F.col("finding") == "not_numeric").alias("bad_cells"))
     )
 
 
-def cell_findings(records: DataFrame) -> DataFrame:
-    """One row like those of ``header_findings`` per column that is 'not_numeric' in a file."""
-    return (
-        records.where(~is_corrupt())
-        .select("path", F.explode_outer("bad_cells").alias("column_name"))
-        .dropna()
-        .groupBy("path", "column_name")
-        .agg(F.lit("not_numeric").alias("finding"), F.count("*").alias("bad_cells"))
-    )
+def _with_headers(files: DataFrame) -> DataFrame:
+    """Add ``header``, the column names with underscores for spaces."""
+    firsts = files.withColumn("first", computed_once(F.regexp_extract("content", _RECORD, 0)))
+    names = _fields(F.replace("first", F.lit(" "), F.lit("_")))
+    return firsts.withColumn("header", computed_once(names))
 
 
 def _positions(names: Column) -> Column:

@@ -26,6 +26,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def takes_unicode_names(spark: SparkSession, path: str) -> bool:
+    """Whether file names may go beyond ASCII. On a local disk that needs a UTF-8 locale."""
+    if spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8":
+        return True
+    return not qualified(spark, path).startswith("file:")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

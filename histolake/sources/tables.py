@@ -8,6 +8,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from histolake.functions.columns import quote
@@ -15,6 +16,9 @@ from histolake.sources import storage
 
 SCHEMA_FILE = "_schema.json"
 
+# Marks a partition column whose folder names had to be reduced to ASCII.
+_URL_ENCODED = {"url_encoded": True}
+
 
 class MissingInput(FileNotFoundError):
     """A job's input is absent or holds nothing that it can use."""
@@ -53,6 +57,9 @@ def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
         raise MissingInput(f"{path} has not been written")
     schema = stored_schema(spark, path)
     table = spark.read.schema(schema).parquet(path)
+    for field in schema:
+        if field.metadata == _URL_ENCODED:
+            table = table.withColumn(field.name, F.url_decode(field.name))
     return table if table.columns == schema.names else table.selectExpr(*map(quote, schema.names))
 
 
@@ -67,6 +74,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     Every task writes its own rows of each partition. Gathering a partition first would send the
     most frequent class through one task.
     """
+    for name in partition_by:
+        if (name, "string") in df.dtypes and not storage.takes_unicode_names(df.sparkSession, path):
+            df = df.withColumn(name, F.url_encode(name)).withMetadata(name, _URL_ENCODED)
     writer = ready_to_write(df).option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by))
     storage.write_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.json())

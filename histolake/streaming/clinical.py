@@ -19,7 +19,13 @@ from histolake.plans.clinical.cases import (
 )
 from histolake.plans.clinical.ingest import csv_files
 from histolake.session import concurrently
-from histolake.sources.csv_deliveries import CORRUPT_RECORD_COLUMNS, is_corrupt, typed_records
+from histolake.sources.csv_deliveries import (
+    CORRUPT_RECORD_COLUMNS,
+    FINDINGS,
+    is_corrupt,
+    is_good,
+    typed_records,
+)
 from histolake.sources.landing import PACKED_TABLES
 from histolake.sources.tables import input_path
 from histolake.streaming.feeds import Batch, Feed
@@ -52,9 +58,9 @@ def follow_deliveries(lake: Lake, feed: Feed) -> RunSummary:
     """Append the records of arriving CSV files, set corrupt ones aside, and count both by day."""
 
     def store(batch: Batch) -> None:
-        with cached(typed_records(batch.rows, CASE_COLUMNS).drop("bad_cells")) as records:
+        with cached(typed_records(batch.rows, CASE_COLUMNS).drop(*FINDINGS)) as records:
             origin = ("path", "record_no", "arrived_at")
-            good = records.where(~is_corrupt()).selectExpr(*origin, *CASE_COLUMNS, "extra_columns")
+            good = records.where(is_good()).selectExpr(*origin, *CASE_COLUMNS, "extra_columns")
             corrupt = records.where(is_corrupt()).select(*CORRUPT_RECORD_COLUMNS, "arrived_at")
             concurrently(
                 batch.lake.spark,
@@ -132,7 +138,7 @@ def _ledger_entries(files: DataFrame, records: DataFrame) -> DataFrame:
     file_entries = files.select(day, F.lit(1).alias("files"), empty.alias("empty_files"))
     record_entries = records.select(
         day,
-        (~is_corrupt()).cast("int").alias("good_records"),
+        is_good().cast("int").alias("good_records"),
         is_corrupt().cast("int").alias("corrupt_records"),
     )
     return file_entries.unionByName(record_entries, allowMissingColumns=True).fillna(0)

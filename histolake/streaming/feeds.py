@@ -1,6 +1,8 @@
 """Reading a growing input table in micro-batches."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ _ON_DISK_STATE = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -50,22 +54,34 @@ class Feed:
         return reader.parquet(f"{folder}/{{{name}}}")
 
     def run(
-        self, lake: Lake, job: str, stream: DataFrame, store: Callable[[Batch], None]
+        self,
+        lake: Lake,
+        job: str,
+        stream: DataFrame,
+        store: Callable[[Batch], None],
+        once_per: Sequence[str] = (),
     ) -> RunSummary:
-        """Hand each batch's new or changed rows to ``store``, from where the job last stopped."""
+        """Hand each batch's new or changed rows to ``store``, from where the job last stopped.
+
+        Of rows that are equal in the columns ``once_per``, only the first is handed on, however
+        late a copy comes. That state has an entry per key, and so is kept in RocksDB.
+        """
+        if once_per:
+            stream = _first_arrivals(stream, once_per)
 
         def store_batch(rows: DataFrame, number: int) -> None:
             store(Batch(Lake(rows.sparkSession, lake.root), number, rows))
 
         with lake.run(job) as summary:
             trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-            query = (
+            writer = (
                 stream.writeStream.outputMode("update")
                 .option("checkpointLocation", lake.path(f"checkpoints/{job}"))
                 .trigger(**trigger)
                 .foreachBatch(store_batch)
-                .start()
             )
+            with _defaults(lake.spark, _ON_DISK_STATE if once_per else {}):
+                query = writer.start()
             try:
                 query.awaitTermination()
             finally:
@@ -73,24 +89,25 @@ class Feed:
             return summary
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session like this one whose streams keep their state in RocksDB and not on the heap."""
-    settings = spark.conf.getAll
-    if f"{_STATE_STORE}.providerClass" in settings:
-        return spark
-    session = spark.newSession()
-    for name, value in (_ON_DISK_STATE | settings).items():
-        if session.conf.isModifiable(name) or name.startswith(_STATE_STORE):
-            session.conf.set(name, value)
-    return session
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies the settings when it starts."""
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass each row on once, in the batch that first brings its key, however late a copy comes.
+def _first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row in the batch that first brings its key.
 
     A streaming ``dropDuplicates`` shuffles every copy to the task that owns its key. As an
-    aggregation, copies are merged before the shuffle. The state has an entry per key, so the
-    stream should belong to a session ``with_state_on_disk``.
+    aggregation, copies are merged before the shuffle.
     """
     others = [F.first(name).alias(name) for name in stream.columns if name not in key]
     # In a stream this is the time of the batch, which stays the same when the batch is repeated.

@@ -15,7 +15,7 @@ from histolake.operators.profiling import breaks_any
 from histolake.plans.genomics.anomalies import COMPONENTS, DistanceModel, fit_distances
 from histolake.plans.genomics.samples import INPUT_TABLE, Cohort
 from histolake.sources.tables import input_path, read_table
-from histolake.streaming.feeds import Batch, Feed, first_arrivals, with_state_on_disk
+from histolake.streaming.feeds import Batch, Feed
 from histolake.streaming.tables import StreamTable, summed_by
 
 WEEKLY_QUALITY = StreamTable("reports/genomics_weekly_quality", summed_by("week_start"))
@@ -33,7 +33,7 @@ def follow_quality(lake: Lake, feed: Feed) -> RunSummary:
         "missing_survival": finite("survival_months").isNull(),
         "out_of_range": breaks_any(RANGE_RULES),
     }
-    checked = feed.rows(with_state_on_disk(lake.spark)).select(
+    checked = feed.rows(lake.spark).select(
         "sample_id",
         week_of("assayed_at").alias("week_start"),
         *(defect.cast("int").alias(name) for name, defect in defects.items()),
@@ -43,7 +43,7 @@ def follow_quality(lake: Lake, feed: Feed) -> RunSummary:
         counts = batch.rows.select("week_start", F.lit(1).alias("samples"), *defects)
         WEEKLY_QUALITY.write(batch, counts)
 
-    return feed.run(lake, "genomics_quality", first_arrivals(checked, ["sample_id"]), store)
+    return feed.run(lake, "genomics_quality", checked, store, once_per=["sample_id"])
 
 
 def fit_alert_model(lake: Lake, feed: Feed, history_end: date = HISTORY_END) -> RunSummary:
@@ -78,14 +78,14 @@ def follow_anomalies(lake: Lake, feed: Feed, history_end: date = HISTORY_END) ->
         return fitting
     model = DistanceModel(Components.from_document(stored["components"]), stored["threshold"])
     is_later = F.col("assayed_at") >= date.fromisoformat(stored["history_end"])
-    later = feed.rows(with_state_on_disk(lake.spark)).where(is_later)
+    later = feed.rows(lake.spark).where(is_later)
     unusual = model.anomalies(Cohort.of_raw(later, stored["features"]).complete()).rows
     alerts = unusual.select("sample_id", "assayed_at", "anomaly_score")
 
     def store(batch: Batch) -> None:
         ALERTS.write(batch, batch.rows.withColumn("threshold", F.lit(model.threshold)))
 
-    return feed.run(lake, "genomics_alerts", first_arrivals(alerts, ["sample_id"]), store)
+    return feed.run(lake, "genomics_alerts", alerts, store, once_per=["sample_id"])
 
 
 def stream_genomics_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from histolake.session import concurrently
 from histolake.sources.images import VALID, scan_images
 from histolake.sources.landing import PACKED_TABLES
 from histolake.sources.tables import input_path
-from histolake.streaming.feeds import Batch, Feed, first_arrivals, with_state_on_disk
+from histolake.streaming.feeds import Batch, Feed
 from histolake.streaming.tables import StreamTable, summed_by
 
 _ENTRY = ("path", "category", "width", "height")
@@ -55,14 +55,14 @@ def follow_images(lake: Lake, feed: Feed) -> RunSummary:
 
 def follow_class_balance(lake: Lake, feed: Feed) -> RunSummary:
     """Count the usable images per month and class. A resent row counts once."""
-    usable = feed.rows(with_state_on_disk(lake.spark)).where(has_valid_size() & has_known_class())
+    usable = feed.rows(lake.spark).where(has_valid_size() & has_known_class())
     images = usable.select(*FILE_VERSION, F.lower("category").alias("category"))
 
     def store(batch: Batch) -> None:
         month = month_of("modified_at").alias("scan_month")
         MONTHLY_CLASSES.write(batch, batch.rows.select(month, "category", F.lit(1).alias("images")))
 
-    return feed.run(lake, "image_class_balance", first_arrivals(images, images.columns), store)
+    return feed.run(lake, "image_class_balance", images, store, once_per=images.columns)
 
 
 def monthly_class_balance(lake: Lake) -> DataFrame:

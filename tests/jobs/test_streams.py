@@ -10,10 +10,10 @@ import pytest
 
 from histolake.lake import Lake
 from histolake.operators.frames import small_frame
-from histolake.plans.reference_sql import reference_sql
+from histolake.plans.sql_statements import sql_statement
 from histolake.session import concurrently
 from histolake.streaming import clinical, genomics, images
-from histolake.streaming.feeds import Batch, Feed, with_state_on_disk
+from histolake.streaming.feeds import Batch, Feed
 from histolake.streaming.tables import StreamTable, summed_by
 from tests.support import expectations
 from tests.support.compare import assert_same_rows, run_sql
@@ -81,7 +81,7 @@ def lakes(spark, made_up, tmp_path_factory):
 @pytest.mark.parametrize("follow", STREAMS, ids=lambda one: one.__name__)
 def test_no_row_is_lost_or_repeated(follow, lakes, made_up):
     _, read, expectation = STREAMS[follow]
-    sql = reference_sql(expectation)
+    sql = sql_statement(expectation)
     expected = run_sql(sql, made_up.path) if sql else expectation(made_up)
     assert_same_rows(read(lakes[follow]), expected)
 
@@ -107,7 +107,6 @@ def test_parts_absorb_earlier_ones_without_changing_the_table(spark, lake):
     assert opened == {"batch=3", "batch=5"}
 
 
-def test_state_goes_to_disk_without_changing_the_callers_session(spark):
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    assert "RocksDB" in with_state_on_disk(spark).conf.get(setting)
-    assert "RocksDB" not in spark.conf.get(setting)
+def test_seen_keys_go_to_rocksdb_and_the_session_keeps_its_settings(spark, lakes):
+    assert any(Path(lakes[genomics.follow_quality].root).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

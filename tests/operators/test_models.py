@@ -11,6 +11,7 @@ from histolake.operators.isolation import flag_isolated
 from histolake.operators.kmeans import fit_kmeans
 from histolake.operators.moments import correlations
 from histolake.operators.silhouette import Grouping, mean_silhouettes
+from histolake.operators.statistics import summarise
 from tests.support import brute_force as brute
 
 
@@ -33,6 +34,12 @@ def plane():
     return points - points.mean(axis=0)
 
 
+def test_a_constant_has_no_variance_however_it_is_split_over_tasks(spark):
+    values = spark.range(77, numPartitions=7).selectExpr("0 AS g", "0.1D AS value")
+    assert values.select(F.var_samp("value")).first()[0] > 0
+    assert summarise(values, ["g"]).select("mean", "variance").first() == (0.1, 0)
+
+
 def test_correlations_keep_their_digits_and_use_the_rows_that_a_pair_shares(spark):
     random = np.random.default_rng(0)
     table = random.normal(size=(300, 4))

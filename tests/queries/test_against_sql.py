@@ -4,7 +4,7 @@ import pytest
 
 from histolake.plans.catalogue import all_queries
 from histolake.plans.pipeline import JobsFailed
-from histolake.plans.reference_sql import reference_sql
+from histolake.plans.sql_statements import sql_statement
 from histolake.sources.tables import MissingInput
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.made_up import write_tables
@@ -32,10 +32,10 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@checks(*filter(reference_sql, all_queries().values()))
+@checks(*filter(sql_statement, all_queries().values()))
 def test_query_returns_what_its_sql_states(request, result, tables):
     query = request.node.callspec.params["result"]
-    assert_same_table(result, run_sql(reference_sql(query), tables.path))
+    assert_same_table(result, run_sql(sql_statement(query), tables.path))
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +59,7 @@ def test_query_copes_with_empty_tables(query, empty_results, empty_tables):
     if query.__name__ in NEED_DELIVERIES:
         with pytest.raises((MissingInput, JobsFailed), match="no (clinical|genomics)"):
             outcome.result()
-    elif sql := reference_sql(query):
+    elif sql := sql_statement(query):
         assert_same_table(outcome.result(), run_sql(sql, empty_tables))
     else:
         assert len(outcome.result()) == ROWS_WITHOUT_INPUT.get(query.__name__, 0)

@@ -5,7 +5,7 @@ from histolake.plans.images.cleanse import image_cleanse
 from histolake.plans.operations.inventory import landing_inventory
 from histolake.plans.pipeline import lake_full_run
 from histolake.plans.publishing import bi_export, dashboard_tables
-from histolake.plans.reference_sql import reference_sql
+from histolake.plans.sql_statements import sql_statement
 from histolake.sources.landing import PACKED_TABLES
 from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -50,6 +50,6 @@ def test_extracts_read_back_with_one_record_per_row(result, tables):
         "clinical_feature_importance": np.isfinite(tables.cases.values).any(axis=0).sum(),
         "clinical_radar_means": 10,
         "genomics_data_full": len(tables.samples),
-        "images_data_full": len(run_sql(reference_sql(image_cleanse), tables.path)),
+        "images_data_full": len(run_sql(sql_statement(image_cleanse), tables.path)),
     }
     assert_same_rows(result, expected.items())

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from histolake.sources.csv_deliveries import split_records
@@ -50,21 +50,23 @@ def as_files(spark, contents, ending, time="arrived_at"):
     return spark.createDataFrame(file_table(files, time))
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+# Every example is a Spark job, which is too slow for shrinking.
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.generate])
 @given(texts=st.lists(CSV_TEXTS, min_size=100, max_size=100))
 def test_records_split_as_pythons_csv_module_splits_them(spark, texts):
+    texts = [*texts, *(f"header\n{text}" for text in texts)]
     expected = [
         (f"{number:03d}.csv", record_no, fields)
         for number, text in enumerate(texts)
-        for record_no, (fields, _) in enumerate(parse_csv(text), start=1)
+        for record_no, (fields, _) in enumerate(parse_csv(text))
     ]
-    records = split_records(as_files(spark, [f"header\n{text}" for text in texts], "csv"))
+    records = split_records(as_files(spark, texts, "csv"))
     assert_same_rows(records.select("path", "record_no", "fields"), expected)
 
 
 def test_very_long_fields_and_records_are_read_whole(spark):
     text = 'a\n"' + 'say ""x"",\n' * 50_000 + '"\n' + '"",' * 50_000
-    first, second = split_records(as_files(spark, [text], "csv")).sort("record_no").collect()
+    _, first, second = split_records(as_files(spark, [text], "csv")).sort("record_no").collect()
     assert first.fields == ['say "x",\n' * 50_000]
     assert second.found_fields == 50_001
 

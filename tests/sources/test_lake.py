@@ -6,16 +6,22 @@ import pytest
 from histolake.lake import Lake
 from histolake.operators.frames import materialise, small_frame
 from histolake.session import SHARED_FOLDER_SETTING, shared_folder
+from histolake.sources import storage
 from histolake.sources.extracts import read_extract
 from histolake.sources.tables import MissingInput
 from tests.support.compare import assert_same_rows
 
 
-def test_partition_values_and_column_order_round_trip(spark, lake):
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_partition_values_and_column_order_round_trip(spark, lake, monkeypatch, ascii_only):
+    if ascii_only:
+        monkeypatch.setattr(storage, "takes_unicode_names", lambda *_: False)
     values = ["007", "HR+/X=1%", "a\t", "\xa0é", "*", "..", None]
     rows = [(value, at) for at, value in enumerate(values)]
     lake.write(small_frame(spark, rows, "kind string, at int"), "raw/t", partition_by=["kind"])
     assert_same_rows(lake.read("raw/t"), rows)
+    if ascii_only:
+        assert all(folder.name.isascii() for folder in Path(lake.path("raw/t")).iterdir())
 
 
 def test_writing_again_replaces_all_partitions(spark, lake):
