@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.lake import Lake, RunSummary
+from histolake.session import is_local
 from histolake.sources import storage
 from histolake.sources.tables import read_table
 
@@ -66,8 +67,13 @@ class Feed:
         Of rows that are equal in the columns ``once_per``, only the first is handed on, however
         late a copy comes. That state has an entry per key, and so is kept in RocksDB.
         """
+        settings = {}
         if once_per:
             stream = _first_arrivals(stream, once_per)
+            settings |= _ON_DISK_STATE
+        if is_local(lake.spark):
+            # Nothing merges a stream's partitions, and by default it would open 200 state stores.
+            settings["spark.sql.shuffle.partitions"] = lake.spark.sparkContext.defaultParallelism
 
         def store_batch(rows: DataFrame, number: int) -> None:
             store(Batch(Lake(rows.sparkSession, lake.root), number, rows))
@@ -80,7 +86,7 @@ class Feed:
                 .trigger(**trigger)
                 .foreachBatch(store_batch)
             )
-            with _defaults(lake.spark, _ON_DISK_STATE if once_per else {}):
+            with _defaults(lake.spark, settings):
                 query = writer.start()
             try:
                 query.awaitTermination()
@@ -90,7 +96,7 @@ class Feed:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the settings when it starts."""
     with _starting:
         unset = [name for name in settings if spark.conf.get(name, None) is None]
