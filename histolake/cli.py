@@ -7,6 +7,7 @@ from datetime import date
 
 from histolake.lake import Lake
 from histolake.plans.catalogue import all_queries
+from histolake.plans.genomics.cleanse import cleanse_loaded_samples
 from histolake.plans.genomics.incremental import load_ledger, load_new_fragments
 from histolake.plans.operations.drift import lake_snapshots, schema_changes
 from histolake.plans.operations.inventory import take_inventory
@@ -61,6 +62,8 @@ def _inventory(lake: Lake, options: argparse.Namespace) -> None:
 def _load(lake: Lake, options: argparse.Namespace) -> None:
     """Append the genomic fragments that have not been loaded yet."""
     load_new_fragments(lake, _landing(lake, options), options.through)
+    if options.cleanse:
+        cleanse_loaded_samples(lake)
     load_ledger(lake).show(SHOWN_ROWS, False)
 
 
@@ -117,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = commands[_load].add_argument
     add("--through", type=_month, metavar="YYYY-MM", help="the last month of arrival to load")
+    add("--cleanse", action="store_true", help="then rebuild the cleanse table from all loads")
 
     add = commands[_stream].add_argument
     add("name", choices=STREAMS)

@@ -18,7 +18,6 @@ from histolake.operators.repair import clamp_counts, fill_and_clamp, fit_repairs
 from histolake.operators.schema import conform, empty_columns
 from histolake.plans.clinical.cases import (
     CLEANSE_TABLE,
-    INPUT_TABLE,
     RAW_TABLE,
     clean_diagnosis,
     first_cases,
@@ -27,13 +26,13 @@ from histolake.plans.clinical.cases import (
     record_key,
 )
 from histolake.session import concurrently
-from histolake.sources.tables import input_path, read_table
+from histolake.sources.tables import Source
 
 
-def cleanse_cases(lake: Lake, source: str | None = None) -> RunSummary:
-    """Replace the cleanse table, from the lake's raw snapshot or from the table at ``source``."""
+def cleanse_cases(lake: Lake, source: Source | None = None) -> RunSummary:
+    """Replace the cleanse table, from the lake's raw snapshot or from another ``source``."""
     with lake.run("clinical_cleanse") as summary:
-        stored = read_table(lake.spark, source) if source else lake.read(RAW_TABLE)
+        stored = source() if source else lake.read(RAW_TABLE)
         raw = conform(stored, CASE_COLUMNS, keep_others=True)
         cases, empty = concurrently(
             lake.spark,
@@ -66,7 +65,7 @@ def cleansed_cases(raw: DataFrame) -> DataFrame:
 
 def cleanse_input_cases(lake: Lake, data_dir: str) -> RunSummary:
     """Build the cleanse table from the raw snapshot among the input tables."""
-    return cleanse_cases(lake, input_path(data_dir, INPUT_TABLE))
+    return cleanse_cases(lake, lambda: raw_cases(lake.spark, data_dir))
 
 
 def cleansed_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -12,11 +12,12 @@ from histolake.operators.dedup import COPIES, distinct_rows
 from histolake.operators.frames import materialise, observed
 from histolake.operators.repair import fill_gaps, fit_repairs
 from histolake.operators.schema import empty_columns
+from histolake.plans.genomics.incremental import LOAD_MONTH, loaded_samples
 from histolake.plans.genomics.ingest import ingest_samples
 from histolake.plans.genomics.samples import (
     CLEANSE_TABLE,
-    INPUT_TABLE,
     RAW_TABLE,
+    raw_samples,
     stored_samples,
     with_clean_categories,
     with_core_columns,
@@ -24,17 +25,19 @@ from histolake.plans.genomics.samples import (
 from histolake.session import concurrently
 from histolake.sources.fragments import LINEAGE_COLUMNS
 from histolake.sources.landing import PackedLanding
-from histolake.sources.tables import input_path, read_table
+from histolake.sources.tables import Source
 
 
-def cleanse_samples(lake: Lake, source: str | None = None, key: Sequence[str] = ()) -> RunSummary:
+def cleanse_samples(
+    lake: Lake, source: Source | None = None, key: Sequence[str] = ()
+) -> RunSummary:
     """Drop copies and empty columns, clean the categories and fill ages and months with medians.
 
-    Reads the lake's raw table, or the table at ``source``. If rows that are equal in ``key`` are
-    known to be copies, the medians are found from a few columns alone.
+    Reads the lake's raw table, or another ``source``. If rows that are equal in ``key`` are known
+    to be copies, the medians are found from a few columns alone.
     """
     with lake.run("genomics_cleanse") as summary:
-        stored = read_table(lake.spark, source) if source else lake.read(RAW_TABLE)
+        stored = source() if source else lake.read(RAW_TABLE)
         raw = with_core_columns(stored.drop(*LINEAGE_COLUMNS))
         if key:
             samples = distinct_rows(raw, key)
@@ -66,7 +69,12 @@ def cleanse_samples(lake: Lake, source: str | None = None, key: Sequence[str] =
 
 def cleanse_input_samples(lake: Lake, data_dir: str) -> RunSummary:
     """Build the cleanse table from the raw table among the input tables."""
-    return cleanse_samples(lake, input_path(data_dir, INPUT_TABLE), key=["sample_id"])
+    return cleanse_samples(lake, lambda: raw_samples(lake.spark, data_dir), key=["sample_id"])
+
+
+def cleanse_loaded_samples(lake: Lake) -> RunSummary:
+    """Build the cleanse table from the monthly loads."""
+    return cleanse_samples(lake, lambda: loaded_samples(lake).drop(LOAD_MONTH))
 
 
 def cleansed_lake(spark: SparkSession, data_dir: str) -> Lake:

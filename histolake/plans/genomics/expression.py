@@ -33,9 +33,8 @@ def genomics_standardised_features(spark: SparkSession, data_dir: str) -> DataFr
 
 def genomics_uniform_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of the distinct rows, for costly diagnostics and for display."""
-    categories = ("country", "molecular_subtype")
-    rows = raw_samples(spark, data_dir).select("sample_id", *categories)
-    return with_clean_categories(uniform_sample(rows, "sample_id", SAMPLE_SIZE, SEED), categories)
+    rows = raw_samples(spark, data_dir).select("sample_id", "country", "molecular_subtype")
+    return with_clean_categories(uniform_sample(rows, "sample_id", SAMPLE_SIZE, SEED))
 
 
 def genomics_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def feature_profile(vectors: DataFrame, group: str, features: Sequence[str]) ->
 def genomics_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct samples per country, under the names that the dashboard's map shows."""
     samples = distinct_samples(raw_samples(spark, data_dir), "country")
-    return country_counts(with_clean_categories(samples, ["country"]))
+    return country_counts(with_clean_categories(samples))
 
 
 def genomics_country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def genomics_country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def genomics_subtype_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of every subtype in every country, also as shares of either."""
     axes = ("country", "molecular_subtype")
-    samples = with_clean_categories(distinct_samples(raw_samples(spark, data_dir), *axes), axes)
+    samples = with_clean_categories(distinct_samples(raw_samples(spark, data_dir), *axes))
     return cross_tabulation(samples, *axes).select(
         *axes,
         F.col("count").alias("samples"),

@@ -51,9 +51,10 @@ def with_core_columns(samples: DataFrame) -> DataFrame:
     return conform(samples, ids | critical, keep_others=True)
 
 
-def with_clean_categories(samples: DataFrame, names: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Trim and upper-case the categories, with UNKNOWN for null and empty ones."""
-    return samples.withColumns({name: clean_category(name) for name in names})
+def with_clean_categories(samples: DataFrame) -> DataFrame:
+    """Trim and upper-case the categories among the columns; null and empty ones become UNKNOWN."""
+    present = [name for name in CATEGORY_COLUMNS if name in samples.columns]
+    return samples.withColumns({name: clean_category(name) for name in present})
 
 
 def distinct_samples(raw: DataFrame, *columns: ColumnOrName) -> DataFrame:

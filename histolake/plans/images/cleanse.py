@@ -18,7 +18,6 @@ from histolake.operators.schema import conform
 from histolake.plans.images.metadata import (
     CLEANSE_TABLE,
     FILE_VERSION,
-    INPUT_TABLE,
     RAW_TABLE,
     aspect_ratio,
     has_extreme_ratio,
@@ -28,20 +27,20 @@ from histolake.plans.images.metadata import (
 )
 from histolake.session import concurrently
 from histolake.sources.images import METADATA_COLUMNS
-from histolake.sources.tables import input_path, read_table
+from histolake.sources.tables import Source
 
 RULES = ("exact_duplicate", "hash_duplicate", "invalid_dimensions", "unknown_category")
 
 _RULE_COLUMNS = (*FILE_VERSION, "file_hash", "category", "width", "height")
 
 
-def cleanse_images(lake: Lake, source: str | None = None) -> RunSummary:
-    """Replace the cleanse table, from the lake's raw metadata or from the table at ``source``.
+def cleanse_images(lake: Lake, source: Source | None = None) -> RunSummary:
+    """Replace the cleanse table, from the lake's raw metadata or from another ``source``.
 
     Nothing is written if there is no row to cleanse.
     """
     with lake.run("image_cleanse") as summary:
-        stored = read_table(lake.spark, source) if source else lake.read(RAW_TABLE)
+        stored = source() if source else lake.read(RAW_TABLE)
         raw = conform(stored, METADATA_COLUMNS | {"modified_at": "timestamp_ntz"}, keep_others=True)
         if not has_rows(raw):
             summary.update(initial_rows=0, removed=dict.fromkeys(RULES, 0), final_rows=0)
@@ -76,7 +75,7 @@ def cleansed_images(raw: DataFrame, *columns: str) -> DataFrame:
 
 def cleanse_input_images(lake: Lake, data_dir: str) -> RunSummary:
     """Build the cleanse table from the metadata among the input tables."""
-    return cleanse_images(lake, input_path(data_dir, INPUT_TABLE))
+    return cleanse_images(lake, lambda: raw_images(lake.spark, data_dir))
 
 
 def cleansed_lake(spark: SparkSession, data_dir: str) -> Lake:

@@ -5,7 +5,7 @@ get back the same column order and partition types, even from a table without ro
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from histolake.functions.columns import quote
 from histolake.sources import storage
 
+# Opens a job's input. The job calls it, so that a failure to do so enters the job's summary.
+Source = Callable[[], DataFrame]
+
 SCHEMA_FILE = "_schema.json"
 
 # Marks a partition column whose folder names had to be reduced to ASCII.

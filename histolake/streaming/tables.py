@@ -32,6 +32,9 @@ class StreamTable:
 
     def write(self, batch: Batch, rows: DataFrame) -> None:
         """Store what a batch adds to the table."""
+        if batch.lake.has(self._part(batch.number + 1)):
+            # Only the last batch is ever repeated. Going on would count the later ones twice.
+            raise ValueError(f"{self.name} is ahead of its stream, whose checkpoint must be lost")
         if absorbed := self._parts(batch.number + 1 - self._span(batch.number), batch.number):
             rows = rows.unionByName(_read_parts(batch.lake, absorbed))
         batch.lake.write(self.merge(rows) if self.merge else rows, self._part(batch.number))

@@ -90,6 +90,7 @@ def test_cleanse_summaries_account_for_every_row(built):
 
 
 def test_chosen_subtypes_are_read_without_touching_the_others(copy):
+    # The damage is made up for the test: reading this partition would fail.
     for file in part_files(copy, "cleanse/genomics/molecular_subtype=TYPE_A"):
         file.write_bytes(b"unreadable")
     chosen = stored_samples(copy, ["HR+/X=1%"])

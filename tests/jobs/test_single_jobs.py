@@ -4,9 +4,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from histolake.cli import main
 from histolake.operators.frames import small_frame
+from histolake.operators.joins import ROWS_PER_SHARE
 from histolake.plans.clinical import ingest
+from histolake.plans.clinical.cases import raw_cases
 from histolake.plans.genomics.incremental import (
     LOADS,
     load_ledger,
@@ -17,6 +21,7 @@ from histolake.plans.genomics.quality import genomics_range_validation
 from histolake.plans.images.cleanse import cleanse_images, cleanse_input_images
 from histolake.plans.images.presentation import chart_images, image_brightness_box
 from histolake.plans.images.reports import report_images
+from histolake.plans.integration import LINKED_TABLE, link_samples
 from histolake.plans.publishing import bi_export
 from histolake.sources.landing import PackedLanding
 from tests.support.compare import assert_same_rows
@@ -42,6 +47,27 @@ def test_loads_append_resume_and_add_nothing_twice(lake, made_up):
     assert {file: file.stat().st_mtime_ns for file in first_files} == first_files
 
 
+def test_loads_can_feed_the_cleanse_table(lake, made_up):
+    places = ["--lake", lake.root, "--landing", made_up.path]
+    assert main(["load", *places, "--packed", "--cleanse"]) == 0
+    assert lake.read("cleanse/genomics").count() == monthly_loads(made_up)[-1][-1]
+
+
+def test_a_patient_with_very_many_samples_keeps_them_all(spark, lake, made_up):
+    samples = spark.range(3 * ROWS_PER_SHARE).selectExpr(
+        "id AS sample_id",
+        "0L AS patient_id",
+        "' a' AS country",
+        "string(NULL) AS molecular_subtype",
+        "double(id) AS esr1_expr",
+    )
+    cases = raw_cases(spark, made_up.path).withColumn("diagnosis", F.lit("m"))
+    assert link_samples(lake, cases, samples)["final_rows"] == 3 * ROWS_PER_SHARE
+    linked = lake.read(LINKED_TABLE).where("esr1_expr = sample_id")
+    counts = linked.groupBy("diagnosis", "country", "molecular_subtype").count()
+    assert counts.collect() == [("M", "A", "UNKNOWN", 3 * ROWS_PER_SHARE)]
+
+
 def test_rare_extra_columns_are_kept_in_a_map(lake, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "MOST_EXTRA_COLUMNS", 1)
     files = file_table({"a.csv": "id,notes,rare\n1,x,y\n", "b.csv": "id,notes\n2,z\n"})
@@ -54,7 +80,7 @@ def test_rare_extra_columns_are_kept_in_a_map(lake, tmp_path, monkeypatch):
 def test_cleansing_cleansed_images_removes_nothing(lake, made_up, tmp_path):
     kept = cleanse_input_images(lake, made_up.path)["final_rows"]
     shutil.copytree(lake.path("cleanse/images"), tmp_path / "once")
-    again = cleanse_images(lake, str(tmp_path / "once"))
+    again = cleanse_images(lake, lambda: lake.spark.read.parquet(str(tmp_path / "once")))
     assert again["initial_rows"] == again["final_rows"] == kept
 
 

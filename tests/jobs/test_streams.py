@@ -105,6 +105,8 @@ def test_parts_absorb_earlier_ones_without_changing_the_table(spark, lake):
     assert_same_rows(table.read(lake), [("all", 111_111), *((f"own {n}", 1) for n in range(6))])
     opened = {Path(file).parent.name for file in table.read(lake).inputFiles()}
     assert opened == {"batch=3", "batch=5"}
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.write(Batch(lake, 0, rows), rows)
 
 
 def test_seen_keys_go_to_rocksdb_and_the_session_keeps_its_settings(spark, lakes):

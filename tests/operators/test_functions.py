@@ -67,5 +67,6 @@ def test_a_document_must_be_exactly_one_object(evaluate):
     def is_read(document):
         return documents.parse_object(document, "a: int").isNotNull()
 
+    # These documents are made up for the test, and broken on purpose.
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1},{"a": 2}', '[{"a": 1}]', '{"a": NaN}', "1", ""]
     assert evaluate(is_read, "string", [' {"a": 1}\n', *broken]) == [True] + [False] * len(broken)
