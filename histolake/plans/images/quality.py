@@ -1,6 +1,6 @@
 """How varied and how redundant the image archive is, and where its labels contradict each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from histolake.datasets import IMAGE_CLASSES
@@ -31,12 +31,14 @@ def dimension_stats(images: DataFrame) -> DataFrame:
         figures = {"min": F.min(side), "max": F.max(side), "mean": mean}
         return [figure.alias(f"{side}_{name}") for name, figure in figures.items()]
 
-    shapes = images.groupBy(*_SHAPE).count()
+    # Marking one shape per size spares the sets below a distinct aggregation's buffer per size.
+    number = F.row_number().over(Window.partitionBy("width", "height").orderBy("count"))
+    shapes = images.groupBy(*_SHAPE).count().withColumn("is_new_size", number == 1)
     return shapes.select(
         total(count).alias("images"),
         *side_figures("width"),
         *side_figures("height"),
-        F.count_distinct("width", "height").alias("unique_sizes"),
+        F.count_if("is_new_size").alias("unique_sizes"),
         F.sort_array(F.collect_set("mode")).alias("modes"),
         F.sort_array(F.collect_set("format")).alias("formats"),
         F.sort_array(F.collect_set("channels")).alias("channel_counts"),

@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from histolake.sources import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -49,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not is_local(spark):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="histolake-")
-        if not context.getCheckpointDir():
+        if not (context.getCheckpointDir() or "").startswith(storage.qualified(spark, folder)):
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
