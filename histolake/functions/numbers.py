@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, as_column, quote
 
-# Numbers as people write them. Spark's cast also takes "1d", "0x1p3", "NaN" and padding with tabs.
-DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
+# Spark's casts also take "1d", "0x1p3", "NaN" and padding with tabs. Among texts made of these
+# characters, they take exactly the numbers as people write them.
+_DECIMAL_CHARACTERS = r"\A[0-9.eE +-]++\z"
+_INTEGER_CHARACTERS = r"\A[0-9 +-]++\z"
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -34,12 +35,12 @@ def all_finite(values: ColumnOrName) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The number in a space-padded text; null if there is none, infinite if it overflows."""
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer in a space-padded text; null if there is none."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER_CHARACTERS), text.try_cast("bigint"))
 
 
 def total(value: ColumnOrName) -> Column:

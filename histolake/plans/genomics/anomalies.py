@@ -109,9 +109,9 @@ def genomics_anomaly_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def genomics_anomaly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z-score of every feature of every anomaly, with the anomalies ranked by their score.
 
-    The anomalies' features come from scoring the table a second time, which spares them a join.
+    The anomalies' features come from scoring the samples a second time, which spares them a join.
     """
-    cohort = _complete_cohort(spark, data_dir)
+    cohort = _complete_cohort(spark, data_dir).without_copies()
     model, _ = fit_distances(cohort)
     anomalies = model.anomalies(cohort).select("anomaly_score", "features")
     order = [F.desc("anomaly_score"), "sample_id"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from histolake.datasets import EXPRESSION_SUFFIX, SEED
 from histolake.functions.text import UNKNOWN, clean_category
 from histolake.operators.components import Scaling, fit_components
-from histolake.operators.frames import materialise, small_frame
+from histolake.operators.frames import small_frame
 from histolake.operators.long_form import explode_features, with_names
 from histolake.operators.moments import correlations
 from histolake.operators.sampling import uniform_sample
@@ -26,7 +26,7 @@ MARKERS_PER_SUBTYPE = 10
 def genomics_standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sample's features as z-scores, in table order."""
     cohort = Cohort.of_raw(raw_samples(spark, data_dir)).complete()
-    vectors = materialise(cohort.select("features"))
+    vectors = cohort.without_copies().rows
     z_scores = fit_components(vectors, len(cohort.features), 0, Scaling.SAMPLE).standardised()
     return vectors.select("sample_id", z_scores.alias("scaled_features"))
 

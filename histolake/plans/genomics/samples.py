@@ -1,7 +1,6 @@
 """The genomics tables, and the view of their samples that all models share."""
 
 from collections.abc import Collection, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from histolake.functions.numbers import all_finite
 from histolake.functions.text import clean_category
 from histolake.lake import Lake
 from histolake.operators.components import Components, Points, Scaling, fit_components
-from histolake.operators.frames import cached, materialise
+from histolake.operators.frames import materialise
 from histolake.operators.schema import conform, numeric_columns
 from histolake.sources.tables import input_table
 
@@ -106,15 +105,21 @@ class Cohort:
         selected = self.rows.select("sample_id", *columns)
         return selected.dropDuplicates(["sample_id"]) if self.has_copies else selected
 
+    def without_copies(self, *columns: ColumnOrName) -> "Cohort":
+        """Each sample once, with its features and the given columns, ready for several passes.
+
+        The distinct rows of a raw cohort are stored. A cleanse table is simply scanned again.
+        """
+        rows = self.select(*columns, "features")
+        return Cohort(materialise(rows) if self.has_copies else rows, self.features, False)
+
     def embed(
         self, count: int, scaling: Scaling, *columns: ColumnOrName
     ) -> tuple[Components, Points]:
         """Fit the components, and store each sample's place in them with the given columns."""
-        selected = self.select(*columns, "features")
-        # Both passes need the distinct rows. A cleanse table is simply scanned twice.
-        with cached(selected) if self.has_copies else nullcontext(selected) as samples:
-            fitted = fit_components(samples, len(self.features), count, scaling)
-            # Samples from fragments may share an id or lack one, so their values enter the key too.
-            keyed = samples.withColumn("_key", F.xxhash64("sample_id", "features"))
-            table = materialise(fitted.project(keyed).drop("features"))
+        samples = self.without_copies(*columns).rows
+        fitted = fit_components(samples, len(self.features), count, scaling)
+        # Samples from fragments may share an id or lack one, so their values enter the key too.
+        keyed = samples.withColumn("_key", F.xxhash64("sample_id", "features"))
+        table = materialise(fitted.project(keyed).drop("features"))
         return fitted, Points(table, "_key", fitted.axes, fitted.variances, fitted.rows)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histolake.functions.columns import computed_once, constants, quote
-from histolake.functions.numbers import finite, parse_decimal, parse_integer
+from histolake.functions.numbers import all_finite, finite, parse_decimal, parse_integer
 from histolake.operators.frames import spread
 
 # All quantifiers are possessive, so matching is linear and needs no stack for long fields.
@@ -102,11 +102,11 @@ def typed_records(files: DataFrame, expected: Mapping[str, str]) -> DataFrame:
     def is_absent(_: Column, at: Column) -> Column:
         return F.concat("decimals_at", "others_at")[at] < 0
 
-    is_header = F.col("record_no") == 0
+    is_header, has_gaps = F.col("record_no") == 0, is_good() & ~all_finite("numbers")
     findings = {
         "missing": F.when(is_header, F.filter(constants(decimals + others, "string"), is_absent)),
         "extra": F.when(is_header, F.map_keys("extras_at")),
-        "not_numeric": F.when(is_good(), F.filter(constants(decimals, "string"), is_bad)),
+        "not_numeric": F.when(has_gaps, F.filter(constants(decimals, "string"), is_bad)),
     }
     numbers = F.transform(F.transform("decimals_at", lambda at: parse_decimal(cell(at))), finite)
     return records.withColumn("numbers", computed_once(numbers)).select(

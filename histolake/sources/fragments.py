@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
-from histolake.functions.numbers import DECIMAL_PATTERN
 from histolake.functions.paths import file_name
 from histolake.operators.frames import collect_small, spread
 from histolake.operators.schema import common_type, storable_names
@@ -34,6 +33,7 @@ LINEAGE_COLUMNS = ("_arrived_at", "_path")
 _NAMED_TYPES = ("string", "boolean", "int", "bigint", "double")
 _COLUMN = pa.struct({"name": pa.string(), "stored_type": pa.string(), "type_json": pa.string()})
 _LAYOUT = pa.struct({"row_count": pa.int64(), "columns": pa.list_(_COLUMN)})
+_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -202,6 +202,6 @@ def _as_type(values: pa.ChunkedArray, target: pa.DataType) -> pa.Array | pa.Chun
 def _as_number(values: pa.ChunkedArray) -> pa.ChunkedArray:
     if not (pa.types.is_floating(values.type) or pa.types.is_integer(values.type)):
         text = pc.utf8_trim(_as_type(values, pa.string()), " ")
-        values = pc.if_else(pc.match_substring_regex(text, DECIMAL_PATTERN), text, None)
+        values = pc.if_else(pc.match_substring_regex(text, _DECIMAL_NUMBER), text, None)
     numbers = values.cast(pa.float64(), safe=False)
     return pc.if_else(pc.is_finite(numbers), numbers, None)

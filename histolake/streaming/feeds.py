@@ -1,7 +1,7 @@
 """Reading a growing input table in micro-batches."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from histolake.session import is_local
 from histolake.sources import storage
 from histolake.sources.tables import read_table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -67,13 +68,8 @@ class Feed:
         Of rows that are equal in the columns ``once_per``, only the first is handed on, however
         late a copy comes. That state has an entry per key, and so is kept in RocksDB.
         """
-        settings = {}
         if once_per:
             stream = _first_arrivals(stream, once_per)
-            settings |= _ON_DISK_STATE
-        if is_local(lake.spark):
-            # Nothing merges a stream's partitions, and by default it would open 200 state stores.
-            settings["spark.sql.shuffle.partitions"] = lake.spark.sparkContext.defaultParallelism
 
         def store_batch(rows: DataFrame, number: int) -> None:
             store(Batch(Lake(rows.sparkSession, lake.root), number, rows))
@@ -86,7 +82,7 @@ class Feed:
                 .trigger(**trigger)
                 .foreachBatch(store_batch)
             )
-            with _defaults(lake.spark, settings):
+            with _starting, _state_settings(lake.spark, on_disk=bool(once_per)):
                 query = writer.start()
             try:
                 query.awaitTermination()
@@ -96,16 +92,25 @@ class Feed:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream copies the settings when it starts."""
-    with _starting:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, settings[name])
-            yield
-        finally:
-            for name in unset:
+def _state_settings(spark: SparkSession, on_disk: bool) -> Iterator[None]:
+    """Configure the state stores for a moment. A stream copies the settings when it starts."""
+    before = spark.conf.getAll
+    settings = {}
+    if on_disk:
+        settings = {name: before.get(name, value) for name, value in _ON_DISK_STATE.items()}
+    if is_local(spark):
+        # Nothing merges a stream's partitions, and one machine has no use for 200 state stores.
+        cores = spark.sparkContext.defaultParallelism
+        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), cores)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
                 spark.conf.unset(name)
 
 

@@ -1,5 +1,7 @@
 """Each stream gets its input shuffled and cut into files, and is interrupted halfway."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -96,6 +98,34 @@ def test_side_tables_get_each_record_once(lakes, made_up):
     assert images.REJECTED_FILES.read(lakes[images.follow_images]).count() == rejected
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, lake, made_up, tmp_path):
+    table, folder = made_up.table("image_files"), tmp_path / "feed"
+    folder.mkdir()
+
+    def deliver(number, rows):
+        pq.write_table(rows, tmp_path / "draft")
+        (tmp_path / "draft").rename(folder / f"{number}.parquet")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 300
+        while not Path(lake.path(f"checkpoints/image_catalogue/commits/{number}")).exists():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    deliver(0, table[:1])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(images.follow_images, lake, Feed(str(folder), interval="1 second"))
+        try:
+            wait_for_batch(0)
+            deliver(1, table[1:])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result()["status"] == "SUCCESS"
+    assert_same_rows(images.CATALOGUE.read(lake), expectations.catalogue(made_up))
+
+
 def test_parts_absorb_earlier_ones_without_changing_the_table(spark, lake):
     table = StreamTable("counts", summed_by("key"), fan_in=2)
     for number in [0, 1, 2, 3, 3, 4, 5]:

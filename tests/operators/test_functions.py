@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from histolake.functions import documents, numbers, paths, periods, text
 from histolake.functions.columns import literal, quote
 from histolake.operators.frames import small_frame
+from tests.support.brute_force import to_integer, to_number
 
 
 @pytest.fixture
@@ -37,6 +39,13 @@ def test_only_plain_numbers_parse(evaluate):
     assert evaluate(numbers.parse_integer, "string", integers) == list(integers.values())
 
 
+def test_every_short_text_parses_as_python_would_parse_it(evaluate):
+    texts = ["".join(one) for size in range(6) for one in product("1.e+- d", repeat=size)]
+    decimals = evaluate(lambda x: numbers.finite(numbers.parse_decimal(x)), "string", texts)
+    assert decimals == [to_number(one) for one in texts]
+    assert evaluate(numbers.parse_integer, "string", texts) == [to_integer(one) for one in texts]
+
+
 def test_ratios_round_half_up_where_doubles_would_not(evaluate):
     def thousandths(part):
         return numbers.rounded_ratio(part, F.lit(1000), decimals=2)
