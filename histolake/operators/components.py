@@ -71,7 +71,7 @@ class Components:
         return F.sqrt(squared_distance(self.axes, np.zeros(len(self.axes))))
 
     def project(self, df: DataFrame, features: ColumnOrName = "features") -> DataFrame:
-        """Add one column per component. Gaps count as 0."""
+        """Add or replace one column per component. Gaps count as 0."""
         means, weights, axes = self.means, self.loadings * self.factors, self.axes
 
         @F.arrow_udf(", ".join(f"{axis} double" for axis in axes))
@@ -84,7 +84,8 @@ class Components:
                 total += np.multiply.outer(weight, feature)
             return pa.StructArray.from_arrays(list(total), axes)
 
-        return df.withColumn("_point", coordinates(features)).select("*", "_point.*").drop("_point")
+        placed = df.withColumn("_point", coordinates(features)).drop(*axes)
+        return placed.select("*", "_point.*").drop("_point")
 
     def to_document(self) -> dict:
         """The fitted numbers in a form that JSON can hold."""

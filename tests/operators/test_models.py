@@ -60,7 +60,8 @@ def test_components_beyond_the_varying_features_are_zero(spark):
     table = np.array([[1.0, 0.1], [3.0, 0.1], [np.inf, 0.1], [4.0, 0.1]])
     fitted = fit_components(vectors(spark, table), 2, 2, Scaling.NONE)
     restored = Components.from_document(fitted.to_document())
-    points = restored.project(vectors(spark, table)).select("pc1", "pc2").collect()
+    rows = vectors(spark, table).withColumn("pc1", F.lit("delivered"))
+    points = restored.project(rows).select("pc1", "pc2").collect()
     assert np.array(sorted(points)) == pytest.approx(np.array([[-2, 0], [-1, 0], [1, 0], [2, 0]]))
     assert fitted.explained.tolist() == [1, 0]
 
