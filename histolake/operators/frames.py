@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from histolake.session import shared_folder
+from histolake.session import scratch_path, shared_folder
 
 # The most rows that a summary may have to be held in the application's memory or broadcast.
 SMALL_TABLE_ROWS = 200_000
@@ -46,6 +46,19 @@ def materialise_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return materialise(counted), counts.get["rows"]
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``materialise`` as Parquet, so that each reader pays only for the columns that it uses."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``stored``, and the number of rows, which the files' footers give."""
+    table = stored(df)
+    return table, table.count()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors while a few jobs read it. Lost blocks are recomputed."""

@@ -14,6 +14,13 @@ ROWS_PER_SHARE = 20_000
 MOST_SHARES = 10_000
 # The most keys to split. Any further key holds under 0.01% of the rows and is joined in one piece.
 MOST_HOT_KEYS = 10_000
+# The most rows, of a few short columns each, that are sent to every executor.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table of a known number of rows for a broadcast or else a shuffled join."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table.hint("merge")
 
 
 def lookup_join(
@@ -23,8 +30,9 @@ def lookup_join(
     spread_by: Sequence[str],
     key_counts: DataFrame,
     rows_per_share: int = ROWS_PER_SHARE,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join ``rows`` to a table with one row per key, splitting the most frequent keys.
+    """Inner- or left-join ``rows`` to a table with one row per key, splitting frequent keys.
 
     The rows of a hot key are dealt out by a hash of ``spread_by``, and its lookup row is copied
     to each share. Adaptive execution can't do this when a join follows an aggregation on the
@@ -35,7 +43,7 @@ def lookup_join(
     hot = counts.sort(F.desc("rows")).take(MOST_HOT_KEYS)
     # The lookup table grows with the data, so it is never broadcast on a mere estimate of its size.
     if not hot:
-        return rows.join(lookup.hint("merge"), key)
+        return rows.join(lookup.hint("merge"), key, how)
 
     shares = [(value, min(math.ceil(count / rows_per_share), MOST_SHARES)) for value, count in hot]
     schema = f"{key} {dict(rows.dtypes)[key]}, _shares int"
@@ -47,4 +55,4 @@ def lookup_join(
     copied = lookup.join(hot_keys, key, "left").withColumn(
         "_share", F.explode(F.sequence(F.lit(0), share_count - 1))
     )
-    return dealt.join(copied.hint("merge"), [key, "_share"]).drop("_share", "_shares")
+    return dealt.join(copied.hint("merge"), [key, "_share"], how).drop("_share", "_shares")
