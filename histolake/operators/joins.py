@@ -32,9 +32,9 @@ def lookup_join(
     rows_per_share: int = ROWS_PER_SHARE,
     how: str = "inner",
 ) -> DataFrame:
-    """Inner- or left-join ``rows`` to a table with one row per key, splitting frequent keys.
+    """Inner- or left-join ``rows`` to a table with few rows per key, splitting frequent keys.
 
-    The rows of a hot key are dealt out by a hash of ``spread_by``, and its lookup row is copied
+    The rows of a hot key are dealt out by a hash of ``spread_by``, and its lookup rows are copied
     to each share. Adaptive execution can't do this when a join follows an aggregation on the
     same key. ``key_counts`` has the columns (key, number of rows); it may be approximate, because
     the choice of hot keys never changes the result.
@@ -56,3 +56,12 @@ def lookup_join(
         "_share", F.explode(F.sequence(F.lit(0), share_count - 1))
     )
     return dealt.join(copied.hint("merge"), [key, "_share"], how).drop("_share", "_shares")
+
+
+def counted_lookup_join(
+    rows: DataFrame, counts: DataFrame, keys: int, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner-join ``rows`` to their own (key, count) table, which has ``keys`` rows."""
+    if keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(counts), key)
+    return lookup_join(rows, counts, key, spread_by, counts)
