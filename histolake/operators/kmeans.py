@@ -1,13 +1,14 @@
 """k-means for several values of k and many starts at the price of a few passes.
 
-Starts are tried on a small weighted summary of the points, the lightweight coreset of Bachem,
-Lucic and Krause (2018). The best ones are then refined by Lloyd's algorithm on all points, and
-each pass over the data advances every candidate for every k at once. MLlib would need a run of
-its own, with a pass per iteration, for each start and each k.
+Seeding is k-means|| (Bahmani and others, 2012): a few passes draw far-flung points from all rows,
+one more weighs each of those by the rows nearest to it, and the starts are found among them. All
+starts are then refined and compared by Lloyd's algorithm on all rows, and each pass advances every
+start for every k at once. MLlib would need a run of its own for each start and each k.
 """
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,14 @@ from histolake.functions.numbers import uniform_draw
 from histolake.operators.blocks import matrix_of_columns, squared_distances
 from histolake.operators.components import Points, squared_distance
 
-# Expected number of points in the summary on which starts are tried.
-CORESET_SIZE = 6_000
+log = logging.getLogger(__name__)
+
+# The rounds of k-means||, and the points that each of them draws.
+SEEDING_ROUNDS = 2
+OVERSAMPLING = 256
 STARTS = 16
-# How many different starts per k go on to the full data, and how much worse than the best one
-# they may look on the summary.
-FINALISTS = 3
-FINALIST_MARGIN = 1.05
-# A candidate has converged when moving its centres would gain less than this share of its
-# inertia. Values of k that are only compared by their inertia need less precision.
+# A start has converged when moving its centres would gain less than this share of its inertia.
+# Values of k that are only compared, and starts that another one beats, need less precision.
 TOLERANCE = 2e-5
 COMPARISON_TOLERANCE = 1e-3
 MAX_PASSES = 100
@@ -41,6 +41,8 @@ class Clustering:
     centres: np.ndarray
     sizes: np.ndarray
     inertia: float
+    converged: bool = True
+    """False if the passes ran out while the centres were still moving."""
 
     def cluster_id(self) -> Column:
         """The number of a row's nearest centre, the lower one in a tie."""
@@ -63,7 +65,11 @@ class Clustering:
 
 
 def fit_kmeans(
-    points: Points, k: int, seed: int, compared_with: Iterable[int] = ()
+    points: Points,
+    k: int,
+    seed: int,
+    compared_with: Iterable[int] = (),
+    max_passes: int = MAX_PASSES,
 ) -> dict[int, Clustering]:
     """The best clustering found for ``k`` and for each other k that it is to be compared with.
 
@@ -74,62 +80,66 @@ def fit_kmeans(
         nothing = Clustering(points.axes, np.zeros((0, len(points.axes))), np.zeros(0, int), 0.0)
         return dict.fromkeys(sorted(tolerances), nothing)
 
-    moving, settled = _starts(points, list(tolerances), seed), []
-    for passes_left in reversed(range(MAX_PASSES)):
-        outcomes, moving = _lloyd_pass(points, moving), []
-        for clustering, means in outcomes:
-            gain = _gain(clustering.sizes, clustering.centres, means)
-            if passes_left and gain > tolerances[len(means)] * clustering.inertia:
-                moving.append(means)
-            else:
-                settled.append(clustering)
+    def leader(size: int) -> Clustering:
+        rivals = (one for one, _ in outcomes if len(one.centres) == size)
+        return min(rivals, key=lambda one: one.inertia)
+
+    def judged(clustering: Clustering, means: np.ndarray) -> tuple[Clustering, np.ndarray]:
+        leads = clustering is leader(len(means))
+        tolerance = tolerances[len(means)] if leads else COMPARISON_TOLERANCE
+        gain = _gain(clustering.sizes, clustering.centres, means)
+        return replace(clustering, converged=gain <= tolerance * clustering.inertia), means
+
+    moving, outcomes = _starts(points, list(tolerances), seed), []
+    for _ in range(max_passes):
+        outcomes = [one for one in outcomes if one[0].converged] + _lloyd_pass(points, moving)
+        outcomes = [judged(*one) for one in outcomes]
+        moving = [means for clustering, means in outcomes if not clustering.converged]
         if not moving:
             break
-    return {
-        size: min((one for one in settled if len(one.centres) == size), key=lambda one: one.inertia)
-        for size in sorted(tolerances)
-    }
-
-
-def _coreset(points: Points, seed: int) -> DataFrame:
-    """Sample half uniformly and half by distance from the mean, so that outliers are seen."""
-    distance = squared_distance(points.axes, np.zeros(len(points.axes)))
-    remoteness = distance / (float(sum(points.variances)) or 1.0)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (CORESET_SIZE / 2 / points.rows))
-    draw = uniform_draw(points.key, seed=seed)
-    drawn = points.table.where(draw < chance)
-    return drawn.select(*points.axes, draw.alias("draw"), (1 / chance).alias("weight"))
+    best = {size: leader(size) for size in sorted(tolerances)}
+    if unsettled := [size for size, clustering in best.items() if not clustering.converged]:
+        log.warning("k-means had not converged after %d passes for k in %s", max_passes, unsettled)
+    return best
 
 
 def _starts(points: Points, ks: Sequence[int], seed: int) -> list[np.ndarray]:
-    """The most promising centres for each k, found by one task per k on the coreset."""
+    """The different starts for each k that the seeding finds."""
+    drawn = np.zeros((1, len(points.axes)))
+    for number in range(SEEDING_ROUNDS):
+        drawn = np.vstack([drawn, _draw_remote(points, drawn, seed + number)])
+    ((cells, means),) = _lloyd_pass(points, [drawn])
+    sites, weights = means[cells.sizes > 0], cells.sizes[cells.sizes > 0]
+    starts = {}
+    for k in ks:
+        random = np.random.default_rng([seed, k])
+        for _ in range(STARTS):
+            centres = _settle(sites, weights, _seed(sites, weights, k, random))
+            # Numbering clusters along the first axis keeps their names stable from run to run.
+            centres = centres[np.lexsort(centres.T[::-1])]
+            starts.setdefault(centres.astype(np.float32).tobytes(), centres)
+    return list(starts.values())
+
+
+def _draw_remote(points: Points, drawn: np.ndarray, seed: int) -> np.ndarray:
+    """Draw from all points, with odds in proportion to their squared distance from those drawn.
+
+    The points with the shortest exponential waiting times are such a draw, so no total is needed.
+    """
     axes = points.axes
 
-    def search(coreset: pa.Table) -> pa.Table:
-        k, ordered = coreset["k"][0].as_py(), coreset.sort_by("draw")
-        sample, weights = matrix_of_columns(ordered, axes), ordered["weight"].to_numpy()
-        found = _best_starts(sample, weights, k, seed)
-        return pa.table({"centres": [centres.ravel() for centres in found]})
-
-    per_k = _coreset(points, seed).withColumn("k", F.explode(constants(ks, "int")))
-    groups = per_k.repartition(len(ks), "k").groupBy("k")
-    found = sorted(groups.applyInArrow(search, "centres array<double>").collect())
-    return [np.reshape(row.centres, (-1, len(axes))) for row in found]
-
-
-def _best_starts(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
-    random = np.random.default_rng([seed, k])
-    tried = [_settle(sample, weights, _seed(sample, weights, k, random)) for _ in range(STARTS)]
-    tried.sort(key=lambda outcome: outcome[0])
-    least, finalists = tried[0][0], []
-    # Two outcomes are the same if their centres agree to a tenth of a point's typical distance.
-    same = least / weights.sum() / 100
-    for inertia, centres in tried:
-        shifts = (squared_distances(centres, other).min(axis=1).max() for other in finalists)
-        if inertia <= least * FINALIST_MARGIN and all(shift > same for shift in shifts):
-            finalists.append(centres)
-    # Numbering clusters along the first axis keeps their names stable from run to run.
-    return [centres[np.lexsort(centres.T[::-1])] for centres in finalists[:FINALISTS]]
+    def soonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odds = squared_distances(drawn, matrix_of_columns(batch, axes)).min(axis=0)
+            remote = batch.filter(odds > 0)
+            waits = -np.log1p(-remote["draw"].to_numpy()) / odds[odds > 0]
+            timed = remote.select(axes).append_column("wait", waits)
+            yield timed.take(np.argsort(waits)[:OVERSAMPLING])
+
+    rows = points.table.select(*axes, uniform_draw(points.key, seed=seed).alias("draw"))
+    timed = rows.mapInArrow(soonest, ", ".join(f"{name} double" for name in (*axes, "wait")))
+    first = timed.sort("wait", *axes).limit(OVERSAMPLING).select(*axes).collect()
+    return np.reshape(first, (-1, len(axes)))
 
 
 def _seed(
@@ -144,16 +154,13 @@ def _seed(
     return np.array(centres)
 
 
-def _settle(
-    sample: np.ndarray, weights: np.ndarray, centres: np.ndarray
-) -> tuple[float, np.ndarray]:
+def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(MAX_PASSES):
         totals = _cluster_totals(sample, weights, centres)
-        inertia, means = totals[:, 1].sum(), _means(centres, totals)
-        if _gain(totals[:, 0], centres, means) <= TOLERANCE * inertia:
+        before, centres = centres, _means(centres, totals)
+        if _gain(totals[:, 0], before, centres) <= TOLERANCE * totals[:, 1].sum():
             break
-        centres = means
-    return inertia, means
+    return centres
 
 
 def _cluster_totals(block: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
