@@ -12,11 +12,18 @@ def parse_object(document: ColumnOrName, fields: str) -> Column:
     """A struct with the given DDL fields; null unless the text is exactly one JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. Parsing the document as
-    the first of two array elements makes it read up to the end.
+    the first of two array elements makes it read up to the end. A text could close that array
+    itself, so the second element holds the text's digest, which no text contains.
     """
-    text = F.concat(F.lit("["), document, F.lit(",{}]"))
-    parsed = F.from_json(text, f"array<struct<{fields}>>", _STRICT_OPTIONS)
-    return F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    digest = F.md5(document)
+    text = F.concat(F.lit("["), document, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(text, f"array<struct<{fields}, _digest: string>>", _STRICT_OPTIONS)
+
+    def unwrapped(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1)["_digest"] == digest)
+        return F.when(is_whole, pair[0].dropFields("_digest"))
+
+    return F.transform(F.array(parsed), unwrapped)[0]
 
 
 def text_of(variant: Column) -> Column:
