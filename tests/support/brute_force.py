@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from histolake.datasets import DURATION_COLUMNS, IMAGE_CLASSES, IMAGE_EXTENSIONS, MEASURES
-from histolake.sources.image_formats import read_header
 
 CLINICAL_FEATURES = ["tumor_grade", "tumor_size_cm", "lymph_nodes_positive", "bmi"]
 
@@ -225,12 +224,45 @@ def parse_csv(text: str) -> Iterator[tuple[list[str], str]]:
             yield fields, re.sub(r"\r?\n\Z", "", written)
 
 
-def scan_image(path: str, content: bytes) -> dict:
-    header = read_header(content)
-    if content.startswith(b"\x89PNG\r\n\x1a\n") and len(content) >= 26:
-        width, height, depth, colours = struct.unpack_from(">IIBB", content, 16)
+def image_header(content: bytes) -> tuple[str, int, int, str] | None:
+    """Format, width, height and mode of a well-formed file. It raises on some damaged ones."""
+
+    def fields(layout: str, at: int) -> tuple:
+        return struct.unpack_from(layout, content, at)
+
+    if content[:8] == b"\x89PNG\r\n\x1a\n":
+        width, height, depth, colours = fields(">IIBB7x", 16)
         modes = {0: "1" if depth == 1 else "L", 2: "RGB", 3: "P", 4: "LA", 6: "RGBA"}
-        header = "PNG", width, height, modes[colours]
+        return "PNG", width, height, modes[colours]
+    if content[:4] == b"GIF8":
+        return "GIF", *fields("<HH", 6), "P"
+    if content[:2] == b"BM":
+        width, height, bits = fields("<ii2xH", 18)
+        return "BMP", width, abs(height), {24: "RGB"}[bits]
+    if content[8:16] == b"WEBPVP8L":
+        digits = f"{fields('<I', 21)[0]:032b}"
+        mode = "RGBA" if digits[3] == "1" else "RGB"
+        return "WEBP", int(digits[18:], 2) + 1, int(digits[4:18], 2) + 1, mode
+    if content[:2] == b"\xff\xd8":
+        at = 2
+        while content[at + 1] not in (0xC0, 0xC2):
+            at += 1 if content[at + 1] == 0xFF else 2 + fields(">H", at + 2)[0]
+        height, width, components = fields(">HHB", at + 5)
+        return "JPEG", width, height, {1: "L", 3: "RGB", 4: "CMYK"}[components]
+    if order := {b"II*\0": "<", b"MM\0*": ">"}.get(content[:4]):
+        (start,) = fields(f"{order}I", 4)
+        entries = range(start + 2, start + 2 + 12 * fields(f"{order}H", start)[0], 12)
+        sizes = ("H" if fields(f"{order}2xH", at) == (3,) else "I" for at in entries)
+        tags = dict(fields(f"{order}H6x{size}", at) for at, size in zip(entries, sizes))
+        return "TIFF", tags[256], tags[257], {1: "L", 2: "RGB"}[tags[262]]
+    return None
+
+
+def scan_image(path: str, content: bytes) -> dict:
+    try:
+        header = image_header(content)
+    except (LookupError, struct.error):
+        header = None
     *folders, name = path.split("/")
     image = {"path": path, "name": name, "category": folders[-1] if folders else "uncategorized"}
     if not path.lower().endswith(tuple(f".{ending}" for ending in IMAGE_EXTENSIONS)):

@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections.abc import Iterable
 
 
 def png_chunk(kind: bytes, data: bytes) -> bytes:
@@ -27,8 +28,9 @@ def gif(width: int, height: int) -> bytes:
     return b"GIF89a" + struct.pack("<HH", width, height) + bytes(3) + b";"
 
 
-def bmp(width: int, height: int, bits: int = 24) -> bytes:
-    return b"BM" + bytes(12) + struct.pack("<IiiHH", 40, width, height, 1, bits) + bytes(24)
+def bmp(width: int, height: int, bits: int = 24, greys: Iterable[int] = ()) -> bytes:
+    header = struct.pack("<IiiHH", 40, width, height, 1, bits) + bytes(24)
+    return b"BM" + bytes(12) + header + b"".join(bytes([grey] * 3 + [0]) for grey in greys)
 
 
 def tiff(width: int, height: int, order: str, bits: int, photometric: int, samples: int) -> bytes:
