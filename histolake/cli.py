@@ -5,7 +5,10 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from histolake.lake import Lake
+from histolake.operators.forest import MAX_DEPTH
 from histolake.plans.catalogue import all_queries
 from histolake.plans.genomics.cleanse import cleanse_loaded_samples
 from histolake.plans.genomics.incremental import load_ledger, load_new_fragments
@@ -32,7 +35,8 @@ STREAMS = {
     "image_catalogue": follow_images,
     "image_class_balance": follow_class_balance,
 }
-SHOWN_ROWS = 200
+# A result is stored whole, and this many of its rows are shown.
+SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,12 +55,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(lake: Lake, options: argparse.Namespace) -> None:
     """Run all batch jobs in order, or the chosen ones."""
     landing = _landing(lake, options) if options.landing else None
-    run_lake(lake, landing, options.only, options.force)
+    run_lake(lake, landing, options.only, options.force, options.exclude, options.max_depth)
 
 
 def _inventory(lake: Lake, options: argparse.Namespace) -> None:
     """Count and measure the delivered files."""
-    take_inventory(_landing(lake, options)).sort("source", "extension").show(SHOWN_ROWS, False)
+    _report(lake, "inventory", take_inventory(_landing(lake, options)), "source", "extension")
 
 
 def _load(lake: Lake, options: argparse.Namespace) -> None:
@@ -64,7 +68,7 @@ def _load(lake: Lake, options: argparse.Namespace) -> None:
     load_new_fragments(lake, _landing(lake, options), options.through)
     if options.cleanse:
         cleanse_loaded_samples(lake)
-    load_ledger(lake).show(SHOWN_ROWS, False)
+    _report(lake, "load_ledger", load_ledger(lake), "load_month")
 
 
 def _stream(lake: Lake, options: argparse.Namespace) -> None:
@@ -73,22 +77,31 @@ def _stream(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _query(lake: Lake, options: argparse.Namespace) -> None:
-    """Run a query on a folder of input tables, store its result in 'reports' and show its start."""
-    table = f"reports/{options.name}"
-    lake.write(all_queries()[options.name](lake.spark, options.tables), table)
-    lake.read(table).show()
+    """Run a query on a folder of input tables. The lake gets its result and all that it writes."""
+    with lake.serving_queries():
+        _report(lake, options.name, all_queries()[options.name](lake.spark, options.tables))
 
 
 def _status(lake: Lake, _: argparse.Namespace) -> None:
     """Show how the lake's jobs have fared and which are due."""
     logs = lake_run_logs(lake)
-    job_outcomes(logs).sort("job").show(SHOWN_ROWS, False)
-    next_steps(logs).drop("site").sort("dataset").show(SHOWN_ROWS, False)
+    _report(lake, "job_outcomes", job_outcomes(logs), "job")
+    _report(lake, "next_steps", next_steps(logs).drop("site"), "dataset")
 
 
 def _drift(lake: Lake, _: argparse.Namespace) -> None:
     """Show how the genomics schema changed from one ingest to the next."""
-    schema_changes(lake_snapshots(lake)).drop("site").show(SHOWN_ROWS, False)
+    changes = schema_changes(lake_snapshots(lake)).drop("site")
+    _report(lake, "schema_changes", changes, "field_name", "snapshot_id")
+
+
+def _report(lake: Lake, name: str, result: DataFrame, *order: str) -> None:
+    """Store a whole result in 'reports', show its first rows and say where the rest is."""
+    table = f"reports/{name}"
+    lake.write(result, table)
+    stored = lake.read(table)
+    (stored.sort(*order) if order else stored).show(SHOWN_ROWS, truncate=60)
+    log.info("all %d rows are in %s", stored.count(), lake.path(table))
 
 
 def _landing(lake: Lake, options: argparse.Namespace) -> Landing:
@@ -117,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     add = commands[_run].add_argument
     add("--only", nargs="+", default=(), metavar="NAME", help="jobs, datasets or stages to run")
     add("--force", action="store_true", help="ingest again although raw tables exist")
+    add("--exclude", nargs="+", default=(), metavar="COLUMN", help="no features of genomics models")
+    add("--max-depth", type=int, default=MAX_DEPTH, help="of the diagnosis forest, up to 30")
 
     add = commands[_load].add_argument
     add("--through", type=_month, metavar="YYYY-MM", help="the last month of arrival to load")

@@ -19,9 +19,3 @@ def week_of(timestamp: ColumnOrName) -> Column:
 def month_of(timestamp: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(timestamp), "month")
-
-
-def in_utc(instant: ColumnOrName) -> Column:
-    """An instant as the zone-less timestamp that a clock in UTC shows."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

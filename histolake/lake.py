@@ -3,22 +3,34 @@
 import json
 import logging
 import math
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from histolake.session import concurrently, shared_folder
+from histolake.session import concurrently, scratch_path
 from histolake.sources import storage
 from histolake.sources.extracts import write_extract
-from histolake.sources.tables import MissingInput, is_complete, read_complete_table, write_table
+from histolake.sources.tables import (
+    SCHEMA_FILE,
+    MissingInput,
+    is_complete,
+    read_complete_table,
+    write_table,
+)
 
 log = logging.getLogger(__name__)
 
+Fitted = TypeVar("Fitted")
+
+# The session setting that names the lake in which queries keep what they write.
+QUERY_LAKE_SETTING = "spark.histolake.lake"
+
 RUN_LOGS = "logs"
 LAYERS = ("raw", "cleanse", "curated", "reports", "figures", "dashboard", "exports", RUN_LOGS)
 STARTED, SUCCESS, SKIPPED, FAILED = "STARTED", "SUCCESS", "SKIPPED", "FAILED"
@@ -46,14 +58,25 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._fits: dict[tuple, tuple[threading.Lock, dict]] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared folder, for a run that keeps no history."""
-        root = f"{shared_folder(spark)}/lake-{uuid.uuid4().hex}"
-        log.info("writing to the scratch lake %s", root)
+    def for_query(cls, spark: SparkSession) -> "Lake":
+        """The lake that the session names for queries, or else a new one in the shared folder."""
+        root = spark.conf.get(QUERY_LAKE_SETTING, "") or scratch_path(spark, "lake")
+        log.info("writing to the lake %s", root)
         return cls(spark, root)
 
+    @contextmanager
+    def serving_queries(self) -> Iterator[None]:
+        """Have the session's queries keep their tables, documents and extracts in this lake."""
+        before = self.spark.conf.get(QUERY_LAKE_SETTING, "")
+        self.spark.conf.set(QUERY_LAKE_SETTING, self.root)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(QUERY_LAKE_SETTING, before)
+
     def path(self, name: str) -> str:
         """The full path of a table or document."""
         return f"{self.root}/{name}"
@@ -83,6 +106,16 @@ class Lake:
 
         concurrently(self.spark, *(partial(compute_and_write, table) for table in tables))
 
+    def fitted(self, table: str, fit: Callable[..., Fitted], *options: Hashable) -> Fitted:
+        """``fit(lake, *options)``, computed once for all jobs that read one version of a table."""
+        lock, by_version = self._fits.setdefault((fit, options), (threading.Lock(), {}))
+        with lock:
+            version = storage.modified_at(self.spark, self.path(f"{table}/{SCHEMA_FILE}"))
+            if version not in by_version:
+                by_version.clear()
+                by_version[version] = fit(self, *options)
+            return by_version[version]
+
     def export(self, df: DataFrame, extract: str) -> dict[str, int]:
         """Replace a CSV extract in 'exports'. Maps its name to the records that it holds."""
         return {extract: write_extract(df, self.path(f"exports/{extract}"))}

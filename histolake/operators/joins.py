@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histolake.functions.columns import ColumnOrName
 from histolake.operators.frames import small_frame
 
 # A key with more rows than this is split into shares of about this size, up to a number of shares
@@ -27,7 +28,7 @@ def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    spread_by: Sequence[str],
+    spread_by: Sequence[ColumnOrName],
     key_counts: DataFrame,
     rows_per_share: int = ROWS_PER_SHARE,
     how: str = "inner",

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
-from itertools import compress, count
+from itertools import compress, count, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -43,15 +43,21 @@ def common_type(types: Iterable[T.DataType]) -> T.DataType:
 
 
 def union_tables(tables: Sequence[DataFrame]) -> DataFrame:
-    """Unite tables by column name. Absent columns are null and differing types are widened."""
-    found: dict[str, list[T.StructField]] = {}
+    """Unite tables by column name. Absent columns are null and differing types are widened.
+
+    A column becomes text rather than double if that would change one of its values.
+    """
+    found: dict[str, list[tuple[DataFrame, T.StructField]]] = {}
     for table in tables:
         for field in table.schema:
-            found.setdefault(field.name.lower(), []).append(field)
-    merged = {
-        fields[0].name: common_type(field.dataType for field in fields).simpleString()
-        for fields in found.values()
-    }
+            found.setdefault(field.name.lower(), []).append((table, field))
+
+    def merged_type(columns: list[tuple[DataFrame, T.StructField]]) -> str:
+        widened = common_type(field.dataType for _, field in columns).simpleString()
+        is_lossy = widened == "double" and not all(starmap(_fits_double, columns))
+        return "string" if is_lossy else widened
+
+    merged = {columns[0][1].name: merged_type(columns) for columns in found.values()}
     return reduce(DataFrame.union, (conform(table, merged) for table in tables))
 
 
@@ -107,3 +113,10 @@ def storable_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]
         stored[name] = next(variant for variant in variants if variant.lower() not in used)
         used.add(stored[name].lower())
     return stored
+
+
+def _fits_double(table: DataFrame, field: T.StructField) -> bool:
+    if not isinstance(field.dataType, T.LongType | T.DecimalType):
+        return True
+    column, kind = quote(field.name), field.dataType.simpleString()
+    return table.where(f"NOT try_cast(double({column}) AS {kind}) <=> {column}").isEmpty()

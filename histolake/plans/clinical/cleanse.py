@@ -69,8 +69,8 @@ def cleanse_input_cases(lake: Lake, data_dir: str) -> RunSummary:
 
 
 def cleansed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds the cleanse table made from the input tables."""
-    lake = Lake.scratch(spark)
+    """The query's lake, with the cleanse table made from the input tables."""
+    lake = Lake.for_query(spark)
     cleanse_input_cases(lake, data_dir)
     return lake
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from histolake.operators.evaluation import (
     confusion_matrix,
     roc_points,
 )
-from histolake.operators.forest import Forest, train_forest
+from histolake.operators.forest import MAX_DEPTH, Forest, train_forest
 from histolake.operators.frames import collect_small, materialise, observed, small_frame
 from histolake.operators.long_form import explode_features
 from histolake.operators.repair import fill_gaps, fit_repairs
@@ -35,15 +36,19 @@ from histolake.session import concurrently
 TRAINING_TABLE = "curated/clinical_classification"
 IMPORTANCE_DOCUMENT = "curated/clinical_feature_importance.json"
 EVALUATION_DOCUMENT = "reports/clinical_model.json"
+DEPTH_PREDICTIONS = "reports/clinical_depth_predictions"
+DEPTH_SCORES = "reports/clinical_depth_scores"
 
 TEST_SHARE = 0.2
 # Trees of the forest that diagnoses, and of the one that only ranks the measures.
 DIAGNOSIS_TREES = 100
 RANKING_TREES = 50
 STORED_IMPORTANCES = 5
+# Shallow, deep, and as deep as MLlib allows.
+COMPARED_DEPTHS = (5, 10, 30)
 
 
-def curate_training_set(lake: Lake) -> RunSummary:
+def curate_training_set(lake: Lake, max_depth: int = MAX_DEPTH) -> RunSummary:
     """Store the split and scaled training set, and the measures that a forest relies on most."""
     with lake.run("clinical_curate") as summary:
         examples = scale_on_train(split(as_examples(stored_cases(lake))))
@@ -62,12 +67,32 @@ def curate_training_set(lake: Lake) -> RunSummary:
         summary.update(counts.get)
 
         stored = lake.read(TRAINING_TABLE).withColumnRenamed("scaled_features", "features")
-        best = dict(diagnosis_forest(stored.where(is_train())).importances()[:STORED_IMPORTANCES])
+        forest = diagnosis_forest(stored.where(is_train()), max_depth)
+        best = dict(forest.importances()[:STORED_IMPORTANCES])
         lake.write_document(IMPORTANCE_DOCUMENT, best)
         summary["top_features"] = best
         return summary
 
 
+def compare_depths(lake: Lake, depths: Sequence[int] = COMPARED_DEPTHS) -> RunSummary:
+    """Train a forest per depth limit on one split; store all estimates and both sides' scores."""
+    with lake.run("clinical_depths") as summary:
+        examples = split(as_examples(stored_cases(lake)))
+        columns = [*record_key(examples), "dataset_split", "label", "probability", "prediction"]
+
+        def predictions(depth: int) -> DataFrame:
+            predicted = diagnosis_forest(examples.where(is_train()), depth).predict(examples)
+            return predicted.select(F.lit(depth).alias("max_depth"), *columns)
+
+        by_depth = concurrently(lake.spark, *(partial(predictions, depth) for depth in depths))
+        lake.write(reduce(DataFrame.union, by_depth), DEPTH_PREDICTIONS)
+        stored, by = lake.read(DEPTH_PREDICTIONS), ["max_depth", "dataset_split"]
+        areas = area_under_curve(roc_points(stored, "probability", by), by).select(*by, "auc")
+        lake.write(classification_scores(stored, by).join(areas, by), DEPTH_SCORES)
+        summary["scores"] = [row.asDict() for row in sorted(lake.read(DEPTH_SCORES).collect())]
+        return summary
+
+
 def as_examples(cases: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Give filled cases their ``label`` and ``features``. A measure without values counts as 0."""
     features = F.expr(f"array({', '.join(f'coalesce({measure}, 0D)' for measure in measures)})")
@@ -94,14 +119,14 @@ def scale_on_train(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", rescaled("features", [0.0] * len(factors), factors))
 
 
-def diagnosis_forest(examples: DataFrame) -> Forest:
+def diagnosis_forest(examples: DataFrame, max_depth: int = MAX_DEPTH) -> Forest:
     """Train the diagnosis model on all the given examples."""
-    return train_forest(examples, MEASURES, record_key(examples), DIAGNOSIS_TREES, SEED)
+    return train_forest(examples, MEASURES, record_key(examples), DIAGNOSIS_TREES, SEED, max_depth)
 
 
-def hold_out(examples: DataFrame) -> tuple[Forest, DataFrame]:
+def hold_out(examples: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[Forest, DataFrame]:
     """Train on the train rows, and predict the test rows: their key, label and both estimates."""
-    forest = diagnosis_forest(examples.where(is_train()))
+    forest = diagnosis_forest(examples.where(is_train()), max_depth)
     predicted = forest.predict(examples.where(~is_train()))
     columns = [*record_key(examples), "label", "probability", "prediction"]
     return forest, materialise(predicted.select(*columns))
@@ -149,7 +174,7 @@ def clinical_curate_classification(spark: SparkSession, data_dir: str) -> DataFr
 def clinical_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's estimate for every held-out case. Its scores are stored as a document."""
     predictions = _held_out_predictions(raw_cases(spark, data_dir))
-    Lake.scratch(spark).write_document(EVALUATION_DOCUMENT, model_scores(predictions))
+    Lake.for_query(spark).write_document(EVALUATION_DOCUMENT, model_scores(predictions))
     return predictions
 
 
@@ -163,6 +188,13 @@ def clinical_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_matrix(_held_out_predictions(raw_cases(spark, data_dir)))
 
 
+def clinical_forest_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every case's estimate by a shallow, a deep and a nearly unlimited forest, on one split."""
+    lake = cleansed_lake(spark, data_dir)
+    compare_depths(lake)
+    return lake.read(DEPTH_PREDICTIONS).drop("prediction")
+
+
 def clinical_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures, ranked by their share of a forest's decrease in impurity."""
     return importance_table(spark, measure_importances(cleansed_cases(raw_cases(spark, data_dir))))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.datasets import CASE_COLUMNS
-from histolake.functions.columns import constants, literal
+from histolake.functions.columns import literal
 from histolake.functions.numbers import total
 from histolake.lake import Lake, RunSummary
 from histolake.operators.dedup import COPIES, copies, first_per_key
@@ -36,10 +36,6 @@ DIAGNOSIS_TABLE = "raw/clinical_diagnoses"
 
 EXCERPT_LENGTH = 200
 LOGGED_EXAMPLES = 5
-# A file without a header brings a record's worth of made-up column names. So only the most common
-# extra columns become columns of the snapshot, and any others are kept in one map column.
-MOST_EXTRA_COLUMNS = 256
-OTHER_COLUMNS = "_other_columns"
 
 
 def ingest_cases(lake: Lake, landing: Landing, force: bool = False) -> RunSummary:
@@ -61,7 +57,7 @@ def ingest_cases(lake: Lake, landing: Landing, force: bool = False) -> RunSummar
             lambda: _record_findings(lake, schema_findings(records)),
             lambda: record_frequencies(lake, good, "diagnosis", DIAGNOSIS_TABLE),
         )
-        summary.update(columns, corrupt_records=corrupt, diagnosis_values=list(diagnoses))
+        summary.update(columns, corrupt_records=corrupt, diagnosis_values=diagnoses)
 
         cases = _snapshot_columns(good, columns["extra_columns"])
         snapshot, counts = observed(
@@ -72,6 +68,9 @@ def ingest_cases(lake: Lake, landing: Landing, force: bool = False) -> RunSummar
         )
         lake.write(snapshot.drop(COPIES), RAW_TABLE)
         summary.update(counts.get)
+        cells = summary["records_ingested"] * len(CASE_COLUMNS)
+        nulls = sum(summary["null_counts"].values())
+        summary["null_pct_total"] = round(100 * nulls / max(cells, 1), 2)
         return summary
 
 
@@ -82,14 +81,14 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def clinical_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw snapshot of the CSV deliveries: one typed row per patient, with its file's path."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     ingest_cases(lake, PackedLanding(spark, data_dir))
     return lake.read(RAW_TABLE).selectExpr("_path AS path", *CASE_COLUMNS)
 
 
 def clinical_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with too few or too many fields, so that their senders can repair them."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     _quarantine(lake, split_records(csv_files(PackedLanding(spark, data_dir).files("clinical"))))
     return lake.read(QUARANTINE_TABLE).select("*", _excerpt()).drop("corrupt_text")
 
@@ -116,14 +115,12 @@ def _quarantine(lake: Lake, records: DataFrame) -> int:
 
 
 def _record_findings(lake: Lake, findings: DataFrame) -> dict[str, list[str]]:
-    """Store the findings per file, and name the columns of each kind, the most common first."""
+    """Store the findings per file, and name all columns of each kind. The schema needs them."""
     lake.write(findings, FINDINGS_TABLE)
-    counts = lake.read(FINDINGS_TABLE).groupBy("finding", "column_name").count()
-    # Only the extra columns can be many, so they come last. One more than is kept shows an excess.
-    ordered = counts.sort(F.col("finding") == "extra", F.desc("count"), "column_name")
+    found = lake.read(FINDINGS_TABLE).select("finding", "column_name").distinct()
     names: dict[str, list[str]] = {finding: [] for finding in FINDINGS}
-    for row in ordered.take(2 * len(CASE_COLUMNS) + MOST_EXTRA_COLUMNS + 1):
-        names[row.finding].append(row.column_name)
+    for finding, name in sorted(found.collect()):
+        names[finding].append(name)
     return {
         "missing_columns": names["missing"],
         "retyped_columns": names["not_numeric"],
@@ -132,16 +129,9 @@ def _record_findings(lake: Lake, findings: DataFrame) -> dict[str, list[str]]:
 
 
 def _snapshot_columns(good: DataFrame, extras: Sequence[str]) -> DataFrame:
-    """The expected columns, then the extra ones by name, then where each record came from."""
-    promoted = sorted(extras[:MOST_EXTRA_COLUMNS])
-    names = storable_names(promoted, [*CASE_COLUMNS, *LINEAGE_COLUMNS, OTHER_COLUMNS, COPIES])
+    """The expected columns, then the extra ones, then where each record came from."""
+    names = storable_names(extras, [*CASE_COLUMNS, *LINEAGE_COLUMNS, COPIES])
     columns = {name: name for name in CASE_COLUMNS}
-    columns |= {names[extra]: f"extra_columns[{literal(extra)}]" for extra in promoted}
-    columns |= {OTHER_COLUMNS: "extra_columns"}
+    columns |= {names[extra]: f"extra_columns[{literal(extra)}]" for extra in extras}
     columns |= {name: name.removeprefix("_") for name in LINEAGE_COLUMNS}
-    cases = good.selectExpr(*columns.values()).toDF(*columns)
-    if len(extras) == len(promoted):
-        return cases.drop(OTHER_COLUMNS)
-    own_columns = constants(promoted, "string")
-    others = F.map_filter(OTHER_COLUMNS, lambda name, _: ~F.array_contains(own_columns, name))
-    return cases.withColumn(OTHER_COLUMNS, others)
+    return good.selectExpr(*columns.values()).toDF(*columns)

@@ -1,15 +1,18 @@
 """The clinical tables behind figures, the dashboard and BI extracts."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.datasets import MEASURES
-from histolake.functions.columns import vector
+from histolake.functions.columns import constants, vector
 from histolake.lake import Lake, RunSummary
 from histolake.operators.components import Scaling, fit_components
+from histolake.operators.density import density_curves
 from histolake.operators.evaluation import confusion_matrix
+from histolake.operators.forest import MAX_DEPTH
 from histolake.operators.frames import has_rows
 from histolake.operators.statistics import box_plots
 from histolake.plans.clinical.cases import (
@@ -17,6 +20,7 @@ from histolake.plans.clinical.cases import (
     CLEANSE_TABLE,
     measure_values,
     raw_cases,
+    record_key,
     stored_cases,
     with_measure_names,
 )
@@ -29,10 +33,17 @@ from histolake.plans.clinical.diagnosis import (
     roc_curve,
     split,
 )
-from histolake.plans.clinical.separability import best_measures, measure_correlations, radar_means
+from histolake.plans.clinical.separability import (
+    CURVE_POINTS,
+    SCATTER_MEASURES,
+    best_measures,
+    measure_correlations,
+    radar_means,
+)
 from histolake.session import concurrently
 
 BOX_PLOT_TABLE = "figures/clinical_box_plots"
+SCATTER_TABLE = "dashboard/clinical_scatter_matrix"
 EXTRACTS = ("clinical_data_full", "clinical_feature_importance", "clinical_radar_means")
 
 # How many measures each chart shows.
@@ -43,13 +54,13 @@ RADAR_MEASURES = 5
 COMPONENTS = 3
 
 
-def chart_cases(lake: Lake) -> RunSummary:
+def chart_cases(lake: Lake, max_depth: int = MAX_DEPTH) -> RunSummary:
     """Store box plots, the correlation matrix and the charts that judge the diagnosis model."""
     with lake.run("clinical_figures") as summary:
         cases = stored_cases(lake)
 
         def model_charts() -> None:
-            forest, predictions = hold_out(split(as_examples(cases)))
+            forest, predictions = hold_out(split(as_examples(cases)), max_depth)
             ranked = forest.importances()[:FIGURE_IMPORTANCES]
             lake.write_all(
                 {
@@ -69,26 +80,24 @@ def chart_cases(lake: Lake) -> RunSummary:
 
 
 def build_clinical_tab(lake: Lake) -> RunSummary:
-    """Store the dashboard's points, correlations, importances and radar means."""
+    """Store the dashboard's points, correlations, violins and panels of the best measures."""
     with lake.run("clinical_dashboard") as summary:
         cases = stored_cases(lake)
-
-        def importance_panels() -> None:
-            ranked = measure_importances(cases, _measures_in(lake.read(CLEANSE_TABLE)))
-            shown = ranked[:DASHBOARD_IMPORTANCES]
-            lake.write_all(
-                {
-                    "dashboard/clinical_importances": lambda: importance_table(lake.spark, shown),
-                    "dashboard/clinical_radar_means": lambda: _top_radar_means(cases, ranked),
-                }
-            )
-
-        concurrently(
-            lake.spark,
-            importance_panels,
-            lambda: lake.write(with_components(cases), "dashboard/clinical_points"),
-            lambda: lake.write(measure_correlations(cases), "dashboard/clinical_correlations"),
-        )
+        values = measure_values(cases)
+
+        def best(count: int) -> list[tuple[str, float]]:
+            return lake.fitted(CLEANSE_TABLE, _ranking)[:count]
+
+        panels = {
+            "points": lambda: with_components(cases),
+            "correlations": lambda: measure_correlations(cases),
+            "violins": lambda: with_measure_names(density_curves(values, BY_CLASS, CURVE_POINTS)),
+            "boxes": lambda: with_measure_names(box_plots(values, BY_CLASS)),
+            "importances": lambda: importance_table(lake.spark, best(DASHBOARD_IMPORTANCES)),
+            "radar_means": lambda: _top_radar_means(cases, best(RADAR_MEASURES)),
+            "scatter_matrix": lambda: _scatter_matrix(cases, list(dict(best(SCATTER_MEASURES)))),
+        }
+        lake.write_all({f"dashboard/clinical_{name}": panel for name, panel in panels.items()})
         return summary
 
 
@@ -102,7 +111,7 @@ def export_cases(lake: Lake) -> RunSummary:
         full, importance, radar = EXTRACTS
 
         def importance_extracts() -> dict[str, int]:
-            ranked = measure_importances(cases, measures)
+            ranked = lake.fitted(CLEANSE_TABLE, _ranking)
             written = lake.export(importance_table(lake.spark, ranked), importance)
             return written | lake.export(_top_radar_means(cases, ranked), radar)
 
@@ -129,6 +138,13 @@ def clinical_figure_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(BOX_PLOT_TABLE)
 
 
+def dashboard_clinical_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clinical tab, and return the scatter matrix of the forest's five best measures."""
+    lake = cleansed_lake(spark, data_dir)
+    build_clinical_tab(lake)
+    return lake.read(SCATTER_TABLE)
+
+
 def clinical_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleansed case as a point in three principal components."""
     points = with_components(cleansed_cases(raw_cases(spark, data_dir)))
@@ -143,6 +159,25 @@ def _best_box_plots(cases: DataFrame) -> DataFrame:
     return with_measure_names(boxes.select("measure", "diagnosis", rank, *figures), measures)
 
 
+def _ranking(lake: Lake) -> list[tuple[str, float]]:
+    """The importances that the dashboard and the extracts share."""
+    return measure_importances(stored_cases(lake), _measures_in(lake.read(CLEANSE_TABLE)))
+
+
+def _scatter_matrix(cases: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """A point per case and pair of the ranked measures."""
+    pairs = list(combinations(range(1, len(measures) + 1), 2))
+    x, y = (constants((pair[side] for pair in pairs), "int") for side in range(2))
+    ranks = F.inline(F.arrays_zip(x.alias("x_rank"), y.alias("y_rank")))
+    names, values = constants(measures, "string"), vector(measures).alias("values")
+    points = cases.select(*record_key(cases), ranks, "diagnosis", values)
+    return points.select(
+        "*",
+        *(F.element_at(names, F.col(f"{axis}_rank")).alias(f"{axis}_measure") for axis in "xy"),
+        *(F.element_at("values", F.col(f"{axis}_rank")).alias(f"{axis}_value") for axis in "xy"),
+    ).drop("values")
+
+
 def _measures_in(table: DataFrame) -> list[str]:
     return [measure for measure in MEASURES if measure in table.columns]
 

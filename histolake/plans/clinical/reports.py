@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.lake import Lake, RunSummary
+from histolake.operators.forest import MAX_DEPTH
 from histolake.operators.frames import collect_small
 from histolake.operators.statistics import describe
 from histolake.plans.clinical.cases import (
@@ -29,13 +30,12 @@ REPORT = "reports/clinical.json"
 REPORTED_IMPORTANCES = 10
 
 
-def report_cases(lake: Lake) -> RunSummary:
+def report_cases(lake: Lake, max_depth: int = MAX_DEPTH) -> RunSummary:
     """Report statistics by diagnosis, separability, redundant measures and the model's quality."""
     with lake.run("clinical_report") as summary:
         cases = stored_cases(lake)
-        summary["figures"] = write_report(
-            lake, REPORT, _class_figures(cases), _correlation_figures(cases), _model_figures(cases)
-        )
+        parts = _class_figures(cases), _correlation_figures(cases), _model_figures(cases, max_depth)
+        summary["figures"] = write_report(lake, REPORT, *parts)
         return summary
 
 
@@ -63,8 +63,8 @@ def _correlation_figures(cases: DataFrame) -> Iterator[Figure]:
         yield "correlation", pair.measure_a, pair.measure_b, pair.correlation
 
 
-def _model_figures(cases: DataFrame) -> Iterator[Figure]:
-    forest, predictions = hold_out(scale_on_train(split(as_examples(cases))))
+def _model_figures(cases: DataFrame, max_depth: int) -> Iterator[Figure]:
+    forest, predictions = hold_out(scale_on_train(split(as_examples(cases))), max_depth)
     for statistic, value in model_scores(predictions).items():
         yield "model", "forest", statistic, value
     for measure, share in forest.importances()[:REPORTED_IMPORTANCES]:

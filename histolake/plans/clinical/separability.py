@@ -83,7 +83,7 @@ def clinical_fisher_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clinical_files_to_separability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and cleanse the CSV deliveries, then rank the measures by their Fisher ratio."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     ingest_cases(lake, PackedLanding(spark, data_dir))
     imputed = cleanse_cases(lake)["imputed"]
     with lake.run("clinical_separability"):

@@ -5,7 +5,7 @@ also finds samples that lie between the clusters, and takes gaps as 0.
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ from histolake.operators.long_form import with_names
 from histolake.operators.ordered import running_totals
 from histolake.operators.quantiles import column_values_at_ranks, nearest_rank, percentile_value
 from histolake.plans.genomics.cleanse import cleansed_lake
-from histolake.plans.genomics.samples import Cohort, raw_samples, stored_samples
+from histolake.plans.genomics.samples import Cohort, raw_samples, stored_cohort
 
 ANOMALY_TABLE = "curated/genomics_anomalies"
 
@@ -59,10 +59,10 @@ def fit_distances(cohort: Cohort, *columns: ColumnOrName) -> tuple[DistanceModel
     return DistanceModel(components, threshold), scored.drop(points.key, *points.axes)
 
 
-def curate_anomalies(lake: Lake) -> RunSummary:
+def curate_anomalies(lake: Lake, excluded: Collection[str] = ()) -> RunSummary:
     """Store the metadata and the score of the samples that lie farthest from the centre."""
     with lake.run("genomics_anomalies") as summary:
-        cohort = Cohort.of_cleansed(stored_samples(lake)).complete()
+        cohort = stored_cohort(lake, excluded).complete()
         model, scored = fit_distances(cohort, *cohort.metadata)
         anomalies, counts = observed(scored.where(model.is_anomaly()), final_rows=F.count("*"))
         lake.write(anomalies, ANOMALY_TABLE)

@@ -23,9 +23,9 @@ from histolake.plans.genomics.samples import (
     with_core_columns,
 )
 from histolake.session import concurrently
-from histolake.sources.fragments import LINEAGE_COLUMNS
+from histolake.sources.fragments import LINEAGE_COLUMNS, UNFIT_VALUES
 from histolake.sources.landing import PackedLanding
-from histolake.sources.tables import Source
+from histolake.sources.tables import Source, write_by_text
 
 
 def cleanse_samples(
@@ -49,20 +49,22 @@ def cleanse_samples(
         )
         dropped = [name for name in empty if name not in CATEGORY_COLUMNS]
         summary.update(
-            dropped_columns=dropped,
+            dropped_columns=[name for name in dropped if name != UNFIT_VALUES],
             imputed={one.column: one.imputed for one in repairs},
             medians={one.column: one.median for one in repairs},
         )
 
+        # Without this every task would write a file for every subtype. Large subtypes are split.
+        gathered = with_clean_categories(samples).hint("rebalance", "molecular_subtype")
         samples, counts = observed(
-            samples,
+            gathered,
             initial_rows=total(COPIES),
             duplicates_removed=total(F.col(COPIES) - 1),
             final_rows=F.count("*"),
         )
-        cleansed = with_clean_categories(fill_gaps(samples, repairs)).drop(COPIES, *dropped)
+        cleansed = fill_gaps(samples, repairs).drop(COPIES, *dropped)
         audited = cleansed.withColumns(summary.audit_columns())
-        lake.write(audited, CLEANSE_TABLE, partition_by=["molecular_subtype"])
+        write_by_text(audited, lake.path(CLEANSE_TABLE), "molecular_subtype")
         summary.update(counts.get)
         return summary
 
@@ -78,8 +80,8 @@ def cleanse_loaded_samples(lake: Lake) -> RunSummary:
 
 
 def cleansed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake that holds the cleanse table made from the input tables."""
-    lake = Lake.scratch(spark)
+    """The query's lake, with the cleanse table made from the input tables."""
+    lake = Lake.for_query(spark)
     cleanse_input_samples(lake, data_dir)
     return lake
 
@@ -91,7 +93,7 @@ def genomics_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genomics_files_to_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and cleanse the fragments, then describe each subtype's partition as read back."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     ingest_samples(lake, PackedLanding(spark, data_dir))
     cleanse_samples(lake)
     return (

@@ -1,24 +1,30 @@
 """Expression profiles: k-means clusters in the plane of the first two principal components."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import replace
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.datasets import SEED
-from histolake.functions.columns import ColumnOrName
+from histolake.functions.columns import ColumnOrName, constants
 from histolake.functions.numbers import finite
 from histolake.functions.text import UNKNOWN
 from histolake.lake import Lake, RunSummary
-from histolake.operators.components import Points, Scaling
-from histolake.operators.frames import collect_small, small_frame
+from histolake.operators.components import Points, Scaling, fit_components
+from histolake.operators.frames import collect_small, observed, small_frame
 from histolake.operators.kmeans import Clustering, fit_kmeans
 from histolake.operators.silhouette import Grouping, mean_silhouettes, with_squared_silhouette
 from histolake.plans.genomics.cleanse import cleansed_lake
-from histolake.plans.genomics.samples import Cohort, raw_samples, stored_samples
+from histolake.plans.genomics.samples import Cohort, raw_samples, stored_cohort
 from histolake.session import concurrently
 
 CLUSTER_TABLE = "curated/genomics_clustering"
+EXCLUSION_TABLE = "reports/genomics_feature_exclusion"
+
+# Numeric columns that aren't gene expression: clinical findings, and numbers that sites may add.
+NOT_EXPRESSION = ("tumor_grade", "tumor_size_cm", "lymph_nodes_positive", "bmi", "id", "cluster")
 
 PLANE = 2
 CLUSTERS = 3
@@ -32,10 +38,10 @@ LEAST_SUBTYPE_PERCENT = 1
 CLUSTER_COLUMNS = "cluster_id int, centre_pc1 double, centre_pc2 double, samples bigint"
 
 
-def curate_clusters(lake: Lake) -> RunSummary:
+def curate_clusters(lake: Lake, excluded: Collection[str] = ()) -> RunSummary:
     """Store every complete sample's metadata with its two components and its cluster."""
     with lake.run("genomics_clusters") as summary:
-        cohort = Cohort.of_cleansed(stored_samples(lake)).complete()
+        cohort = stored_cohort(lake, excluded).complete()
         _, points = cohort.embed(PLANE, Scaling.SAMPLE, *cohort.metadata)
         clustering = find_profiles(points)
         clustered = points.table.withColumn("cluster_id", clustering.cluster_id())
@@ -45,7 +51,41 @@ def curate_clusters(lake: Lake) -> RunSummary:
             cluster_sizes=clustering.sizes.tolist(),
             centres=clustering.centres.tolist(),
             inertia=clustering.inertia,
+            converged=clustering.converged,
+        )
+        return summary
+
+
+def compare_exclusion(lake: Lake, excluded: Collection[str]) -> RunSummary:
+    """Cluster all samples without the excluded features and with them, and store who moves."""
+    with lake.run("genomics_feature_exclusion") as summary:
+        cohort = stored_cohort(lake)
+        kept = [at for at, name in enumerate(cohort.features) if name not in excluded]
+        whole = fit_components(cohort.rows, len(cohort.features), PLANE, Scaling.POPULATION)
+        # Both planes are stored side by side, so the two clusterings needn't be joined.
+        full_axes = {axis: f"full_{axis}" for axis in whole.axes}
+        rows = whole.project(cohort.select("features")).withColumnsRenamed(full_axes)
+        fewer = F.transform(constants(kept, "int"), lambda at: F.col("features")[at])
+        summary["features"] = [cohort.features[at] for at in kept]
+        narrowed = Cohort(rows.withColumn("features", fewer), summary["features"], False)
+        points = _plane(narrowed, *full_axes.values())
+        full_points = replace(points, axes=list(full_axes.values()), variances=whole.variances)
+        own, full = concurrently(
+            lake.spark, lambda: find_profiles(points), lambda: find_profiles(full_points)
+        )
+
+        both = points.table.withColumns({"own": own.cluster_id(), "full": full.cluster_id()})
+        renumbered = F.get(constants(_closest_numbering(both), "int"), "own")
+        compared = both.select(
+            "sample_id",
+            *points.axes,
+            renumbered.alias("cluster_id"),
+            F.col("full").alias("full_cluster_id"),
+            (renumbered != F.col("full")).alias("moved"),
         )
+        compared, counts = observed(compared, final_rows=F.count("*"), moved=F.count_if("moved"))
+        lake.write(compared, EXCLUSION_TABLE)
+        summary.update(counts.get, converged=own.converged and full.converged)
         return summary
 
 
@@ -80,6 +120,13 @@ def genomics_curate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def genomics_feature_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample's cluster by gene expression alone, and whether other features change it."""
+    lake = cleansed_lake(spark, data_dir)
+    compare_exclusion(lake, NOT_EXPRESSION)
+    return lake.read(EXCLUSION_TABLE)
+
+
 def genomics_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, sizes and inertia for every k from 2 to 7, to choose the number of profiles."""
     points = _plane(Cohort.of_raw(raw_samples(spark, data_dir)))
@@ -133,3 +180,12 @@ def genomics_subtype_silhouette(spark: SparkSession, data_dir: str) -> DataFrame
 def _plane(cohort: Cohort, *columns: ColumnOrName) -> Points:
     _, points = cohort.embed(PLANE, Scaling.POPULATION, *columns)
     return points
+
+
+def _closest_numbering(both: DataFrame) -> tuple[int, ...]:
+    """The new numbers for the clusters in ``own`` under which most rows agree with ``full``."""
+    cells = collect_small(both.groupBy("own", "full").count())
+    return max(
+        permutations(range(CLUSTERS)),
+        key=lambda numbers: sum(count for own, full, count in cells if numbers[own] == full),
+    )

@@ -1,6 +1,6 @@
 """Monthly loads of genomic fragments into a raw table that only ever grows.
 
-Each run loads the files that no earlier run has seen, into a folder of its own with a partition
+Each run loads the files that no earlier run could read, into a folder of its own with a partition
 per month of arrival. A run that is several months behind catches up on all of them in one pass,
 giving each distinct row to the month that delivered it first. It ends by writing its ledger;
 readers ignore a run without one, and the next run replaces it.
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from histolake.functions.periods import month_of
 from histolake.lake import Lake, RunSummary
 from histolake.operators.dedup import first_per_key, row_digest
-from histolake.operators.frames import collect_small, small_frame
+from histolake.operators.frames import collect_small, small_frame, stored_counted
+from histolake.operators.joins import broadcast_if_small
 from histolake.operators.schema import union_tables
 from histolake.plans.genomics.ingest import fragment_rows
 from histolake.session import concurrently
@@ -33,6 +34,8 @@ LOADS = "raw/genomics_loads"
 LOAD_MONTH = "_load_month"
 DIGEST = "_digest"
 
+_VERDICTS = "path string, arrived_at timestamp_ntz, size_bytes bigint, status string"
+
 
 def load_new_fragments(lake: Lake, landing: Landing, through: date | None = None) -> RunSummary:
     """Append the new rows of all new fragments, or of those that arrived by month ``through``."""
@@ -42,17 +45,17 @@ def load_new_fragments(lake: Lake, landing: Landing, through: date | None = None
         if through:
             files = files.where(month_of("arrived_at") <= through)
         if run:
-            files = _unseen(files, _committed(lake, "fragments").select("path"))
+            files = _unseen(files, _history(lake, run, "fragments", _VERDICTS))
         if files is None:
             return summary.skip("no new fragments")
 
         lake.write(inspect_fragments(files), _part(run, "fragments"))
         inspected = lake.read(_part(run, "fragments"))
-        rows = fragment_rows(files, merged_types(inspected))
+        rows = fragment_rows(files, inspected, merged_types(inspected))
         digest = row_digest(dict(rows.drop(*LINEAGE_COLUMNS).dtypes))
         new_rows = first_per_key(rows.withColumn(DIGEST, digest), DIGEST, LINEAGE_COLUMNS)
         if run:
-            new_rows = new_rows.join(_committed(lake, "rows").select(DIGEST), DIGEST, "left_anti")
+            new_rows = _unknown(new_rows, _history(lake, run, "rows", f"{DIGEST} binary"))
         dated = new_rows.withColumn(LOAD_MONTH, month_of("_arrived_at"))
         lake.write(dated, _part(run, "rows"), partition_by=[LOAD_MONTH])
 
@@ -63,7 +66,10 @@ def load_new_fragments(lake: Lake, landing: Landing, through: date | None = None
 
 def loaded_samples(lake: Lake) -> DataFrame:
     """The distinct rows of all finished loads, with every column that any load brought."""
-    return _committed(lake, "rows").drop(DIGEST)
+    runs = range(len(_ledgers(lake)))
+    if not runs:
+        raise MissingInput(f"{lake.path(LOADS)} holds no finished load")
+    return union_tables([lake.read(_part(run, "rows")) for run in runs]).drop(DIGEST)
 
 
 def load_ledger(lake: Lake) -> DataFrame:
@@ -86,7 +92,7 @@ def load_ledger(lake: Lake) -> DataFrame:
 
 def genomics_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every month's fragments, and return what each month read and added."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     load_new_fragments(lake, PackedLanding(spark, data_dir))
     return load_ledger(lake)
 
@@ -102,20 +108,33 @@ def _ledgers(lake: Lake) -> list[dict]:
     return ledgers
 
 
-def _committed(lake: Lake, name: str) -> DataFrame:
-    runs = range(len(_ledgers(lake)))
-    if not runs:
-        raise MissingInput(f"{lake.path(LOADS)} holds no finished load")
-    return union_tables([lake.read(_part(run, name)) for run in runs])
+def _history(lake: Lake, runs: int, name: str, columns: str) -> DataFrame:
+    """Some columns of one table of all finished runs, in one scan."""
+    folders = [lake.path(_part(run, name)) for run in range(runs)]
+    return lake.spark.read.schema(columns).parquet(*folders, recursiveFileLookup=True)
+
+
+def _unseen(files: DataFrame, verdicts: DataFrame) -> DataFrame | None:
+    """The files that are new, or were rejected and have changed since; None if there are none.
+
+    A change shows in a file's time, or in its size if the landing zone lists that. So no content
+    is read to find them, and months without such a file are skipped.
+    """
+    version = [name for name in ("path", "arrived_at", "size_bytes") if name in files.columns]
+    loaded = verdicts.where(F.col("status") == OK)
+
+    def pending(listed: DataFrame) -> DataFrame:
+        return listed.join(loaded, "path", "anti").join(verdicts, version, "anti")
+
+    (since,) = pending(files.select(*version)).select(F.min(month_of("arrived_at"))).first()
+    return None if since is None else pending(files.where(F.col("arrived_at") >= since))
 
 
-def _unseen(files: DataFrame, seen: DataFrame) -> DataFrame | None:
-    """The files with a new path, if any. Months without one are skipped unread."""
-    new_paths = files.select("path", "arrived_at").join(seen, "path", "left_anti")
-    (since,) = new_paths.select(F.min(month_of("arrived_at"))).first()
-    if since is None:
-        return None
-    return files.where(F.col("arrived_at") >= since).join(seen, "path", "left_anti")
+def _unknown(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows whose digest the history lacks. It is filtered by theirs before any shuffle."""
+    rows, count = stored_counted(rows)
+    known = history.join(broadcast_if_small(rows.select(DIGEST), count), DIGEST, "semi")
+    return rows.join(broadcast_if_small(known, count), DIGEST, "anti")
 
 
 def _count_by_month(inspected: DataFrame, new_rows: DataFrame) -> dict[str, dict[str, int]]:

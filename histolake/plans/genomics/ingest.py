@@ -1,39 +1,40 @@
 """From delivered Parquet fragments to the raw genomics table."""
 
 import logging
-from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from histolake.datasets import CRITICAL_COLUMNS, DURATION_COLUMNS, FRAGMENT_COLUMNS, RANGE_RULES
-from histolake.functions.columns import constants
-from histolake.functions.numbers import total
+from histolake.functions.columns import constants, quote
+from histolake.functions.numbers import finite, parse_decimal, percent, total
 from histolake.lake import Lake, RunSummary
 from histolake.operators.dedup import COPIES, distinct_rows
-from histolake.operators.frames import collect_small, observed, small_frame
-from histolake.operators.profiling import is_out_of_range, missing_counts
-from histolake.operators.schema import conform
-from histolake.plans.genomics.samples import RAW_TABLE
+from histolake.operators.frames import observed, small_frame, stored
+from histolake.operators.profiling import breaks_any, is_out_of_range, missing_counts
+from histolake.operators.schema import conform, union_tables
+from histolake.plans.genomics.samples import INPUT_TABLE, RAW_TABLE, raw_samples
 from histolake.sources.fragments import (
     CORRUPT,
     EMPTY,
     LINEAGE_COLUMNS,
     OK,
+    UNFIT_VALUES,
     inspect_fragments,
     merged_types,
     read_fragments,
 )
 from histolake.sources.landing import Landing, PackedLanding
-from histolake.sources.tables import MissingInput
+from histolake.sources.tables import MissingInput, Source, ready_to_write
 
 log = logging.getLogger(__name__)
 
 FRAGMENT_TABLE = "raw/genomics_fragments"
 SCHEMA_HISTORY = "raw/genomics_schemas"
-SCHEMA_REPORT = "reports/genomics_schema.json"
+SCHEMA_REPORT = "reports/genomics_schema"
+BULK_LEDGER = "reports/genomics_bulk_ledger"
 
 
 def ingest_samples(lake: Lake, landing: Landing, force: bool = False) -> RunSummary:
@@ -46,22 +47,62 @@ def ingest_samples(lake: Lake, landing: Landing, force: bool = False) -> RunSumm
             return summary.skip("output exists")
         _merge_fragments(lake, landing.files("genomics"), summary)
         summary.update(_quality(lake.read(RAW_TABLE).drop(*LINEAGE_COLUMNS)))
+        if unfit := summary["rows_with_unfit_values"]:
+            log.warning("%d rows have values of the wrong type, see %s", unfit, UNFIT_VALUES)
         return summary
 
 
-def fragment_rows(files: DataFrame, found: Mapping[str, DataType]) -> DataFrame:
+def load_bulk(lake: Lake, bulk: Source, bulk_name: str, landing: Landing) -> RunSummary:
+    """Replace the raw table by the distinct rows of one large delivery and of all fragments.
+
+    ``bulk`` is scanned by Spark's own reader, so it may have any size. Of equal rows, that of the
+    large delivery is kept, or else that of the first fragment. A ledger accounts for each file.
+    """
+    with lake.run("genomics_bulk_load") as summary:
+        files, large = landing.files("genomics"), bulk()
+        inspected, found = _inspect(lake, files, summary, large.columns)
+        texts = [name for name, kind in large.dtypes if kind == "string"]
+        durations = {
+            name: finite(parse_decimal(F.col(name)) if name in texts else name)
+            for name in set(DURATION_COLUMNS) & set(large.columns)
+        }
+        large = large.withColumns(durations | {"_path": F.lit(bulk_name)})
+        rows = union_tables([large, fragment_rows(files, inspected, found)])
+        cells = [quote(name) for name in rows.columns if name not in LINEAGE_COLUMNS]
+        # The large delivery has no time of arrival, and null sorts first.
+        first = F.min(F.struct(*LINEAGE_COLUMNS)).alias("_origin")
+        kept = rows.groupBy(*cells).agg(first).select(*cells, "_origin.*")
+        snapshot = kept.drop(UNFIT_VALUES, *LINEAGE_COLUMNS).schema
+        lake.append_document(SCHEMA_HISTORY, "schema", snapshot.jsonValue())
+        lake.write(kept, RAW_TABLE)
+
+        read = inspected.where(F.col("status") == OK).select("path", "row_count")
+        read = read.union(large.select(F.lit(bulk_name), F.count("*")))
+        ledger, counts = observed(
+            _bulk_ledger(read.toDF("path", "rows_read"), lake.read(RAW_TABLE), snapshot.names),
+            records_ingested=total("rows_read"),
+            final_rows=total("rows_kept"),
+        )
+        lake.write(ledger, BULK_LEDGER)
+        summary.update(counts.get)
+        return summary
+
+
+def fragment_rows(
+    files: DataFrame, inspected: DataFrame, found: Mapping[str, DataType]
+) -> DataFrame:
     """The rows of all sound fragments, given the ``merged_types`` of their columns.
 
-    The known columns come first and the extra ones after them; the critical ones always exist.
+    The known columns come first, with their declared types however a fragment stores them, and the
+    extra ones after them. The critical ones always exist.
     """
-    known = StructType.fromDDL(", ".join(map(" ".join, FRAGMENT_COLUMNS.items())))
-    types = {one.name: one.dataType for one in known if one.name in {*found, *CRITICAL_COLUMNS}}
-    return read_fragments(files, types | dict(found), as_numbers=DURATION_COLUMNS)
+    known = _declared_types(found)
+    return read_fragments(files, inspected, known | dict(found) | known, DURATION_COLUMNS)
 
 
 def genomics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the fragments and return the run's counts as (metric, column_name, value)."""
-    summary = ingest_samples(Lake.scratch(spark), PackedLanding(spark, data_dir))
+    summary = ingest_samples(Lake.for_query(spark), PackedLanding(spark, data_dir), force=True)
     overall = {
         "fragments_read": summary["fragments_read"],
         "fragments_skipped": summary["fragments_skipped"],
@@ -76,9 +117,16 @@ def genomics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "metric string, column_name string, value bigint")
 
 
+def genomics_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the large expression table with the fragments, and account for each file's rows."""
+    lake, landing = Lake.for_query(spark), PackedLanding(spark, data_dir)
+    load_bulk(lake, lambda: raw_samples(spark, data_dir), INPUT_TABLE, landing)
+    return lake.read(BULK_LEDGER)
+
+
 def genomics_fragment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every sound fragment with its file's path, whatever the fragment's schema."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     with lake.run("genomics_merge") as summary:
         _merge_fragments(lake, PackedLanding(spark, data_dir).files("genomics"), summary)
     rows = conform(lake.read(RAW_TABLE), {"_path": "string", **FRAGMENT_COLUMNS})
@@ -102,29 +150,33 @@ def genomics_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fragments hold each column with each type, and which columns' types conflict."""
     inspected = inspect_fragments(PackedLanding(spark, data_dir).files("genomics"))
     cells = inspected.select(F.posexplode_outer(F.array_distinct("columns")).alias("at", "column"))
-    counts = collect_small(
+    counts = stored(
         cells.dropna()
-        .groupBy("column.name", "column.stored_type")
+        .groupBy(F.col("column.name").alias("column_name"), "column.stored_type")
         .agg(F.count("*").alias("fragments"), F.count_if(F.col("at") == 0).alias("leading"))
     )
     # Every sound fragment has exactly one leading column.
-    sound, types = sum(row.leading for row in counts), Counter(row.name for row in counts)
-    schema = small_frame(
-        spark,
-        [
-            (name, kind, count, 100 * count / sound, name in CRITICAL_COLUMNS, types[name] > 1)
-            for name, kind, count, _ in sorted(counts)
-        ],
-        "column_name string, stored_type string, fragments bigint, fragment_pct double,"
-        " is_critical boolean, has_conflict boolean",
+    (sound,) = counts.agg(total("leading")).first()
+    schema = counts.drop("leading").withColumns(
+        {
+            "fragment_pct": percent("fragments", F.lit(sound)),
+            "is_critical": F.col("column_name").isin(*CRITICAL_COLUMNS),
+            "has_conflict": F.count("*").over(Window.partitionBy("column_name")) > 1,
+        }
     )
-    snapshot = {"fragments": sound, "columns": [row.asDict() for row in collect_small(schema)]}
-    Lake.scratch(spark).write_document(SCHEMA_REPORT, snapshot)
+    ready_to_write(schema).json(Lake.for_query(spark).path(SCHEMA_REPORT))
     return schema
 
 
-def _merge_fragments(lake: Lake, files: DataFrame, summary: RunSummary) -> None:
-    """Write the verdict on each file, a snapshot of the merged schema and then the raw table."""
+def _declared_types(found: Collection[str]) -> dict[str, DataType]:
+    known = StructType.fromDDL(", ".join(map(" ".join, FRAGMENT_COLUMNS.items())))
+    return {one.name: one.dataType for one in known if one.name in {*found, *CRITICAL_COLUMNS}}
+
+
+def _inspect(
+    lake: Lake, files: DataFrame, summary: RunSummary, other_columns: Collection[str] = ()
+) -> tuple[DataFrame, dict[str, DataType]]:
+    """Store and report the verdict on each file; return the verdicts and the columns found."""
     inspected, counts = observed(
         inspect_fragments(files),
         fragments_read=F.count_if(F.col("status") == OK),
@@ -135,17 +187,39 @@ def _merge_fragments(lake: Lake, files: DataFrame, summary: RunSummary) -> None:
     summary.update(counts.get)
     if skipped := summary["fragments_skipped"]:
         log.warning("skipped %d unreadable fragments, see %s", skipped, lake.path(FRAGMENT_TABLE))
-    if not summary["fragments_read"]:
-        raise MissingInput("no genomics fragment is readable")
 
-    found = merged_types(lake.read(FRAGMENT_TABLE))
-    summary["missing_critical"] = [name for name in CRITICAL_COLUMNS if name not in found]
-    summary["extra_columns"] = [name for name in found if name not in FRAGMENT_COLUMNS]
+    inspected = lake.read(FRAGMENT_TABLE)
+    found = merged_types(inspected)
+    delivered = {*found, *other_columns}
+    summary["missing_critical"] = [name for name in CRITICAL_COLUMNS if name not in delivered]
+    summary["extra_columns"] = sorted(delivered - set(FRAGMENT_COLUMNS))
     if summary["missing_critical"]:
-        log.warning("no fragment has the critical columns %s", summary["missing_critical"])
-    rows = fragment_rows(files, found)
-    lake.append_document(SCHEMA_HISTORY, "schema", rows.drop(*LINEAGE_COLUMNS).schema.jsonValue())
-    lake.write(rows, RAW_TABLE)
+        log.warning("no file has the critical columns %s", summary["missing_critical"])
+    return inspected, found
+
+
+def _merge_fragments(lake: Lake, files: DataFrame, summary: RunSummary) -> None:
+    """Write the verdict on each file, a snapshot of the merged schema and then the raw table."""
+    inspected, found = _inspect(lake, files, summary)
+    if not summary["fragments_read"]:
+        raise MissingInput("no genomics fragment is readable")
+    # The snapshot has the types as delivered, so that a change of type shows as drift.
+    declared = _declared_types(found)
+    snapshot = StructType([StructField(*column) for column in (declared | found).items()])
+    retyped = (name for name, kind in declared.items() if found.get(name, kind) != kind)
+    summary["retyped_columns"] = list(retyped)
+    lake.append_document(SCHEMA_HISTORY, "schema", snapshot.jsonValue())
+    lake.write(fragment_rows(files, inspected, found), RAW_TABLE)
+
+
+def _bulk_ledger(read: DataFrame, kept: DataFrame, columns: Collection[str]) -> DataFrame:
+    filled = ", ".join(f"isnotnull({quote(name)})" for name in columns)
+    per_file = kept.groupBy(F.col("_path").alias("path")).agg(
+        F.count("*").alias("rows_kept"),
+        F.sum(F.size(F.array_remove(F.expr(f"array({filled})"), False))).alias("filled_cells"),
+        F.count_if(breaks_any(RANGE_RULES)).alias("out_of_range"),
+    )
+    return read.join(per_file.hint("merge"), "path", "left").fillna(0)
 
 
 def _quality(rows: DataFrame) -> dict:
@@ -156,7 +230,9 @@ def _quality(rows: DataFrame) -> dict:
     )
     figures = distinct_rows(rows).select(
         F.count("*").alias("distinct_rows"),
+        total(F.when(F.isnotnull(UNFIT_VALUES), F.col(COPIES))).alias("rows_with_unfit_values"),
         F.struct(*violations).alias("out_of_range"),
         missing_counts(rows, CRITICAL_COLUMNS).alias("null_count"),
     )
-    return {"total_columns": len(rows.columns), **figures.first().asDict(recursive=True)}
+    delivered = rows.drop(UNFIT_VALUES).columns
+    return {"total_columns": len(delivered), **figures.first().asDict(recursive=True)}

@@ -1,5 +1,7 @@
 """The genomics tables behind figures, the dashboard and the BI extract."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,14 @@ from histolake.datasets import SEED
 from histolake.functions.columns import vector
 from histolake.functions.text import cluster_name
 from histolake.lake import Lake, RunSummary
-from histolake.operators.components import Components, Scaling
+from histolake.operators.components import Components, Points, Scaling
 from histolake.operators.frames import small_frame
 from histolake.operators.kmeans import Clustering, fit_kmeans
 from histolake.plans.genomics.anomalies import COMPONENTS, isolation_histogram
 from histolake.plans.genomics.cleanse import cleansed_lake
 from histolake.plans.genomics.clusters import CLUSTERS, ELBOW_KS, PLANE, elbow_table, find_profiles
 from histolake.plans.genomics.geography import country_counts
-from histolake.plans.genomics.samples import Cohort, stored_samples
+from histolake.plans.genomics.samples import CLEANSE_TABLE, stored_cohort, stored_samples
 from histolake.session import concurrently
 
 COMPOSITION_TABLE = "figures/genomics_cluster_countries"
@@ -25,10 +27,10 @@ EXTRACTS = ("genomics_data_full",)
 VIEW_COMPONENTS = 3
 
 
-def chart_samples(lake: Lake) -> RunSummary:
+def chart_samples(lake: Lake, excluded: Collection[str] = ()) -> RunSummary:
     """Store the elbow, the clustered points, their countries and the isolation-score histogram."""
     with lake.run("genomics_figures") as summary:
-        spark, cohort = lake.spark, Cohort.of_cleansed(stored_samples(lake))
+        spark, cohort = lake.spark, stored_cohort(lake, excluded)
         components, points = cohort.embed(COMPONENTS, Scaling.POPULATION, "country")
 
         def cluster_charts() -> None:
@@ -54,14 +56,13 @@ def chart_samples(lake: Lake) -> RunSummary:
         return summary
 
 
-def build_genomics_tab(lake: Lake) -> RunSummary:
+def build_genomics_tab(lake: Lake, excluded: Collection[str] = ()) -> RunSummary:
     """Store the dashboard's clustered points, the clusters by country and the map's counts."""
     with lake.run("genomics_dashboard") as summary:
         samples = stored_samples(lake)
 
         def cluster_panels() -> None:
-            _, points = Cohort.of_cleansed(samples).embed(VIEW_COMPONENTS, Scaling.NONE, "country")
-            clustering = find_profiles(points)
+            _, points, clustering = lake.fitted(CLEANSE_TABLE, _view, frozenset(excluded))
             view = points.table.drop(points.key).withColumn("cluster_id", clustering.cluster_id())
             countries = _cluster_countries(view, clustering)
             lake.write_all(
@@ -79,17 +80,15 @@ def build_genomics_tab(lake: Lake) -> RunSummary:
         return summary
 
 
-def export_samples(lake: Lake) -> RunSummary:
+def export_samples(lake: Lake, excluded: Collection[str] = ()) -> RunSummary:
     """Export all columns of every sample as CSV, with its unscaled components and its cluster."""
     with lake.run("genomics_export") as summary:
         samples = stored_samples(lake)
-        cohort = Cohort.of_cleansed(samples)
-        components, points = cohort.embed(VIEW_COMPONENTS, Scaling.NONE)
+        components, points, clustering = lake.fitted(CLEANSE_TABLE, _view, frozenset(excluded))
         if not points.rows:
             return summary.skip("no rows")
-        clustering = find_profiles(points)
         # Projecting again costs less than joining the stored points back to the wide table.
-        projected = components.project(samples, vector(cohort.features))
+        projected = components.project(samples, vector(stored_cohort(lake, excluded).features))
         enriched = projected.withColumn("cluster", clustering.cluster_id())
         summary["extracts"] = lake.export(enriched, *EXTRACTS)
         return summary
@@ -102,6 +101,13 @@ def genomics_figure_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(COMPOSITION_TABLE)
 
 
+def _view(lake: Lake, excluded: Collection[str]) -> tuple[Components, Points, Clustering]:
+    """The unscaled components and their clusters, which the dashboard and the extract share."""
+    cohort = stored_cohort(lake, excluded)
+    components, points = cohort.embed(VIEW_COMPONENTS, Scaling.NONE, "country")
+    return components, points, find_profiles(points)
+
+
 def _cluster_countries(clustered: DataFrame, clustering: Clustering) -> DataFrame:
     """Each country's samples in each cluster, 0 if none, with the cluster's centre."""
     counts = [F.count_if(F.col("cluster_id") == number) for number in range(CLUSTERS)]

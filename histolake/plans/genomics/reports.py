@@ -1,14 +1,16 @@
 """The genomics metrics report."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.datasets import SEED
+from histolake.functions.numbers import percent
 from histolake.lake import Lake, RunSummary
 from histolake.operators.components import Points, Scaling
-from histolake.operators.frames import collect_small
+from histolake.operators.frames import small_frame
 from histolake.operators.isolation import flag_isolated
 from histolake.operators.kmeans import Clustering, fit_kmeans
 from histolake.operators.silhouette import mean_silhouettes
@@ -16,21 +18,24 @@ from histolake.plans.genomics.anomalies import COMPONENTS, THRESHOLD_PERCENTILE
 from histolake.plans.genomics.cleanse import cleansed_lake
 from histolake.plans.genomics.clusters import CLUSTERS, PLANE, as_grouping, leading_features
 from histolake.plans.genomics.geography import feature_profile
-from histolake.plans.genomics.samples import Cohort, stored_samples
-from histolake.plans.reporting import Figure, read_report, write_report
+from histolake.plans.genomics.samples import stored_cohort
+from histolake.plans.reporting import Figure, figure_table, write_growing_report
 from histolake.session import concurrently
 
-REPORT = "reports/genomics.json"
+REPORT_TABLE = "reports/genomics"
 
 COMPARED_KS = range(2, 7)
 # Comparing values of k needs fewer sampled rows than describing single clusters.
 COMPARISON_SAMPLE = 1_000
 
 
-def report_samples(lake: Lake) -> RunSummary:
-    """Report the geographic spread, the quality of several clusterings, and where anomalies lie."""
+def report_samples(lake: Lake, excluded: Collection[str] = ()) -> RunSummary:
+    """Report the geographic spread, the quality of several clusterings, and where anomalies lie.
+
+    Countries are free text and may be many, so the report is a table as well as a document.
+    """
     with lake.run("genomics_report") as summary:
-        cohort = Cohort.of_cleansed(stored_samples(lake))
+        cohort = stored_cohort(lake, excluded)
         profile = leading_features().alias("profile")
         _, points = cohort.embed(COMPONENTS, Scaling.POPULATION, "country", profile)
         plane = points.leading(PLANE)
@@ -45,14 +50,14 @@ def report_samples(lake: Lake) -> RunSummary:
             (F.col("anomaly_label") == -1).alias("is_anomaly"),
             F.col("profile").alias("features"),
         )
-        summary["figures"] = write_report(
-            lake,
-            REPORT,
+        parts = (
             _count_figures(samples),
-            _quality_figures(plane, clusterings),
+            figure_table(lake.spark, _quality_figures(plane, clusterings)),
             _profile_figures(samples, "country", cohort.features),
             _profile_figures(samples, "cluster", cohort.features),
         )
+        figures = reduce(DataFrame.union, parts)
+        summary["figures"] = write_growing_report(lake, REPORT_TABLE, figures)
         return summary
 
 
@@ -60,22 +65,24 @@ def genomics_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genomics report's counts and cluster quality, by section, item and statistic."""
     lake = cleansed_lake(spark, data_dir)
     report_samples(lake)
-    return read_report(lake, REPORT, sections=("total", "country", "k", "cluster"))
+    return lake.read(REPORT_TABLE).where(F.col("section").isin("total", "country", "k", "cluster"))
 
 
-def _count_figures(samples: DataFrame) -> Iterator[Figure]:
-    groups = samples.groupingSets([["country"], ["cluster"], []], "country", "cluster")
-    counts = {("total", "all"): (0, 0), **{("cluster", one): (0, 0) for one in range(CLUSTERS)}}
-    for country, cluster, *own in collect_small(groups.agg(F.count("*"), F.count_if("is_anomaly"))):
-        if country is not None:
-            counts["country", country] = own
-        elif cluster is not None:
-            counts["cluster", cluster] = own
-        else:
-            counts["total", "all"] = own
-    for group, (size, anomalies) in sorted(counts.items()):
-        yield *group, "samples", size
-        yield *group, "anomalies", anomalies
+def _count_figures(samples: DataFrame) -> DataFrame:
+    # These rows count for nothing, but make the total and an empty cluster appear.
+    placeholders = small_frame(samples.sparkSession, zip(range(CLUSTERS)), "cluster int")
+    groups = F.expr("explode(map('total', 'all', 'country', country, 'cluster', string(cluster)))")
+    counts = (
+        samples.unionByName(placeholders, allowMissingColumns=True)
+        .select("is_anomaly", groups.alias("section", "item"))
+        .dropna(subset="item")
+        .groupBy("section", "item")
+        .agg(F.count("is_anomaly").alias("samples"), F.count_if("is_anomaly").alias("anomalies"))
+    )
+    figures = [_figure(F.col("section"), F.lit(name), name) for name in ("samples", "anomalies")]
+    shares = F.concat("section", F.lit("_profile"))
+    figures.append(_figure(shares, F.lit("anomalies_percentage"), "percentage"))
+    return _as_rows(counts.withColumn("percentage", percent("anomalies", "samples")), figures)
 
 
 def _quality_figures(plane: Points, clusterings: Mapping[int, Clustering]) -> Iterator[Figure]:
@@ -88,7 +95,20 @@ def _quality_figures(plane: Points, clusterings: Mapping[int, Clustering]) -> It
         yield "cluster_profile", cluster, "mean_silhouette", silhouette
 
 
-def _profile_figures(samples: DataFrame, group: str, features: Sequence[str]) -> Iterator[Figure]:
-    for row in sorted(collect_small(feature_profile(samples, group, features))):
-        yield f"{group}_profile", row[group], f"mean_{row.feature}", row.mean
-        yield f"{group}_profile", row[group], f"std_{row.feature}", row.std
+def _profile_figures(samples: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+    profile = feature_profile(samples, group, features)
+    figures = [
+        _figure(F.lit(f"{group}_profile"), F.concat(F.lit(f"{name}_"), "feature"), name)
+        for name in ("mean", "std")
+    ]
+    return _as_rows(profile.withColumn("item", F.col(group).cast("string")), figures)
+
+
+def _figure(section: Column, statistic: Column, column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.struct(section.alias("section"), statistic.alias("statistic"), value.alias("value"))
+
+
+def _as_rows(items: DataFrame, figures: Sequence[Column]) -> DataFrame:
+    rows = items.select("item", F.inline(F.array(*figures)))
+    return rows.select("section", "item", "statistic", "value")

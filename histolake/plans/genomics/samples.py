@@ -18,9 +18,9 @@ from histolake.functions.numbers import all_finite
 from histolake.functions.text import clean_category
 from histolake.lake import Lake
 from histolake.operators.components import Components, Points, Scaling, fit_components
-from histolake.operators.frames import materialise
+from histolake.operators.frames import materialise, stored
 from histolake.operators.schema import conform, numeric_columns
-from histolake.sources.tables import input_table
+from histolake.sources.tables import input_table, read_complete_table
 
 # In this input table, rows with the same sample_id are copies. Delivered fragments don't promise
 # that, so the lake's raw table is deduplicated by all its columns.
@@ -36,16 +36,20 @@ def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_samples(lake: Lake, subtypes: Collection[str] | None = None) -> DataFrame:
     """The lake's cleanse table. If ``subtypes`` are chosen, only their partitions are read."""
-    samples = with_core_columns(lake.read(CLEANSE_TABLE))
-    if subtypes is None:
-        return samples
-    return samples.where(F.col("molecular_subtype").isin(*subtypes))
+    return with_core_columns(read_complete_table(lake.spark, lake.path(CLEANSE_TABLE), subtypes))
+
+
+def stored_cohort(lake: Lake, excluded: Collection[str] = ()) -> "Cohort":
+    """The cleanse table's samples. Columns with an ``excluded`` name are no features."""
+    samples = stored_samples(lake)
+    features = [name for name in feature_names(samples) if name not in excluded]
+    return Cohort.of_cleansed(samples, features)
 
 
 def with_core_columns(samples: DataFrame) -> DataFrame:
     """Put the ids and the critical columns first, as nulls if they are absent."""
-    stored = dict(samples.dtypes)
-    ids = {name: stored.get(name, FRAGMENT_COLUMNS[name]) for name in ID_COLUMNS}
+    found = dict(samples.dtypes)
+    ids = {name: found.get(name, FRAGMENT_COLUMNS[name]) for name in ID_COLUMNS}
     critical = {name: FRAGMENT_COLUMNS[name] for name in CRITICAL_COLUMNS}
     return conform(samples, ids | critical, keep_others=True)
 
@@ -121,5 +125,5 @@ class Cohort:
         fitted = fit_components(samples, len(self.features), count, scaling)
         # Samples from fragments may share an id or lack one, so their values enter the key too.
         keyed = samples.withColumn("_key", F.xxhash64("sample_id", "features"))
-        table = materialise(fitted.project(keyed).drop("features"))
+        table = stored(fitted.project(keyed).drop("features"))
         return fitted, Points(table, "_key", fitted.axes, fitted.variances, fitted.rows)

@@ -51,7 +51,7 @@ def ingest_images(lake: Lake, landing: Landing, force: bool = False) -> RunSumma
 
 def image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata of every image with a readable header, with its folder as class."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     ingest_images(lake, PackedLanding(spark, data_dir))
     if lake.has(RAW_TABLE):
         return lake.read(RAW_TABLE).select(*METADATA_COLUMNS)

@@ -46,7 +46,7 @@ def image_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_files_to_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and cleanse the image tree, then give each class's share, mean size and extremes."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     if ingest_images(lake, PackedLanding(spark, data_dir))["images_processed"]:
         cleanse_images(lake)
         images = stored_images(lake)

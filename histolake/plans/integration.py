@@ -30,13 +30,15 @@ def link_samples(lake: Lake, cases: DataFrame, samples: DataFrame) -> RunSummary
 
         samples = samples.where(F.isnotnull("patient_id"))
         cohort, types = Cohort.of_raw(samples), dict(samples.dtypes)
+        rows = cohort.rows.select("sample_id", "patient_id", *_CATEGORIES, "features")
+        # Copies share their patient, so they are dropped where the join has brought them together.
         linked = lookup_join(
-            cohort.select("patient_id", *_CATEGORIES, "features"),
+            rows,
             patients.withColumnRenamed("id", "patient_id"),
             "patient_id",
-            spread_by=["sample_id"],
+            spread_by=["sample_id", F.spark_partition_id()],
             key_counts=samples.groupBy("patient_id").count(),
-        )
+        ).dropDuplicates(["patient_id", "sample_id"])
         linked, counts = observed(linked, final_rows=F.count("*"))
         features = (
             f"cast(features[{at}] AS {types[name]}) AS {quote(name)}"
@@ -49,7 +51,7 @@ def link_samples(lake: Lake, cases: DataFrame, samples: DataFrame) -> RunSummary
 
 def clinical_genomics_integration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the linked table, and return each sample's case, diagnosis and three key values."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     link_samples(lake, raw_cases(spark, data_dir), raw_samples(spark, data_dir))
     values = ("radius_mean", "concave_points_worst", "esr1_expr")
     return lake.read(LINKED_TABLE).select(

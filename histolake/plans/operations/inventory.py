@@ -9,18 +9,19 @@ from histolake.datasets import SUPPORTED_EXTENSIONS
 from histolake.functions.paths import extension
 from histolake.operators.frames import collect_small, materialise
 from histolake.session import concurrently
-from histolake.sources.landing import Landing, NoUsableFile, PackedLanding, is_supported
+from histolake.sources.landing import Landing, NoUsableFile, PackedLanding, file_size, is_supported
 
 
 def take_inventory(landing: Landing) -> DataFrame:
     """Count and measure the files by source and extension. Fails if a source has nothing usable."""
 
     def sizes(source: str) -> DataFrame:
-        return landing.files(source).select(
+        files = landing.files(source)
+        return files.select(
             F.lit(source).alias("source"),
             extension("path").alias("extension"),
             is_supported(source).alias("supported"),
-            F.octet_length("content").cast("bigint").alias("bytes"),
+            file_size(files).alias("bytes"),
         )
 
     sources = concurrently(landing.spark, *(partial(sizes, name) for name in SUPPORTED_EXTENSIONS))

@@ -1,5 +1,6 @@
 """All batch jobs of the lake, and the entry point that runs them in order."""
 
+import inspect
 import logging
 from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.lake import FAILED, Lake, RunSummary
+from histolake.operators.forest import MAX_DEPTH
 from histolake.plans.clinical.cleanse import cleanse_cases
 from histolake.plans.clinical.diagnosis import TRAINING_TABLE, curate_training_set
 from histolake.plans.clinical.ingest import ingest_cases
@@ -84,22 +86,28 @@ def select_jobs(chosen: Collection[str] = ()) -> list[Job]:
 
 
 def run_lake(
-    lake: Lake, landing: Landing | None, chosen: Collection[str] = (), force: bool = False
+    lake: Lake,
+    landing: Landing | None,
+    chosen: Collection[str] = (),
+    force: bool = False,
+    excluded: Collection[str] = (),
+    max_depth: int = MAX_DEPTH,
 ) -> dict[str, RunSummary]:
     """Run all jobs or the chosen ones, and raise ``JobsFailed`` at the end if any of them failed.
 
     A run can be stopped and started again at any point: raw tables that were completed are kept,
-    unless ``force`` is set, and all later layers are replaced.
+    unless ``force`` is set, and all later layers are replaced. No genomics model uses the
+    ``excluded`` columns, and ``max_depth`` limits the trees of the diagnosis forest.
     """
     jobs = select_jobs(chosen)
     if landing is None and any(job.stage == "ingest" for job in jobs):
         raise ValueError("ingest jobs need a landing zone")
     lake.check_writable()
+    options = {"landing": landing, "force": force, "excluded": excluded, "max_depth": max_depth}
 
     def bound(job: Job) -> Job:
-        if job.stage != "ingest":
-            return job
-        return job._replace(run=partial(job.run, landing=landing, force=force))
+        taken = options.keys() & inspect.signature(job.run).parameters.keys()
+        return job._replace(run=partial(job.run, **{name: options[name] for name in taken}))
 
     summaries = run_jobs(lake, [bound(job) for job in jobs])
     if any(summary["status"] == FAILED for summary in summaries.values()):
@@ -142,7 +150,7 @@ def layer_counts(lake: Lake) -> DataFrame:
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake from the delivered files up to reports and extracts, and count its layers."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     stages = ("ingest", "cleanse", "curate", "report", "export")
     run_lake(lake, PackedLanding(spark, data_dir), stages)
     return layer_counts(lake)

@@ -42,7 +42,7 @@ def publish(lake: Lake, data_dir: str, stage: str) -> dict[str, RunSummary]:
 
 def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the tables of all three dashboard tabs, and return the clustered genomic points."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     summaries = publish(lake, data_dir, "dashboard")
     if not lake.has(genomics.DASHBOARD_POINTS):
         raise JobsFailed(summaries)
@@ -54,7 +54,7 @@ def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The count is 0 for a dataset without rows, and null for one that failed.
     """
-    summaries = publish(Lake.scratch(spark), data_dir, "export")
+    summaries = publish(Lake.for_query(spark), data_dir, "export")
 
     def records(job: str, extract: str) -> int | None:
         summary = summaries.get(job, {})

@@ -1,24 +1,25 @@
 """Metric reports as JSON documents of sections, items and statistics, and counts for run logs."""
 
-from collections.abc import Collection, Iterable
+import json
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from histolake.functions.numbers import finite
 from histolake.lake import Lake
-from histolake.operators.frames import small_frame
+from histolake.operators.frames import observed, small_frame
 from histolake.session import concurrently
+from histolake.sources import storage
 
 # One figure of a report: section, item, statistic and value.
 Figure = tuple[str, object, str, float | None]
 
-LOGGED_VALUES = 100
-
 
 def write_report(lake: Lake, name: str, *parts: Iterable[Figure]) -> int:
-    """Write figures as one document, nested by section and item, and return their number.
+    """Write a fixed set of figures as one document by section and item, and count them.
 
     The parts are usually generators that run Spark jobs, so they are drained side by side.
     """
@@ -30,22 +31,53 @@ def write_report(lake: Lake, name: str, *parts: Iterable[Figure]) -> int:
     return len(figures)
 
 
-def read_report(
-    lake: Lake, name: str, item_column: str = "item", sections: Collection[str] | None = None
-) -> DataFrame:
-    """A report, or some of its sections, with one row per figure; no rows if it is absent."""
-    figures = [
-        (section, item, statistic, None if value is None else float(value))
+def read_report(lake: Lake, name: str, item_column: str = "item") -> DataFrame:
+    """What ``write_report`` wrote, with one row per figure; no rows if it is absent."""
+    figures = (
+        (section, item, statistic, value)
         for section, items in (lake.read_document(name) or {}).items()
-        if sections is None or section in sections
         for item, statistics in items.items()
         for statistic, value in statistics.items()
-    ]
-    schema = f"section string, {item_column} string, statistic string, value double"
-    return small_frame(lake.spark, figures, schema)
+    )
+    return figure_table(lake.spark, figures).withColumnRenamed("item", item_column)
+
+
+def figure_table(spark: SparkSession, figures: Iterable[Figure]) -> DataFrame:
+    """A few figures as (section, item, statistic, value)."""
+    rows = (
+        (section, str(item), statistic, None if value is None else float(value))
+        for section, item, statistic, value in figures
+    )
+    return small_frame(spark, rows, "section string, item string, statistic string, value double")
+
+
+def write_growing_report(lake: Lake, table: str, figures: DataFrame) -> int:
+    """Store any number of figures as a table, and as the document ``<table>.json``; count them.
+
+    The document is streamed from the table, one partition at a time.
+    """
+    figures, counts = observed(figures, figures=F.count("*"))
+    lake.write(figures, table)
+    statistics = F.sort_array(F.collect_list(F.struct("statistic", finite("value"))))
+    as_object = F.to_json(F.map_from_entries(statistics))
+    items = lake.read(table).groupBy("section", "item").agg(as_object)
+    lines = _document_lines(items.sort("section", "item").toLocalIterator())
+    storage.write_pieces(lake.spark, lake.path(f"{table}.json"), lines)
+    return counts.get["figures"]
+
+
+def record_frequencies(lake: Lake, df: DataFrame, column: str, table: str) -> dict[str, object]:
+    """Store how often each value occurs; for a run log, say how many there are and where."""
+    frequencies, counts = observed(df.groupBy(column).count(), distinct=F.count("*"))
+    lake.write(frequencies, table)
+    return {**counts.get, "table": lake.path(table)}
 
 
-def record_frequencies(lake: Lake, df: DataFrame, column: str, table: str) -> dict[object, int]:
-    """Store how often each value of a column occurs, and return the most frequent for a run log."""
-    lake.write(df.groupBy(column).count(), table)
-    return dict(lake.read(table).sort(F.desc("count"), column).take(LOGGED_VALUES))
+def _document_lines(items: Iterable[Row]) -> Iterator[str]:
+    yield "{"
+    for number, (section, own) in enumerate(groupby(items, lambda row: row.section)):
+        yield f"{',' * bool(number)}\n  {json.dumps(section)}: {{"
+        for place, (_, item, statistics) in enumerate(own):
+            yield f"{',' * bool(place)}\n    {json.dumps(item, ensure_ascii=False)}: {statistics}"
+        yield "\n  }"
+    yield "\n}"

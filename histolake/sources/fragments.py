@@ -4,11 +4,14 @@ Spark's ``mergeSchema`` fails when a column's type differs between files, and
 ``ignoreCorruptFiles`` neither says what it skipped nor takes back the rows that it read before
 the damage. So tasks open each fragment with Arrow: one pass finds which fragments are sound and
 what columns they have, and a second brings their rows to the merged schema.
+
+A fragment usually comes as its ``content``. A large one comes as a ``location`` instead, and its
+row groups are shared among several tasks.
 """
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
+from histolake.functions.numbers import total
 from histolake.functions.paths import file_name
-from histolake.operators.frames import collect_small, spread
+from histolake.operators.frames import spread
 from histolake.operators.schema import common_type, storable_names
+from histolake.sources import storage
+from histolake.sources.conversion import as_finite_number, as_text, as_type
 
 IGNORED, EMPTY, CORRUPT, OK = "ignored", "empty", "corrupt", "ok"
 # Where each merged row came from.
 LINEAGE_COLUMNS = ("_arrived_at", "_path")
+# A JSON object of a row's delivered values that their columns' types can't hold; usually null.
+UNFIT_VALUES = "_unfit_values"
 
 # Stored types that are reported by name; all others are reported as 'other'.
 _NAMED_TYPES = ("string", "boolean", "int", "bigint", "double")
 _COLUMN = pa.struct({"name": pa.string(), "stored_type": pa.string(), "type_json": pa.string()})
 _LAYOUT = pa.struct({"row_count": pa.int64(), "columns": pa.list_(_COLUMN)})
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _ROWS_PER_BATCH = 10_000
 
 
@@ -56,80 +63,140 @@ def inspect_fragments(files: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf(from_arrow_type(_LAYOUT))
-    def layout(contents: pa.Array) -> pa.Array:
+    def layout(sources: pa.Array) -> pa.Array:
         described = {}
-        return pa.array([_layout(_open(content), described) for content in contents], _LAYOUT)
+        return pa.array([_layout(_open(source), described) for source in sources], _LAYOUT)
 
-    size = F.length("content").cast("bigint")
+    whole, shares = _sources(files)
+    inspected = whole.select(
+        "path", "arrived_at", "size_bytes", layout(F.when(is_fragment(), F.col("source")))
+    )
+    if shares is not None:
+        sound = F.struct(F.sum("own.row_count"), F.first("own.columns"))
+        inspected = inspected.union(
+            shares.withColumn("own", layout("source"))
+            .groupBy("path", "arrived_at", "size_bytes")
+            .agg(F.when(F.every(F.isnotnull("own.row_count")), sound.cast(layout.returnType)))
+        )
     status = (
         F.when(~is_fragment(), IGNORED)
-        .when(size == 0, EMPTY)
+        .when(F.col("size_bytes") == 0, EMPTY)
         .when(F.isnull("layout.row_count"), CORRUPT)
         .otherwise(OK)
     )
-    return (
-        spread(files)
-        .withColumn("layout", layout(F.when(is_fragment(), F.col("content"))))
-        .select("path", "arrived_at", status.alias("status"), size.alias("size_bytes"), "layout.*")
+    return inspected.toDF("path", "arrived_at", "size_bytes", "layout").select(
+        "path", "arrived_at", status.alias("status"), "size_bytes", "layout.*"
     )
 
 
 def merged_types(inspected: DataFrame) -> dict[str, T.DataType]:
-    """Each column of the sound fragments, sorted by name, with a type that holds all its values."""
+    """Each column of the sound fragments, sorted by name, with their ``common_type``."""
     stored = inspected.select(F.inline("columns")).select("name", "type_json").distinct()
     found: dict[str, list[T.DataType]] = {}
-    for name, type_json in sorted(collect_small(stored)):
+    for name, type_json in sorted(stored.collect()):
         field = T.StructField.fromJson({"name": name, "type": json.loads(type_json)})
         found.setdefault(name, []).append(field.dataType)
     return {name: common_type(types) for name, types in found.items()}
 
 
 def read_fragments(
-    files: DataFrame, types: Mapping[str, T.DataType], as_numbers: Collection[str]
+    files: DataFrame,
+    inspected: DataFrame,
+    types: Mapping[str, T.DataType],
+    as_numbers: Collection[str],
 ) -> DataFrame:
-    """All rows of all sound fragments, with the given columns and the lineage columns.
+    """All rows of all sound fragments, with the given columns, ``UNFIT_VALUES`` and the lineage.
 
     A column that a fragment lacks is null. The columns ``as_numbers`` become finite doubles or
-    null, however they are stored.
+    null, however they are stored. In any other column, a value that the type can't hold exactly
+    is null, and is kept as text in ``UNFIT_VALUES``.
     """
-    names = storable_names(types, LINEAGE_COLUMNS)
+    names = storable_names(types, [UNFIT_VALUES, *LINEAGE_COLUMNS])
     schema = T.StructType()
     for name, data_type in types.items():
         schema.add(names[name], T.DoubleType() if name in as_numbers else data_type)
+    schema.add(UNFIT_VALUES, T.StringType())
     schema.add(LINEAGE_COLUMNS[0], T.TimestampNTZType()).add(LINEAGE_COLUMNS[1], T.StringType())
     schema = schema.toNullable()
-    arrow_schema, sources, as_numbers = to_arrow_schema(schema), list(types), set(as_numbers)
+    arrow_schema, as_numbers = to_arrow_schema(schema), set(as_numbers)
+    targets = dict(zip(types, arrow_schema.types))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for stored, file_of_row in _tables_by_schema(batch["content"]):
-                columns = _conformed(stored, sources, as_numbers, arrow_schema.types)
+            for stored, file_of_row in _tables_by_schema(batch["source"]):
+                columns = _conformed(stored, targets, as_numbers)
                 lineage = batch.select(["arrived_at", "path"]).take(file_of_row).columns
                 yield from pa.table([*columns, *lineage], schema=arrow_schema).to_batches()
 
-    return spread(files.where(is_fragment())).mapInArrow(rows, schema)
+    whole, shares = _sources(files.where(is_fragment()), inspected)
+    merged = whole.mapInArrow(rows, schema)
+    return merged if shares is None else merged.union(shares.mapInArrow(rows, schema))
+
 
+def _sources(
+    files: DataFrame, inspected: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """What tasks open, as ``source``: the files that come whole, and any shares of large ones.
 
-def _open(content: pa.BinaryScalar) -> _Fragment | None:
-    """The fragment, if it can be read to its end. A large one is never in memory all at once."""
-    if not content.is_valid:
+    One share can't tell that another is damaged, so ``inspected`` says which large files are sound.
+    """
+    is_large = F.isnotnull("location") if "location" in files.columns else F.lit(False)
+    size, content = F.length("content").cast("bigint"), F.col("content").alias("source")
+    whole = spread(files.where(~is_large))
+    whole = whole.select("path", "arrived_at", size.alias("size_bytes"), content)
+    large = files.where(is_large).drop("content")
+    if "location" not in files.columns or not (tasks := large.agg(total("shares")).first()[0]):
+        return whole, None
+    if inspected is not None:
+        large = large.join(inspected.where(F.col("status") == OK), "path", "semi")
+    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
+    source = F.struct("location", "share", "shares").alias("source")
+    shares = large.select("*", share).repartition(tasks)
+    return whole, shares.select("path", "arrived_at", "size_bytes", source)
+
+
+def _open(source: pa.BinaryScalar | pa.StructScalar) -> _Fragment | None:
+    """The fragment or its share, if it can be read to its end. Few rows are in memory at once."""
+    if not source.is_valid:
         return None
+    # A file that can't be reached isn't corrupt: the task must fail and be retried.
+    stream, share, shares = _stream(source)
     try:
-        file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-        if file.metadata.num_rows <= _ROWS_PER_BATCH:
+        file = pq.ParquetFile(stream)
+        groups = range(share, file.num_row_groups, shares)
+        if shares == 1 and file.metadata.num_rows <= _ROWS_PER_BATCH:
             table = file.read(use_threads=False)
             return _Fragment(table.schema, len(table), [table])
-        return _Fragment(file.schema_arrow, sum(map(len, _pieces(file))), _pieces(file))
+        rows = sum(map(len, _pieces(file, groups)))
+        return _Fragment(file.schema_arrow, rows, _pieces(file, groups))
     except MemoryError:
-        # Lack of memory says nothing about the file: the task must fail and be retried.
+        # Lack of memory says nothing about the file either.
         raise
     except (pa.ArrowException, OSError, ValueError):
         return None
 
 
-def _pieces(file: pq.ParquetFile) -> Iterator[pa.Table]:
-    for batch in file.iter_batches(_ROWS_PER_BATCH, use_threads=False):
-        yield pa.Table.from_batches([batch])
+def _stream(source: pa.BinaryScalar | pa.StructScalar) -> tuple[pa.NativeFile, int, int]:
+    if isinstance(source, pa.BinaryScalar):
+        return pa.BufferReader(source.as_buffer()), 0, 1
+    location, share, shares = source.as_py().values()
+    file_system, path = storage.in_task(location)
+    return file_system.open_input_file(path), share, shares
+
+
+def _pieces(file: pq.ParquetFile, row_groups: range) -> Iterator[pa.Table]:
+    for group in row_groups:
+        for batch in file.iter_batches(_ROWS_PER_BATCH, [group], use_threads=False):
+            yield pa.Table.from_batches([batch])
+
+
+def _sound_pieces(source: pa.BinaryScalar | pa.StructScalar) -> Iterable[pa.Table]:
+    if isinstance(source, pa.StructScalar):
+        stream, share, shares = _stream(source)
+        file = pq.ParquetFile(stream)
+        return _pieces(file, range(share, file.num_row_groups, shares))
+    fragment = _open(source)
+    return fragment.pieces if fragment and fragment.rows else ()
 
 
 def _layout(fragment: _Fragment | None, described: dict[pa.DataType, tuple[str, str]]) -> tuple:
@@ -152,19 +219,20 @@ def _type_names(stored: pa.DataType) -> tuple[str, str]:
     return name if name in _NAMED_TYPES else "other", data_type.json()
 
 
-def _tables_by_schema(contents: pa.Array) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Gather the sound fragments' rows into tables of one schema, and tell each row's file.
+def _tables_by_schema(sources: pa.Array) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Gather the sound fragments' rows into batches of one schema, and tell each row's file.
 
     Spark and Arrow both pay per batch, and most fragments have only a few rows.
     """
 
-    def joined(pieces: list[tuple[int, pa.Table]]) -> tuple[pa.Table, np.ndarray]:
+    def joined(pieces: list[tuple[int, pa.Table]]) -> tuple[pa.RecordBatch, np.ndarray]:
         files, tables = zip(*pieces)
-        return pa.concat_tables(tables).combine_chunks(), np.repeat(files, list(map(len, tables)))
+        (batch,) = pa.concat_tables(tables).combine_chunks().to_batches()
+        return batch, np.repeat(files, list(map(len, tables)))
 
     waiting, sizes = defaultdict(list), Counter()
-    for number, fragment in enumerate(map(_open, contents)):
-        for piece in fragment.pieces if fragment and fragment.rows else ():
+    for number, source in enumerate(sources):
+        for piece in _sound_pieces(source):
             layout = piece.schema.remove_metadata().serialize().to_pybytes()
             waiting[layout].append((number, piece))
             sizes[layout] += len(piece)
@@ -175,33 +243,19 @@ def _tables_by_schema(contents: pa.Array) -> Iterator[tuple[pa.Table, np.ndarray
 
 
 def _conformed(
-    table: pa.Table,
-    names: Sequence[str],
-    as_numbers: Collection[str],
-    types: Sequence[pa.DataType],
-) -> Iterator[pa.Array | pa.ChunkedArray]:
-    for name, target in zip(names, types):
-        positions = table.schema.get_all_field_indices(name)
-        if not positions:
-            yield pa.nulls(len(table), target)
-        elif name in as_numbers:
-            yield _as_number(table[positions[0]])
-        else:
-            yield _as_type(table[positions[0]], target)
-
-
-def _as_type(values: pa.ChunkedArray, target: pa.DataType) -> pa.Array | pa.ChunkedArray:
-    if values.type == target:
-        return values
-    try:
-        return values.cast(target, safe=pa.types.is_string(target))
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return pa.array([None if one is None else str(one) for one in values.to_pylist()], target)
-
-
-def _as_number(values: pa.ChunkedArray) -> pa.ChunkedArray:
-    if not (pa.types.is_floating(values.type) or pa.types.is_integer(values.type)):
-        text = pc.utf8_trim(_as_type(values, pa.string()), " ")
-        values = pc.if_else(pc.match_substring_regex(text, _DECIMAL_NUMBER), text, None)
-    numbers = values.cast(pa.float64(), safe=False)
-    return pc.if_else(pc.is_finite(numbers), numbers, None)
+    batch: pa.RecordBatch, targets: Mapping[str, pa.DataType], as_numbers: Collection[str]
+) -> Iterator[pa.Array]:
+    """The target columns, and then the column of unfit values."""
+    unfit = {}
+    for name, target in targets.items():
+        positions = batch.schema.get_all_field_indices(name)
+        stored = batch[positions[0]] if positions else pa.nulls(len(batch), target)
+        converted = as_finite_number(stored) if name in as_numbers else as_type(stored, target)
+        if name not in as_numbers and converted.null_count > stored.null_count:
+            unfit[name] = pc.if_else(converted.is_null(), as_text(stored), None).to_pylist()
+        yield converted
+    texts = [None] * len(batch)
+    for row, cells in enumerate(zip(*unfit.values())):
+        if found := {name: cell for name, cell in zip(unfit, cells) if cell is not None}:
+            texts[row] = json.dumps(found, ensure_ascii=False, sort_keys=True)
+    yield pa.array(texts, pa.string())

@@ -3,18 +3,19 @@
 A dataset is 'clinical', 'genomics' or 'images'. Paths are relative to the dataset's folder.
 """
 
-import re
+import math
 from abc import ABC, abstractmethod
-from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.datasets import SUPPORTED_EXTENSIONS
+from histolake.functions.numbers import total
 from histolake.functions.paths import extension
-from histolake.functions.periods import in_utc
-from histolake.operators.frames import has_rows, small_frame
+from histolake.operators.frames import has_rows
 from histolake.sources import storage
+from histolake.sources.listing import list_files
 from histolake.sources.tables import MissingInput, input_table
 
 PACKED_TABLES = {
@@ -23,6 +24,9 @@ PACKED_TABLES = {
     "images": "image_files",
 }
 
+# A task reads about this much of the plain files.
+BYTES_PER_TASK = 64 << 20
+
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
@@ -39,9 +43,15 @@ def is_supported(dataset: str) -> Column:
     return extension("path").isin(*SUPPORTED_EXTENSIONS[dataset])
 
 
+def file_size(files: DataFrame) -> Column:
+    """A file's bytes. If the listing knows them, its content isn't read."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("content")
+    return size.cast("bigint")
+
+
 def require_usable_file(files: DataFrame, dataset: str) -> None:
     """Fail unless a supported file has content. The scan stops at the first one."""
-    if not has_rows(files.where(is_supported(dataset) & (F.octet_length("content") > 0))):
+    if not has_rows(files.where(is_supported(dataset) & (file_size(files) > 0))):
         raise NoUsableFile(dataset)
 
 
@@ -67,33 +77,49 @@ class PackedLanding(Landing):
 class FolderLanding(Landing):
     """Deliveries as plain files, at any depth below one folder per dataset.
 
-    Spark keeps the listing of a folder in the application's memory, which suits up to a few
-    million files. It doesn't list names that start with an underscore or a dot.
+    Tasks list the folders and read the files, through Arrow's file systems, and only the contents
+    that a job asks for. Every file has its ``size_bytes``. A genomics file of more than
+    ``bytes_per_task`` has no content, but a ``location`` and the ``shares`` to read it in.
     """
 
+    def __init__(self, spark: SparkSession, root: str, bytes_per_task: int = BYTES_PER_TASK):
+        super().__init__(spark, root)
+        self.bytes_per_task = bytes_per_task
+
     def files(self, dataset: str) -> DataFrame:
         folder = f"{self.root}/{dataset}"
         if not storage.exists(self.spark, folder):
             raise MissingInput(f"{folder} does not exist")
         folder = storage.qualified(self.spark, folder)
-        time = "modified_at" if dataset == "images" else "arrived_at"
-        scan = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        files = scan.select(
-            F.substr("path", F.lit(len(folder) + 2)).alias("path"),
-            in_utc("modificationTime").alias(time),
-            "content",
-        )
-        # The scan passes over files of 0 bytes, although its listing has them.
-        listed = [(_relative_path(uri, folder),) for uri in scan.inputFiles()]
-        unread = small_frame(self.spark, listed, "path string").join(files, "path", "left_anti")
-        empty = unread.withColumn("content", F.lit(b""))
-        files = files.unionByName(empty, allowMissingColumns=True)
-        if dataset != "clinical":
+        listed, size = list_files(self.spark, folder), F.col("size_bytes")
+        count, volume = listed.agg(F.count("*"), total(size)).first()
+        # Twice as many tasks as cores spare later steps from dealing the contents out again.
+        busy = min(2 * self.spark.sparkContext.defaultParallelism, count)
+        listed = listed.repartition(max(math.ceil(volume / self.bytes_per_task), busy, 1), "path")
+
+        time = F.col("modified_at").alias("modified_at" if dataset == "images" else "arrived_at")
+        is_large = size > self.bytes_per_task if dataset == "genomics" else F.lit(False)
+        content = _contents(folder, F.when(~is_large, F.col("path")))
+        if dataset == "clinical":
+            text = F.make_valid_utf8(content.cast("string"))
+            content = F.regexp_replace(text, _BYTE_ORDER_MARK, "")
+        files = listed.select("path", time, content.alias("content"), size)
+        if dataset != "genomics":
             return files
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        return files.withColumn("content", F.regexp_replace(text, _BYTE_ORDER_MARK, ""))
+        location = F.when(is_large, F.concat(F.lit(f"{folder}/"), "path"))
+        shares = F.ceil(size / self.bytes_per_task)
+        return files.withColumns({"location": location, "shares": shares})
+
+
+def _contents(folder: str, path: Column) -> Column:
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        file_system, root = storage.in_task(folder)
+
+        def read(name: str) -> bytes:
+            with file_system.open_input_file(f"{root}/{name}") as file:
+                return file.read()
 
+        return pa.array([name and read(name) for name in paths.to_pylist()], pa.binary())
 
-def _relative_path(uri: str, folder: str) -> str:
-    folder_path = re.sub(r"\A[^:]+:(//[^/]*)?", "", folder)
-    return unquote(urlsplit(uri).path)[len(folder_path) + 1 :]
+    return read_files(path)

@@ -1,12 +1,20 @@
 """Small files and listings on any file system that the Spark session can reach.
 
-PySpark has no API for these, so this module alone talks to Hadoop's ``FileSystem``.
+PySpark has no API for these, so this module alone talks to Hadoop's ``FileSystem``. Python tasks
+can't reach that, and use Arrow's file systems instead.
 """
 
+import re
 import uuid
+from collections.abc import Iterable
+from itertools import islice
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+_PIECES_PER_WRITE = 10_000
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -26,6 +34,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def in_task(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` path: local, HDFS, S3, GCS or Azure."""
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def takes_unicode_names(spark: SparkSession, path: str) -> bool:
     """Whether file names may go beyond ASCII. On a local disk that needs a UTF-8 locale."""
     if spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8":
@@ -51,12 +70,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file. A new file appears whole or not at all."""
+    write_pieces(spark, path, [text])
+
+
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """``write_text`` for a text that needn't fit into memory."""
     file_system, location = _locate(spark, path)
     is_new = not file_system.exists(location)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft") if is_new else location
     stream = file_system.create(draft, True)
     try:
-        stream.write(text.encode())
+        remaining = iter(pieces)
+        while some := list(islice(remaining, _PIECES_PER_WRITE)):
+            stream.write("".join(some).encode())
     finally:
         stream.close()
     if is_new and not file_system.rename(draft, location):

@@ -5,13 +5,14 @@ get back the same column order and partition types, even from a table without ro
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from histolake.functions.columns import quote
+from histolake.operators.schema import storable_names
 from histolake.sources import storage
 
 # Opens a job's input. The job calls it, so that a failure to do so enters the job's summary.
@@ -21,6 +22,10 @@ SCHEMA_FILE = "_schema.json"
 
 # Marks a partition column whose folder names had to be reduced to ASCII.
 _URL_ENCODED = {"url_encoded": True}
+# A folder's name has at most 255 bytes, and escaping may triple a value's.
+_LONGEST_FOLDER_VALUE = 64
+# The column that holds a free-text partition value if its folder is named by a digest.
+_FULL_TEXT = "_partition_text"
 
 
 class MissingInput(FileNotFoundError):
@@ -54,8 +59,13 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     return StructType.fromJson(json.loads(storage.read_text(spark, f"{path}/{SCHEMA_FILE}")))
 
 
-def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``write_table`` wrote. A table whose writing was cut short counts as absent."""
+def read_complete_table(
+    spark: SparkSession, path: str, texts: Collection[str] | None = None
+) -> DataFrame:
+    """Read what was written here. A table whose writing was cut short counts as absent.
+
+    Of a table from ``write_by_text``, only the partitions of the chosen ``texts`` are read.
+    """
     if not is_complete(spark, path):
         raise MissingInput(f"{path} has not been written")
     schema = stored_schema(spark, path)
@@ -63,7 +73,14 @@ def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
     for field in schema:
         if field.metadata == _URL_ENCODED:
             table = table.withColumn(field.name, F.url_decode(field.name))
-    return table if table.columns == schema.names else table.selectExpr(*map(quote, schema.names))
+    if table.columns != schema.names:
+        table = table.selectExpr(*map(quote, schema.names))
+    if column := schema[-1].metadata.get("text_of"):
+        if texts is not None:
+            table = table.where(F.col(column).isin([_folder_value(F.lit(one)) for one in texts]))
+        full_text = schema[-1].name
+        table = table.withColumn(column, F.coalesce(full_text, column)).drop(full_text)
+    return table
 
 
 def ready_to_write(df: DataFrame) -> DataFrameWriter:
@@ -83,3 +100,25 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer = ready_to_write(df).option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by))
     storage.write_text(df.sparkSession, f"{path}/{SCHEMA_FILE}", df.schema.json())
+
+
+def write_by_text(df: DataFrame, path: str, column: str) -> None:
+    """``write_table``, partitioned by a column that may hold any text of any length.
+
+    A value that can't name a folder is kept in the rows, and its digest names the folder.
+    """
+    folder = _folder_value(F.col(column))
+    name = storable_names([_FULL_TEXT], df.columns)[_FULL_TEXT]
+    full_text = F.nullif(column, folder).alias(name, metadata={"text_of": column})
+    write_table(df.select("*", full_text).withColumn(column, folder), path, [column])
+
+
+def _folder_value(text: Column) -> Column:
+    # Spark reads the last of these names back as null.
+    is_unfit = (
+        ~F.octet_length(text).between(1, _LONGEST_FOLDER_VALUE)
+        | text.contains("\0")
+        | (text == "__HIVE_DEFAULT_PARTITION__")
+    )
+    # A digest is longer than any value that is used as it is, so the two can't be confused.
+    return F.when(is_unfit, F.concat(F.lit("sha256-"), F.sha2(text, 256))).otherwise(text)

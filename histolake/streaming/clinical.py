@@ -69,7 +69,8 @@ def follow_deliveries(lake: Lake, feed: Feed) -> RunSummary:
                 lambda: DELIVERY_LEDGER.write(batch, _ledger_entries(batch.rows, records)),
             )
 
-    return feed.run(lake, "clinical_deliveries", csv_files(feed.rows(lake.spark)), store)
+    files = csv_files(feed.rows(lake.spark))
+    return feed.run(lake, "clinical_deliveries", files, store, DELIVERY_LEDGER.publish)
 
 
 def follow_cases(lake: Lake, feed: Feed) -> RunSummary:
@@ -89,7 +90,8 @@ def follow_cases(lake: Lake, feed: Feed) -> RunSummary:
             lambda: UNIDENTIFIED_RECORDS.write(batch, batch.rows.where(F.isnull("id"))),
         )
 
-    return feed.run(lake, "clinical_upsert", feed.rows(lake.spark), store)
+    records = feed.rows(lake.spark)
+    return feed.run(lake, "clinical_upsert", records, store, CURRENT_CASES.publish)
 
 
 def follow_separability(lake: Lake, feed: Feed) -> RunSummary:
@@ -101,7 +103,8 @@ def follow_separability(lake: Lake, feed: Feed) -> RunSummary:
     def store(batch: Batch) -> None:
         MONTHLY_SUMMARIES.write(batch, batch.rows)
 
-    return feed.run(lake, "clinical_monthly_separability", with_measure_names(summaries), store)
+    job, named = "clinical_monthly_separability", with_measure_names(summaries)
+    return feed.run(lake, job, named, store, MONTHLY_SUMMARIES.publish)
 
 
 def monthly_separability(lake: Lake) -> DataFrame:
@@ -113,21 +116,21 @@ def monthly_separability(lake: Lake) -> DataFrame:
 
 def stream_clinical_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all CSV deliveries, and return the files and records that each day brought."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     follow_deliveries(lake, Feed(input_path(data_dir, PACKED_TABLES["clinical"])))
     return DELIVERY_LEDGER.read(lake)
 
 
 def stream_clinical_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw records, and return each patient's latest with their number of versions."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     follow_cases(lake, Feed(input_path(data_dir, INPUT_TABLE)))
     return CURRENT_CASES.read(lake)
 
 
 def stream_clinical_separability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw records, and return each measure's Fisher ratio per month of examination."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     follow_separability(lake, Feed(input_path(data_dir, INPUT_TABLE)))
     return monthly_separability(lake)
 

@@ -42,6 +42,8 @@ class Feed:
     files_per_batch: int = 10_000
     interval: str | None = None
     """How often to look for new files, such as '5 minutes'. Without it, catch up and stop."""
+    publish_every: int = 1
+    """After how many batches a stream that keeps running rewrites its table for plain readers."""
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The stream of the files' rows."""
@@ -61,18 +63,22 @@ class Feed:
         job: str,
         stream: DataFrame,
         store: Callable[[Batch], None],
+        publish: Callable[[Lake], None] = lambda lake: None,
         once_per: Sequence[str] = (),
     ) -> RunSummary:
         """Hand each batch's new or changed rows to ``store``, from where the job last stopped.
 
         Of rows that are equal in the columns ``once_per``, only the first is handed on, however
         late a copy comes. That state has an entry per key, and so is kept in RocksDB.
+        ``publish`` is called when the stream stops, and regularly while it keeps running.
         """
         if once_per:
             stream = _first_arrivals(stream, once_per)
 
         def store_batch(rows: DataFrame, number: int) -> None:
             store(Batch(Lake(rows.sparkSession, lake.root), number, rows))
+            if self.interval and (number + 1) % self.publish_every == 0:
+                publish(lake)
 
         with lake.run(job) as summary:
             trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -88,6 +94,7 @@ class Feed:
                 query.awaitTermination()
             finally:
                 query.stop()
+            publish(lake)
             return summary
 
 

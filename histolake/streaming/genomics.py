@@ -43,7 +43,8 @@ def follow_quality(lake: Lake, feed: Feed) -> RunSummary:
         counts = batch.rows.select("week_start", F.lit(1).alias("samples"), *defects)
         WEEKLY_QUALITY.write(batch, counts)
 
-    return feed.run(lake, "genomics_quality", checked, store, once_per=["sample_id"])
+    job = "genomics_quality"
+    return feed.run(lake, job, checked, store, WEEKLY_QUALITY.publish, once_per=["sample_id"])
 
 
 def fit_alert_model(lake: Lake, feed: Feed, history_end: date = HISTORY_END) -> RunSummary:
@@ -90,14 +91,14 @@ def follow_anomalies(lake: Lake, feed: Feed, history_end: date = HISTORY_END) ->
 
 def stream_genomics_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all raw records, and return the distinct samples and their defects per assay week."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     follow_quality(lake, Feed(input_path(data_dir, INPUT_TABLE)))
     return WEEKLY_QUALITY.read(lake)
 
 
 def stream_genomics_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the first half of 2025, stream all raw records, and return the later alerts."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     if follow_anomalies(lake, Feed(input_path(data_dir, INPUT_TABLE)))["status"] != SKIPPED:
         return ALERTS.read(lake)
     schema = "sample_id bigint, assayed_at timestamp_ntz, anomaly_score double, threshold double"

@@ -50,7 +50,7 @@ def follow_images(lake: Lake, feed: Feed) -> RunSummary:
                 lambda: REJECTED_FILES.write(batch, rejected),
             )
 
-    return feed.run(lake, "image_catalogue", feed.rows(lake.spark), store)
+    return feed.run(lake, "image_catalogue", feed.rows(lake.spark), store, CATALOGUE.publish)
 
 
 def follow_class_balance(lake: Lake, feed: Feed) -> RunSummary:
@@ -62,7 +62,8 @@ def follow_class_balance(lake: Lake, feed: Feed) -> RunSummary:
         month = month_of("modified_at").alias("scan_month")
         MONTHLY_CLASSES.write(batch, batch.rows.select(month, "category", F.lit(1).alias("images")))
 
-    return feed.run(lake, "image_class_balance", images, store, once_per=images.columns)
+    job = "image_class_balance"
+    return feed.run(lake, job, images, store, MONTHLY_CLASSES.publish, once_per=images.columns)
 
 
 def monthly_class_balance(lake: Lake) -> DataFrame:
@@ -74,13 +75,13 @@ def monthly_class_balance(lake: Lake) -> DataFrame:
 
 def stream_image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all image files, and return one catalogue entry per distinct content."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     follow_images(lake, Feed(input_path(data_dir, PACKED_TABLES["images"])))
     return CATALOGUE.read(lake)
 
 
 def stream_image_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all scanned metadata, and return the class balance of each month."""
-    lake = Lake.scratch(spark)
+    lake = Lake.for_query(spark)
     follow_class_balance(lake, Feed(input_path(data_dir, INPUT_TABLE)))
     return monthly_class_balance(lake)

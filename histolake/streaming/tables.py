@@ -24,6 +24,9 @@ class StreamTable:
     the same result however its input is grouped. Every ``fan_in``-th part then also absorbs the
     parts before it, level by level like the digits of a counter, so that a reader opens few parts
     and a row is rewritten only a few times.
+
+    Parts that have to be merged would mislead a plain reader, so they are kept apart, below
+    'stream_parts', and ``publish`` writes the merged table under the table's own name.
     """
 
     name: str
@@ -49,8 +52,14 @@ class StreamTable:
         rows = _read_parts(lake, parts)
         return self.merge(rows) if self.merge and len(parts) > 1 else rows
 
+    def publish(self, lake: Lake) -> None:
+        """Replace the merged table that any Parquet reader can use, if there has been a batch."""
+        if self.merge and lake.has(self._part(0)):
+            lake.write(self.read(lake), self.name)
+
     def _part(self, number: int | str) -> str:
-        return f"{self.name}/batch={number}"
+        folder = f"stream_parts/{self.name}" if self.merge else self.name
+        return f"{folder}/batch={number}"
 
     def _span(self, number: int) -> int:
         """How many batches, up to and including its own, a part stands for."""

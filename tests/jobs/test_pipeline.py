@@ -3,9 +3,11 @@
 import json
 import os
 import shutil
+from collections import Counter
 from datetime import UTC
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from histolake.cli import main
@@ -15,6 +17,7 @@ from histolake.plans.genomics.samples import stored_samples
 from histolake.plans.pipeline import JOBS, JobsFailed, layer_counts, run_lake
 from histolake.sources.extracts import read_extract
 from histolake.sources.landing import PACKED_TABLES, FolderLanding
+from tests.support import brute_force as brute
 from tests.support.compare import assert_same_rows
 from tests.support.expectations import layer_sizes
 
@@ -66,7 +69,9 @@ def test_clinical_ingest_keeps_extra_columns_and_reports_what_it_found(built):
     assert summary["corrupt_records"] == built.read("raw/clinical_quarantine").count() == 4
     assert summary["duplicates_removed"] == 6 and summary["null_counts"]["id"] == 7
     assert "id" in summary["missing_columns"] and "smoothness_mean" in summary["retyped_columns"]
-    assert {"M", "B", " m", None} < set(summary["diagnosis_values"])
+    diagnoses = dict(built.spark.read.parquet(summary["diagnosis_values"]["table"]).collect())
+    assert {"M", "B", " m", None} < set(diagnoses)
+    assert summary["diagnosis_values"]["distinct"] == len(diagnoses)
 
 
 def test_cleanse_tables_are_partitioned_audited_and_rid_of_empty_columns(built):
@@ -119,6 +124,56 @@ def test_charts_have_their_tables(built, table, rows):
     assert built.read(table).count() == rows
 
 
+def test_clinical_charts_show_the_cleansed_values(built, made_up):
+    cases = brute.cleanse(made_up.ingested_cases)
+    for table in ("figures/clinical_box_plots", "dashboard/clinical_boxes"):
+        for box in built.read(table).collect():
+            quartiles = np.percentile(cases.of(box.diagnosis, box.measure), [25, 50, 75])
+            assert (box.q1, box.median, box.q3) == pytest.approx(tuple(quartiles))
+    peaks = built.read("dashboard/clinical_violins").groupBy("diagnosis", "measure").max("x")
+    assert_same_rows(peaks, [(*row[:2], cases.of(*row[:2]).max()) for row in peaks.collect()])
+    pair = built.read("figures/clinical_correlations").where("measure_a = 'radius_mean'")
+    found = sorted(row.correlation for row in pair.collect())
+    assert found == pytest.approx(sorted(np.corrcoef(cases.values.T)[0]))
+
+
+def test_dashboard_and_extracts_agree_on_the_best_measures(built):
+    ranked = built.read("dashboard/clinical_importances").select("importance_rank", "measure")
+    best = sorted(ranked.collect())[:5]
+    points = built.read("dashboard/clinical_scatter_matrix")
+    axes = points.select("x_rank", "x_measure").union(points.select("y_rank", "y_measure"))
+    assert_same_rows(axes.distinct(), best)
+    exported = read_extract(built.spark, built.path("exports/clinical_radar_means"))
+    for radar in (built.read("dashboard/clinical_radar_means"), exported):
+        assert {row.measure for row in radar.collect()} == {measure for _, measure in best}
+
+
+def test_genomics_and_image_charts_count_the_cleansed_rows(built, made_up):
+    points = built.read("figures/genomics_points").collect()
+    samples = brute.distinct(made_up.fragment_rows)
+    countries = (brute.category(row.get("country")) for row in samples)
+    assert Counter(row.country for row in points) == Counter(countries)
+    members = Counter((row.cluster_id, row.country) for row in points)
+    for row in built.read("figures/genomics_cluster_countries").collect():
+        assert row.samples == members[row.cluster_id, row.country]
+    plane = np.array([(row.pc1, row.pc2) for row in points])
+    elbow = built.read("figures/genomics_elbow").collect()
+    for rows in brute.grouped(elbow, lambda row: row.k).values():
+        nearest = brute.distances(plane, np.array([row[2:4] for row in rows])).min(axis=1)
+        assert rows[0].inertia == pytest.approx(np.square(nearest).sum())
+    sizes = Counter((one["category"], one["width"], one["height"]) for one in made_up.usable_images)
+    shown = built.read("figures/image_sizes").select("category", "width", "height", "images")
+    assert_same_rows(shown, [(*size, count) for size, count in sizes.items()])
+
+
+def test_excluded_features_and_the_forests_depth_reach_the_jobs(built, copy):
+    options = ["--only", "curate", "--exclude", "bmi", "absent", "--max-depth", "0"]
+    assert main(["run", "--lake", copy.root, *options]) == 0
+    for table in ("curated/genomics_clustering", "curated/genomics_anomalies"):
+        assert set(copy.read(table).columns) - set(built.read(table).columns) == {"bmi"}
+    assert not any(copy.read_document("curated/clinical_feature_importance.json").values())
+
+
 def test_reports_and_extracts_are_complete(built):
     assert len(built.read_document("curated/clinical_feature_importance.json")) == 5
     assert "brightness" not in built.read_document("reports/images.json")

@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from histolake.cli import main
+from histolake.lake import Lake
 from histolake.operators.frames import small_frame
 from histolake.operators.joins import ROWS_PER_SHARE
-from histolake.plans.clinical import ingest
 from histolake.plans.clinical.cases import raw_cases
 from histolake.plans.genomics.incremental import (
     LOADS,
@@ -17,6 +17,7 @@ from histolake.plans.genomics.incremental import (
     load_new_fragments,
     loaded_samples,
 )
+from histolake.plans.genomics.ingest import SCHEMA_HISTORY
 from histolake.plans.genomics.quality import genomics_range_validation
 from histolake.plans.images.cleanse import cleanse_images, cleanse_input_images
 from histolake.plans.images.presentation import chart_images, image_brightness_box
@@ -26,7 +27,6 @@ from histolake.plans.publishing import bi_export
 from histolake.sources.landing import PackedLanding
 from tests.support.compare import assert_same_rows
 from tests.support.expectations import monthly_loads
-from tests.support.made_up import file_table
 
 
 def test_loads_append_resume_and_add_nothing_twice(lake, made_up):
@@ -68,13 +68,22 @@ def test_a_patient_with_very_many_samples_keeps_them_all(spark, lake, made_up):
     assert counts.collect() == [("M", "A", "UNKNOWN", 3 * ROWS_PER_SHARE)]
 
 
-def test_rare_extra_columns_are_kept_in_a_map(lake, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "MOST_EXTRA_COLUMNS", 1)
-    files = file_table({"a.csv": "id,notes,rare\n1,x,y\n", "b.csv": "id,notes\n2,z\n"})
-    pq.write_table(files, tmp_path / "clinical_files.parquet")
-    ingest.ingest_cases(lake, PackedLanding(lake.spark, str(tmp_path)))
-    rows = lake.read("raw/clinical").select("id", "notes", "_other_columns").sort("id").collect()
-    assert rows == [(1, "x", {"rare": "y"}), (2, "z", {})]
+def test_a_query_writes_into_the_named_lake_and_replaces_its_extracts(lake, made_up):
+    parts = []
+    for _ in range(2):
+        assert main(["query", "bi_export", "--lake", lake.root, "--tables", made_up.path]) == 0
+        parts.append(set(Path(lake.path("exports")).glob("*/part-*.csv")))
+        assert len({file.parent for file in parts[-1]}) == 5
+    assert not parts[0] & parts[1]
+    assert Lake.for_query(lake.spark).root != lake.root
+
+
+def test_drift_is_stored_whole_however_little_is_shown(lake):
+    for names in ([], [f"gene{number}" for number in range(300)]):
+        fields = [{"name": name, "type": "double", "nullable": True} for name in names]
+        lake.append_document(SCHEMA_HISTORY, "schema", {"fields": fields})
+    assert main(["drift", "--lake", lake.root]) == 0
+    assert lake.read("reports/schema_changes").where("change_kind = 'added'").count() == 300
 
 
 def test_cleansing_cleansed_images_removes_nothing(lake, made_up, tmp_path):

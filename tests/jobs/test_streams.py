@@ -88,6 +88,13 @@ def test_no_row_is_lost_or_repeated(follow, lakes, made_up):
     assert_same_rows(read(lakes[follow]), expected)
 
 
+def test_a_plain_reader_finds_each_patient_once(lakes):
+    lake = lakes[clinical.follow_cases]
+    plain = pq.read_table(lake.path("cleanse/clinical_current"))
+    assert len(plain) == len(plain["id"].unique())
+    assert_same_rows(plain, clinical.CURRENT_CASES.read(lake))
+
+
 def test_side_tables_get_each_record_once(lakes, made_up):
     _, _, _, good, corrupt = zip(*expectations.daily_ledger(made_up))
     assert clinical.DELIVERED_RECORDS.read(lakes[clinical.follow_deliveries]).count() == sum(good)
@@ -119,6 +126,7 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, lake, ma
             wait_for_batch(0)
             deliver(1, table[1:])
             wait_for_batch(1)
+            assert_same_rows(lake.read(images.CATALOGUE.name), expectations.catalogue(made_up))
         finally:
             for query in spark.streams.active:
                 query.stop()

@@ -67,7 +67,7 @@ def test_paths_split_at_their_last_segment(evaluate):
 def test_periods_ignore_the_time_zone_of_the_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    instant = periods.in_utc(F.lit("2025-08-31T23:59:59Z").cast("timestamp"))
+    instant = F.lit("2025-08-31T23:59:59").cast("timestamp_ntz")
     found = session.range(1).select(periods.week_of(instant), periods.month_of(instant)).first()
     assert found == (date(2025, 8, 25), date(2025, 8, 1))
 
@@ -78,4 +78,5 @@ def test_a_document_must_be_exactly_one_object(evaluate):
 
     # These documents are made up for the test, and broken on purpose.
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1},{"a": 2}', '[{"a": 1}]', '{"a": NaN}', "1", ""]
+    broken += ['{"a": 1},{}] junk', '{"a": 1},{"_digest": ""}]']
     assert evaluate(is_read, "string", [' {"a": 1}\n', *broken]) == [True] + [False] * len(broken)

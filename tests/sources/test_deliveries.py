@@ -34,6 +34,9 @@ IMAGES = {
     gif(300, 400): ("GIF", 300, 400, "P", 1),
     bmp(300, -400): ("BMP", 300, 400, "RGB", 3),
     bmp(300, 400, bits=8): ("BMP", 300, 400, "P", 1),
+    bmp(300, 400, bits=8, greys=range(256)): ("BMP", 300, 400, "L", 1),
+    bmp(300, 400, bits=1, greys=[0, 255]): ("BMP", 300, 400, "1", 1),
+    bmp(300, 400, bits=1, greys=[0, 99]): ("BMP", 300, 400, "P", 1),
     tiff(300, 400, "<", 1, 0, 1): ("TIFF", 300, 400, "1", 1),
     tiff(300, 400, ">", 8, 2, 4): ("TIFF", 300, 400, "RGBA", 4),
     tiff(300, 400, ">", 8, 5, 4): ("TIFF", 300, 400, "CMYK", 4),
@@ -84,6 +87,18 @@ def test_cut_off_headers_are_corrupt_or_still_right(spark):
         assert row.status == "corrupt" or (row.format, row.width, row.height) == shape[:3]
 
 
+def test_a_png_header_must_be_whole_and_legal(spark):
+    cut, bad_method = png(3, 4)[:26], png(3, 4)[:26] + b"\x01" + png(3, 4)[27:]
+    contents = [cut, bad_method, png(3, 4, bit_depth=99), png(3, 4, 4, 2), png(3, 4, colour_type=5)]
+    scanned = scan_images(as_files(spark, contents, "png", "modified_at"))
+    assert {row.status for row in scanned.collect()} == {"corrupt"}
+
+
+def test_files_with_other_extensions_are_not_searched_for_a_header(spark):
+    scanned = scan_images(as_files(spark, [jpeg(3, 4)], "txt", "modified_at")).first()
+    assert (scanned.status, scanned.format) == ("unsupported", None)
+
+
 @settings(database=None)
 @given(st.sampled_from(list(IMAGES)), st.integers(0, 30), st.binary(max_size=60))
 def test_no_content_makes_the_header_reader_fail(content, kept, damage):
@@ -101,10 +116,12 @@ def test_fragments_with_conflicting_types_lose_no_value(spark):
     }
     second = {"size": [0.5], "flag": ["maybe"], "site": ["south"], "age": [" 7 "], "Size": [2]}
     files = as_files(spark, [parquet_bytes(pa.table(one)) for one in (first, second)], "parquet")
-    rows = read_fragments(files, merged_types(inspect_fragments(files)), as_numbers=["age"])
-    assert rows.columns[:-2] == ["Size", "age", "flag", "site", "size_2", "tags"]
+    inspected = inspect_fragments(files)
+    rows = read_fragments(files, inspected, merged_types(inspected), as_numbers=["age"])
+    assert rows.columns[:-2] == ["Size", "age", "flag", "site", "size_2", "tags", "_unfit_values"]
+    assert rows.dropna(subset="_unfit_values").isEmpty()
     assert_same_rows(
-        rows.drop("_path", "_arrived_at"),
+        rows.drop("_path", "_arrived_at", "_unfit_values"),
         [(None, 50.5, "true", "north", 1.0, ["a"]), (2, 7.0, "maybe", "south", 0.5, None)],
     )
 
@@ -118,7 +135,7 @@ def test_a_large_fragment_counts_whole_or_not_at_all(spark):
 
     inspected = inspect_fragments(files)
     assert_same_rows(inspected.select("status", "row_count"), [("corrupt", None), ("ok", 35_000)])
-    rows = read_fragments(files, merged_types(inspected), as_numbers=[])
+    rows = read_fragments(files, inspected, merged_types(inspected), as_numbers=[])
     assert rows.groupBy("_path").sum("number").collect() == [("001.parquet", sum(range(35_000)))]
 
 
@@ -127,12 +144,16 @@ def test_plain_folders_are_read_with_empty_files_and_odd_names(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "a #1 %20.csv").write_bytes(b"\xef\xbb\xbfid\n\xff")
     (folder / "empty %41.csv").touch()
-    os.utime(folder / "a #1 %20.csv", (86_400, 86_400))
+    (folder / ".old").mkdir()
+    (folder / ".old" / "_hidden.csv").write_text("x")
+    for file in folder.rglob("*.csv"):
+        os.utime(file, (86_400, 86_400))
 
     landing = FolderLanding(spark, str(tmp_path / "landing 100%"))
     expected = [
-        ("site=1 é/a #1 %20.csv", datetime(1970, 1, 2), "id\n\N{REPLACEMENT CHARACTER}"),
-        ("site=1 é/empty %41.csv", None, ""),
+        ("site=1 é/a #1 %20.csv", datetime(1970, 1, 2), "id\n\N{REPLACEMENT CHARACTER}", 7),
+        ("site=1 é/empty %41.csv", datetime(1970, 1, 2), "", 0),
+        ("site=1 é/.old/_hidden.csv", datetime(1970, 1, 2), "x", 1),
     ]
     assert_same_rows(landing.files("clinical"), expected)
     with pytest.raises(MissingInput):

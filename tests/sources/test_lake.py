@@ -5,7 +5,7 @@ import pytest
 
 from histolake.lake import Lake
 from histolake.operators.frames import materialise, small_frame
-from histolake.session import SHARED_FOLDER_SETTING, shared_folder
+from histolake.session import SHARED_FOLDER_SETTING, concurrently, shared_folder
 from histolake.sources import storage
 from histolake.sources.extracts import read_extract
 from histolake.sources.tables import MissingInput
@@ -54,6 +54,20 @@ def test_documents_hold_no_numbers_that_json_lacks(lake):
     assert lake.read_document("reports/absent.json") is None
 
 
+def test_a_model_is_fitted_once_per_version_of_its_table(spark, lake):
+    fits = []
+
+    def fit(own: Lake, factor: int) -> int:
+        fits.append(factor * own.read("cleanse/t").count())
+        return fits[-1]
+
+    for rows in (2, 3):
+        lake.write(spark.range(rows), "cleanse/t")
+        found = concurrently(spark, *[lambda: lake.fitted("cleanse/t", fit, 10)] * 3)
+        assert found == [10 * rows] * 3
+    assert lake.fitted("cleanse/t", fit, 1) == 3 and fits == [20, 30, 3]
+
+
 def test_a_layer_that_cannot_be_written_is_named(spark, tmp_path):
     (tmp_path / "curated").touch()
     with pytest.raises(PermissionError, match="curated"):
@@ -65,7 +79,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     before = set(Path(folder).glob("*/rdd-*"))
     stored = materialise(spark.range(3))
     assert set(Path(folder).glob("*/rdd-*")) - before and stored.count() == 3
-    assert Lake.scratch(spark).root.startswith(folder)
+    assert Lake.for_query(spark).root.startswith(folder)
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
