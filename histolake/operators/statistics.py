@@ -130,6 +130,36 @@ def standardised_means(summary: DataFrame, label: str, column: str) -> DataFrame
     )
 
 
+def variance_between(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One-way analysis of variance, from the summaries of groups that have values.
+
+    Gives n, group_count, the share of the variance that lies between the groups and the F statistic
+    for each value of ``by``. Either is null where it would divide by 0, and with one group.
+    """
+    n, lead = F.col("n"), F.col("mean") - F.col("origin")
+    # Measuring from one of the means keeps the sums small, and exactly 0 if all values are equal.
+    origins = collect_small(summary.groupBy(*by).agg(F.max_by("mean", F.struct("n", "mean"))))
+    sums = (
+        attach(summary, by, origins, "origin double")
+        .groupBy(*by)
+        .agg(
+            total(n).alias("n"),
+            F.count(n).alias("group_count"),
+            (F.sum(n * lead * lead) - F.sum(n * lead) ** 2 / F.sum(n)).alias("among"),
+            total(F.col("variance") * (n - 1)).alias("within"),
+        )
+    )
+    groups, within = F.col("group_count"), F.col("within")
+    among = F.when(groups > 1, F.greatest("among", F.lit(0.0)))
+    return sums.select(
+        *by,
+        n,
+        groups,
+        F.try_divide(among, among + within).alias("explained_share"),
+        F.try_divide(among * (n - groups), within * (groups - 1)).alias("f_statistic"),
+    )
+
+
 def _with_pooled_moments(summary: DataFrame, column: str) -> DataFrame:
     """Add the count, sum and sum of squares over all classes to each class's summary row.
 

@@ -1,14 +1,16 @@
 """Where the samples come from, and whether countries differ in a way that could bias a model."""
 
 from collections.abc import Sequence
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.functions.numbers import percent
-from histolake.functions.text import display_name
+from histolake.functions.text import UNKNOWN, display_name
+from histolake.operators.frames import small_frame, stored
 from histolake.operators.long_form import explode_features, with_names
-from histolake.operators.statistics import summarise
+from histolake.operators.statistics import summarise, variance_between
 from histolake.operators.tabulation import cross_tabulation, frequencies
 from histolake.plans.genomics.samples import (
     Cohort,
@@ -17,6 +19,9 @@ from histolake.plans.genomics.samples import (
     with_clean_categories,
 )
 
+# What a feature may vary with: the first three are bias, and the last is biology.
+FACTORS = ("country", "population", "batch", "molecular_subtype")
+
 
 def country_counts(samples: DataFrame) -> DataFrame:
     """The number and percentage of cleansed samples under each country's display name."""
@@ -54,3 +59,17 @@ def genomics_subtype_by_country(spark: SparkSession, data_dir: str) -> DataFrame
         percent("count", "row_total").alias("pct_of_country"),
         percent("count", "column_total").alias("pct_of_subtype"),
     )
+
+
+def genomics_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each feature's variance goes with country, population, lab batch or subtype."""
+    cohort, by = Cohort.of_raw(raw_samples(spark, data_dir)), ["factor", "feature"]
+    groups = F.explode(F.create_map(*chain(*((F.lit(name), name) for name in FACTORS))))
+    members = cohort.select(*FACTORS, "features").select("*", groups.alias("factor", "group"))
+    known = members.where(F.col("group") != UNKNOWN)
+    values = explode_features(known, "feature", ["factor", "group"])
+    summary = stored(summarise(values.dropna(subset="value"), [*by, "group"]))
+    cells = product(FACTORS, range(len(cohort.features)))
+    every_cell = small_frame(spark, cells, "factor string, feature int")
+    screened = variance_between(summary.unionByName(every_cell, allowMissingColumns=True), by)
+    return with_names(screened, "feature", cohort.features)

@@ -12,7 +12,9 @@ from histolake.operators.kmeans import fit_kmeans
 from histolake.operators.moments import correlations
 from histolake.operators.silhouette import Grouping, mean_silhouettes
 from histolake.operators.statistics import summarise
+from histolake.operators.survival import survival_curves
 from tests.support import brute_force as brute
+from tests.support.compare import assert_same_rows
 
 
 def vectors(spark, table, partitions=3):
@@ -72,6 +74,20 @@ def test_kmeans_sees_rare_outliers_and_ignores_the_layout(spark, plane):
     assert first.centres == pytest.approx(second.centres)
 
 
+def test_kmeans_says_when_its_passes_ran_out(spark, caplog):
+    blob = as_points(spark, np.random.default_rng(0).normal(size=(5_000, 2)))
+    assert fit_kmeans(blob, 6, seed=1)[6].converged and not caplog.messages
+    assert not fit_kmeans(blob, 6, seed=1, max_passes=1)[6].converged
+    assert "had not converged" in caplog.text
+
+
+def test_survival_by_hand(spark):
+    rows = [(1.0, True), (1.0, False), (2.0, False), (3.0, True), (4.0, True), (0.0, None)]
+    followed = small_frame(spark, rows, "months double, event boolean")
+    curve = [(0.0, 5, 0, 1.0), (1.0, 5, 1, 0.8), (2.0, 3, 0, 0.8), (3.0, 2, 1, 0.4)]
+    assert_same_rows(survival_curves(followed, [], "months", "event"), [*curve, (4.0, 1, 1, 0.0)])
+
+
 def test_models_cope_with_identical_points(spark):
     points = as_points(spark, np.zeros((4, 2)))
     assert fit_kmeans(points, 3, seed=1)[3].sizes.tolist() == [4, 0, 0]

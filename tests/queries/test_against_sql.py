@@ -13,6 +13,7 @@ from tests.support.queries import checks
 NEED_DELIVERIES = {
     "clinical_files_to_separability",
     "clinical_ingest",
+    "clinical_logistic_scoring",
     "genomics_files_to_subtypes",
     "genomics_fragment_merge",
     "genomics_ingest",
@@ -25,6 +26,8 @@ ROWS_WITHOUT_INPUT = {
     "clinical_feature_importance": 30,
     "clinical_forest_confusion": 4,
     "clinical_metrics_report": 49,
+    "genomics_bias_screen": 48,
+    "genomics_bulk_load": 1,
     "genomics_metrics_report": 18,
     "genomics_quantile_estimates": 75,
     "genomics_subtype_silhouette": 1,
