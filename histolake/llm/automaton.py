@@ -1,17 +1,19 @@
 """A weighted backoff automaton over the n-grams of one stream of tokens, inside a task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from histolake.llm.arrays import chained_hash
+from histolake.llm.arrays import chained_hash, offsets_of
 
 # The code of the token that ends every text. The next text starts in the state after it.
 END = 0
 ROOT = 0
 
 _TOKENS_PER_LANE = 128
+# Long arrays are computed in pieces of this size, which spares memory for intermediate results.
+_PIECE = 1 << 15
 
 
 class Ngrams(NamedTuple):
@@ -22,42 +24,67 @@ class Ngrams(NamedTuple):
     words: np.ndarray
     suffixes: np.ndarray
     """Each without its first word, likewise."""
-    hashes: np.ndarray
     counts: np.ndarray
     """How often each ends at a token that is counted."""
 
 
-def ngrams_of(
-    tokens: np.ndarray, word_hashes: np.ndarray, is_counted: np.ndarray
-) -> Iterator[Ngrams]:
-    """The n-grams of length 1, 2 and so on. None reaches back beyond the END before its text."""
-    vocabulary = len(word_hashes)
+def ngrams_of(tokens: np.ndarray, is_counted: np.ndarray, longest: int) -> list[Ngrams]:
+    """The n-grams of each length from 1. None reaches back beyond the END before its text."""
+    vocabulary = int(tokens.max()) + 1
     none, words = np.zeros(vocabulary, np.int32), np.arange(vocabulary, dtype=np.int32)
-    counts = np.bincount(tokens[is_counted], minlength=vocabulary)
-    level = Ngrams(none, words, none, word_hashes, counts)
+    levels = [Ngrams(none, words, none, _counted(tokens[is_counted], vocabulary))]
     stream, counted = np.insert(tokens, 0, END), np.insert(is_counted, 0, False)
     # For each position, the n-gram that ends there; and the positions at which a longer one does.
     ending, positions = stream, np.arange(1, len(stream), dtype=np.int32)
-    while True:
-        yield level
-        pairs = ending[positions - 1] * np.int64(vocabulary) + stream[positions]
-        order = np.argsort(pairs)
-        pairs, places = pairs[order], positions[order]
-        is_new = np.diff(pairs, prepend=-1) != 0
+    while len(levels) < longest:
+        places, is_new = _sorted_by_ngram(positions, ending, stream)
         first, numbers = places[is_new], np.cumsum(is_new, dtype=np.int32) - 1
-        del pairs, order
-        contexts, words = ending[first - 1], stream[first]
-        hashes = chained_hash(level.hashes[contexts], word_hashes[words])
-        counts = np.bincount(numbers[counted[places]], None, len(first)).astype(np.int32)
-        level = Ngrams(contexts, words, ending[first], hashes, counts)
+        counts = _counted(numbers[counted[places]], len(first))
+        levels.append(Ngrams(ending[first - 1], stream[first], ending[first], counts))
         ending = np.full(len(stream), -1, np.int32)
         ending[places] = numbers
         positions = positions[stream[positions] != END] + 1
+        del places, first, numbers
+    return levels
+
+
+def ngram_hashes(levels: Sequence[Ngrams], word_hashes: np.ndarray) -> np.ndarray:
+    """The hashes of the last level's n-grams, which are the same in every stream."""
+    hashes = word_hashes
+    for level in levels[1:]:
+        shorter, hashes = hashes, np.empty(len(level.words), np.uint64)
+        for own in _pieces(len(hashes)):
+            hashes[own] = chained_hash(shorter[level.contexts[own]], word_hashes[level.words[own]])
+    return hashes
+
+
+def _sorted_by_ngram(
+    positions: np.ndarray, ending: np.ndarray, stream: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions by the n-gram before them and their word, and where that pair changes."""
+    pairs = ending[positions - 1].astype(np.int64)
+    pairs <<= 32
+    pairs |= stream[positions]
+    places = positions[np.argsort(pairs)]
+    pairs.sort()
+    return places, np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
+
+
+def _pieces(size: int) -> list[slice]:
+    return [slice(start, start + _PIECE) for start in range(0, size, _PIECE)]
+
+
+def _counted(numbers: np.ndarray, size: int) -> np.ndarray:
+    counts = np.zeros(size, np.int32)
+    np.add.at(counts, numbers, np.int32(1))
+    return counts
 
 
 class Counts(NamedTuple):
-    """What the whole training corpus says about some n-grams; all 0 for one that is pruned."""
+    """What the whole training corpus says about the n-grams of one length that are kept."""
 
+    kept: np.ndarray
+    """Their positions, in ascending order. The other fields have an entry for each."""
     occurrences: np.ndarray
     followers: np.ndarray | None = None
     """How many different words follow it in n-grams that are kept."""
@@ -84,30 +111,30 @@ class BackoffAutomaton:
         first = np.cumsum([ROOT, 1, *(len(level.words) for level in levels[:-1])])
         self.start = first[1] + END
         self._root_weights = np.log10(word_probabilities)
-        failures, penalties, labels, targets, weights = [[ROOT]], [[0.0]], [], [], []
-        shorter = word_probabilities
-        for length in range(1, self.order):
-            level, own, context = levels[length], counts[length].occurrences, counts[length - 1]
-            totals = np.maximum(np.maximum(context.occurrences, context.followed), 1)
-            left_over = 1 - (context.followed - discount * context.followers) / totals
-            failures.append(first[length - 1] + levels[length - 1].suffixes)
-            penalties.append(np.log10(left_over))
-
-            # Only a collision of hashes can make an n-gram outnumber its context or its suffix.
-            kept = np.flatnonzero(own)
-            kept = kept[own[kept] <= context.followed[level.contexts[kept]]]
-            contexts, suffixes = level.contexts[kept], level.suffixes[kept]
-            probabilities = (own[kept] - discount) / totals[contexts]
-            probabilities += left_over[contexts] * shorter[suffixes]
-            is_state = length + 1 < self.order
-            labels.append((first[length] + contexts) * self._vocabulary + level.words[kept])
-            targets.append(first[length + 1] + kept if is_state else first[length] + suffixes)
-            weights.append(np.log10(probabilities))
-            shorter = np.zeros(len(own))
-            shorter[kept] = probabilities
-        self._failures, self._penalties = np.concatenate(failures), np.concatenate(penalties)
-        self._labels = np.concatenate([*labels, [np.iinfo(np.int64).max]])
-        self._targets, self._weights = np.concatenate(targets), np.concatenate(weights)
+        self._failures, self._penalties = np.zeros(first[-1], np.int32), np.zeros(first[-1])
+        arcs = offsets_of(np.array([len(own.kept) for own in counts[1:]]))
+        self._labels = np.full(arcs[-1] + 1, np.iinfo(np.int64).max)
+        self._targets, self._weights = np.zeros(arcs[-1], np.int32), np.zeros(arcs[-1])
+        for length, (level, own) in enumerate(zip(levels[1:], counts[1:]), start=1):
+            states, context = slice(first[length], first[length + 1]), counts[length - 1]
+            self._failures[states] = first[length - 1] + levels[length - 1].suffixes
+            # Only a collision of hashes can make an n-gram outnumber its context.
+            totals = np.ones(len(levels[length - 1].words))
+            totals[context.kept] = np.maximum(context.occurrences, context.followed)
+            given = (context.followed - discount * context.followers) / totals[context.kept]
+            self._penalties[states][context.kept] = np.log10(1 - given)
+
+            sources, words = first[length] + level.contexts[own.kept], level.words[own.kept]
+            direct = (own.occurrences - discount) / totals[level.contexts[own.kept]]
+            # Until its own arcs are added, a state gives every word just its backed-off share.
+            added = slice(arcs[length - 1], arcs[length])
+            for part in _pieces(len(words)):
+                targets, backed_off = self.step(sources[part], words[part])
+                self._targets[added][part] = targets
+                self._weights[added][part] = np.log10(np.minimum(direct[part] + 10**backed_off, 1))
+            if length + 1 < self.order:
+                self._targets[added] = first[length + 1] + own.kept
+            self._labels[added] = sources * self._vocabulary + words
 
     def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one word in each state: the states reached, and the weights gathered on the way."""

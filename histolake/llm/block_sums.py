@@ -13,6 +13,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from histolake.llm.tasks import release_memory
+
 MESSAGES = "block bigint, shard bigint, payload binary"
 
 
@@ -46,16 +48,15 @@ def requests(
     block: int, keys: np.ndarray, counts: Sequence[np.ndarray], key_bits: int, shards: int
 ) -> pa.Table:
     """A block's messages: its ``keys``, which have ``key_bits`` random bits, and their counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], [column[order] for column in counts]
-    leading = min(key_bits, 32)
-    owners = (keys >> np.uint64(key_bits - leading)) * np.uint64(shards) >> np.uint64(leading)
-    starts = np.flatnonzero(np.diff(owners.astype(np.int64), prepend=-1))
+    order = np.argsort(keys).astype(np.int32)
+    width = -(-(1 << key_bits - 1) // shards)
+    owners = (keys[order] // np.uint64(2) // np.uint64(width)).astype(np.int32)
+    cuts = np.flatnonzero(owners[1:] != owners[:-1]) + 1
     payloads = [
         pack([np.diff(keys[own], prepend=np.uint64(0)), *(column[own] for column in counts)])
-        for own in map(slice, starts, [*starts[1:], len(keys)])
+        for own in filter(len, np.split(order, cuts))
     ]
-    return _messages(np.full(len(starts), block), owners[starts], payloads)
+    return _messages(np.full(len(payloads), block), np.append(owners[:1], owners[cuts]), payloads)
 
 
 def answers(messages: DataFrame, least: int) -> DataFrame:
@@ -67,34 +68,48 @@ def answers(messages: DataFrame, least: int) -> DataFrame:
     def answer(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("block")
         payloads, owned = zip(*_sum_shard(shard["payload"].to_pylist(), least))
+        release_memory()
         answered = _messages(shard["block"].to_numpy(), shard["shard"].to_numpy(), payloads)
         return answered.append_column("n_owned", pa.array(owned, pa.int64()))
 
     return messages.groupBy("shard").applyInArrow(answer, f"{MESSAGES}, n_owned bigint")
 
 
-def received(keys: np.ndarray, messages: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """From the answers to one block: which of its keys it owns, and their sums by column."""
-    order, start = np.argsort(keys), 0
-    sums = np.zeros((columns, len(keys)), np.int64)
+def received(
+    keys: np.ndarray, messages: pa.Table, columns: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From a block's answers: the positions of the keys with sums, which it owns, and the sums."""
+    order, start = np.argsort(keys).astype(np.int32), 0
+    positions, parts = [order[:0]], [np.zeros((columns, 0), np.int64)]
     for payload in messages.sort_by("shard")["payload"]:
-        part = unpack(payload.as_py())
-        sums[:, order[start : start + part.shape[1]]] = part
+        part = unpack(payload.as_py()).view(np.int64)
+        has_sums = np.flatnonzero(part[0])
+        positions.append(order[start + has_sums])
+        parts.append(part[:, has_sums])
         start += part.shape[1]
     if start != len(keys):
         raise RuntimeError(f"{start} of a block's {len(keys)} keys were answered")
+    positions, sums = np.concatenate(positions), np.hstack(parts)
+    del parts
+    ascending = np.argsort(positions)
+    for column in sums:
+        column[:] = column[ascending]
     is_owned = sums[0] % 2 == 1
     sums[0] //= 2
-    return is_owned, sums
+    return positions[ascending], is_owned, sums
 
 
 def _sum_shard(payloads: list[bytes], least: int) -> Iterator[tuple[bytes, int]]:
-    parts = list(map(unpack, payloads))
-    encoded = pa.array(np.concatenate([part[0].cumsum() for part in parts])).dictionary_encode()
-    places = np.split(encoded.indices.to_numpy(), np.cumsum([part.shape[1] for part in parts]))
-    sums = np.zeros((len(parts[0]) - 1, len(encoded.dictionary)), np.uint64)
-    for part, own in zip(parts, places):
-        for total, counts in zip(sums, part[1:]):
+    keys = [unpack(payload)[0].cumsum() for payload in payloads]
+    ends, keys = np.cumsum(list(map(len, keys))), np.concatenate(keys)
+    order, numbers = np.argsort(keys), np.zeros(len(keys), np.int32)
+    keys.sort()
+    numbers[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
+    del keys, order
+    places = np.split(numbers, ends)
+    sums = np.zeros((len(unpack(payloads[0])) - 1, numbers.max() + 1), np.uint64)
+    for payload, own in zip(payloads, places):
+        for total, counts in zip(sums, unpack(payload)[1:]):
             np.add.at(total, own, counts)
     is_unowned = sums[0] >= least
     sums[:, ~is_unowned] = 0

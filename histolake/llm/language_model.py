@@ -6,7 +6,6 @@ down, the blocks send their distinct n-grams to shards that sum them over all bl
 then knows the part of the automaton that its own texts can reach, builds it and traverses it.
 """
 
-import itertools
 import math
 import uuid
 from dataclasses import dataclass
@@ -20,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName
+from histolake.functions.numbers import total
 from histolake.llm import block_sums
 from histolake.llm.arrays import offsets_of, row_sums, to_lists
-from histolake.llm.automaton import END, BackoffAutomaton, Counts, Ngrams, ngrams_of
-from histolake.llm.tasks import Batches, id_and_text, text_portions
+from histolake.llm.automaton import END, BackoffAutomaton, Counts, Ngrams, ngram_hashes, ngrams_of
+from histolake.llm.tasks import Batches, id_and_text, release_memory, text_portions
 from histolake.llm.words import split_words, word_hashes
 from histolake.operators.frames import stored
 from histolake.session import scratch_path
@@ -85,7 +85,7 @@ def score_with_ngrams(
     )
     coded = rows.mapInArrow(lambda batches: _code_blocks(batches, settings.block_bytes), _BLOCKS)
     blocks = _bucketed(coded.withColumn("block", F.monotonically_increasing_id()), rows)
-    tokens, train_tokens = blocks.agg(_total("n_tokens"), _total("train_tokens")).first()
+    tokens, train_tokens = blocks.agg(total("n_tokens"), total("train_tokens")).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
     exchange = _Exchange(
         settings.order,
@@ -98,7 +98,7 @@ def score_with_ngrams(
         asked = _requests(blocks, answered[-1] if answered else None, length, exchange)
         sums = block_sums.answers(asked, settings.least_count if length > 1 else 1)
         answered.append(stored(sums.withColumn("length", F.lit(length))))
-    vocabulary = answered[-1].agg(_total("n_owned")).first()[0]
+    vocabulary = answered[-1].agg(total("n_owned")).first()[0]
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(block, answers, exchange, settings.discount, train_tokens, vocabulary)
@@ -107,6 +107,12 @@ def score_with_ngrams(
     return blocks.groupBy("block").cogroup(all_answers).applyInArrow(score, _SCORES)
 
 
+class _Block(NamedTuple):
+    tokens: np.ndarray
+    word_hashes: np.ndarray
+    levels: list[Ngrams]
+
+
 class _Exchange(NamedTuple):
     """What all blocks must agree on to sum their n-grams."""
 
@@ -117,19 +123,16 @@ class _Exchange(NamedTuple):
     def key_bits(self, length: int) -> int:
         return self.ngram_bits if length > 1 else 64
 
-    def keys(self, level: Ngrams, length: int) -> np.ndarray:
-        return level.hashes >> np.uint64(64 - self.key_bits(length))
+    def keys(self, block: _Block, length: int) -> np.ndarray:
+        hashes = ngram_hashes(block.levels[:length], block.word_hashes)
+        return hashes >> np.uint64(64 - self.key_bits(length))
 
-    def received(self, level: Ngrams, length: int, answers: pa.Table) -> tuple[np.ndarray, Counts]:
-        """Which n-grams this block owns, and their counts over the whole corpus."""
+    def received(self, block: _Block, length: int, answers: pa.Table) -> tuple[np.ndarray, Counts]:
+        """Which of its kept n-grams a block owns, and their counts over the whole corpus."""
         own = answers.filter(pc.equal(answers["length"], length))
-        columns = len(Counts._fields) if length < self.order else 1
-        is_owned, sums = block_sums.received(self.keys(level, length), own, columns)
-        return is_owned, Counts(*sums)
-
-
-def _total(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
+        columns = 1 if length == self.order else 3
+        kept, is_owned, sums = block_sums.received(self.keys(block, length), own, columns)
+        return is_owned, Counts(kept, *sums)
 
 
 def _bucketed(blocks: DataFrame, scan: DataFrame) -> DataFrame:
@@ -145,35 +148,40 @@ def _bucketed(blocks: DataFrame, scan: DataFrame) -> DataFrame:
 
 
 def _code_blocks(batches: Batches, block_bytes: int) -> Batches:
-    for batch in text_portions(batches, block_bytes):
-        words = split_words(pc.ascii_lower(batch["text"]))
-        # Frequent words get small codes, which compress well.
-        by_frequency = np.argsort(-np.bincount(words.codes, minlength=len(words.distinct)))
-        codes = (END + 1 + np.argsort(by_frequency)).astype(np.int32)
-        tokens = np.insert(codes[words.codes], words.offsets[1:], END)
-        # No word is empty, so the empty word stands for the end.
-        vocabulary = pa.concat_arrays([pa.array([""]), words.distinct.take(by_frequency)])
-        lengths, whole = np.diff(words.offsets) + 1, np.array([0, len(batch)])
-        is_training = batch["is_training"].to_numpy(zero_copy_only=False)
-        yield pa.record_batch(
-            {
-                "doc_ids": to_lists(whole, batch["doc_id"]),
-                "is_training": to_lists(whole, is_training),
-                "lengths": to_lists(whole, lengths),
-                "words": [word_hashes(vocabulary).astype("<u8").tobytes()],
-                "tokens": [block_sums.pack([tokens])],
-                "n_tokens": [len(tokens)],
-                "train_tokens": [lengths[is_training].sum()],
-            }
-        )
-
-
-def _open_block(block: pa.Table, longest: int) -> tuple[np.ndarray, list[Ngrams]]:
-    """A block's tokens, and its n-grams up to a length."""
-    tokens = block_sums.unpack(block["tokens"][0].as_py())[0].astype(np.int32)
-    hashes = np.frombuffer(block["words"][0].as_py(), "<u8")
-    is_counted = np.repeat(block["is_training"][0].as_py(), block["lengths"][0].as_py())
-    return tokens, list(itertools.islice(ngrams_of(tokens, hashes, is_counted), longest))
+    for block in map(_code_block, text_portions(batches, block_bytes)):
+        release_memory()
+        yield block
+
+
+def _code_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words = split_words(pc.ascii_lower(batch["text"]))
+    # Frequent words get small codes, which compress well.
+    by_frequency = np.argsort(-np.bincount(words.codes, minlength=len(words.distinct)))
+    codes = (END + 1 + np.argsort(by_frequency)).astype(np.int32)
+    tokens = np.insert(codes[words.codes], words.offsets[1:], END)
+    # No word is empty, so the empty word stands for the end.
+    vocabulary = pa.concat_arrays([pa.array([""]), words.distinct.take(by_frequency)])
+    lengths, whole = np.diff(words.offsets) + 1, np.array([0, len(batch)])
+    is_training = batch["is_training"].to_numpy(zero_copy_only=False)
+    return pa.record_batch(
+        {
+            "doc_ids": to_lists(whole, batch["doc_id"]),
+            "is_training": to_lists(whole, is_training),
+            "lengths": to_lists(whole, lengths),
+            "words": [word_hashes(vocabulary).astype("<u8").tobytes()],
+            "tokens": [block_sums.pack([tokens])],
+            "n_tokens": [len(tokens)],
+            "train_tokens": [lengths[is_training].sum()],
+        }
+    )
+
+
+def _open_block(row: pa.Table, longest: int) -> _Block:
+    tokens = block_sums.unpack(row["tokens"][0].as_py())[0].astype(np.int32)
+    is_counted = np.repeat(row["is_training"][0].as_py(), row["lengths"][0].as_py())
+    levels = ngrams_of(tokens, is_counted, longest)
+    release_memory()
+    return _Block(tokens, np.frombuffer(row["words"][0].as_py(), "<u8"), levels)
 
 
 def _requests(
@@ -181,45 +189,48 @@ def _requests(
 ) -> DataFrame:
     """The blocks' counts of their n-grams of one length, and of the kept n-grams that follow."""
 
-    def ask(block: pa.Table, longer: pa.Table | None) -> pa.Table:
-        _, levels = _open_block(block, min(length + 1, exchange.order))
-        level = levels[length - 1]
-        counts = [level.counts]
-        if longer is not None:
-            # A kept n-gram has one owner, which reports it to its context for the whole corpus.
-            is_owned, sums = exchange.received(levels[length], length + 1, longer)
-            contexts = levels[length].contexts[is_owned]
-            for amounts in (None, sums.occurrences[is_owned]):
-                counts.append(np.bincount(contexts, amounts, len(level.words)))
-        keys, number = exchange.keys(level, length), block["block"][0].as_py()
+    def followers(block: _Block, answers: pa.Table) -> list[np.ndarray]:
+        # A kept n-gram has one owner, which reports it to its context for the whole corpus.
+        is_owned, longer = exchange.received(block, length + 1, answers)
+        contexts = block.levels[length].contexts[longer.kept[is_owned]]
+        size = len(block.levels[length - 1].words)
+        return [np.bincount(contexts, one, size) for one in (None, longer.occurrences[is_owned])]
+
+    def ask(row: pa.Table, answers: pa.Table | None) -> pa.Table:
+        block = _open_block(row, min(length + 1, exchange.order))
+        counts = [block.levels[length - 1].counts]
+        if answers is not None:
+            counts += followers(block, answers)
+            block.levels.pop()
+        keys, number = exchange.keys(block, length), row["block"][0].as_py()
         return block_sums.requests(number, keys, counts, exchange.key_bits(length), exchange.shards)
 
     by_block = blocks.groupBy("block")
     if longer_answers is None:
-        return by_block.applyInArrow(lambda block: ask(block, None), block_sums.MESSAGES)
+        return by_block.applyInArrow(lambda row: ask(row, None), block_sums.MESSAGES)
     return by_block.cogroup(longer_answers.groupBy("block")).applyInArrow(ask, block_sums.MESSAGES)
 
 
 def _score(
-    block: pa.Table,
+    row: pa.Table,
     answers: pa.Table,
     exchange: _Exchange,
     discount: float,
     train_tokens: int,
     vocabulary: int,
 ) -> pa.Table:
-    tokens, levels = _open_block(block, exchange.order)
-    counts = [exchange.received(level, n, answers)[1] for n, level in enumerate(levels, 1)]
-    seen = counts[0].occurrences
+    block = _open_block(row, exchange.order)
+    counts = [exchange.received(block, n, answers)[1] for n in range(exchange.order, 0, -1)][::-1]
+    seen = np.bincount(counts[0].kept, counts[0].occurrences, len(block.word_hashes))
     unigrams = (seen + PSEUDO_COUNT) / (train_tokens + PSEUDO_COUNT * (vocabulary + 1))
-    automaton = BackoffAutomaton(levels, counts, unigrams, discount)
-    del levels, counts
-    lengths = block["lengths"][0].values.to_numpy()
+    automaton, tokens = BackoffAutomaton(block.levels, counts, unigrams, discount), block.tokens
+    del block, counts
+    lengths = row["lengths"][0].values.to_numpy()
     offsets = offsets_of(lengths)
     return pa.table(
         {
-            "doc_id": block["doc_ids"][0].values,
-            "is_training": block["is_training"][0].values,
+            "doc_id": row["doc_ids"][0].values,
+            "is_training": row["is_training"][0].values,
             "n_tokens": lengths,
             "n_known": row_sums((seen > 0)[tokens], offsets),
             "train_tokens": np.full(len(lengths), train_tokens),

@@ -109,5 +109,11 @@ def per_worker(spark: SparkSession, build: Callable[[], Shared]) -> Callable[[],
     return get
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and numpy each hoard theirs from the other."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES

@@ -1,5 +1,3 @@
-import itertools
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -47,14 +45,12 @@ def test_only_answers_are_shuffled_to_the_blocks(spark):
 
 def test_every_state_gives_a_distribution_and_lanes_agree_with_one_walk():
     tokens = np.append(np.random.default_rng(0).integers(0, 7, 700), END).astype(np.int32)
-    ngrams = ngrams_of(tokens, np.arange(7, dtype=np.uint64), np.ones(len(tokens), bool))
-    levels = list(itertools.islice(ngrams, 3))
-    kept = [np.where(level.counts >= 2, level.counts, 0) for level in levels]
-    counts = [
-        Counts(own, *(np.bincount(level.contexts, one, len(own)) for one in (longer > 0, longer)))
-        for own, longer, level in zip(kept, kept[1:], levels[1:])
-    ]
-    automaton = BackoffAutomaton(levels, [*counts, Counts(kept[2])], kept[0] / len(tokens), 0.75)
+    levels, counts = ngrams_of(tokens, np.ones(len(tokens), bool), 4), []
+    for level, longer in zip(levels, levels[1:]):
+        kept, arcs = np.flatnonzero(level.counts >= 2), longer.counts * (longer.counts >= 2)
+        after = (np.bincount(longer.contexts, one, len(level.words)) for one in (arcs > 0, arcs))
+        counts.append(Counts(kept, level.counts[kept], *(one[kept] for one in after)))
+    automaton = BackoffAutomaton(levels[:3], counts, levels[0].counts / len(tokens), 0.75)
     state, weights = np.array([automaton.start]), []
     for token in tokens:
         assert (10 ** automaton.step(state.repeat(7), np.arange(7))[1]).sum() == pytest.approx(1)

@@ -76,7 +76,8 @@ def test_ngram_scores_beat_single_words_on_held_out_texts(spark, data_dir, corpu
     rows = [(doc_id, row["text"], remainder(doc_id, 5) != 1) for doc_id, row in corpus.items()]
     expected = [(doc_id, not trains, *rest) for doc_id, trains, *rest in ngram_scores_of(rows)]
     assert_same_rows([row[:-1] for row in found], [row[:-1] for row in expected])
-    assert [row.score for row in sorted(found)] == pytest.approx([row[-1] for row in expected], 0.01)
+    scores = [row.score for row in sorted(found)]
+    assert scores == pytest.approx([row[-1] for row in expected], rel=0.01)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
