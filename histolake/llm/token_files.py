@@ -26,11 +26,11 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from histolake.functions.columns import ColumnOrName
 from histolake.llm import pfor
-from histolake.llm.arrays import from_lists, offsets_of, to_lists, to_strings
+from histolake.llm.arrays import offsets_of, to_lists, to_strings
 from histolake.llm.tasks import Batches, id_and_text, per_worker, portions, text_portions
 from histolake.llm.words import Codebook, split_words
 from histolake.operators.ordered import running_totals
@@ -48,6 +48,7 @@ _MANIFEST = (
     " n_bytes bigint"
 )
 _IDS_PER_READ = 1 << 20
+_WORDS_PER_CALL = 64
 # A pre-tokeniser that keeps only the matches of this pattern never looks across white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALISERS = (
@@ -221,14 +222,27 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> pa.ListArray:
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return to_lists(offsets_of(lengths), np.fromiter(itertools.chain(*ids), np.int32))
+    def encode(text: str) -> np.ndarray:
+        # This form skips the tokens' offsets, and with one text it stays on one core.
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
+    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = list(map(encode, texts.to_pylist()))
+        return offsets_of(np.array(list(map(len, ids)))), np.concatenate(ids)
 
     if not _encodes_words_alone(json.loads(definition)):
-        return lambda texts: from_lists(encode(texts.to_pylist()))
-    codebook = Codebook(encode)
+        return encode_texts
+    # With a line break as a token of its own, one call encodes many words, each by itself.
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+
+    def encode_words(words: list[str]) -> pa.ListArray:
+        groups = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([encode("\n"), *(encode("\n".join(some) + "\n") for some in groups)])
+        breaks = np.flatnonzero(ids == ids[0])
+        return to_lists(breaks - np.arange(len(breaks)), np.delete(ids, breaks))
+
+    codebook = Codebook(encode_words)
     return lambda texts: codebook.ids_of(split_words(texts))
 
 
@@ -242,5 +256,6 @@ def _encodes_words_alone(definition: dict) -> bool:
         first == {"type": "Split", **keeps_words}
         and all(step["type"] == "ByteLevel" for step in others)
         and all(step in _WORD_NORMALISERS for step in normalisers)
+        and "\n" not in definition["model"]["vocab"]
         and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
     )
