@@ -85,9 +85,11 @@ def whole_runs(batches: Iterable[pa.RecordBatch], key: str, rows: int = 4_096) -
 def over_texts(compute: Callable[[pa.Array], pa.Array], result: str, text: ColumnOrName) -> Column:
     """A column of the type ``result`` that is computed from portions of texts; null is empty."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = (texts[rows].cast(pa.string()) for rows in portions(_sizes(texts), PORTION_BYTES))
-        return pa.concat_arrays(list(map(compute, parts)))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in portions(_sizes(texts), PORTION_BYTES):
+                yield compute(texts[rows].cast(pa.string()))
+            release_memory()
 
     return F.arrow_udf(apply, result)(text_or_empty(text))
 

@@ -7,6 +7,7 @@ subset construction, but only along the arcs that the input takes.
 """
 
 import itertools
+import marshal
 from collections.abc import Iterable, Mapping
 
 # The number of arcs at which the transducer forgets them all and starts to build them again.
@@ -47,10 +48,10 @@ class BpeTransducer:
         for byte in piece:
             state, emitted = arcs.get(state + byte) or self._add_arc(state, byte)
             ids += emitted
-        return ids, self._guesses[state >> 8][-1][0]
+        return ids, self._endings[state >> 8]
 
     def _add_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        before = self._guesses[state >> 8]
+        before = marshal.loads(self._guesses[state >> 8])
         if len(self._arcs) >= self._most_arcs:
             self._forget()
             state = self._state_of(before)
@@ -67,15 +68,21 @@ class BpeTransducer:
                 break
             agreed += 1
         after = tuple((ids[agreed:], begun) for ids, begun in guesses)
-        arc = self._arcs[state + byte] = self._state_of(after), closed[:agreed]
+        arc = self._arcs[state + byte] = self._state_of(after), self._shared(closed[:agreed])
         return arc
 
     def _state_of(self, guesses: tuple[_Guess, ...]) -> int:
         """States are numbered in steps of 256, so that a state plus a byte names an arc."""
-        if guesses not in self._states:
-            self._states[guesses] = len(self._guesses) << 8
-            self._guesses.append(guesses)
-        return self._states[guesses]
+        # As bytes, guesses take less memory. Version 2 writes equal values equally.
+        packed = marshal.dumps(guesses, 2)
+        if packed not in self._states:
+            self._states[packed] = len(self._guesses) << 8
+            self._guesses.append(packed)
+            self._endings.append(self._shared(guesses[-1][0]))
+        return self._states[packed]
+
+    def _shared(self, output: tuple[int, ...]) -> tuple[int, ...]:
+        return self._outputs.setdefault(output, output)
 
     def _is_stable(self, ids: tuple[int, ...]) -> bool:
         """Whether merging the bytes of one or two tokens, by rank, gives these tokens again."""
@@ -93,7 +100,9 @@ class BpeTransducer:
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._states, self._guesses, self._stable = {_START: 0}, [_START], {}
+        self._states, self._stable, self._outputs = {}, {}, {}
+        self._guesses, self._endings = [], []
+        self._state_of(_START)
 
 
 # Well-formed UTF-8 by its first byte: (lowest and highest such byte, bytes to follow, lowest and
