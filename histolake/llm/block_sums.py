@@ -4,18 +4,39 @@ A row per key would shuffle several times the corpus. Instead a block sorts its
 hashes, and sends each shard its range of them as one compressed message. The shard answers in the
 same order, so answers need no keys. A key travels once per block however often it occurs there, so
 the commonest word weighs no more than any other that all blocks have.
+
+With very many shards, each message would hold only a few keys. Then relays stand in between: a
+relay sums one range of keys over some blocks, and asks the next level as if it were a block itself.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from histolake.llm.tasks import release_memory
+from histolake.operators.frames import stored
 
 MESSAGES = "block bigint, shard bigint, payload binary"
+_ANSWERS = f"{MESSAGES}, n_owned bigint"
+
+
+class Routing(NamedTuple):
+    """In how many steps keys travel to their shard, and to how many receivers in each step."""
+
+    levels: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, shards: int, most_receivers: int) -> "Routing":
+        """The fewest steps that reach at least this many shards."""
+        levels = max(math.ceil(math.log(shards, most_receivers)), 1)
+        return cls(levels, math.ceil(shards ** (1 / levels)))
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -44,12 +65,13 @@ def unpack(payload: bytes) -> np.ndarray:
     return columns
 
 
-def requests(
+def make_requests(
     block: int, keys: np.ndarray, counts: Sequence[np.ndarray], key_bits: int, shards: int
 ) -> pa.Table:
     """A block's messages: its ``keys``, which have ``key_bits`` random bits, and their counts."""
     order = np.argsort(keys).astype(np.int32)
-    width = -(-(1 << key_bits - 1) // shards)
+    # Halved keys keep the width of a range within 64 bits even for a single shard.
+    width = 2 ** (key_bits - 1) // shards + 1
     owners = (keys[order] // np.uint64(2) // np.uint64(width)).astype(np.int32)
     cuts = np.flatnonzero(owners[1:] != owners[:-1]) + 1
     payloads = [
@@ -59,23 +81,44 @@ def requests(
     return _messages(np.full(len(payloads), block), np.append(owners[:1], owners[cuts]), payloads)
 
 
-def answers(messages: DataFrame, least: int) -> DataFrame:
-    """Answer all blocks' requests. A key whose first count sums to under ``least`` gets zeros.
+def answer_requests(
+    messages: DataFrame, least: int, key_bits: int, routing: Routing, level: int = 1
+) -> DataFrame:
+    """Answer requests to ``fan_out`` shards. A key whose first sum is under ``least`` gets zeros.
 
     ``n_owned`` says for how many of the other keys this message's block is the one owner.
     """
 
-    def answer(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("block")
-        payloads, owned = zip(*_sum_shard(shard["payload"].to_pylist(), least))
-        release_memory()
-        answered = _messages(shard["block"].to_numpy(), shard["shard"].to_numpy(), payloads)
-        return answered.append_column("n_owned", pa.array(owned, pa.int64()))
+    def answer(asked: pa.Table) -> pa.Table:
+        _, sums, places = _summed(asked)
+        is_kept = sums[0] >= least
+        sums[:, ~is_kept] = 0
+        return _replies(asked, places, sums, is_kept)
+
+    if level == routing.levels:
+        return messages.groupBy("shard").applyInArrow(answer, _ANSWERS)
 
-    return messages.groupBy("shard").applyInArrow(answer, f"{MESSAGES}, n_owned bigint")
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, sums, _ = _summed(asked)
+        shards = routing.fan_out ** (level + 1)
+        return make_requests(asked["relay"][0].as_py(), keys, sums, key_bits, shards)
 
+    def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        keys, sums, places = _summed(asked)
+        kept, is_owned, totals = read_answers(keys, answered, len(sums))
+        sums, is_ours = np.zeros_like(sums), np.zeros(len(keys), bool)
+        sums[:, kept], is_ours[kept] = totals, is_owned
+        return _replies(asked, places, sums, is_ours)
 
-def received(
+    per_range = routing.fan_out ** (routing.levels - level)
+    relay = F.col("shard") * per_range + F.pmod(F.xxhash64("block"), F.lit(per_range))
+    relayed = stored(messages.withColumn("relay", relay)).groupBy("relay")
+    onward = relayed.applyInArrow(pass_on, MESSAGES)
+    answered = stored(answer_requests(onward, least, key_bits, routing, level + 1))
+    return relayed.cogroup(answered.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
+def read_answers(
     keys: np.ndarray, messages: pa.Table, columns: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """From a block's answers: the positions of the keys with sums, which it owns, and the sums."""
@@ -99,26 +142,38 @@ def received(
     return positions[ascending], is_owned, sums
 
 
-def _sum_shard(payloads: list[bytes], least: int) -> Iterator[tuple[bytes, int]]:
-    keys = [unpack(payload)[0].cumsum() for payload in payloads]
+def _summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some requests, their sums, and each request's positions among them."""
+    keys = [unpack(payload.as_py())[0].cumsum() for payload in asked["payload"]]
     ends, keys = np.cumsum(list(map(len, keys))), np.concatenate(keys)
     order, numbers = np.argsort(keys), np.zeros(len(keys), np.int32)
     keys.sort()
-    numbers[order[1:]] = np.cumsum(keys[1:] != keys[:-1], dtype=np.int32)
-    del keys, order
-    places = np.split(numbers, ends)
-    sums = np.zeros((len(unpack(payloads[0])) - 1, numbers.max() + 1), np.uint64)
-    for payload, own in zip(payloads, places):
-        for total, counts in zip(sums, unpack(payload)[1:]):
+    is_new = np.append(True, keys[1:] != keys[:-1])
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    del order
+    keys, places = keys[is_new], np.split(numbers, ends[:-1])
+    sums = np.zeros((len(unpack(asked["payload"][0].as_py())) - 1, len(keys)), np.uint64)
+    for payload, own in zip(asked["payload"], places):
+        for total, counts in zip(sums, unpack(payload.as_py())[1:]):
             np.add.at(total, own, counts)
-    is_unowned = sums[0] >= least
-    sums[:, ~is_unowned] = 0
-    for own in places[:-1]:
-        # The lowest bit of the first sum marks the first block that asked for the key.
+    return keys, sums, places
+
+
+def _replies(
+    asked: pa.Table, places: Sequence[np.ndarray], sums: np.ndarray, is_unowned: np.ndarray
+) -> pa.Table:
+    """Each request's sums. The lowest bit of the first goes to the least block that has the key."""
+    blocks, shards = asked["block"].to_numpy(), asked["shard"].to_numpy()
+    order, payloads, owned = np.argsort(blocks), [], []
+    for own in (places[number] for number in order):
         reply, is_owned = sums[:, own], is_unowned[own]
         reply[0] = 2 * reply[0] + is_owned
         is_unowned[own] = False
-        yield pack(reply), np.count_nonzero(is_owned)
+        payloads.append(pack(reply))
+        owned.append(np.count_nonzero(is_owned))
+    release_memory()
+    replies = _messages(blocks[order], shards[order], payloads)
+    return replies.append_column("n_owned", pa.array(owned, pa.int64()))
 
 
 def _messages(blocks: np.ndarray, shards: np.ndarray, payloads: Sequence[bytes]) -> pa.Table:

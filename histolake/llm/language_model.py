@@ -20,9 +20,17 @@ from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName
 from histolake.functions.numbers import total
-from histolake.llm import block_sums
 from histolake.llm.arrays import offsets_of, row_sums, to_lists
 from histolake.llm.automaton import END, BackoffAutomaton, Counts, Ngrams, ngram_hashes, ngrams_of
+from histolake.llm.block_sums import (
+    MESSAGES,
+    Routing,
+    answer_requests,
+    make_requests,
+    pack,
+    read_answers,
+    unpack,
+)
 from histolake.llm.tasks import Batches, id_and_text, release_memory, text_portions
 from histolake.llm.words import split_words, word_hashes
 from histolake.operators.frames import stored
@@ -55,12 +63,16 @@ class NgramSettings:
     """N-grams of several words are known by hashes so long that this share meets another's."""
     block_bytes: int = 14 << 20
     tokens_per_shard: int = 2_000_000
+    most_receivers: int = 1_024
+    """If there are more shards than this, blocks reach them through relays."""
 
     def __post_init__(self) -> None:
         if self.order < 2 or not 0 < self.discount < 1 or not 0 < self.collision_rate < 1:
             raise ValueError("order must be at least 2; discount and collision_rate lie in (0, 1)")
         if min(self.least_count, self.block_bytes, self.tokens_per_shard) < 1:
             raise ValueError("least_count and all sizes must be positive")
+        if self.most_receivers < 2:
+            raise ValueError("a block must be allowed at least two receivers")
 
 
 def score_with_ngrams(
@@ -87,16 +99,18 @@ def score_with_ngrams(
     blocks = _bucketed(coded.withColumn("block", F.monotonically_increasing_id()), rows)
     tokens, train_tokens = blocks.agg(total("n_tokens"), total("train_tokens")).first()
     cores = documents.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(tokens / settings.tokens_per_shard), cores)
     exchange = _Exchange(
         settings.order,
-        max(math.ceil(tokens / settings.tokens_per_shard), cores),
+        Routing.to(shards, settings.most_receivers),
         min(math.ceil(math.log2(max(tokens, 1) / settings.collision_rate)), 64),
     )
 
     answered = []
     for length in range(settings.order, 0, -1):
         asked = _requests(blocks, answered[-1] if answered else None, length, exchange)
-        sums = block_sums.answers(asked, settings.least_count if length > 1 else 1)
+        least = settings.least_count if length > 1 else 1
+        sums = answer_requests(asked, least, exchange.key_bits(length), exchange.routing)
         answered.append(stored(sums.withColumn("length", F.lit(length))))
     vocabulary = answered[-1].agg(total("n_owned")).first()[0]
 
@@ -117,7 +131,7 @@ class _Exchange(NamedTuple):
     """What all blocks must agree on to sum their n-grams."""
 
     order: int
-    shards: int
+    routing: Routing
     ngram_bits: int
 
     def key_bits(self, length: int) -> int:
@@ -131,7 +145,7 @@ class _Exchange(NamedTuple):
         """Which of its kept n-grams a block owns, and their counts over the whole corpus."""
         own = answers.filter(pc.equal(answers["length"], length))
         columns = 1 if length == self.order else 3
-        kept, is_owned, sums = block_sums.received(self.keys(block, length), own, columns)
+        kept, is_owned, sums = read_answers(self.keys(block, length), own, columns)
         return is_owned, Counts(kept, *sums)
 
 
@@ -169,7 +183,7 @@ def _code_block(batch: pa.RecordBatch) -> pa.RecordBatch:
             "is_training": to_lists(whole, is_training),
             "lengths": to_lists(whole, lengths),
             "words": [word_hashes(vocabulary).astype("<u8").tobytes()],
-            "tokens": [block_sums.pack([tokens])],
+            "tokens": [pack([tokens])],
             "n_tokens": [len(tokens)],
             "train_tokens": [lengths[is_training].sum()],
         }
@@ -177,7 +191,7 @@ def _code_block(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _open_block(row: pa.Table, longest: int) -> _Block:
-    tokens = block_sums.unpack(row["tokens"][0].as_py())[0].astype(np.int32)
+    tokens = unpack(row["tokens"][0].as_py())[0].astype(np.int32)
     is_counted = np.repeat(row["is_training"][0].as_py(), row["lengths"][0].as_py())
     levels = ngrams_of(tokens, is_counted, longest)
     release_memory()
@@ -203,12 +217,13 @@ def _requests(
             counts += followers(block, answers)
             block.levels.pop()
         keys, number = exchange.keys(block, length), row["block"][0].as_py()
-        return block_sums.requests(number, keys, counts, exchange.key_bits(length), exchange.shards)
+        bits, shards = exchange.key_bits(length), exchange.routing.fan_out
+        return make_requests(number, keys, counts, bits, shards)
 
     by_block = blocks.groupBy("block")
     if longer_answers is None:
-        return by_block.applyInArrow(lambda row: ask(row, None), block_sums.MESSAGES)
-    return by_block.cogroup(longer_answers.groupBy("block")).applyInArrow(ask, block_sums.MESSAGES)
+        return by_block.applyInArrow(lambda row: ask(row, None), MESSAGES)
+    return by_block.cogroup(longer_answers.groupBy("block")).applyInArrow(ask, MESSAGES)
 
 
 def _score(

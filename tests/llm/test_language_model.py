@@ -11,12 +11,12 @@ from tests.support.compare import assert_same_rows
 SCHEMA = "doc_id bigint, text string, learn boolean"
 
 
-@pytest.mark.parametrize("order, least_count", [(2, 1), (3, 2), (4, 3)])
-def test_scores_over_many_blocks_and_shards_follow_the_formula(spark, order, least_count):
+@pytest.mark.parametrize("order, least_count, receivers", [(2, 1, 3), (3, 2, 2), (4, 3, 100)])
+def test_scores_over_blocks_and_relays_follow_the_formula(spark, order, least_count, receivers):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 20_000), *(prose(n % 40, 60) for n in range(60))]
     rows = [(n, text, [True, True, False, True, None][n % 5]) for n, text in enumerate(texts)]
     rows += [(None, "ka ko ri", True), rows[-4], rows[-4]]
-    small_pieces = NgramSettings(order, 0.75, least_count, 1e-12, 3_000, 4_000)
+    small_pieces = NgramSettings(order, 0.75, least_count, 1e-12, 3_000, 4_000, receivers)
     scores = score_with_ngrams(table(spark, rows, SCHEMA), F.col("learn"), small_pieces)
     assert_same_rows(scores, ngram_scores_of(rows, order, least_count))
 
