@@ -19,12 +19,14 @@ from histolake.functions.columns import ColumnOrName, as_column
 from histolake.llm.arrays import row_sums
 from histolake.llm.tasks import Batches, over_texts, per_worker, text_or_empty, text_portions
 from histolake.llm.words import character_ngrams, split_words
-from histolake.operators.frames import attach, stored
+from histolake.operators.frames import attach, collect_small, stored
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (2, 3, 4, 5)
 # The filters take this many bits per language, whatever the size of the corpus.
 FILTER_SLOTS = 1 << 19
+# All filters are broadcast, and may together have this size: enough for 2,048 languages.
+MOST_FILTER_BYTES = 128 << 20
 HASHES = 3
 # A filter takes one n-gram per this many slots at most, which gives 3% false positives.
 SLOTS_PER_NGRAM = 8
@@ -96,7 +98,8 @@ def fit_language_filters(
 
     Rows with a null language or without letters teach nothing, and repeated rows count each time.
     An empty table gives filters of no language. Tasks sum their own counts before the shuffle,
-    and only the set bits are collected.
+    and only the filters are collected. Too many languages for ``MOST_FILTER_BYTES`` raise
+    ``TableTooLarge``.
     """
     language = as_column(language_column).cast("string")
     labelled = documents.where(language.isNotNull()).select(
@@ -107,7 +110,8 @@ def fit_language_filters(
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
-    cutoffs = sorted(_cutoffs(counts, slots // SLOTS_PER_NGRAM, coverage).collect())
+    cutoffs = _cutoffs(counts, slots // SLOTS_PER_NGRAM, coverage)
+    cutoffs = sorted(collect_small(cutoffs, 8 * MOST_FILTER_BYTES // slots))
     numbered = [(name, cutoff, number) for number, (name, cutoff) in enumerate(cutoffs)]
     profiles = attach(counts, ["lang"], numbered, "cutoff bigint, number int")
     chosen = profiles.where(_frequency_class() >= F.col("cutoff")).select("number", "ngram")

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from histolake.llm.language import HASHES, LanguageFilters, fit_language_filters
+from histolake.operators.frames import TableTooLarge
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, table
 
 SCHEMA = "lang string, text string"
@@ -63,3 +64,9 @@ def test_empty_tables(spark, filters):
     untrained = fit_language_filters(table(spark, [], SCHEMA))
     assert identified(spark, untrained, ["kako", None]) == [("und", 0), ("und", 0)]
     assert identified(spark, filters, []) == []
+
+
+def test_filters_too_large_to_broadcast_are_refused(spark):
+    rows = table(spark, [(name, prose(0, 9, name)) for name in SYLLABLES], SCHEMA)
+    with pytest.raises(TableTooLarge):
+        fit_language_filters(rows, slots=1 << 29)
