@@ -20,7 +20,8 @@ def test_words_are_counted_in_whole_texts(spark):
     assert_same_rows(found, [(n, len(words_of(text))) for n, text in enumerate(texts)])
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark):
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"], indirect=True)
+def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark, joins):
     sizes = {"B": 10, "a": 140, "～": 400, "😀": 350, None: 300}
     rows = [(n, source, size) for n, (source, size) in enumerate(sizes.items())]
     plan = plan_mix(table(spark, rows, SCHEMA), repeating_weights([5, 2, 1]), [1.25, 9], 2, "words")

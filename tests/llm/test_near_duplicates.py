@@ -60,8 +60,12 @@ def test_threshold_chains_and_short_texts_by_hand(spark):
     assert_same_rows(found, [(*row, row[0] == row[2]) for row in expected])
 
 
-@pytest.mark.parametrize("forest", [LshForest(), LshForest(leaf_size=1, slice_rows=1)])
-def test_crowds_of_copies_lose_no_link(spark, forest):
+@pytest.mark.parametrize(
+    "forest, joins",
+    [(LshForest(), "broadcast"), (LshForest(leaf_size=1, slice_rows=1), "shuffled")],
+    indirect=["joins"],
+)
+def test_crowds_of_copies_lose_no_link(spark, forest, joins):
     original, passage, long = prose(0, 150), prose(1, 80), prose(2, 30_000)
     edits = [edited(original, 1 + seed % 9, seed) for seed in range(150)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, edited(long, 200, 0), *[original] * 40, *edits]

@@ -35,9 +35,11 @@ def test_recall_at_the_threshold_is_as_promised_at_any_size(rows):
 
 
 @pytest.mark.parametrize(
-    "forest", [ProjectionForest(), ProjectionForest(leaf_size=8, tile_rows=40)]
+    "forest, joins",
+    [(ProjectionForest(), "broadcast"), (ProjectionForest(leaf_size=8, tile_rows=40), "shuffled")],
+    indirect=["joins"],
 )
-def test_links_and_groups_are_those_of_all_pairs(spark, forest):
+def test_links_and_groups_are_those_of_all_pairs(spark, forest, joins):
     units = random_units(200, 0)
     cosines = np.random.default_rng(1).uniform(0.9, 1, (400, 1))
     crowd = turned(units[:1].repeat(200, axis=0), cosines[200:] ** 0.4, 2)
