@@ -18,11 +18,9 @@ import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +119,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     location = storage.qualified(spark, folder)
 
     def read(batches: Batches) -> Batches:
-        file_system, root = _file_system(location)
+        file_system, root = storage.in_task(location)
         for entry in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
             with file_system.open_input_file(f"{root}/{entry['file']}") as source:
                 yield from _documents(TokenFile(source), entry["start"])
@@ -174,7 +172,7 @@ def _write_file(
     location: str, name: str, parts: Iterable[tuple], percentile: float
 ) -> pa.RecordBatch:
     """Stream parts of (doc ids, lengths, ids) into one file, and return its manifest row."""
-    file_system, root = _file_system(location)
+    file_system, root = storage.in_task(location)
     file_system.create_dir(root)
     draft = f"{root}/.{uuid.uuid4().hex}.draft"
     doc_ids, lengths, block_sizes, waiting = [], [], [], np.zeros(0, np.uint32)
@@ -211,11 +209,6 @@ def _write_file(
     )
 
 
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Hadoop writes it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))
-
-
 def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to the offsets and ids of their tokens."""
     tokenizer = Tokenizer.from_str(definition)
