@@ -2,7 +2,8 @@
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -80,10 +81,9 @@ class _Codec:
     """What a worker keeps between batches: the transducer and the words that it has encoded."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self._pieces = regex.compile(pattern).findall
         self._cuts_at_spaces = pattern == SPLIT_PATTERN
-        self._transducer = BpeTransducer(ranks)
-        self._codebook = Codebook(self._encode_each)
+        encode = partial(_encode_words, regex.compile(pattern).findall, BpeTransducer(ranks))
+        self._codebook = Codebook(encode)
         tokens = {rank: token for token, rank in ranks.items()}
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         self._tokens = pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)])
@@ -112,10 +112,13 @@ class _Codec:
             texts.append("".join(stream_text(chunks)))
         return pa.array(texts, pa.string())
 
-    def _encode_each(self, words: list[str]) -> pa.ListArray:
-        ids, offsets = array("i"), array("i", [0])
-        for word in words:
-            for piece in self._pieces(word):
-                ids.extend(self._transducer.encode(piece.encode()))
-            offsets.append(len(ids))
-        return to_lists(np.array(offsets, np.int32), np.array(ids, np.int32))
+
+def _encode_words(
+    split: Callable[[str], list[str]], transducer: BpeTransducer, words: list[str]
+) -> pa.ListArray:
+    ids, offsets = array("i"), array("i", [0])
+    for word in words:
+        for piece in split(word):
+            ids.extend(transducer.encode(piece.encode()))
+        offsets.append(len(ids))
+    return to_lists(np.array(offsets, np.int32), np.array(ids, np.int32))
