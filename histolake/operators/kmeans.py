@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from histolake.functions.columns import constants
@@ -22,8 +22,8 @@ from histolake.operators.components import Points, squared_distance
 
 log = logging.getLogger(__name__)
 
-# The rounds of k-means||, and the points that each of them draws.
-SEEDING_ROUNDS = 2
+# The passes of k-means||, and the points that each of them draws.
+SEEDING_PASSES = 2
 OVERSAMPLING = 256
 STARTS = 16
 # A start has converged when moving its centres would gain less than this share of its inertia.
@@ -106,7 +106,7 @@ def fit_kmeans(
 def _starts(points: Points, ks: Sequence[int], seed: int) -> list[np.ndarray]:
     """The different starts for each k that the seeding finds."""
     drawn = np.zeros((1, len(points.axes)))
-    for number in range(SEEDING_ROUNDS):
+    for number in range(SEEDING_PASSES):
         drawn = np.vstack([drawn, _draw_remote(points, drawn, seed + number)])
     ((cells, means),) = _lloyd_pass(points, [drawn])
     sites, weights = means[cells.sizes > 0], cells.sizes[cells.sizes > 0]

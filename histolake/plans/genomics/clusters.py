@@ -21,7 +21,7 @@ from histolake.plans.genomics.samples import Cohort, raw_samples, stored_cohort
 from histolake.session import concurrently
 
 CLUSTER_TABLE = "curated/genomics_clustering"
-EXCLUSION_TABLE = "reports/genomics_feature_exclusion"
+EXCLUSION_TABLE = "reports/genomics_moved_samples"
 
 # Numeric columns that aren't gene expression: clinical findings, and numbers that sites may add.
 NOT_EXPRESSION = ("tumor_grade", "tumor_size_cm", "lymph_nodes_positive", "bmi", "id", "cluster")

@@ -13,6 +13,7 @@ from histolake.plans.images.cleanse import cleanse_images, cleansed_lake
 from histolake.plans.images.ingest import ingest_images
 from histolake.plans.images.metadata import (
     CLEANSE_TABLE,
+    RAW_TABLE,
     aspect_ratio,
     brightness_column,
     has_extreme_ratio,
@@ -47,7 +48,8 @@ def image_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_files_to_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and cleanse the image tree, then give each class's share, mean size and extremes."""
     lake = Lake.for_query(spark)
-    if ingest_images(lake, PackedLanding(spark, data_dir))["images_processed"]:
+    ingest_images(lake, PackedLanding(spark, data_dir))
+    if lake.has(RAW_TABLE):
         cleanse_images(lake)
         images = stored_images(lake)
     else:
