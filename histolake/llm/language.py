@@ -31,8 +31,10 @@ HASHES = 3
 # A filter takes one n-gram per this many slots at most, which gives 3% false positives.
 SLOTS_PER_NGRAM = 8
 # A language's profile is its most frequent n-grams, up to this share of all occurrences. The rest
-# is mostly quotations from other languages, names and junk.
+# is mostly names and junk.
 PROFILE_COVERAGE = 0.99
+# An n-gram that another language uses this many times as often comes from quotations of that one.
+QUOTATION_RATIO = 20
 
 
 @dataclass(frozen=True)
@@ -112,9 +114,15 @@ def fit_language_filters(
     )
     cutoffs = _cutoffs(counts, slots // SLOTS_PER_NGRAM, coverage)
     cutoffs = sorted(collect_small(cutoffs, 8 * MOST_FILTER_BYTES // slots))
-    numbered = [(name, cutoff, number) for number, (name, cutoff) in enumerate(cutoffs)]
-    profiles = attach(counts, ["lang"], numbered, "cutoff bigint, number int")
-    chosen = profiles.where(_frequency_class() >= F.col("cutoff")).select("number", "ngram")
+    numbered = [(*row, number) for number, row in enumerate(cutoffs)]
+    rate = F.col("n") / F.col("total")
+    chosen = (
+        attach(counts, ["lang"], numbered, "cutoff bigint, total bigint, number int")
+        .where(_frequency_class() >= F.col("cutoff"))
+        .withColumn("highest_rate", F.max(rate).over(Window.partitionBy("ngram")))
+        .where(rate * QUOTATION_RATIO > F.col("highest_rate"))
+        .select("number", "ngram")
+    )
 
     def bloom_filter(profile: pa.Table) -> pa.Table:
         bits = np.zeros(slots, bool)
@@ -128,7 +136,7 @@ def fit_language_filters(
         bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=slots)
         masks[number // 8] |= bits << number % 8
         rates[number] = bits.mean() ** HASHES
-    return LanguageFilters(tuple(name for name, _ in cutoffs), masks, rates, tuple(sizes))
+    return LanguageFilters(tuple(row.lang for row in cutoffs), masks, rates, tuple(sizes))
 
 
 def _letters(words: pa.StringArray) -> pa.StringArray:
@@ -161,7 +169,7 @@ def _frequency_class() -> Column:
 
 
 def _cutoffs(counts: DataFrame, capacity: int, coverage: float) -> DataFrame:
-    """Each language's lowest frequency class that its profile needs and its filter has room for."""
+    """Per language: the lowest class that is needed and fits, and the profile's uses."""
     classes = counts.groupBy("lang", _frequency_class().alias("class")).agg(
         F.count("*").alias("ngrams"), F.sum("n").alias("n")
     )
@@ -170,4 +178,4 @@ def _cutoffs(counts: DataFrame, capacity: int, coverage: float) -> DataFrame:
     is_needed = F.sum("n").over(so_far) - F.col("n") < coverage * F.sum("n").over(language)
     fits = (F.sum("ngrams").over(so_far) <= capacity) | (F.row_number().over(so_far) == 1)
     kept = classes.withColumn("is_kept", is_needed & fits).where("is_kept")
-    return kept.groupBy("lang").agg(F.min("class"))
+    return kept.groupBy("lang").agg(F.min("class"), F.sum("n"))

@@ -47,6 +47,12 @@ def test_masks_of_more_than_eight_languages_and_ties(spark):
     assert identified(spark, many, [one * 3 for one in letters]) == [(one, 1) for one in letters]
 
 
+def test_quotations_do_not_enter_a_languages_filter(spark):
+    rows = [("ka", prose(0, 2_000) + " жило" * 20), ("zh", "жило " * 500)]
+    quoting = fit_language_filters(table(spark, rows, SCHEMA))
+    assert identified(spark, quoting, ["жило"]) == [("zh", 1)]
+
+
 def test_false_positives_of_a_full_filter_are_discounted():
     bits = np.random.default_rng(0).random(1 << 16) < 0.8
     noisy = LanguageFilters(("xx",), bits[None].astype(np.uint8), np.array([0.8**HASHES]), (3, 4))
