@@ -76,6 +76,12 @@ def test_crowds_of_copies_lose_no_link(spark, forest, joins):
     assert_same_rows(near_duplicates(documents(spark, rows), forest), duplicate_groups(rows))
 
 
+def test_thousands_of_pairs_exactly_at_the_threshold_are_all_found(spark):
+    rows = [(n, numbered(f"pair{n // 2}word", 0, 44 - 10 * (n % 2))) for n in range(4_000)]
+    expected = [(n, 40 - 10 * (n % 2), n - n % 2, n % 2 == 0) for n in range(4_000)]
+    assert_same_rows(near_duplicates(documents(spark, rows)), expected)
+
+
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     rows = [(1, "same text"), (1, "same text"), (2, "Same text"), (3, None), (None, "same text")]
     given = documents(spark, rows)
