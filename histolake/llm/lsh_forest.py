@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from histolake.functions.columns import ColumnOrName, as_column
 from histolake.llm.arrays import from_strings, spans, to_lists
 from histolake.llm.components import connected_components
+from histolake.llm.prefix_filter import possible_bridges
 from histolake.llm.shingles import SIGNATURE_VALUE, minhash_sketch, shingle_set
 from histolake.llm.tasks import Batches, id_and_text, whole_runs
 from histolake.operators.frames import stored, stored_counted
@@ -135,25 +136,35 @@ def drop_near_duplicates(
 def _links(texts: DataFrame, signatures: DataFrame, forest: LshForest) -> DataFrame:
     """Enough confirmed links between different sets to connect every component."""
     entries = stored(_forest_entries(signatures, forest))
+    proposed = entries.select(F.col("doc_id").alias("a"), "is_crowded", F.inline("neighbours"))
     candidates = stored(
-        entries.select(F.col("doc_id").alias("a"), F.inline("neighbours"))
-        .groupBy(*_ordered("a", "b"))
-        .agg(F.max("agreement").alias("agreement"))
+        proposed.groupBy(*_ordered("a", "b")).agg(
+            F.max("agreement").alias("agreement"), F.bool_or("is_crowded").alias("is_crowded")
+        )
     )
     crowded = entries.where("is_crowded")
-    both_ways = candidates.union(candidates.select("b", "a", "agreement"))
-    needed = both_ways.select(F.col("a").alias("doc_id")).union(crowded.select("doc_id"))
+    needed = candidates.select(F.explode(F.array("a", "b"))).union(crowded.select("doc_id"))
     shingles = shingle_set("text", forest.shingle_words).alias("shingles")
     sets = stored(_only(texts, needed).select("doc_id", shingles))
 
-    best = both_ways.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
-    likeliest = stored(best.union(_hubs(crowded)).select(*_ordered("a", "b")).distinct())
+    likeliest = _best_partners(candidates, "agreement").union(_hubs(crowded))
     components = connected_components(_confirmed(likeliest, sets, forest))
-    others = _across(candidates.select("a", "b"), components).union(
-        _prefix_filtered(_only(sets, crowded.select("doc_id")), components, forest)
-    )
-    untried = stored(others.distinct().join(likeliest.hint("merge"), ["a", "b"], "anti"))
-    return components.union(_confirmed(untried, sets, forest))
+    # Within crowds, the prefix filter passes every link and far fewer pairs than the forest does.
+    others = candidates.where("NOT is_crowded").select("a", "b")
+    if not crowded.isEmpty():
+        members = _only(sets, crowded.select("doc_id"))
+        members = stored(_labelled(members, "doc_id", components, "component"))
+        found = possible_bridges(members, forest.percent)
+        bridges = stored(found.select(*_ordered("doc_id", "other"), "room").distinct())
+        links = _confirmed(_best_partners(bridges, "room"), sets, forest)
+        components = connected_components(components.union(links))
+        others = others.union(bridges.drop("room"))
+    return components.union(_confirmed(_across(others, components), sets, forest))
+
+
+def _best_partners(pairs: DataFrame, promise: str) -> DataFrame:
+    both_ways = pairs.select("a", "b", promise).union(pairs.select("b", "a", promise))
+    return both_ways.groupBy("a").agg(F.max_by("b", F.struct(promise, "b")).alias("b"))
 
 
 def _ordered(one: str, other: str) -> list[Column]:
@@ -183,7 +194,7 @@ def _forest_entries(signatures: DataFrame, forest: LshForest) -> DataFrame:
         .sortWithinPartitions("slice", "doc_id")
         .mapInArrow(
             lambda batches: _sorted_neighbours(batches, forest),
-            "doc_id bigint, slice bigint, is_crowded boolean, depth bigint,"
+            "doc_id bigint, region bigint, is_crowded boolean, depth bigint,"
             " neighbours array<struct<b: bigint, agreement: bigint>>",
         )
     )
@@ -210,7 +221,7 @@ def _sorted_neighbours(batches: Batches, forest: LshForest) -> Batches:
         yield pa.record_batch(
             {
                 "doc_id": doc_ids,
-                "slice": slices,
+                "region": batch["region"],
                 "is_crowded": batch["count"].to_numpy() > min(forest.leaf_size, forest.slice_rows),
                 "depth": depths,
                 "neighbours": to_lists(offsets, found.filter(is_likely)),
@@ -240,18 +251,26 @@ def prefix_neighbours(
 
 
 def _hubs(crowded: DataFrame) -> DataFrame:
-    """Pairs each member of a crowded slice with the one that lies deepest in crowds overall.
+    """Pairs each document with the member of its crowded regions that lies deepest in crowds.
 
     If many documents are edits of one original, that is the original.
     """
     typicality = F.sum("depth").over(Window.partitionBy("doc_id"))
-    hub = F.max(F.struct("typicality", "doc_id")).over(Window.partitionBy("slice")).doc_id
-    paired = crowded.withColumn("typicality", typicality).select("doc_id", hub.alias("hub"))
-    return paired.where(F.col("doc_id") != F.col("hub"))
+    hubs = stored(
+        crowded.withColumn("typicality", typicality)
+        .groupBy("region")
+        .agg(F.count("*").alias("members"), F.max(F.struct("typicality", "doc_id")).alias("hub"))
+    )
+    members, sizes = crowded.select("doc_id", "region"), hubs.select("region", "members")
+    paired = lookup_join(members, hubs, "region", ["doc_id"], sizes)
+    return paired.groupBy("doc_id").agg(F.max("hub").doc_id.alias("hub")).where("doc_id != hub")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, forest: LshForest) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
+    pairs, count = stored_counted(pairs.select(*_ordered("a", "b")).distinct())
+    if not count:
+        return pairs
     joined = pairs
     for own, other in ("ab", "ba"):
         its_sets = _only(sets, pairs.select(own)).toDF(own, f"set_{own}")
@@ -271,56 +290,3 @@ def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs whose ends lie in different components."""
     labelled = _labelled(_labelled(pairs, "a", components, "of_a"), "b", components, "of_b")
     return labelled.where(F.col("of_a") != F.col("of_b")).select("a", "b")
-
-
-def _prefix_filtered(sets: DataFrame, components: DataFrame, forest: LshForest) -> DataFrame:
-    """Pairs that include every link between sets of different components.
-
-    Only shingles that several components have can count. Take each set's from the rarest on: from
-    the first that two sets share, each must have enough left for the overlap that their sizes
-    demand. That gives every shingle of a set a ``reach``, the size of the largest partner that can
-    be met there first. Partners are looked for by component before they are by document.
-    """
-    members = _labelled(sets, "doc_id", components, "component")
-    size = F.size("shingles").alias("size")
-    postings = members.select("doc_id", "component", size, F.explode("shingles").alias("shingle"))
-    bridges, count = stored_counted(
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("spans"))
-        .where("spans")
-        .drop("spans")
-    )
-    commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("count"), "shingle")
-    left = F.dense_rank().over(commonest_first).cast("bigint")
-    reach = F.floor(left * (100 + forest.percent) / forest.percent) - F.col("size")
-    probes = stored(
-        counted_lookup_join(postings, bridges, count, "shingle", ["doc_id"])
-        .withColumn("reach", reach)
-        .where(100 * F.col("reach") >= F.col("size").cast("bigint") * forest.percent)
-        .select("shingle", "doc_id", "component", "size", "reach")
-    )
-    # Of two linked sets, the smaller one reaches at least its own size.
-    smaller = probes.where(F.col("reach") >= F.col("size"))
-    smaller = smaller.toDF("shingle", "other", "its_component", "its_size", "its_reach")
-    groups = smaller.groupBy("shingle", "its_component").agg(
-        F.min("its_size").alias("its_size"), F.max("its_reach").alias("its_reach")
-    )
-    may_link = (
-        (F.col("component") != F.col("its_component"))
-        & (F.col("its_size") <= F.least("size", "reach"))
-        & (F.col("size") <= F.col("its_reach"))
-    )
-    counts = probes.groupBy("shingle").count()
-    promising = lookup_join(probes, groups, "shingle", ["doc_id"], counts).where(may_link)
-    group = F.xxhash64("shingle", "its_component").alias("group")
-    return (
-        lookup_join(
-            smaller.select(group, "other", "its_component", "its_size", "its_reach"),
-            promising.select(group, "doc_id", "component", "size", "reach"),
-            "group",
-            ["other"],
-            smaller.groupBy(group).count(),
-        )
-        .where(may_link)
-        .select(*_ordered("doc_id", "other"))
-    )

@@ -7,14 +7,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName
-from histolake.llm.arrays import chained_hash, offsets_of, spans, to_lists, to_strings
+from histolake.llm.arrays import (
+    chained_hash,
+    from_lists,
+    offsets_of,
+    row_numbers,
+    spans,
+    to_lists,
+    to_strings,
+)
 from histolake.llm.tasks import over_texts, portions
 from histolake.llm.words import split_words, word_hashes
 
 # A signature keeps this much of each minimum.
 SIGNATURE_VALUE = np.dtype(">u2")
+# Parity bits are plain columns, which generated code compares far faster than an array.
+PARITY_COLUMNS = tuple(f"parity{number}" for number in range(16))
 
 # So many shingles stay in a processor's cache while all hash functions pass over them.
 _SHINGLES_AT_ONCE = 1 << 16
@@ -47,6 +58,22 @@ def minhash_sketch(text: ColumnOrName, width: int, hashes: int, seed: int) -> Co
     return over_texts(sketch, "struct<size: bigint, fingerprint: binary, signature: binary>", text)
 
 
+def parity_bits(shingles: ColumnOrName) -> Column:
+    """The ``PARITY_COLUMNS``: for 1,024 classes of hashes, whether a set has an odd number.
+
+    Two sets differ in at least as many shingles as they do in these bits.
+    """
+
+    def compute(sets: pa.Array) -> pa.Array:
+        offsets, hashes = from_lists(sets)
+        words = np.zeros((len(PARITY_COLUMNS), len(sets)), np.int64)
+        places = (hashes >> 6) % len(words) * len(sets) + row_numbers(offsets)
+        np.bitwise_xor.at(words.ravel(), places, 1 << hashes % 64)
+        return pa.StructArray.from_arrays(list(words), PARITY_COLUMNS)
+
+    return F.arrow_udf(compute, ", ".join(f"{name} bigint" for name in PARITY_COLUMNS))(shingles)
+
+
 def _shingles(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(pc.ascii_lower(texts))
     lengths = np.diff(words.offsets)
