@@ -89,7 +89,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result: str, text: Colum
         for texts in batches:
             for rows in portions(_sizes(texts), PORTION_BYTES):
                 yield compute(texts[rows].cast(pa.string()))
-            release_memory()
+                release_memory()
 
     return F.arrow_udf(apply, result)(text_or_empty(text))
 

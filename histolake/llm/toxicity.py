@@ -8,8 +8,9 @@ toxic as its worst passage, so insults aren't diluted by a long clean text aroun
 The table and the softmax are trained together, in numpy, on a bounded sample of whole documents.
 """
 
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, as_column
-from histolake.llm.arrays import offsets_of, row_numbers, row_sums, spans
+from histolake.llm.arrays import offsets_of, row_numbers, spans
 from histolake.llm.tasks import ROW_BYTES, id_and_text, over_texts, per_worker, portions
 from histolake.llm.words import Words, character_ngrams, split_words
 from histolake.operators.frames import stored
@@ -100,13 +101,19 @@ def fit_toxicity(
     ).where(F.col("label").isin(0, 1))
     sizes = texts.select("doc_id", "key", (F.octet_length("text") + ROW_BYTES).alias("bytes"))
     labelled = sizes.join(marks.distinct().hint("merge"), "doc_id").drop("doc_id").distinct()
-    keys, classes, weights = _draw_sample(stored(labelled), training.sample_bytes)
+    chosen = _draw_sample(stored(labelled), training.sample_bytes)
 
-    # The sample's bound limits both the keys that are sent and the texts that come back.
-    wanted = F.broadcast(documents.sparkSession.createDataFrame(pa.table({"key": keys})))
-    found = texts.join(wanted, "key", "semi").select("key", "text").distinct().toArrow()
-    sample = found["text"].take(pc.index_in(pa.array(keys), found["key"])).combine_chunks()
-    return train(sample.cast(pa.string()), classes, weights, training)
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("label", "ascending"), ("key", "ascending")])
+        labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+        model = train(sample["text"].combine_chunks().cast(pa.string()), labels, weights, training)
+        return pa.table({"model": [pickle.dumps(astuple(model))]})
+
+    # The sample's bound limits both the keys that are broadcast and the texts that meet in a task.
+    sample = texts.join(F.broadcast(documents.sparkSession.createDataFrame(chosen)), "key")
+    fitted = sample.drop("doc_id").distinct().groupBy().applyInArrow(fit, "model binary")
+    result = fitted.toArrow() if len(chosen) else fit(sample.limit(0).toArrow())
+    return ToxicityModel(*pickle.loads(result["model"][0].as_py()))
 
 
 def train(
@@ -236,7 +243,7 @@ def _telling_buckets(words: Words, labels: np.ndarray, most: int) -> tuple[np.nd
     return seen[best], evidence[best]
 
 
-def _draw_sample(labelled: DataFrame, most_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _draw_sample(labelled: DataFrame, most_bytes: int) -> pa.Table:
     """The keys, labels and weights of each class's first texts by key that fit the bound."""
     totals, most_rows = dict(labelled.groupBy("label").count().collect()), most_bytes // ROW_BYTES
     keys, labels, weights = [], [], []
@@ -251,4 +258,5 @@ def _draw_sample(labelled: DataFrame, most_bytes: int) -> tuple[np.ndarray, np.n
         weights.append(np.full(len(keys[-1]), total / max(len(keys[-1]), 1)))
     weights = np.concatenate(weights)
     weights *= len(weights) / max(weights.sum(), 1)
-    return np.concatenate(keys), np.concatenate(labels), weights
+    columns = [np.concatenate(keys), np.concatenate(labels), weights]
+    return pa.table(columns, ["key", "label", "weight"])
