@@ -2,8 +2,9 @@
 
 import base64
 from array import array
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A text is decoded in steps of this many tokens.
 TOKENS_PER_STEP = 1_024
 
-_IDS_PER_PORTION = 1 << 21
+_PORTIONS_REMEMBERED = 3
+_IDS_AT_ONCE = 1 << 16
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -52,8 +54,7 @@ class ByteBpe:
         codec = self._codec
 
         def decode(lists: pa.Array) -> pa.Array:
-            parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_PER_PORTION)
-            return pa.concat_arrays([codec().decode(lists[rows]) for rows in parts])
+            return codec().decode(lists)
 
         return F.arrow_udf(decode, "string")(as_column(ids).cast("array<bigint>"))
 
@@ -78,17 +79,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Codec:
-    """What a worker keeps between batches: the transducer and the words that it has encoded."""
+    """What a worker keeps between batches: the vocabulary, the arcs so far and recent words."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self._cuts_at_spaces = pattern == SPLIT_PATTERN
         encode = partial(_encode_words, regex.compile(pattern).findall, BpeTransducer(ranks))
-        self._codebook = Codebook(encode)
+        self._codebook = Codebook(encode, _PORTIONS_REMEMBERED)
         tokens = {rank: token for token, rank in ranks.items()}
         unknown = "\N{REPLACEMENT CHARACTER}".encode()
         self._tokens = pa.array([tokens.get(rank, unknown) for rank in range(max(tokens) + 2)])
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        return to_lists(*self._codebook.ids_of(self._words(texts)))
+
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_ONCE)
+        return pa.concat_arrays([pa.array(self._texts(lists[rows]), pa.string()) for rows in parts])
+
+    def _words(self, texts: pa.StringArray) -> Words:
+        """The texts in parts that no match of the pattern crosses."""
         offsets, content = from_strings(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         if self._cuts_at_spaces:
@@ -97,20 +106,15 @@ class _Codec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = to_strings(cuts, content).dictionary_encode()
-        split = Words(np.searchsorted(cuts, offsets), words.indices.to_numpy(), words.dictionary)
-        return to_lists(*self._codebook.ids_of(split))
+        return Words(np.searchsorted(cuts, offsets), words.indices.to_numpy(), words.dictionary)
 
-    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+    def _texts(self, lists: pa.ListArray) -> Iterator[str]:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._tokens) - 1
         known = np.where((ids >= 0) & (ids < unknown), ids, unknown)
         starts, content = from_strings(self._tokens.take(known))
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-        texts = []
-        for first, last in zip(offsets, offsets[1:]):
-            steps = [*starts[first:last:TOKENS_PER_STEP], starts[last]]
-            chunks = (content[start:stop].tobytes() for start, stop in zip(steps, steps[1:]))
-            texts.append("".join(stream_text(chunks)))
-        return pa.array(texts, pa.string())
+        for first, last in pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy())):
+            steps = pairwise([*starts[first:last:TOKENS_PER_STEP], starts[last]])
+            yield "".join(stream_text(content[start:stop].tobytes() for start, stop in steps))
 
 
 def _encode_words(
@@ -121,4 +125,4 @@ def _encode_words(
         for piece in split(word):
             ids.extend(transducer.encode(piece.encode()))
         offsets.append(len(ids))
-    return to_lists(np.array(offsets, np.int32), np.array(ids, np.int32))
+    return to_lists(np.asarray(offsets), np.asarray(ids))

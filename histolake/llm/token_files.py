@@ -47,6 +47,7 @@ _MANIFEST = (
 )
 _IDS_PER_READ = 1 << 20
 _WORDS_PER_CALL = 64
+_PORTIONS_REMEMBERED = 12
 # A pre-tokeniser that keeps only the matches of this pattern never looks across white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_NORMALISERS = (
@@ -235,7 +236,7 @@ def _text_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.
         breaks = np.flatnonzero(ids == ids[0])
         return to_lists(breaks - np.arange(len(breaks)), np.delete(ids, breaks))
 
-    codebook = Codebook(encode_words)
+    codebook = Codebook(encode_words, _PORTIONS_REMEMBERED)
     return lambda texts: codebook.ids_of(split_words(texts))
 
 

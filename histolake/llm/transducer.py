@@ -8,7 +8,8 @@ subset construction, but only along the arcs that the input takes.
 
 import itertools
 import marshal
-from collections.abc import Iterable, Mapping
+from array import array
+from collections.abc import Iterable, Mapping, Sequence
 
 # The number of arcs at which the transducer forgets them all and starts to build them again.
 MOST_ARCS = 500_000
@@ -17,6 +18,8 @@ MOST_ARCS = 500_000
 _Guess = tuple[tuple[int, ...], bytes]
 _START: tuple[_Guess, ...] = (((), b""),)
 _NO_MERGE = float("inf")
+_STATE_BITS = 32
+_STATE_MASK = (1 << _STATE_BITS) - 1
 
 
 class BpeTransducer:
@@ -31,7 +34,8 @@ class BpeTransducer:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._prefixes = {token[:size] for token in ranks for size in range(1, len(token))}
         self._most_arcs = most_arcs
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._arcs: dict[int, int] = {}
+        self._emitted = array("i")
         self._forget()
 
     def encode(self, piece: bytes) -> list[int]:
@@ -42,15 +46,20 @@ class BpeTransducer:
         ids += undecided
         return ids
 
-    def run(self, piece: bytes) -> tuple[list[int], tuple[int, ...]]:
+    def run(self, piece: bytes) -> tuple[list[int], Sequence[int]]:
         """The ids that no further byte can change, and those that follow if the piece ends here."""
-        arcs, state, ids = self._arcs, 0, []
+        arcs, emitted, state, ids = self._arcs, self._emitted, 0, []
         for byte in piece:
-            state, emitted = arcs.get(state + byte) or self._add_arc(state, byte)
-            ids += emitted
-        return ids, self._endings[state >> 8]
-
-    def _add_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+            arc = arcs.get(state + byte) or self._add_arc(state, byte)
+            state = arc & _STATE_MASK
+            if arc > _STATE_MASK:
+                start = arc >> _STATE_BITS
+                ids += emitted[start : start + emitted[start - 1]]
+        start = self._endings[state >> 8]
+        return ids, emitted[start : start + emitted[start - 1]]
+
+    def _add_arc(self, state: int, byte: int) -> int:
+        """An arc is one number: its target, and above that where its output is, if it has any."""
         before = marshal.loads(self._guesses[state >> 8])
         if len(self._arcs) >= self._most_arcs:
             self._forget()
@@ -68,7 +77,8 @@ class BpeTransducer:
                 break
             agreed += 1
         after = tuple((ids[agreed:], begun) for ids, begun in guesses)
-        arc = self._arcs[state + byte] = self._state_of(after), self._shared(closed[:agreed])
+        output = self._remember(closed[:agreed]) if agreed else 0
+        arc = self._arcs[state + byte] = output << _STATE_BITS | self._state_of(after)
         return arc
 
     def _state_of(self, guesses: tuple[_Guess, ...]) -> int:
@@ -78,15 +88,18 @@ class BpeTransducer:
         if packed not in self._states:
             self._states[packed] = len(self._guesses) << 8
             self._guesses.append(packed)
-            self._endings.append(self._shared(guesses[-1][0]))
+            self._endings.append(self._remember(guesses[-1][0]))
         return self._states[packed]
 
-    def _shared(self, output: tuple[int, ...]) -> tuple[int, ...]:
-        return self._outputs.setdefault(output, output)
+    def _remember(self, output: tuple[int, ...]) -> int:
+        """Store some ids after their number, and say where they start."""
+        self._emitted.extend((len(output), *output))
+        return len(self._emitted) - len(output)
 
     def _is_stable(self, ids: tuple[int, ...]) -> bool:
         """Whether merging the bytes of one or two tokens, by rank, gives these tokens again."""
-        if ids not in self._stable:
+        key = ids[0] << 32 | ids[1] if len(ids) > 1 else ~ids[0]
+        if key not in self._stable:
             tokens = [self._tokens[one] for one in ids]
             parts = [bytes([byte]) for byte in b"".join(tokens)]
             while len(parts) > 1:
@@ -95,13 +108,13 @@ class BpeTransducer:
                     break
                 at = ranks.index(min(ranks))
                 parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._stable[ids] = parts == tokens
-        return self._stable[ids]
+            self._stable[key] = parts == tokens
+        return self._stable[key]
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._states, self._stable, self._outputs = {}, {}, {}
-        self._guesses, self._endings = [], []
+        del self._emitted[:]
+        self._states, self._stable, self._guesses, self._endings = {}, {}, [], array("i")
         self._state_of(_START)
 
 

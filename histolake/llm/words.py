@@ -9,11 +9,13 @@ import pyarrow.compute as pc
 import xxhash
 
 from histolake.llm.arrays import chained_hash, from_strings, offsets_of, spans
+from histolake.llm.tasks import release_memory
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# The size at which a codebook forgets its words and starts again.
-CODEBOOK_BYTES = 32 << 20
+
+# Only so many words are Python objects at a time.
+_WORDS_AT_ONCE = 1 << 12
 
 
 class Words(NamedTuple):
@@ -72,27 +74,33 @@ def character_ngrams(
 
 
 class Codebook:
-    """Remembers the token ids of the words that a worker has seen, up to ``CODEBOOK_BYTES``."""
+    """Remembers the token ids of the words that a worker has seen.
+
+    A word that isn't met again within ``patience`` calls is forgotten, which bounds its size.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
-        self._encode = encode
-        self._forget()
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], patience: int):
+        self._encode, self._patience = encode, patience
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._unused_for = np.zeros(0, np.int16)
 
     def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and token ids of the texts that consist of these words."""
-        if self._words.nbytes + self._ids.nbytes > CODEBOOK_BYTES:
-            self._forget()
         # Probing a table of the few new words with the many known ones is the cheaper way round.
         found = pc.index_in(self._words, value_set=words.distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(words.distinct), -1)
-        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = words.distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        new_ids = self._encode(new.to_numpy(zero_copy_only=False).tolist())
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-        ids = self._ids.take(entries).take(words.codes)
+        is_new = np.ones(len(words.distinct), bool)
+        is_new[found[found >= 0]] = False
+        new = words.distinct.filter(is_new)
+        parts = [self._ids.filter(found >= 0)]
+        for start in range(0, len(new), _WORDS_AT_ONCE):
+            parts.append(self._encode(new[start : start + _WORDS_AT_ONCE].to_numpy(False).tolist()))
+        places = np.concatenate([found[found >= 0], np.flatnonzero(is_new)])
+        of_distinct = pa.concat_arrays(parts).take(np.argsort(places))
+
+        stays = (found < 0) & (self._unused_for + 1 < self._patience)
+        self._words = pa.concat_arrays([words.distinct, self._words.filter(stays)])
+        self._ids = pa.concat_arrays([of_distinct, self._ids.filter(stays)])
+        self._unused_for = np.pad(self._unused_for[stays] + 1, (len(of_distinct), 0))
+        release_memory()
+        ids = of_distinct.take(words.codes)
         return ids.offsets.to_numpy()[words.offsets].astype(np.int64), ids.values.to_numpy()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
