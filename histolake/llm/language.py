@@ -17,8 +17,17 @@ from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, as_column
 from histolake.llm.arrays import row_sums
-from histolake.llm.tasks import Batches, over_texts, per_worker, text_or_empty, text_portions
-from histolake.llm.words import character_ngrams, split_words
+from histolake.llm.tasks import (
+    Batches,
+    over_texts,
+    per_worker,
+    portions,
+    release_memory,
+    text_or_empty,
+    text_portions,
+    use_small_batches,
+)
+from histolake.llm.words import Words, character_ngrams, split_words
 from histolake.operators.frames import attach, collect_small, stored
 
 UNDETERMINED = "und"
@@ -36,6 +45,9 @@ PROFILE_COVERAGE = 0.99
 # An n-gram that another language uses this many times as often comes from quotations of that one.
 QUOTATION_RATIO = 20
 
+_BYTES_AT_ONCE = 16 << 20
+_LETTERS_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class LanguageFilters:
@@ -103,6 +115,7 @@ def fit_language_filters(
     and only the filters are collected. Too many languages for ``MOST_FILTER_BYTES`` raise
     ``TableTooLarge``.
     """
+    use_small_batches(documents.sparkSession)
     language = as_column(language_column).cast("string")
     labelled = documents.where(language.isNotNull()).select(
         language.alias("lang"), text_or_empty(text_column).alias("text")
@@ -150,19 +163,26 @@ def _slots(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
     return [(first + number * step) % slots for number in range(HASHES)]
 
 
-def _count(batches: Batches, sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """How often each language has each n-gram, summed per large portion of a task's rows."""
-    for batch in text_portions(batches, 16 << 20):
+def _count(batches: Batches, sizes: Sequence[int]) -> Batches:
+    """How often each language has each n-gram, summed over many of a task's rows at a time."""
+    for batch in text_portions(batches, _BYTES_AT_ONCE):
         for language in batch["lang"].unique():
             words = split_words(batch["text"].filter(pc.equal(batch["lang"], language)))
-            uses = np.bincount(words.codes, minlength=len(words.distinct))
-            for offsets, hashes in character_ngrams(_letters(words.distinct), sizes):
-                ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
-                counts = np.bincount(ngrams.indices, np.repeat(uses, np.diff(offsets)))
-                columns = [pa.repeat(language, len(counts)), ngrams.dictionary, counts.astype(int)]
+            release_memory()
+            for ngrams, counts in _ngram_counts(words, sizes):
+                columns = [pa.repeat(language, len(counts)), ngrams, counts.astype(np.int64)]
                 yield pa.record_batch(columns, ["lang", "ngram", "n"])
 
 
+def _ngram_counts(words: Words, sizes: Sequence[int]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    letters = _letters(words.distinct)
+    uses = np.bincount(words.codes, minlength=len(letters))
+    for own in portions(pc.binary_length(letters).to_numpy(), _LETTERS_AT_ONCE):
+        for offsets, hashes in character_ngrams(letters[own], sizes):
+            ngrams = pa.array(hashes.view(np.int64)).dictionary_encode()
+            yield ngrams.dictionary, np.bincount(ngrams.indices, uses[own].repeat(np.diff(offsets)))
+
+
 def _frequency_class() -> Column:
     """Orders n-grams by count in steps of 4%, and equal ones by hash, in few classes."""
     return F.floor(16 * F.log2("n")) * 64 + F.pmod("ngram", F.lit(64))

@@ -22,6 +22,16 @@ PORTION_BYTES = 4 << 20
 # What a row counts for besides its text, so that a portion of empty texts is bounded too.
 ROW_BYTES = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Buffers of this size are reused, whereas the default of 64 MB fragments the memory on both sides.
+BATCH_BYTES = 3 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it names a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def text_or_empty(text: ColumnOrName) -> Column:
     """The text with U+FFFD for bytes that aren't UTF-8; empty if it is null."""
@@ -91,6 +101,7 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], result: str, text: Colum
                 yield compute(texts[rows].cast(pa.string()))
                 release_memory()
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result)(text_or_empty(text))
 
 
