@@ -12,6 +12,7 @@ END = 0
 ROOT = 0
 
 _TOKENS_PER_LANE = 128
+_PACKED_BITS = 63
 # Long arrays are computed in pieces of this size, which spares memory for intermediate results.
 _PIECE = 1 << 15
 
@@ -63,10 +64,19 @@ def _sorted_by_ngram(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions by the n-gram before them and their word, and where that pair changes."""
     pairs = ending[positions - 1].astype(np.int64)
-    pairs <<= 32
-    pairs |= stream[positions]
-    places = positions[np.argsort(pairs)]
-    pairs.sort()
+    pairs *= int(stream.max()) + 1
+    pairs += stream[positions]
+    bits = len(stream).bit_length()
+    if int(pairs.max(initial=0)).bit_length() + bits <= _PACKED_BITS:
+        # Sorting numbers that carry their own position is several times faster than argsort.
+        pairs <<= bits
+        pairs |= positions
+        pairs.sort()
+        places = pairs.astype(np.int32) & (1 << bits) - 1
+        pairs >>= bits
+    else:
+        places = positions[np.argsort(pairs)]
+        pairs.sort()
     return places, np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
 
 

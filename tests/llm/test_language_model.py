@@ -59,6 +59,13 @@ def test_every_state_gives_a_distribution_and_lanes_agree_with_one_walk():
     assert automaton.log_probabilities(tokens).tolist() == weights
 
 
+def test_streams_too_long_for_the_packed_sort_give_the_same_ngrams(monkeypatch):
+    tokens = np.append(np.random.default_rng(0).integers(0, 7, 700), END).astype(np.int32)
+    packed = ngrams_of(tokens, tokens != 3, 3)
+    monkeypatch.setattr("histolake.llm.automaton._PACKED_BITS", 0)
+    assert all(map(np.array_equal, ngrams_of(tokens, tokens != 3, 3), packed))
+
+
 def test_packed_columns_round_trip():
     columns = [np.array(one, np.uint64) for one in ([0, 0, 0], [1, 2**64 - 1, 256], [255, 3, 9])]
     assert np.array_equal(block_sums.unpack(block_sums.pack(columns)), columns)
