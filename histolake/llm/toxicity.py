@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, as_column
 from histolake.llm.arrays import offsets_of, row_numbers, spans
-from histolake.llm.tasks import ROW_BYTES, id_and_text, over_texts, per_worker, portions
+from histolake.llm.tasks import (
+    ROW_BYTES,
+    id_and_text,
+    over_texts,
+    per_worker,
+    portions,
+    release_memory,
+)
 from histolake.llm.words import Words, character_ngrams, split_words
 from histolake.operators.frames import stored
 
@@ -33,6 +40,8 @@ LEAST_BAG = 1_000
 # An n-gram's evidence is its log odds ratio less this many standard errors.
 STANDARD_ERRORS = 2.0
 
+# N-grams are expanded for this many letters or words at a time.
+_AT_ONCE = 1 << 16
 # A softmax over two classes depends only on this combination of their logits.
 _MARGIN = np.array([-1.0, 1.0])
 
@@ -207,12 +216,19 @@ def _words(texts: pa.StringArray) -> Words:
     """Words in lower case and without the punctuation around them."""
     words = split_words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,;:!?\"'()[]").dictionary_encode()
+    release_memory()
     return Words(words.offsets, plain.indices.to_numpy()[words.codes], plain.dictionary)
 
 
 def _subwords(words: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for offsets, hashes in character_ngrams(words, SUBWORD_SIZES):
-        yield offsets, (hashes & np.uint64(BUCKETS - 1)).astype(np.int32)
+    """For each size, the offsets and buckets of the words' n-grams. Only those are held for all."""
+    counts, buckets = ([[] for _ in SUBWORD_SIZES] for _ in range(2))
+    for own in portions(pc.binary_length(words).to_numpy(), _AT_ONCE):
+        for size, (offsets, hashes) in enumerate(character_ngrams(words[own], SUBWORD_SIZES)):
+            counts[size].append(np.diff(offsets))
+            buckets[size].append((hashes & np.uint64(BUCKETS - 1)).astype(np.int32))
+    while counts:
+        yield offsets_of(np.concatenate(counts.pop(0))), np.concatenate(buckets.pop(0))
 
 
 def _rows_by_bucket(buckets: np.ndarray) -> np.ndarray:
@@ -226,7 +242,7 @@ def _telling_buckets(words: Words, labels: np.ndarray, most: int) -> tuple[np.nd
     having = np.zeros((2, BUCKETS), np.int32)
     texts = row_numbers(words.offsets)
     for offsets, buckets in _subwords(words.distinct):
-        for part in portions(np.diff(words.offsets), 1 << 17):
+        for part in portions(np.diff(words.offsets), _AT_ONCE):
             own = slice(words.offsets[part.start], words.offsets[part.stop])
             starts, stops = offsets[words.codes[own]], offsets[words.codes[own] + 1]
             pairs = np.repeat(texts[own] * BUCKETS, stops - starts)
