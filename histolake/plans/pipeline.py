@@ -23,7 +23,9 @@ from histolake.plans.genomics.ingest import ingest_samples
 from histolake.plans.genomics.presentation import build_genomics_tab, chart_samples, export_samples
 from histolake.plans.genomics.reports import report_samples
 from histolake.plans.images.cleanse import cleanse_images
+from histolake.plans.images.features import curate_features
 from histolake.plans.images.ingest import ingest_images
+from histolake.plans.images.lesions import measure_lesions
 from histolake.plans.images.presentation import build_image_tab, chart_images, export_images
 from histolake.plans.images.reports import report_images
 from histolake.session import concurrently
@@ -33,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
-    """A step of one dataset. Ingest comes first, then cleanse; all other stages read only that."""
+    """A step of one dataset. Ingest comes first, then cleanse, then all others side by side."""
 
     name: str
     dataset: str
@@ -63,6 +65,8 @@ JOBS = (
     Job("image_figures", "images", "figures", chart_images),
     Job("image_dashboard", "images", "dashboard", build_image_tab),
     Job("image_export", "images", "export", export_images),
+    Job("image_features", "images", "pixels", curate_features),
+    Job("image_lesions", "images", "pixels", measure_lesions),
 )
 DATASETS = ("clinical", "genomics", "images")
 CURATED_TABLES = {"clinical": TRAINING_TABLE, "genomics": CLUSTER_TABLE}
@@ -100,8 +104,8 @@ def run_lake(
     ``excluded`` columns, and ``max_depth`` limits the trees of the diagnosis forest.
     """
     jobs = select_jobs(chosen)
-    if landing is None and any(job.stage == "ingest" for job in jobs):
-        raise ValueError("ingest jobs need a landing zone")
+    if landing is None and any(job.stage in ("ingest", "pixels") for job in jobs):
+        raise ValueError("ingest and pixel jobs need a landing zone")
     lake.check_writable()
     options = {"landing": landing, "force": force, "excluded": excluded, "max_depth": max_depth}
 

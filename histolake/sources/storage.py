@@ -89,6 +89,12 @@ def write_pieces(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
         raise OSError(f"could not write {path}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and any that are missing above it."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def check_writable(spark: SparkSession, folder: str) -> None:
     """Create the folder if need be, and prove with a probe file that it can be written to."""
     file_system, probe = _locate(spark, f"{folder}/_probe_{uuid.uuid4().hex}")
