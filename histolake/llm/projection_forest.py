@@ -2,8 +2,11 @@
 
 Every node of a tree splits its vectors by the sign of their projection on its own random
 direction, and a vector close to the cut goes down both sides. The direction follows from a hash of
-the node, so the trees are never stored and each task routes its own vectors. Within a leaf all
-cosines are computed, tile by tile, but only counts and one spanning link per vector leave a task.
+the node, so the trees are never stored and each task routes its own vectors.
+
+Leaves first compare sketches of 32 bytes, whatever the vectors' length. A vector itself travels
+only to the leaves where its sketch found a possible partner. There the exact cosines are computed,
+tile by tile, but only counts and one spanning link per vector leave a task.
 
 Two kinds of copies never cost all their pairs. Equal vectors are merged beforehand. And a *crowd*,
 a large share of the vectors within half the link angle of one centre, is linked by the triangle
@@ -11,7 +14,7 @@ inequality, so its members are compared with outsiders only.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, as_column
-from histolake.llm.arrays import chained_hash, from_lists, row_numbers, to_lists
+from histolake.llm.arrays import (
+    chained_hash,
+    from_lists,
+    from_strings,
+    row_numbers,
+    to_lists,
+    to_strings,
+)
 from histolake.llm.components import connected_components, smallest_reachable
 from histolake.llm.tasks import Batches, per_worker, runs
 from histolake.operators.blocks import matrix_of_lists
@@ -32,6 +42,8 @@ from histolake.operators.sampling import uniform_sample
 # sample only saves work: the links don't depend on it.
 CROWD_SAMPLE = 2_000
 CROWD_MEMBERS = 8
+# A sketch has the signs of this many random projections.
+SKETCH_BITS = 256
 
 _DIRECTIONS_PER_LEVEL = 16
 _NO_CROWD = -1
@@ -72,6 +84,20 @@ class ProjectionForest:
         missed = max(1 - (1 - parted) ** depth, self.miss_rate)
         return math.ceil(math.log(self.miss_rate) / math.log(missed))
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """A row of packed signs per vector. Each differs with a chance of the angle over pi."""
+        random = np.random.default_rng(self.seed).spawn(1)[0]
+        return np.packbits(units @ random.normal(size=(units.shape[1], SKETCH_BITS)) > 0, axis=1)
+
+    def most_differing_bits(self) -> int:
+        """A linked pair's sketches differ in more with at most a tenth of the miss rate."""
+        share = math.acos(self.least_cosine) / math.pi
+        chances = [
+            math.comb(SKETCH_BITS, equal) * (1 - share) ** equal * share ** (SKETCH_BITS - equal)
+            for equal in range(SKETCH_BITS + 1)
+        ]
+        return SKETCH_BITS - int(np.searchsorted(np.cumsum(chances), self.miss_rate / 10))
+
     def leaves(self, units: np.ndarray, group: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and sorted hashes of the leaves, in all trees, of each unit vector."""
         depth = self.depth(rows)
@@ -159,17 +185,18 @@ def _findings(distinct: DataFrame, forest: ProjectionForest) -> DataFrame:
     routed = stored(
         counted_lookup_join(distinct, groups, count, "group", ["node"]).mapInArrow(
             lambda batches: _route(batches, forest, shared_centres()),
-            f"{members.schema.toDDL()}, crowd bigint, leaves array<bigint>",
+            f"{members.schema.toDDL()}, crowd bigint, leaves array<bigint>, sketch binary",
         )
     )
-    compared = (
-        _tiles(routed, forest.tile_rows)
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(
-            lambda batches: _compare(batches, forest.least_cosine),
-            f"{members.select('node', 'content').schema.toDDL()}, n_links bigint, root bigint",
-        )
+    tiles = _tiles(
+        _screened_entries(routed, forest),
+        forest.tile_rows,
+        *members.columns,
+        F.slice("leaves", 1, F.col("place")).alias("earlier"),
+    )
+    compared = tiles.mapInArrow(
+        lambda batches: _compare(batches, forest.least_cosine),
+        f"{members.select('node', 'content').schema.toDDL()}, n_links bigint, root bigint",
     )
     crowded = routed.where(F.col("crowd") != _NO_CROWD)
     # There are at most CROWD_SAMPLE / CROWD_MEMBERS crowds.
@@ -227,17 +254,37 @@ def _route(batches: Batches, forest: ProjectionForest, centres: _Centres) -> Bat
                 is_inside = units @ own.T >= _crowd_cosine(forest)
                 crowds = np.where(is_inside.any(axis=1), first + is_inside.argmax(axis=1), crowds)
             leaves = to_lists(*forest.leaves(units, group, rows["count"][0].as_py()))
-            kept = rows.select(["node", "content", "copies", "vector"])
-            yield kept.append_column("crowd", crowds).append_column("leaves", leaves)
+            signs = forest.sketches(units)
+            sketches = to_strings(np.arange(len(rows) + 1) * signs.shape[1], signs.ravel())
+            added = {"crowd": crowds, "leaves": leaves, "sketch": sketches.view(pa.binary())}
+            kept = {name: rows[name] for name in ("node", "content", "copies", "vector")}
+            yield pa.record_batch(kept | added)
+
+
+def _screened_entries(routed: DataFrame, forest: ProjectionForest) -> DataFrame:
+    """A row per vector and ``leaf`` in which its sketch is close to another, with its ``place``."""
+    entries = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
+    passed = _tiles(entries, forest.tile_rows, "node", "place", "sketch").mapInArrow(
+        lambda batches: _screen(batches, forest.most_differing_bits()), "node bigint, place int"
+    )
+    # A vector has no more places than leaves. Vectors that share an id merely pool theirs.
+    places = passed.groupBy("node").agg(F.collect_set("place").alias("places"))
+    places, count = stored_counted(places)
+    suspects = routed.join(broadcast_if_small(places.select("node"), count), "node", "semi")
+    return (
+        stored(suspects.drop("sketch").join(places.hint("merge"), "node"))
+        .withColumn("place", F.explode("places"))
+        .withColumn("leaf", F.get("leaves", "place"))
+        .where(F.isnotnull("leaf"))
+    )
 
 
-def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
-    """A row per vector and tile, with the vector's ``block`` and its ``earlier`` leaves.
+def _tiles(entries: DataFrame, tile_rows: int, *carried: ColumnOrName) -> DataFrame:
+    """The ``carried`` columns of each entry of a leaf, once per tile and in runs of one tile.
 
-    A usual leaf is one block. In an oversized one, the members of its largest crowd form the last
-    blocks, which meet only the blocks of the others.
+    A usual leaf is one ``block``. In an oversized one, the members of its largest crowd form the
+    last blocks, which meet only the blocks of the others.
     """
-    entries = routed.select("*", F.posexplode("leaves").alias("place", "leaf"))
     is_crowd = F.col("crowd") != _NO_CROWD
     largest = F.max(F.when(is_crowd, F.struct("count", "crowd")))
     in_crowd = F.coalesce(largest["count"], F.lit(0))
@@ -263,28 +310,40 @@ def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
         .where(partners > 0)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            *("node", "content", "copies", "vector", "crowd", "block", "partner"),
-            tile.alias("tile"),
-            F.slice("leaves", 1, F.col("place")).alias("earlier"),
-        )
+        .select(*carried, "crowd", "block", "partner", tile.alias("tile"))
+        .repartition("tile")
+        .sortWithinPartitions("tile")
     )
 
 
-def _compare(batches: Batches, least_cosine: float) -> Batches:
-    """Each tile's links. A pair counts only in the first of the leaves that it shares."""
+def _close_rows(
+    batches: Batches, points_of: Callable[[pa.RecordBatch], np.ndarray], least_product: float
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Per tile: the rows with a partner that reaches the inner product, and which pairs do."""
     for _, parts in runs(batches, "tile"):
         tile = pa.concat_batches(list(parts))
-        units = _units(tile["vector"])
+        points = points_of(tile)
         block, partner, crowd = (tile[name].to_numpy() for name in ("block", "partner", "crowd"))
-        is_link = np.triu(units @ units.T >= least_cosine, 1)
-        is_link &= partner[:, None] == block
-        is_link &= (crowd[:, None] != crowd) | (crowd == _NO_CROWD)
-        is_link |= is_link.T
-        linked = np.flatnonzero(is_link.any(axis=1))
-        if not len(linked):
-            continue
-        tile, is_link = tile.take(linked), is_link[np.ix_(linked, linked)]
+        is_close = np.triu(points @ points.T >= least_product, 1)
+        is_close &= partner[:, None] == block
+        is_close &= (crowd[:, None] != crowd) | (crowd == _NO_CROWD)
+        is_close |= is_close.T
+        if len(close := np.flatnonzero(is_close.any(axis=1))):
+            yield tile.take(close), is_close[np.ix_(close, close)]
+
+
+def _screen(batches: Batches, most_differing_bits: int) -> Batches:
+    def signs(tile: pa.RecordBatch) -> np.ndarray:
+        bits = np.unpackbits(from_strings(tile["sketch"])[1]).reshape(len(tile), SKETCH_BITS)
+        return 2 * bits.astype(np.float32) - 1
+
+    for tile, _ in _close_rows(batches, signs, SKETCH_BITS - 2 * most_differing_bits):
+        yield tile.select(["node", "place"])
+
+
+def _compare(batches: Batches, least_cosine: float) -> Batches:
+    """Each tile's links. A pair counts only in the first of the leaves that it shares."""
+    for tile, is_link in _close_rows(batches, lambda tile: _units(tile["vector"]), least_cosine):
         offsets, earlier = from_lists(tile["earlier"])
         leaves, columns = np.unique(earlier, return_inverse=True)
         visited = np.zeros((len(tile), len(leaves)), np.float32)

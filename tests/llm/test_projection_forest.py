@@ -34,6 +34,17 @@ def test_recall_at_the_threshold_is_as_promised_at_any_size(rows):
     assert np.mean([bool(one & other) for one, other in zip(*leaves)]) > 0.93
 
 
+def test_sketches_pass_pairs_at_the_threshold_and_hardly_any_unrelated_ones():
+    forest, units = ProjectionForest(), random_units(5_000, 0)
+
+    def passed(others: np.ndarray) -> float:
+        differing = np.bitwise_count(forest.sketches(units) ^ forest.sketches(others)).sum(axis=1)
+        return np.mean(differing <= forest.most_differing_bits())
+
+    assert passed(turned(units, forest.least_cosine, 1)) == 1
+    assert passed(random_units(5_000, 2)) < 0.001
+
+
 @pytest.mark.parametrize(
     "forest, joins",
     [(ProjectionForest(), "broadcast"), (ProjectionForest(leaf_size=8, tile_rows=40), "shuffled")],
@@ -61,6 +72,12 @@ def test_odd_rows(spark):
     assert_same_rows(found, [(1, 2, 1, True), (2, 2, 1, False), (2, 2, 1, False), *alone])
 
 
+def test_different_vectors_of_one_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.1], 1), (3, [-1.0, 0.0], 1)]
+    found = near_duplicate_vectors(table(spark, rows, SCHEMA), label_column="label")
+    assert_same_rows(found, [(1, 1, 1, True), (1, 0, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_huge_groups_of_exact_and_near_copies_are_counted_without_their_pairs(spark):
     tilt = F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id") / 1e7)
     rows = spark.range(60_000).select("id", F.array(F.lit(1.0), tilt).alias("point"))
