@@ -1,15 +1,16 @@
 """Exact search for the highest inner products, by branch and bound over a ball tree per shard.
 
-The vectors are dealt into shards of bounded size. Every query first searches one shard, and the
-k-th score that it finds there travels with it to all the others, whose trees then skip every ball
-that can't reach that score. Queries stream through a shard in blocks, so that neither side has to
-fit into one task or is broadcast.
+The vectors are dealt into shards of bounded size. Every query first searches one shard, and then
+the others in ever wider waves. Its current k-th score travels with it, so the trees skip every ball
+that can't reach that score, and a wave returns about as many hits however many shards it covers.
+Queries stream through a shard in blocks, so that neither side has to fit into one task or is
+broadcast.
 """
 
 import heapq
 import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from histolake.operators.frames import stored
 SHARD_ROWS = 32_768
 LEAF_ROWS = 256
 QUERIES_PER_BLOCK = 2_048
+# Each wave multiplies the shards that a query has seen by this much.
+WAVE_GROWTH = 32
 
 _LOWEST = np.iinfo(np.int64).min
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 # Bounds are computed in floating point, and widened by more than that can err.
 _SLACK = 1e-9
@@ -40,6 +44,7 @@ def top_inner_products(
     exclude_own: bool = True,
     shard_rows: int = SHARD_ROWS,
     leaf_rows: int = LEAF_ROWS,
+    wave_growth: int = WAVE_GROWTH,
 ) -> DataFrame:
     """Each query's ``k`` best vectors, or all if there are fewer: (query_id, rank, vec_id, score).
 
@@ -49,17 +54,22 @@ def top_inner_products(
     per row; of queries that share an id, the least array is searched. If either table is empty, so
     is the result. Other columns are ignored. Scores that could leave 64 bits raise an error.
     """
-    if min(k, shard_rows, leaf_rows) < 1:
-        raise ValueError("k and the sizes of shards and leaves must be positive")
-    rows = _usable(vectors, id_column, vector_column)
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(rows.count() / shard_rows), cores)
-    home = F.pmod(F.xxhash64("id", "vector"), F.lit(shards))
-    indexed = rows.withColumns({"shard": home, "is_query": F.lit(False), "floor": F.lit(_LOWEST)})
-    asked = _usable(queries, id_column, vector_column).groupBy("id").agg(F.min("vector"))
-    asked = asked.toDF("id", "vector").withColumn("is_query", F.lit(True))
-
-    def search(visits: DataFrame) -> DataFrame:
+    if min(k, shard_rows, leaf_rows) < 1 or wave_growth < 2:
+        raise ValueError("k and the sizes of shards and leaves must be positive, and waves grow")
+    rows = _usable(vectors, id_column, vector_column).withColumn("is_query", F.lit(False))
+    asked = _usable(queries, id_column, vector_column).withColumn("is_query", F.lit(True))
+    count, narrow = _count_and_narrowest_type(rows.union(asked))
+    shards = max(math.ceil(count / shard_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    home, no_floor = F.pmod(F.xxhash64("id", "vector"), F.lit(shards)), F.lit(_LOWEST)
+    indexed = rows.withColumn("vector", F.col("vector").cast(narrow))
+    indexed = indexed.withColumns({"shard": home, "floor": no_floor})
+    asked = asked.groupBy("id", "is_query").agg(F.min("vector").cast(narrow).alias("vector"))
+
+    def search(visitors: DataFrame, steps: range) -> DataFrame:
+        """The hits in the shards that lie these numbers of steps after each query's own."""
+        step = F.explode(F.sequence(F.lit(steps[0]), F.lit(steps[-1])))
+        visits = visitors.withColumn("step", step)
+        visits = visits.withColumn("shard", (home + F.col("step")) % shards).drop("step")
         return (
             indexed.unionByName(visits)
             .repartition(shards, "shard")
@@ -67,19 +77,14 @@ def top_inner_products(
             .mapInArrow(lambda batches: _search_shards(batches, k, exclude_own, leaf_rows), _HITS)
         )
 
-    first = stored(search(asked.withColumns({"shard": home, "floor": F.lit(_LOWEST)})))
-    kth_scores = first.groupBy(F.col("query_id").alias("id")).agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
-    )
-    others = (
-        asked.join(kth_scores.hint("merge"), "id", "left")
-        .withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .where(F.col("shard") != home)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = first.union(search(others)).select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best = _ranked(search(asked.withColumn("floor", no_floor), range(1)), k)
+    for steps in _later_waves(shards, wave_growth):
+        best = stored(best)
+        floors = best.where(F.col("rank") == k).select("query_id", "score").toDF("id", "floor")
+        visitors = asked.join(floors.hint("merge"), "id", "left")
+        hits = search(visitors.withColumn("floor", F.coalesce("floor", no_floor)), steps)
+        best = _ranked(best.drop("rank").union(hits), k)
+    return best
 
 
 class Ball:
@@ -165,6 +170,28 @@ def _usable(table: DataFrame, id_column: ColumnOrName, vector_column: ColumnOrNa
     return rows.where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
 
 
+def _count_and_narrowest_type(rows: DataFrame) -> tuple[int, str]:
+    """The number of rows that aren't queries, and the smallest array type that holds all rows."""
+    count, *extremes = rows.agg(
+        F.count_if(~F.col("is_query")), F.min(F.array_min("vector")), F.max(F.array_max("vector"))
+    ).first()
+    lowest, highest = (extreme or 0 for extreme in extremes)
+    needed = max(~lowest, highest, 0).bit_length() + 1
+    return count, next(f"array<{name}>" for name, bits in _INTEGER_BITS.items() if bits >= needed)
+
+
+def _later_waves(shards: int, growth: int) -> Iterator[range]:
+    seen = 1
+    while seen < shards:
+        yield range(seen, min(seen * growth, shards))
+        seen *= growth
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _search_shards(batches: Batches, k: int, exclude_own: bool, leaf_rows: int) -> Batches:
     for _, shard in runs(batches, "shard"):
         root = None

@@ -9,8 +9,10 @@ SCHEMA = "vec_id bigint, vector array<bigint>"
 NO_FLOOR = np.iinfo(np.int64).min
 
 
-@pytest.mark.parametrize("k, largest", [(5, 2), (70, 100), (3, 10**9)])
-def test_shards_find_what_comparing_all_pairs_finds(spark, k, largest):
+@pytest.mark.parametrize(
+    "k, largest, growth", [(5, 2, 32), (70, 100, 32), (3, 10**9, 32), (5, 2, 2), (70, 1_000, 3)]
+)
+def test_shards_find_what_comparing_all_pairs_finds(spark, k, largest, growth):
     matrix = np.random.default_rng(k).integers(-largest, largest + 1, (300, 4))
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist(), -20))
@@ -20,7 +22,14 @@ def test_shards_find_what_comparing_all_pairs_finds(spark, k, largest):
         ranked = enumerate(sorted(hits)[:k], 1)
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in ranked]
     queries, vectors = table(spark, rows[::7], SCHEMA), table(spark, rows, SCHEMA)
-    assert_same_rows(top_inner_products(queries, vectors, k, shard_rows=50, leaf_rows=4), expected)
+    found = top_inner_products(queries, vectors, k, shard_rows=50, leaf_rows=4, wave_growth=growth)
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("component", [-129, -128, 128])
+def test_a_query_at_the_edge_of_a_narrow_type_keeps_its_value(spark, component):
+    queries, vectors = table(spark, [(1, [component])], SCHEMA), table(spark, [(2, [127])], SCHEMA)
+    assert_same_rows(top_inner_products(queries, vectors, 1), [(1, 1, 2, 127 * component)])
 
 
 def test_odd_rows(spark):
