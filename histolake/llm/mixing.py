@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from histolake.functions.columns import ColumnOrName, as_column, constants
 from histolake.llm.words import WORD
+from histolake.operators import joins
 from histolake.operators.frames import stored, stored_counted
-from histolake.operators.joins import broadcast_if_small
 from histolake.operators.ordered import running_totals
 
 # Gives a table with one row per ``source`` the column ``weight``.
 Weights = Callable[[DataFrame], DataFrame]
+# Joins rows that have a ``source`` and a ``hash`` to a table with a few rows per source.
+_SourceJoin = Callable[[DataFrame, DataFrame], DataFrame]
 
 HASH_BITS = 60
 # Each histogram divides a bucket into 2 ** BUCKET_BITS smaller ones.
@@ -88,7 +90,8 @@ def plan_mix(
     sizes = stored(rows.drop("document"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources, count = stored_counted(weights(totals))
-    thresholds = _thresholds(sizes, _targets(sources, budgets, most_passes), count * len(budgets))
+    join = _source_join(sizes, count * len(budgets))
+    thresholds = _thresholds(sizes, _targets(sources, budgets, most_passes), join)
     rule = F.struct("budget", "target", "passes", "threshold")
     rules = thresholds.groupBy("source", "source_size").agg(
         F.sort_array(F.collect_list(rule)).alias("rules")
@@ -96,7 +99,7 @@ def plan_mix(
     copies = F.transform(
         "rules", lambda one: one.passes + (F.col("hash") < one.threshold).cast("int")
     )
-    return _join_on_source(rows, rules, count * len(budgets)).select(
+    return join(rows, rules).select(
         "document",
         "size",
         "source_size",
@@ -144,27 +147,27 @@ def _water_level(sources: DataFrame, weight: Column, ceiling: Column, budget: fl
         level = raised
 
 
-def _thresholds(sizes: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+def _thresholds(sizes: DataFrame, targets: DataFrame, join: _SourceJoin) -> DataFrame:
     """Add to each target the hash below which documents come closest to its missing size."""
     search = targets.withColumns(
         {"threshold": F.lit(0).cast("bigint"), "is_open": F.col("missing") > 0}
     )
     for shift in range(HASH_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
-        boundaries = _refined(sizes, search.where("is_open"), shift, count)
+        boundaries = _refined(sizes, search.where("is_open"), shift, join)
         search = stored(search.where("NOT is_open").unionByName(boundaries))
         if search.where("is_open").isEmpty():
             break
     return search
 
 
-def _refined(sizes: DataFrame, search: DataFrame, shift: int, count: int) -> DataFrame:
+def _refined(sizes: DataFrame, search: DataFrame, shift: int, join: _SourceJoin) -> DataFrame:
     """Move each threshold, the start of a bucket, to the part of it where the missing size ends.
 
     That part stays open if it holds several hashes. Otherwise it is taken if that comes closer.
     """
     offset = F.col("hash") - F.col("threshold")
     histogram = (
-        _join_on_source(sizes, search, count)
+        join(sizes, search)
         .where((offset >= 0) & (offset < 1 << shift + BUCKET_BITS))
         .groupBy(*search.columns, F.shiftleft(F.shiftright("hash", shift), shift).alias("start"))
         .agg(F.sum("size").alias("own"), (F.min("hash") < F.max("hash")).alias("is_divisible"))
@@ -181,7 +184,30 @@ def _refined(sizes: DataFrame, search: DataFrame, shift: int, count: int) -> Dat
     )
 
 
-def _join_on_source(rows: DataFrame, per_source: DataFrame, count: int) -> DataFrame:
-    """Join a table of at most ``count`` rows on ``source``, in which null matches null."""
-    other = broadcast_if_small(per_source.withColumnRenamed("source", "its_source"), count)
-    return rows.join(other, F.equal_null("source", "its_source")).drop("its_source")
+def _source_join(sizes: DataFrame, count: int) -> _SourceJoin:
+    """The join for tables of at most ``count`` rows. A null source matches null.
+
+    If they are too large for a broadcast, the rows of a large source are dealt into shares by their
+    hash, and its rows of the table are copied to each share.
+    """
+    if count <= joins.BROADCAST_ROWS:
+        return lambda rows, table: _on_source(rows, F.broadcast(table))
+
+    needed = F.least(F.ceil(F.count("*") / joins.ROWS_PER_SHARE), F.lit(joins.MOST_SHARES))
+    large = sizes.groupBy("source").agg(needed.alias("shares")).where(F.col("shares") > 1)
+    large = F.broadcast(stored(large.sort(F.desc("shares")).limit(joins.MOST_HOT_KEYS)))
+    shares = F.coalesce("shares", F.lit(1))
+
+    def salted(rows: DataFrame, table: DataFrame) -> DataFrame:
+        dealt = _on_source(rows, large, how="left").withColumn("share", F.col("hash") % shares)
+        each_share = F.explode(F.sequence(F.lit(0), shares - 1))
+        copied = _on_source(table, large, how="left").withColumn("its_share", each_share)
+        joined = _on_source(dealt, copied.hint("merge"), F.col("share") == F.col("its_share"))
+        return joined.drop("shares", "share", "its_share")
+
+    return salted
+
+
+def _on_source(rows: DataFrame, table: DataFrame, *also: Column, how: str = "inner") -> DataFrame:
+    other = table.withColumnRenamed("source", "its_source")
+    return rows.join(other, [F.equal_null("source", "its_source"), *also], how).drop("its_source")

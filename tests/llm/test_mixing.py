@@ -48,6 +48,23 @@ def test_nested_budgets_are_met_within_half_a_document_for_any_partitioning(spar
         assert "1" not in taken and all(abs(taken[one] - targets[one]) <= 20 for one in "023")
 
 
+def test_large_sources_are_split_when_there_are_too_many_to_broadcast(spark, monkeypatch):
+    source = "CASE id % 3 WHEN 0 THEN 'web' WHEN 1 THEN string(id % 100) END AS source"
+    rows = spark.range(900).selectExpr("id AS doc_id", source, "pmod(hash(id), 41) AS words")
+
+    def mix():
+        return mixed_documents(plan_mix(rows, named_weights({None: 60}, 1), [1], 2, "words"))
+
+    expected = mix().collect()
+    monkeypatch.setattr("histolake.operators.joins.BROADCAST_ROWS", 10)
+    monkeypatch.setattr("histolake.operators.joins.ROWS_PER_SHARE", 50)
+    mixed = mix()
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin" in line and "share" in line for line in plan.splitlines())
+    assert "Python" not in plan and "Arrow" not in plan
+    assert_same_rows(mixed, expected)
+
+
 def test_odd_rows_keep_their_columns_and_no_python_runs(spark):
     rows = [(1, "a", 5), (1, "a", 5), (None, "a", 5), (2, "a", None), (3, None, 4), (4, "b", -2)]
     given = table(spark, rows, SCHEMA)
