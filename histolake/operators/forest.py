@@ -1,4 +1,4 @@
-"""Random forests for two classes, trained by MLlib on all rows."""
+"""Random forests for two classes, trained on all rows: by MLlib, unless they are deep."""
 
 import math
 from collections.abc import Sequence
@@ -11,9 +11,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from histolake.operators.deep_forest import DeepForest, train_deep_forest
 from histolake.operators.frames import materialise
 
 MAX_DEPTH = 5
+# MLlib holds all trees in the application, and every task sends statistics for every open node.
+# That suits shallow trees only, since each level may double the nodes.
+DEEPEST_IN_MLLIB = 5
 
 # Declaring both classes saves MLlib a pass and keeps two probabilities when only one occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -24,11 +28,16 @@ class Forest:
     """A trained forest. Without training rows it has no model and always predicts 0."""
 
     names: Sequence[str]
-    model: RandomForestClassificationModel | None
+    model: RandomForestClassificationModel | DeepForest | None
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity: highest first, ties by name."""
-        shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.names)
+        if self.model is None:
+            shares = [0] * len(self.names)
+        elif isinstance(self.model, DeepForest):
+            shares = self.model.importances()
+        else:
+            shares = self.model.featureImportances.toArray()
         named = zip(self.names, map(float, shares))
         return sorted(named, key=lambda entry: (-entry[1], entry[0]))
 
@@ -36,6 +45,8 @@ class Forest:
         """Add the ``probability`` of class 1 and the ``prediction`` to rows with ``features``."""
         if self.model is None:
             scored = df.withColumn("probability", F.lit(0.0))
+        elif isinstance(self.model, DeepForest):
+            scored = self.model.score(df)
         else:
             votes = self.model.transform(df.withColumn("_vector", array_to_vector("features")))
             scored = votes.withColumn("probability", vector_to_array("probability")[1])
@@ -60,6 +71,9 @@ def train_forest(
     rows = examples.count()
     if not rows or not names:
         return Forest(names, None)
+    if max_depth > DEEPEST_IN_MLLIB:
+        model = train_deep_forest(examples, rows, len(names), key, trees, seed, max_depth)
+        return Forest(names, model)
     # MLlib plans its input anew several times, and would repeat the shuffle for each plan.
     arranged = materialise(
         examples.repartition(_partitions(rows), *key)
