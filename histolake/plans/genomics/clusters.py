@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from histolake.datasets import SEED
-from histolake.functions.columns import ColumnOrName, constants
+from histolake.functions.columns import ColumnOrName, constants, elements_at
 from histolake.functions.numbers import finite
 from histolake.functions.text import UNKNOWN
 from histolake.lake import Lake, RunSummary
@@ -65,7 +65,7 @@ def compare_exclusion(lake: Lake, excluded: Collection[str]) -> RunSummary:
         # Both planes are stored side by side, so the two clusterings needn't be joined.
         full_axes = {axis: f"full_{axis}" for axis in whole.axes}
         rows = whole.project(cohort.select("features")).withColumnsRenamed(full_axes)
-        fewer = F.transform(constants(kept, "int"), lambda at: F.col("features")[at])
+        fewer = elements_at("features", kept)
         summary["features"] = [cohort.features[at] for at in kept]
         narrowed = Cohort(rows.withColumn("features", fewer), summary["features"], False)
         points = _plane(narrowed, *full_axes.values())
