@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from histolake.datasets import CATEGORY_COLUMNS, DURATION_COLUMNS
 from histolake.functions.numbers import total
 from histolake.lake import Lake, RunSummary
-from histolake.operators.dedup import COPIES, distinct_rows
+from histolake.operators.dedup import COPIES, distinct_rows, in_small_tasks
 from histolake.operators.frames import materialise, observed
 from histolake.operators.repair import fill_gaps, fit_repairs
 from histolake.operators.schema import empty_columns
@@ -40,7 +40,7 @@ def cleanse_samples(
         stored = source() if source else lake.read(RAW_TABLE)
         raw = with_core_columns(stored.drop(*LINEAGE_COLUMNS))
         if key:
-            samples = distinct_rows(raw, key)
+            samples = distinct_rows(in_small_tasks(raw, key), key)
             durations = raw.select(*key, *DURATION_COLUMNS).distinct()
         else:
             samples = durations = materialise(distinct_rows(raw))

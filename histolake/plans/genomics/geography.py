@@ -1,5 +1,6 @@
 """Where the samples come from, and whether countries differ in a way that could bias a model."""
 
+import math
 from collections.abc import Sequence
 from itertools import chain, product
 
@@ -21,6 +22,8 @@ from histolake.plans.genomics.samples import (
 
 # What a feature may vary with: the first three are bias, and the last is biology.
 FACTORS = ("country", "population", "batch", "molecular_subtype")
+# A task keeps running sums for every feature of every group among its samples.
+SAMPLES_PER_TASK = 25_000
 
 
 def country_counts(samples: DataFrame) -> DataFrame:
@@ -65,7 +68,13 @@ def genomics_bias_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each feature's variance goes with country, population, lab batch or subtype."""
     cohort, by = Cohort.of_raw(raw_samples(spark, data_dir)), ["factor", "feature"]
     groups = F.explode(F.create_map(*chain(*((F.lit(name), name) for name in FACTORS))))
-    members = cohort.select(*FACTORS, "features").select("*", groups.alias("factor", "group"))
+    # Lab batches grow in number with the samples. In ranges of batches a task meets few of them,
+    # and a large batch is still shared among tasks.
+    tasks = math.ceil(cohort.rows.count() / SAMPLES_PER_TASK)
+    samples = cohort.select(*FACTORS, "features").repartitionByRange(
+        max(tasks, spark.sparkContext.defaultParallelism), "batch", "sample_id"
+    )
+    members = samples.select("*", groups.alias("factor", "group"))
     known = members.where(F.col("group") != UNKNOWN)
     values = explode_features(known, "feature", ["factor", "group"])
     summary = stored(summarise(values.dropna(subset="value"), [*by, "group"]))

@@ -18,6 +18,7 @@ from histolake.functions.numbers import all_finite
 from histolake.functions.text import clean_category
 from histolake.lake import Lake
 from histolake.operators.components import Components, Points, Scaling, fit_components
+from histolake.operators.dedup import in_small_tasks
 from histolake.operators.frames import materialise, stored
 from histolake.operators.schema import conform, numeric_columns
 from histolake.sources.tables import input_table, read_complete_table
@@ -80,6 +81,8 @@ class Cohort:
     rows: DataFrame
     features: Sequence[str]
     has_copies: bool
+    scan: DataFrame | None = None
+    """The raw table, whose ids can be counted without reading any feature."""
 
     @classmethod
     def of_cleansed(cls, samples: DataFrame, features: Sequence[str] | None = None) -> "Cohort":
@@ -92,7 +95,7 @@ class Cohort:
     def of_raw(cls, raw: DataFrame, features: Sequence[str] | None = None) -> "Cohort":
         """The samples of the raw input table."""
         packed = cls.of_cleansed(raw, features)
-        return cls(with_clean_categories(packed.rows), packed.features, True)
+        return cls(with_clean_categories(packed.rows), packed.features, True, raw)
 
     @property
     def metadata(self) -> list[str]:
@@ -107,7 +110,9 @@ class Cohort:
     def select(self, *columns: ColumnOrName) -> DataFrame:
         """Each sample once, with its sample_id and the given columns."""
         selected = self.rows.select("sample_id", *columns)
-        return selected.dropDuplicates(["sample_id"]) if self.has_copies else selected
+        if not self.has_copies:
+            return selected
+        return in_small_tasks(selected, ["sample_id"], self.scan).dropDuplicates(["sample_id"])
 
     def without_copies(self, *columns: ColumnOrName) -> "Cohort":
         """Each sample once, with its features and the given columns, ready for several passes.
